@@ -1,0 +1,60 @@
+"""Looking at folders on whatever file system the session can reach."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host. Catalogs would resolve a relative one elsewhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme or host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within ``folder`` that match a glob pattern, relative to it."""
+    file_system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, and the folders above it."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
+
+
+def create_for_this_run(spark: SparkSession, path: str) -> None:
+    """Create a new folder that goes away when the application ends."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)

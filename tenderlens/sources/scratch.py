@@ -1,0 +1,48 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tenderlens.sources import folders
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session may go without one; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="tenderlens-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder on shared storage that lasts as long as the application."""
+    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folders.create_for_this_run(spark, folder)
+    return folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, store them reliably and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_by_column(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, for wide rows of which most readers need little."""
+    spark = rows.sparkSession
+    folder = f"{new_folder(spark, 'rows')}/data"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
