@@ -9,7 +9,7 @@ from tenderlens.analysis.scope import studied
 from tenderlens.functions.dates import month_index
 from tenderlens.functions.numbers import ratio
 from tenderlens.operators.joins import side_by_side
-from tenderlens.operators.quantiles import aggregate_with_quantiles
+from tenderlens.operators.quantiles import exact_quantiles
 from tenderlens.operators.ranking import share_within
 from tenderlens.plans.marts import MEDIAN, measures, sums
 from tenderlens.schema import STUDY_YEARS
@@ -64,19 +64,34 @@ def spending_cube(enriched: DataFrame) -> DataFrame:
     notices = checkpoint(
         studied(enriched, "buyer_country").select(*CUBE_KEYS, "contract_value_eur", "vendor_name")
     )
-    subtotals = [
-        F.struct(*(F.when(F.lit(kept), F.col(key)).alias(key) for key, kept in zip(CUBE_KEYS, keeps)))
-        for keeps in product((True, False), repeat=len(CUBE_KEYS))
-    ]
-    values = aggregate_with_quantiles(
-        notices.select(F.inline(F.array(*subtotals)), "contract_value_eur"),
-        CUBE_KEYS,
-        value="contract_value_eur",
-        quantiles={MEDIAN: 0.5},
-        measures=[F.count("*").alias("total_contracts"), *measures("total_value_eur", "avg_value_eur")],
+    value = "contract_value_eur"
+    totals = (
+        notices.groupBy(*CUBE_KEYS)
+        .agg(F.count("*").alias("notices"), F.count(value).alias("valued"), F.sum(value).alias("eur"))
+        .cube(*CUBE_KEYS)
+        .agg(
+            F.sum("notices").alias("total_contracts"),
+            F.sum("eur").alias("total_value_eur"),
+            ratio(F.sum("eur"), F.sum("valued")).alias("avg_value_eur"),
+        )
+    )
+    medians = exact_quantiles(_in_every_subtotal(notices, value), CUBE_KEYS, value, {MEDIAN: 0.5})
+    # With each vendor's few cells in one partition, its subtotals need no further shuffle.
+    cells = notices.select(*CUBE_KEYS, "vendor_name").distinct().repartition("vendor_name")
+    vendors = (
+        _in_every_subtotal(cells, "vendor_name")
+        .distinct()
+        .groupBy(*CUBE_KEYS)
+        .agg(F.count("vendor_name").alias("vendor_count"))
     )
-    vendors = notices.cube(*CUBE_KEYS).agg(F.count_distinct("vendor_name").alias("vendor_count"))
-    return side_by_side([values, vendors], CUBE_KEYS)
+    return side_by_side([totals, medians, vendors], CUBE_KEYS)
+
+
+def _in_every_subtotal(rows: DataFrame, carried: str) -> DataFrame:
+    """Each row once for every subset of the cube's keys, with the other keys null."""
+    choices = [(F.col(key), F.lit(None).alias(key)) for key in CUBE_KEYS]
+    subtotals = (F.struct(*keys) for keys in product(*choices))
+    return rows.select(F.inline(F.array(*subtotals)), carried)
 
 
 def cross_border_flows(enriched: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SHORT_DATE = r"\A\d\d?/\d\d?/\d\d\z"
-_FIRST_YEAR_OF_LAST_CENTURY = "69"
+_SHORT_DATE = r"\A(\d\d?)/(\d\d?)/(\d\d)\z"
+_SHORT_DATE_OF_THIS_CENTURY = r"\A\d\d?/\d\d?/(?:[0-5]\d|6[0-8])\z"
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
@@ -15,12 +15,15 @@ def parse_short_date(text: Column) -> Column:
     year in this century and depends on the session's parser policy, so the text is rewritten
     as an ISO date instead.
     """
-    day = F.substring_index(text, "/", 1)
-    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    year = F.substring_index(text, "/", -1)
-    century = F.when(year >= _FIRST_YEAR_OF_LAST_CENTURY, "19").otherwise("20")
-    iso_text = F.concat_ws("-", F.concat(century, year), month, day)
-    return F.when(text.rlike(_SHORT_DATE), iso_text.try_cast("date"))
+
+    def as_iso(century: int) -> Column:
+        return F.regexp_replace(text, _SHORT_DATE, f"{century}$3-$2-$1")
+
+    return (
+        F.when(text.rlike(_SHORT_DATE_OF_THIS_CENTURY), as_iso(20))
+        .when(text.rlike(_SHORT_DATE), as_iso(19))
+        .try_cast("date")
+    )
 
 
 def utc_day(instant: Column) -> Column:

@@ -51,9 +51,11 @@ def parse_number(text: Column, data_type: DataType) -> Column:
     """
     if not isinstance(data_type, IntegralType):
         return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
-    return F.when(text.rlike(_DIGITS), text.try_cast(data_type)).when(
-        text.rlike(_NUMBER) & _is_whole(text), text.try_cast("decimal(38,0)").try_cast(data_type)
-    )
+    # A lambda keeps the projection out of whole-stage code generation. With a dozen parsed fields
+    # that would yield one method too long for the JVM to compile, and run at half the speed.
+    is_whole = F.exists(F.array(text), lambda number: number.rlike(_NUMBER) & _is_whole(number))
+    in_other_notation = F.when(is_whole, text.try_cast("decimal(38,0)").try_cast(data_type))
+    return F.when(text.rlike(_DIGITS), text.try_cast(data_type)).otherwise(in_other_notation)
 
 
 def _is_whole(text: Column) -> Column:

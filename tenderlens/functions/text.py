@@ -15,9 +15,9 @@ WHITE_SPACE = (
 MISSING_MEMBER = "nan"
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(*parts: str) -> str:
+    """A name as a SQL identifier, even if its parts hold dots, spaces or backticks."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
 def strip(text: Column) -> Column:

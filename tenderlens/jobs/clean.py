@@ -13,7 +13,7 @@ from tenderlens.profiling.distributions import MAIN_VALUE
 from tenderlens.quality import checks
 from tenderlens.sources.csv_export import CsvExport
 from tenderlens.sources.parquet import WrittenFolder, write_parquet
-from tenderlens.sources.scratch import checkpoint_by_column
+from tenderlens.sources.scratch import checkpoint_as_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def clean_export(
     if quarantine:
         quarantine_problems(export, quarantine)
     # The text is parsed once; validating and finding first rows then read a few columns each.
-    return clean_rows(checkpoint_by_column(export.award_rows()), output, partition_by)
+    return clean_rows(checkpoint_as_parquet(export.award_rows()), output, partition_by)
 
 
 def quarantine_problems(export: CsvExport, folder: str) -> WrittenFolder:

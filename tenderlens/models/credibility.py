@@ -36,12 +36,22 @@ class CredibilityModel:
     @classmethod
     def fit(cls, training: DataFrame, traits: Sequence[str], binary: bool) -> "CredibilityModel":
         """Fit on at least one row. Text traits are categories and numeric traits are amounts."""
-        learner = LogisticRegression(family="binomial") if binary else LinearRegression(solver="l-bfgs")
+        # Rows with the same traits act as one weighted row, so the solver's passes stay short.
+        alike = training.groupBy(*traits, *(["label"] if binary else []))
+        mean_label = [] if binary else [F.avg("label").alias("label")]
+        weighted = checkpoint(alike.agg(F.count("*").alias("weight"), *mean_label))
+        hasher = FeatureHasher(
+            inputCols=list(traits), outputCol="features", numFeatures=HASHED_FEATURES
+        )
+        learner = LogisticRegression(family="binomial") if binary else LinearRegression()
         learner.setParams(
-            regParam=PRIOR_ROWS / training.count(), standardization=False, maxIter=40, tol=1e-4
+            weightCol="weight",
+            regParam=PRIOR_ROWS / training.count(),
+            standardization=False,
+            maxIter=40,
+            tol=1e-4,
         )
-        hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=HASHED_FEATURES)
-        regression = Pipeline(stages=[hasher, learner]).fit(training)
+        regression = Pipeline(stages=[hasher, learner]).fit(weighted)
 
         residual = F.col("label") - F.col("expected")
         records = checkpoint(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.text import name_key
 from tenderlens.models.credibility import CredibilityModel
-from tenderlens.operators.quantiles import aggregate_with_quantiles
+from tenderlens.operators.quantiles import exact_quantiles
 from tenderlens.plans.cleaning import filter_cancelled
 from tenderlens.schema import VALUE_CAP_EUR
 from tenderlens.sources.scratch import checkpoint
@@ -201,7 +201,7 @@ class ContractValue(Predictor):
         return F.abs(label - F.ln(prediction))
 
     def baseline(self, training: DataFrame) -> Column:
-        return F.lit(aggregate_with_quantiles(training, [], "label", {"median": 0.5}).first()[0])
+        return F.lit(exact_quantiles(training, [], "label", {"median": 0.5}).first()[0])
 
 
 def with_award_count(enriched: DataFrame, raw: DataFrame) -> DataFrame:

@@ -1,10 +1,16 @@
 """Graph algorithms as joins and aggregations over a table of edges."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.operators.joins import broadcast_if_small
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.sources.scratch import checkpoint, checkpoint_as_parquet
+
+MAX_REMAINDER_SETTING = "spark.tenderlens.maxEdgesPerTask"
+DEFAULT_MAX_REMAINDER = 100_000
 
 _STEPS_PER_CHECKPOINT = 4
 
@@ -19,42 +25,66 @@ def both_directions(edges: DataFrame, *carried: str) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for each ``node`` on the undirected edges between ``a`` and ``b``.
+    """A ``component`` label for each ``node`` on the edges between the bigints ``a`` and ``b``.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     member of its neighbourhood with the lowest hash, and the same is done with the smaller graph
-    of merged nodes until no edge is left. The number of steps grows with the logarithm of the
-    largest component, however long its chains are.
+    of merged nodes. Each step about halves the graph at least, however long its chains are. The
+    last steps would be all overhead, so a remainder that is counted to be small is closed at once.
     """
+    limit = int(edges.sparkSession.conf.get(MAX_REMAINDER_SETTING, str(DEFAULT_MAX_REMAINDER)))
     merges = []
     edges = checkpoint(edges)
-    while not merges or not edges.isEmpty():
+    while not merges or edges.count() > limit:
         leaders = broadcast_if_small(_choose_leaders(edges, seed=len(merges)))
         merges.append(leaders)
-        edges = checkpoint(_contract(edges, leaders))
+        edges = checkpoint_as_parquet(_contract(edges, leaders))
 
-    labels = merges.pop()
+    labels = _close_remainder(edges)
     for earlier in reversed(merges):
-        later = labels.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        followed = earlier.join(later, "leader", "left")
-        labels = broadcast_if_small(followed.select("node", F.coalesce("final", "leader").alias("leader")))
-    return labels.withColumnRenamed("leader", "component")
+        later = broadcast_if_small(labels.withColumnRenamed("node", "leader"))
+        component = F.coalesce("component", "leader").alias("component")
+        labels = earlier.join(later, "leader", "left").select("node", component)
+    return checkpoint(labels)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("holder"))
+    def draw(node: Column) -> Column:
+        return F.xxhash64(F.lit(seed), node)
 
-    lowest = F.min(F.least(ticket("node"), ticket("neighbour")))
-    return both_directions(edges).groupBy("node").agg(lowest["holder"].alias("leader"))
+    node, neighbour = F.col("node"), F.col("neighbour")
+    candidate = F.when(draw(neighbour) < draw(node), neighbour).otherwise(node)
+    leader = F.min_by(candidate, draw(candidate)).alias("leader")
+    return both_directions(edges).groupBy("node").agg(leader)
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
         edges = edges.join(leaders, F.col(end) == F.col("node"))
         edges = edges.withColumn(end, F.col("leader")).select("a", "b")
-    between_groups = edges.where(F.col("a") != F.col("b"))
-    return between_groups.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") < F.col("b")).distinct()
+
+
+def _close_remainder(edges: DataFrame) -> DataFrame:
+    """Label a graph of checked, small size by union-find in one task."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node: int) -> int:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parent
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                low, high = sorted((root(a), root(b)))
+                parents[high] = low
+        columns = (list(parents), [root(node) for node in parents])
+        yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["node", "component"])
+
+    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
 
 
 def page_rank(

@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from tenderlens.functions.text import quoted
 from tenderlens.sources.scratch import checkpoint
 
 MAX_BROADCAST_SETTING = "spark.tenderlens.maxBroadcastBytes"
@@ -23,22 +24,22 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
     stored = checkpoint(table)
-    row_bytes = _size_in_bytes(F.struct("*"), stored.schema)
-    table_bytes = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    row_bytes = " + ".join(_size_sql(quoted(field.name), field.dataType) for field in stored.schema)
+    table_bytes = stored.selectExpr(f"sum({row_bytes})").first()[0] or 0
     return F.broadcast(stored) if table_bytes <= limit else stored
 
 
-def _size_in_bytes(value: Column, data_type: DataType) -> Column:
-    """About how much room a value takes within a row in memory."""
-    if isinstance(data_type, StructType):
-        content = sum(_size_in_bytes(value[field.name], field.dataType) for field in data_type)
-    elif isinstance(data_type, (StringType, BinaryType)):
-        content = F.octet_length(value)
-    elif isinstance(data_type, (ArrayType, MapType)):
-        content = F.octet_length(F.to_json(value)) + F.size(value) * _WORD_BYTES
-    else:
-        return F.lit(_WORD_BYTES)
-    return F.coalesce(content, F.lit(0)) + _WORD_BYTES
+def _size_sql(value: str, data_type: DataType) -> str:
+    """About how many bytes a value takes within a row in memory: a word, and its content."""
+    match data_type:
+        case StructType():
+            fields = (_size_sql(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type)
+            return " + ".join(["8", *fields])
+        case StringType() | BinaryType():
+            return f"8 + coalesce(octet_length({value}), 0)"
+        case ArrayType() | MapType():
+            return f"8 + coalesce(octet_length(to_json({value})) + 8 * size({value}), 0)"
+    return "8"
 
 
 def join_matching_nulls(

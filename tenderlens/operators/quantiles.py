@@ -30,32 +30,55 @@ _SEARCH = ("_fraction", "_is_upper")
 _PROGRESS = ("_position", "_cell", "_skip")
 
 
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """The named quantiles of ``value``, for each group that has values.
+
+    A quantile is the linear interpolation at ``fraction * (n - 1)`` among the group's n sorted
+    non-null values. ``value`` must be free of NaN. ``rows`` is read several times, so checkpoint
+    it first if it is costly to compute.
+    """
+    known = rows.where(F.col(value).isNotNull())
+    if _groups_are_small(known, keys, value):
+        return known.groupBy(*keys).agg(*_in_memory(value, quantiles))
+    return _by_selection(known, keys, value, quantiles)
+
+
 def aggregate_with_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     quantiles: Mapping[str, float],
-    measures: Sequence[Column] = (),
+    measures: Sequence[Column],
 ) -> DataFrame:
-    """Group by ``keys`` and compute ``measures``, then the named quantiles of ``value``.
+    """The ``measures`` of every group, then its :func:`exact_quantiles` or null."""
+    if _groups_are_small(rows, keys, value):
+        return rows.groupBy(*keys).agg(*measures, *_in_memory(value, quantiles))
+    selected = _by_selection(rows.where(F.col(value).isNotNull()), keys, value, quantiles)
+    return side_by_side([rows.groupBy(*keys).agg(*measures), selected], keys)
 
-    A quantile is the linear interpolation at ``fraction * (n - 1)`` among the group's n sorted
-    non-null values, or null if it has none. ``value`` must be free of NaN. ``rows`` is read
-    several times, so checkpoint it first if it is costly to compute.
-    """
-    limit = int(rows.sparkSession.conf.get(MAX_VALUES_SETTING, str(DEFAULT_MAX_VALUES)))
-    values = rows.select(*keys, F.col(value).cast("double").alias("_value"))
-    values = values.where(F.col("_value").isNotNull())
-    if values.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
-        in_memory = (F.percentile(value, at).alias(name) for name, at in quantiles.items())
-        return rows.groupBy(*keys).agg(*measures, *in_memory)
-
-    neighbours = _select_neighbours(values, keys, set(quantiles.values()), limit)
-    selected = neighbours.groupBy(*keys).agg(
-        *(_interpolate(at).alias(name) for name, at in quantiles.items())
-    )
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *measures).drop("_rows")
-    return side_by_side([groups, selected], keys)
+
+def _max_values(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_VALUES_SETTING, str(DEFAULT_MAX_VALUES)))
+
+
+def _groups_are_small(rows: DataFrame, keys: Sequence[str], value: str) -> bool:
+    sizes = rows.groupBy(*keys).agg(F.count(value).alias("_size"))
+    return sizes.where(F.col("_size") > _max_values(rows)).isEmpty()
+
+
+def _in_memory(value: str, quantiles: Mapping[str, float]) -> list[Column]:
+    return [F.percentile(value, at).alias(name) for name, at in quantiles.items()]
+
+
+def _by_selection(
+    known: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    values = known.select(*keys, F.col(value).cast("double").alias("_value"))
+    neighbours = _select_neighbours(values, keys, set(quantiles.values()), _max_values(known))
+    interpolated = (_interpolate(at).alias(name) for name, at in quantiles.items())
+    return neighbours.groupBy(*keys).agg(*interpolated)
 
 
 def _select_neighbours(

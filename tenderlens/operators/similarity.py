@@ -2,41 +2,72 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlens.operators.joins import broadcast_if_small
+from tenderlens.sources.scratch import checkpoint
+
+_SEGMENTS = 4
+
 
 def one_edit_pairs(texts: DataFrame, within: Sequence[str], text: str) -> DataFrame:
     """All pairs of rows whose distinct, non-empty texts are one edit apart within a group.
 
     Returns the two rows as the structs ``a`` and ``b``, with the smaller text in ``a``.
 
-    Each text is filed under every way of deleting one of its characters. Two texts differ by a
-    replacement exactly if deleting at the same place leaves the same rest, and by an insertion
-    exactly if one is such a rest of the other. So the joins meet true matches only, however
-    large a group is. Rests travel as hashes, which is why matches are confirmed at the end.
+    Two texts differ by a replacement exactly if deleting at the same place leaves the same rest,
+    and by an insertion exactly if one is such a rest of the other. So joining on rests meets
+    true matches only, however large a group is. Rests travel as hashes, which is why the matches
+    are confirmed at the end.
     """
-    word, place = F.col(text), F.col("place")
+    word, place = F.col(text), F.col("_place")
     rest = F.concat(F.left(word, place - 1), F.substr(word, place + 1))
-    row = F.struct(*texts.columns)
-    deletions = texts.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(word))))
+    deletions = checkpoint(_places_worth_trying(texts, within, word))
 
-    def filed(rows: DataFrame, side: str, *under) -> DataFrame:
-        return rows.select(F.xxhash64(*within, *under).alias("file"), row.alias(side))
+    def filed(rows: DataFrame, side: str, *under: Column) -> DataFrame:
+        row = F.struct(*texts.columns).alias(side)
+        return rows.select(F.xxhash64(*within, *under).alias("file"), row)
 
-    first, second = F.col("first")[text], F.col("second")[text]
-    replaced = filed(deletions, "first", rest, place).join(filed(deletions, "second", rest, place), "file")
+    first, second = F.col("first"), F.col("second")
+    in_order = first[text] < second[text]
+    same_place = [filed(deletions, side, rest, place) for side in ("first", "second")]
+    replaced = same_place[0].join(same_place[1], "file").where(in_order)
     inserted = filed(texts, "first", word).join(filed(deletions, "second", rest), "file")
-    confirmed = F.levenshtein(first, second, 1) == 1
+    confirmed = F.levenshtein(first[text], second[text]) == 1
     for key in within:
-        confirmed &= F.col("first")[key] == F.col("second")[key]
+        confirmed &= first[key] == second[key]
     return (
-        replaced.where(first < second)
-        .unionByName(inserted)
+        replaced.unionByName(inserted)
         .where(confirmed)
         .select(
-            F.when(first < second, F.col("first")).otherwise(F.col("second")).alias("a"),
-            F.when(first < second, F.col("second")).otherwise(F.col("first")).alias("b"),
+            F.when(in_order, first).otherwise(second).alias("a"),
+            F.when(in_order, second).otherwise(first).alias("b"),
         )
         .distinct()
     )
+
+
+def _places_worth_trying(texts: DataFrame, within: Sequence[str], word: Column) -> DataFrame:
+    """Each text with every ``_place`` at which it may differ from another by one edit.
+
+    Cut the shorter of two matching texts into segments: the edit falls into one, and the texts
+    agree on the frame around it. Few frames are shared, so this rules out most places cheaply.
+    Each text is framed for its own length and, as the longer partner, for one less.
+    """
+    length, base, segment = F.length(word), F.col("_base"), F.col("_segment")
+    head = F.floor(segment * base / _SEGMENTS).cast("int")
+    tail = base - F.floor((segment + 1) * base / _SEGMENTS).cast("int")
+    frame = F.xxhash64(*within, base, segment, F.left(word, head), F.right(word, tail))
+    frames = (
+        texts.withColumn("_base", F.explode(F.array(length, length - 1)))
+        .withColumn("_segment", F.explode(F.lit(list(range(_SEGMENTS)))))
+        .withColumn("_frame", frame)
+    )
+    is_shared = (F.count("*") > 1) & F.bool_or(base == length)
+    shared = frames.groupBy("_frame").agg(is_shared.alias("_is_shared")).where("_is_shared")
+    return (
+        frames.join(broadcast_if_small(shared.select("_frame")), "_frame", "left_semi")
+        .where(head < length - tail)
+        .select(*texts.columns, F.explode(F.sequence(head + 1, length - tail)).alias("_place"))
+    )

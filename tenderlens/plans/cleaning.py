@@ -2,9 +2,13 @@
 
 Each step takes and returns a DataFrame. All but the first-award flag work row by row, and so
 apply to streams as well.
+
+Column expressions are immutable, and building one takes a dozen calls into the JVM per operator,
+so those that every job needs are built once.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +17,16 @@ from pyspark.sql.types import DoubleType, FloatType
 from tenderlens.functions import categories
 from tenderlens.functions.dates import parse_short_date
 from tenderlens.functions.numbers import capped_value, is_positive, nan_to_null
-from tenderlens.functions.text import column_named, first_member, yes_no_flag
+from tenderlens.functions.text import first_member, quoted, yes_no_flag
 from tenderlens.operators.positions import flag_first_rows
-from tenderlens.operators.quantiles import aggregate_with_quantiles
+from tenderlens.operators.quantiles import exact_quantiles
 from tenderlens.operators.ranking import first_per_group
 from tenderlens.schema import CAPPED_COLUMNS, DATE_COLUMNS, SPARSE_COLUMNS, VALUE_CAP_EUR
 
+Rule = Callable[..., Column]
+
 
+@cache
 def is_cancelled() -> Column:
     """Only a 1 cancels a row; null and other codes do not."""
     return F.col("cancelled").eqNullSafe(1)
@@ -41,24 +48,34 @@ def drop_sparse_columns(rows: DataFrame, sparse: Iterable[str] = SPARSE_COLUMNS)
 def nans_to_nulls(rows: DataFrame) -> DataFrame:
     """Make null the only way to say that a number is missing."""
     names = [f.name for f in rows.schema if isinstance(f.dataType, (DoubleType, FloatType))]
-    return rows.withColumns({name: nan_to_null(column_named(name)) for name in names})
+    return _repair(rows, names, nan_to_null)
 
 
 def parse_dates(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: parse_short_date(F.col(name)) for name in DATE_COLUMNS})
+    return _repair(rows, DATE_COLUMNS, parse_short_date)
 
 
 def cap_values(rows: DataFrame, cap: float | None = VALUE_CAP_EUR) -> DataFrame:
     """Blank values that are not positive and cut outliers to the cap. No row is removed."""
-    return rows.withColumns({name: capped_value(F.col(name), cap) for name in CAPPED_COLUMNS})
+    return _repair(rows, CAPPED_COLUMNS, capped_value, cap)
 
 
 def keep_first_country_code(rows: DataFrame) -> DataFrame:
     """Give a group of winners the country of its first member."""
-    return rows.withColumn("win_country_code", first_member(F.col("win_country_code")))
+    return _repair(rows, ["win_country_code"], first_member)
+
+
+def _repair(rows: DataFrame, names: Iterable[str], rule: Rule, *options: object) -> DataFrame:
+    return rows.withColumns({name: _repaired(name, rule, *options) for name in names})
+
+
+@cache
+def _repaired(name: str, rule: Rule, *options: object) -> Column:
+    return rule(F.col(quoted(name)), *options)
 
 
-def features() -> dict[str, Column]:
+@cache
+def features() -> Mapping[str, Column]:
     """The analysis features by name, over rows whose dates and values are clean."""
     return {
         "award_year": F.year("dt_award"),
@@ -83,7 +100,7 @@ def clean_fields(
         .transform(parse_dates)
         .transform(cap_values, cap)
         .transform(keep_first_country_code)
-        .withColumns(features())
+        .withColumns(dict(features()))
         .transform(drop_sparse_columns, sparse)
     )
 
@@ -108,7 +125,7 @@ def clean_awards(
 def positive_percentile(rows: DataFrame, value: str, fraction: float = 0.99) -> float | None:
     """The exact percentile of a column's positive values, or None if it has none."""
     positive = rows.where(is_positive(F.col(value)))
-    return aggregate_with_quantiles(positive, [], value, {"percentile": fraction}).first()[0]
+    return exact_quantiles(positive, [], value, {"percentile": fraction}).first()[0]
 
 
 def trim_above_percentile(

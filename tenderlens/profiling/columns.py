@@ -1,14 +1,14 @@
 """Exact profiles of a table's columns. Each covers all of its columns in the same passes."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.functions.numbers import percent, ratio
-from tenderlens.functions.text import column_named
+from tenderlens.functions.text import quoted
 from tenderlens.operators.joins import stack
-from tenderlens.operators.quantiles import aggregate_with_quantiles
+from tenderlens.operators.quantiles import exact_quantiles
 from tenderlens.operators.ranking import largest_first, top_k_per_group
 from tenderlens.plans.cleaning import nans_to_nulls
 from tenderlens.sources.scratch import checkpoint
@@ -42,20 +42,22 @@ def profiled_columns(raw: DataFrame) -> list[str]:
     return [name for name in raw.columns if name != "row_no"]
 
 
-def per_column(raw: DataFrame, **figures: Callable[[Column], Column]) -> DataFrame:
-    """A row per profiled column, with its position, name, type and the given aggregates of it."""
-    types = dict(raw.dtypes)
-    profiles = [
-        F.struct(
-            F.lit(position).alias("column_position"),
-            F.lit(name).alias("column_name"),
-            F.lit(types[name]).alias("data_type"),
-            *(figure(column_named(name)).alias(label) for label, figure in figures.items()),
-        )
-        for position, name in enumerate(profiled_columns(raw), start=1)
-    ]
-    summary = nans_to_nulls(raw).agg(F.array(*profiles).alias("all"), F.count("*").alias("row_count"))
-    return summary.select(F.inline("all"), "row_count")
+def per_column(raw: DataFrame, **figures: str) -> DataFrame:
+    """A row per profiled column: its position, name and type, the table's rows, and ``figures``.
+
+    A figure is a SQL aggregate in which ``{0}`` stands for the column.
+    """
+    names, types = profiled_columns(raw), dict(raw.dtypes)
+    profile = ", ".join(f"{aggregate} AS {label}" for label, aggregate in figures.items())
+    profiles = ", ".join(f"struct({profile.format(quoted(name))})" for name in names)
+    summary = nans_to_nulls(raw).selectExpr(f"array({profiles}) AS profiles", "count(*) AS row_count")
+    return summary.select(F.posexplode("profiles"), "row_count").select(
+        (F.col("pos") + 1).alias("column_position"),
+        F.lit(names)[F.col("pos")].alias("column_name"),
+        F.lit([types[name] for name in names])[F.col("pos")].alias("data_type"),
+        "row_count",
+        "col.*",
+    )
 
 
 def head(raw: DataFrame, rows: int = 1000) -> DataFrame:
@@ -69,7 +71,7 @@ def head(raw: DataFrame, rows: int = 1000) -> DataFrame:
 
 def schema_profile(raw: DataFrame) -> DataFrame:
     """The table's shape, and each column's type and number of filled rows."""
-    return per_column(raw, filled_count=F.count).select(
+    return per_column(raw, filled_count="count({0})").select(
         "column_position",
         "column_name",
         "data_type",
@@ -83,7 +85,7 @@ def missingness(raw: DataFrame) -> DataFrame:
     """How many rows lack each column, most missing first. Blank text is not missing."""
     missing = F.col("row_count") - F.col("filled")
     share = F.coalesce(F.bround(percent(missing, F.col("row_count")), 2), F.lit(0.0))
-    report = per_column(raw, filled=F.count).select(
+    report = per_column(raw, filled="count({0})").select(
         "column_name", "data_type", missing.alias("missing_count"), share.alias("missing_pct")
     )
     return report.orderBy(*largest_first(F.col("missing_count"), ["column_name"]))
@@ -103,9 +105,9 @@ def missingness_tiers(missing: DataFrame, high_pct: float = HIGH_MISSING_PCT) ->
 def numeric_profile(raw: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """Coverage, exact median, mean and maximum of numeric columns."""
     numbers = raw.select(*columns)
-    summary = per_column(numbers, filled_count=F.count, mean_value=F.avg, max_value=F.max)
+    summary = per_column(numbers, filled_count="count({0})", mean_value="avg({0})", max_value="max({0})")
     cells = nans_to_nulls(numbers).unpivot([], list(columns), "column_name", "value")
-    medians = aggregate_with_quantiles(cells, ["column_name"], "value", {"median_value": 0.5})
+    medians = exact_quantiles(cells, ["column_name"], "value", {"median_value": 0.5})
     # One row per column on either side.
     return summary.join(F.broadcast(medians), "column_name", "left").select(
         "column_name",
@@ -160,7 +162,7 @@ def value_counts(
 def column_cardinality(raw: DataFrame, columns: Sequence[str] = ("cpv", "win_name")) -> DataFrame:
     """The exact number of distinct and of missing values in each column."""
     missing = F.col("row_count") - F.col("filled")
-    return per_column(raw.select(*columns), distinct_count=F.count_distinct, filled=F.count).select(
+    return per_column(raw.select(*columns), distinct_count="count(DISTINCT {0})", filled="count({0})").select(
         "column_name",
         "distinct_count",
         missing.alias("missing_count"),

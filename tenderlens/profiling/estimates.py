@@ -5,7 +5,7 @@ Sketches have a fixed size and are merged, so that each needs one scan and next
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.functions.dates import month_index
@@ -22,13 +22,9 @@ PERCENTILES = (25, 50, 75, 90, 99)
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 5000
 
-# 2 ** 14 registers give distinct counts a standard error of about 0.8%.
-REGISTER_BITS = 14
-
-
-def _distinct_sketch(value: Column) -> Column:
-    """A HyperLogLog sketch of any type. The sketch itself takes few types and skips empty text."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), REGISTER_BITS)
+# A HyperLogLog sketch of 2 ** 14 registers, for a standard error of about 0.8%. Values are hashed
+# first, because the sketch itself takes few types and skips empty text.
+_DISTINCT_SKETCH = "hll_sketch_agg(nvl2({0}, xxhash64({0}), NULL), 14)"
 
 
 def value_quantiles(
@@ -54,7 +50,7 @@ def value_quantiles(
 
 def column_cardinality(raw: DataFrame) -> DataFrame:
     """The filled rows and the estimated number of distinct values of every column."""
-    sketches = per_column(raw, filled_count=F.count, sketch=_distinct_sketch)
+    sketches = per_column(raw, filled_count="count({0})", sketch=_DISTINCT_SKETCH)
     estimate = F.hll_sketch_estimate("sketch").alias("approx_distinct")
     return sketches.select("column_name", "filled_count", estimate)
 
@@ -65,10 +61,11 @@ def active_vendors(staged: DataFrame) -> DataFrame:
     The trailing year merges twelve monthly sketches and does not read the awards again.
     """
     keys = ["buyer_country", "award_year", "award_month"]
+    vendors = F.expr(_DISTINCT_SKETCH.format("vendor_name"))
     months = (
         in_scope(staged, "buyer_country", "vendor_name")
         .groupBy(*keys)
-        .agg(F.count("*").alias("award_count"), _distinct_sketch(F.col("vendor_name")).alias("sketch"))
+        .agg(F.count("*").alias("award_count"), vendors.alias("sketch"))
     )
     month = month_index(F.col("award_year"), F.col("award_month"))
     trailing_year = Window.partitionBy("buyer_country").orderBy(month).rangeBetween(-11, 0)

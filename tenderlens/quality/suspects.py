@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderlens.functions.categories import cpv_division
 from tenderlens.functions.numbers import is_positive
 from tenderlens.operators.joins import broadcast_if_small
-from tenderlens.operators.quantiles import aggregate_with_quantiles
+from tenderlens.operators.quantiles import exact_quantiles
 from tenderlens.plans import cleaning
 from tenderlens.schema import SOURCE_COLUMNS
 from tenderlens.sources.scratch import checkpoint
@@ -63,10 +63,11 @@ def notice_conflicts(raw: DataFrame, columns: Sequence[str] = NOTICE_LEVEL_COLUM
 def repeated_awards(raw: DataFrame) -> DataFrame:
     """Each set of rows that are equal in all source columns.
 
-    Hashes first narrow the search to rows that may have a copy, so that only those are grouped
-    by their full width. The result rests on the columns themselves, not on the hashes.
+    A hash of the ids first narrows the search to rows that may have a copy, so that only those
+    are grouped by their full width. The result rests on the columns themselves.
     """
-    rows = cleaning.nans_to_nulls(raw).withColumn("digest", F.xxhash64(*SOURCE_COLUMNS))
+    digest = F.xxhash64("id_notice_can", "id_award", "id_lot_awarded")
+    rows = cleaning.nans_to_nulls(raw).withColumn("digest", digest)
     shared = rows.groupBy("digest").count().where(F.col("count") > 1).drop("count")
     return (
         rows.join(broadcast_if_small(shared), "digest", "left_semi")
@@ -110,7 +111,7 @@ def value_outliers(raw: DataFrame, limit: float = ROBUST_Z_LIMIT) -> DataFrame:
     )
 
     def with_division_median(rows: DataFrame, of: str, name: str) -> DataFrame:
-        medians = aggregate_with_quantiles(rows, ["cpv_division"], of, {name: 0.5})
+        medians = exact_quantiles(rows, ["cpv_division"], of, {name: 0.5})
         return rows.join(broadcast_if_small(medians), "cpv_division")
 
     centred = with_division_median(notices.withColumn("size", F.ln(value)), "size", "centre")

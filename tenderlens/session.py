@@ -1,7 +1,14 @@
-"""The Spark session that the command line uses."""
+"""Session settings."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM interprets methods longer than 8000 bytes instead of compiling them, and the code that
+# Spark generates for a stage over some forty columns is longer. This has it split such stages.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -9,10 +16,24 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    **WIDE_ROW_SETTINGS,
 }
 
 
-def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the deployment."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those settings for which the user has chosen no value."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -5,6 +5,7 @@ it is joined to the file's records and tells each of them where to find which co
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from pyspark.sql.types import NumericType
 
 from tenderlens.functions.dates import parse_short_date
 from tenderlens.functions.numbers import parse_number
-from tenderlens.functions.text import column_named
+from tenderlens.functions.text import quoted
 from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.positions import close_gaps
 from tenderlens.operators.ranking import first_per_group
-from tenderlens.schema import DATE_COLUMNS, SOURCE_COLUMNS, SOURCE_SCHEMA
+from tenderlens.schema import DATE_COLUMNS, RECORDS_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from tenderlens.sources.csv_records import read_records
 
 # Whole fields that mean "missing": the spellings that pandas and spreadsheets write.
@@ -54,10 +55,12 @@ def split_fields(record: Column) -> Column:
     """A record's fields, unquoted. Quotes are escaped by doubling; backslashes are ordinary."""
 
     def unquote(field: Column) -> Column:
-        return F.when(field.startswith('"'), F.regexp_replace(field, '^"|"("?)', "$1")).otherwise(field)
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
     as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(record.contains('"'), F.transform(as_written, unquote)).otherwise(F.split(record, ","))
+    with_quotes = F.when(record.contains('"'), F.transform(as_written, unquote))
+    return with_quotes.otherwise(F.split(record, ","))
 
 
 def headers(records: DataFrame) -> DataFrame:
@@ -95,85 +98,86 @@ class CsvExport:
     def award_rows(self) -> DataFrame:
         """``row_no`` in file order, the typed source columns, and all unknown columns as text."""
         unknown = [name for name in self.header_names if name not in SOURCE_COLUMNS]
-        texts = self._texts(self._readable(), [*SOURCE_COLUMNS, *unknown])
-        as_text = (column_named(_stored_name(name)) for name in unknown)
+        texts = self._texts([*SOURCE_COLUMNS, *unknown]).where("_surplus <= 0")
+        as_text = (quoted(_stored_name(name)) for name in unknown)
         return texts.select(F.col("record_id").alias("row_no"), *_typed_columns(), *as_text)
 
     def numbered_rows(self) -> DataFrame:
         """The typed source columns, with ``file_name`` and a ``record_no`` from 1 per file."""
-        numbered = close_gaps(self._readable(), "record_id", "record_no", within=["file_name"])
-        texts = self._texts(numbered, SOURCE_COLUMNS)
-        return texts.select("file_name", "record_no", *_typed_columns())
+        texts = self._texts(SOURCE_COLUMNS).where("_surplus <= 0")
+        numbered = close_gaps(texts, "record_id", "record_no", within=["file_name"])
+        return numbered.select("file_name", "record_no", *_typed_columns())
 
     def problems(self) -> DataFrame:
-        """One row for each record of the wrong length and each number or date that is unreadable."""
-
-        def problem(applies: Column, kind: str, column: str = "") -> Column:
-            details = F.struct(
-                F.lit(kind).alias("problem"),
-                F.lit(column).alias("column_name"),
-                F.col(column or "record_text").alias("raw_text"),
-            )
-            return F.when(applies, details)
-
-        def unreadable(name: str, parsed: Column, kind: str) -> Column:
-            return problem((surplus <= 0) & F.col(name).isNotNull() & parsed.isNull(), kind, name)
-
-        surplus = F.col("_surplus")
-        possible = F.array(
-            problem(surplus > 0, "surplus_fields"),
-            problem(surplus < 0, "missing_fields"),
-            *(
-                unreadable(name, parse_number(F.col(name), data_type), "bad_number")
-                for name, data_type in _NUMERIC_TYPES.items()
-            ),
-            *(unreadable(name, parse_short_date(F.col(name)), "bad_date") for name in DATE_COLUMNS),
-        )
-        texts = self._texts(self._data_records(), [*_NUMERIC_TYPES, *DATE_COLUMNS])
-        found = texts.select("record_id", "file_name", F.inline(possible))
-        return found.where(F.col("problem").isNotNull())
-
-    def _data_records(self) -> DataFrame:
-        """The split records, each with its header's place for every name and its surplus fields."""
-        places = F.transform(
-            F.lit(self.header_names).cast("array<string>"),
-            lambda name: (F.array_position("names", name) - 1).cast("int"),
-        )
+        """A row for each record of the wrong length, and for each unreadable number or date."""
+        texts = self._texts([*_NUMERIC_TYPES, *DATE_COLUMNS])
+        found = texts.select("record_id", "file_name", _problems().alias("found"))
+        # A plain inline would have Spark test the array for emptiness first, parsing all twice.
+        listed = found.select("record_id", "file_name", F.inline_outer("found"))
+        return listed.where(F.col("problem").isNotNull())
+
+    def _texts(self, names: Sequence[str]) -> DataFrame:
+        """The data records with the named fields as text columns, and their surplus of fields."""
+        places = F.transform(F.lit(list(names)), lambda name: F.array_position("names", name) - 1)
         layouts = self._headers.select(
-            "file_name", "header_id", F.size("names").alias("_width"), places.alias("_places")
+            "file_name",
+            "header_id",
+            F.size("names").alias("width"),
+            places.cast("array<int>").alias("places"),
         )
+
+        def field_at(place: Column) -> Column:
+            text = F.get("fields", place)
+            return F.when(~text.isin(self._null_tokens), text)
+
         return (
             self._records.where(F.col("record_text") != "")
-            .withColumn("_fields", split_fields(F.col("record_text")))
+            .withColumn("fields", split_fields(F.col("record_text")))
             .join(layouts, "file_name")
             .where(F.col("record_id") != F.col("header_id"))
-            .withColumn("_surplus", F.size("_fields") - F.col("_width"))
+            .withColumn("texts", F.transform("places", field_at))
+            .selectExpr(
+                *RECORDS_SCHEMA.fieldNames(),
+                "size(fields) - width AS _surplus",
+                *(f"texts[{i}] AS {quoted(_stored_name(name))}" for i, name in enumerate(names)),
+            )
         )
 
-    def _readable(self) -> DataFrame:
-        return self._data_records().where(F.col("_surplus") <= 0)
 
-    def _texts(self, records: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add the named fields as text columns, with the null tokens blanked."""
+def _stored_name(name: str) -> str:
+    """Keep an unknown column from taking the name of one that the library adds."""
+    return f"source_{name}" if name in _RESERVED_NAMES or name.startswith("_") else name
+
+
+@cache
+def _parsed(name: str) -> Column:
+    return parse_number(F.col(name), _NUMERIC_TYPES[name]).alias(name)
 
-        def field(name: str) -> Column:
-            if name not in self.header_names:
-                return F.lit(None).cast("string")
-            text = F.get("_fields", F.col("_places")[self.header_names.index(name)])
-            return F.when(~text.isin(self._null_tokens), text)
 
-        return records.withColumns({_stored_name(name): field(name) for name in names})
+def _typed_columns() -> list[Column | str]:
+    return [_parsed(name) if name in _NUMERIC_TYPES else name for name in SOURCE_COLUMNS]
 
 
-def _stored_name(name: str) -> str:
-    """Keep an unknown column from taking the name of one that the library adds."""
-    return f"source_{name}" if name in _RESERVED_NAMES or name.startswith("_") else name
+@cache
+def _problems() -> Column:
+    """All that is wrong with a record. One with surplus fields is not examined further."""
+    surplus = F.col("_surplus")
 
+    def problem(applies: Column, kind: str, column: str = "") -> Column:
+        details = F.struct(
+            F.lit(kind).alias("problem"),
+            F.lit(column).alias("column_name"),
+            F.col(column or "record_text").alias("raw_text"),
+        )
+        return F.when(applies, details)
 
-def _typed_columns() -> list[Column]:
-    return [
-        parse_number(F.col(name), _NUMERIC_TYPES[name]).alias(name)
-        if name in _NUMERIC_TYPES
-        else F.col(name)
-        for name in SOURCE_COLUMNS
-    ]
+    def unreadable(name: str, parsed: Column, kind: str) -> Column:
+        return problem((surplus <= 0) & F.isnotnull(name) & F.isnull(parsed), kind, name)
+
+    possible = F.array(
+        problem(surplus > 0, "surplus_fields"),
+        problem(surplus < 0, "missing_fields"),
+        *(unreadable(name, _parsed(name), "bad_number") for name in _NUMERIC_TYPES),
+        *(unreadable(name, parse_short_date(F.col(name)), "bad_date") for name in DATE_COLUMNS),
+    )
+    return F.array_compact(possible)

@@ -14,6 +14,8 @@ from tenderlens.operators.ordering import running_totals
 from tenderlens.sources import folders
 from tenderlens.sources.scratch import checkpoint
 
+_ODD_QUOTES = r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+"[^"]*+\z'
+
 # A quote with ordinary text on both sides, as in: 24" wide. It cannot open or close a field.
 _STRAY_QUOTE = r'(?<=[^,"])"(?=[^,"\r])'
 
@@ -86,11 +88,8 @@ def _number_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _toggles_quoting(line: Column) -> Column:
     """Whether a line opens a quoted field without closing it, or closes one opened earlier."""
-    return _has_odd_quotes(line) & _has_odd_quotes(F.regexp_replace(line, _STRAY_QUOTE, ""))
-
-
-def _has_odd_quotes(text: Column) -> Column:
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+    without_strays = F.regexp_replace(line, _STRAY_QUOTE, "")
+    return line.contains('"') & line.rlike(_ODD_QUOTES) & without_strays.rlike(_ODD_QUOTES)
 
 
 def _relative_name(root: str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, FloatType, StructField, StructType
 
 from tenderlens.functions.numbers import nan_to_null
-from tenderlens.functions.text import column_named, yes_no_flag, yes_no_text
+from tenderlens.functions.text import quoted, yes_no_flag, yes_no_text
 
 
 def encode_for_export(rows: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def decode_export(encoded: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _encoded(field: StructField) -> Column:
-    value = column_named(field.name)
+    value = F.col(quoted(field.name))
     match field.dataType:
         case BooleanType():
             return yes_no_text(value)
@@ -31,7 +31,7 @@ def _encoded(field: StructField) -> Column:
 
 
 def _decoded(field: StructField) -> Column:
-    value = column_named(field.name.upper())
+    value = F.col(quoted(field.name.upper()))
     match field.dataType:
         case BooleanType():
             return yes_no_flag(value)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tenderlens.session import WIDE_ROW_SETTINGS, default_settings
 from tenderlens.sources import folders
 
 
@@ -36,7 +37,8 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType | None = N
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> WrittenFolder:
     """Replace the content of a folder, creating it if absent, and count what is there afterwards."""
     spark = rows.sparkSession
-    clustered(rows, partition_by).write.parquet(folder, "overwrite", list(partition_by))
+    with default_settings(spark, WIDE_ROW_SETTINGS):
+        clustered(rows, partition_by).write.parquet(folder, "overwrite", list(partition_by))
     stored_rows = read_parquet(spark, folder, rows.schema).count()
     return WrittenFolder(folder, rows.schema, stored_rows, folders.size_in_bytes(spark, folder))
 

@@ -40,8 +40,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_by_column(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, for wide rows of which most readers need little."""
+def checkpoint_as_parquet(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, and dearer to write, but with two advantages.
+
+    Readers can skip the columns that they do not need. And the planner sees the true size,
+    whereas a plain checkpoint keeps an estimate that every join of a loop multiplies anew.
+    """
     spark = rows.sparkSession
     folder = f"{new_folder(spark, 'rows')}/data"
     rows.write.parquet(folder)

@@ -6,16 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderlens.functions.text import quoted
+from tenderlens.session import WIDE_ROW_SETTINGS, default_settings
 from tenderlens.sources import folders, parquet, scratch
 
 AWARDS_TABLE = "TED_CONTRACTS"
 LOAD_LOG_TABLE = "LOAD_LOG"
 
 
-def _identifier(*parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
 @dataclass(frozen=True)
 class Table:
     """A Parquet table of the session's catalog, kept in a folder of its own."""
@@ -27,7 +25,7 @@ class Table:
 
     @property
     def identifier(self) -> str:
-        return _identifier(self.namespace, self.name)
+        return quoted(self.namespace, self.name)
 
     def attach(self) -> bool:
         """Make sure that the catalog knows the table if it is stored, and tell whether it is.
@@ -52,9 +50,9 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create the table from the schema of ``rows`` and fill it, dropping any earlier one."""
-        parquet.clustered(rows, partition_by).write.saveAsTable(
-            self.identifier, "parquet", "overwrite", list(partition_by), path=self.folder
-        )
+        writer = parquet.clustered(rows, partition_by).write.option("path", self.folder)
+        with default_settings(self.spark, WIDE_ROW_SETTINGS):
+            writer.saveAsTable(self.identifier, "parquet", "overwrite", list(partition_by))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. The table is created if absent."""
@@ -100,12 +98,12 @@ class Warehouse:
     def create_view(self, name: str, query: str) -> str:
         """Create or replace a view in the staging layer, and return its identifier."""
         self._create_namespace(self.staging)
-        view = _identifier(self.staging, name)
+        view = quoted(self.staging, name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return view
 
     def read_view(self, name: str) -> DataFrame:
-        return self.spark.table(_identifier(self.staging, name))
+        return self.spark.table(quoted(self.staging, name))
 
     def _table(self, namespace: str, name: str) -> Table:
         folder = f"{self._create_namespace(namespace)}/{name.lower()}"
@@ -115,5 +113,5 @@ class Warehouse:
         """Create a layer's namespace if absent, and return the layer's folder."""
         folder = f"{folders.qualified(self.spark, self.root)}/{namespace.lower()}"
         location = folder.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} LOCATION '{location}'")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION '{location}'")
         return folder

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tenderlens.functions.categories import cpv_division
 from tenderlens.functions.numbers import is_positive
-from tenderlens.operators.quantiles import aggregate_with_quantiles
+from tenderlens.operators.quantiles import exact_quantiles
 from tenderlens.plans import cleaning
 from tenderlens.schema import AWARD_UPDATES_SCHEMA
 from tenderlens.sources.parquet import read_parquet
@@ -63,9 +63,8 @@ class ValueAlertStream(_AppendingJob):
 def alert_thresholds(history: DataFrame, fraction: float = 0.99) -> DataFrame:
     """The exact percentile of uncapped lot values in each product division of a raw export."""
     lots = _valued_lots(history)
-    return checkpoint(
-        aggregate_with_quantiles(lots, ["cpv_division"], LOT_VALUE, {"threshold_eur": fraction})
-    )
+    thresholds = exact_quantiles(lots, ["cpv_division"], LOT_VALUE, {"threshold_eur": fraction})
+    return checkpoint(thresholds)
 
 
 def _valued_lots(rows: DataFrame) -> DataFrame:

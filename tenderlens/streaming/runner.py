@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tenderlens.session import WIDE_ROW_SETTINGS, default_settings
 from tenderlens.sources import folders
 from tenderlens.sources.keyed_table import KeyedTable
 
@@ -49,15 +50,8 @@ class StreamJob:
         """Look for new files every ``interval``, or without one take what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        # A stream copies the session's settings as it starts; the user's own choices stand.
-        defaults = {k: v for k, v in STATE_SETTINGS.items() if self.spark.conf.get(k, None) is None}
-        try:
-            for name, value in defaults.items():
-                self.spark.conf.set(name, value)
+        with default_settings(self.spark, STATE_SETTINGS | WIDE_ROW_SETTINGS):
             return writer.trigger(**trigger).start()
-        finally:
-            for name in defaults:
-                self.spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process all files that have arrived, and return the stored table."""

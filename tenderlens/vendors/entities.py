@@ -35,18 +35,18 @@ def resolve_entities(winners: DataFrame) -> DataFrame:
     and links chain.
     """
     claims = checkpoint(with_country(winners).select(*SPELLING, "national_id").distinct())
-    spellings = checkpoint(claims.select(*SPELLING).distinct())
-    links = _shared_numbers(claims).unionByName(_typing_errors(spellings))
-    linked = connected_components(links).select("node.*", "component")
-    entities = linked.groupBy("component").agg(
-        F.min("name_key").alias("entity_key"), F.count("*").alias("entity_size")
+    spellings = claims.select(*SPELLING).distinct()
+    spellings = checkpoint(spellings.withColumn("node", F.monotonically_increasing_id()))
+    typos = _typing_errors(spellings).selectExpr("a.node AS a", "b.node AS b")
+    labels = connected_components(_shared_numbers(claims, spellings).unionByName(typos))
+    labelled = checkpoint(
+        spellings.join(labels, "node", "left").withColumn("entity", F.coalesce("component", "node"))
     )
-    resolved = linked.join(broadcast_if_small(entities), "component").drop("component")
-    return spellings.join(resolved, list(SPELLING), "left").select(
-        *SPELLING,
-        F.coalesce("entity_key", "name_key").alias("entity_key"),
-        F.coalesce("entity_size", F.lit(1)).alias("entity_size"),
+    entities = labelled.groupBy("entity").agg(
+        F.min("name_key").alias("entity_key"), F.count("*").alias("entity_size")
     )
+    resolved = labelled.join(broadcast_if_small(entities), "entity")
+    return resolved.select(*SPELLING, "entity_key", "entity_size")
 
 
 def _typing_errors(spellings: DataFrame) -> DataFrame:
@@ -54,23 +54,14 @@ def _typing_errors(spellings: DataFrame) -> DataFrame:
     return one_edit_pairs(long_enough, ["member_country"], "name_key")
 
 
-def _shared_numbers(claims: DataFrame) -> DataFrame:
+def _shared_numbers(claims: DataFrame, spellings: DataFrame) -> DataFrame:
     """Link the holders of a register number to the first of them, which connects them all."""
     number = ["member_country", "national_id"]
-    holders = claims.where(F.col("national_id").isNotNull())
-    shared = (
-        holders.groupBy(*number)
-        .agg(F.min("name_key").alias("first_key"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    return (
-        holders.join(broadcast_if_small(shared), number)
-        .where(F.col("name_key") != F.col("first_key"))
-        .select(
-            F.struct("member_country", F.col("first_key").alias("name_key")).alias("a"),
-            F.struct(*SPELLING).alias("b"),
-        )
-    )
+    registered = claims.where(F.col("national_id").isNotNull())
+    holders = checkpoint(registered.join(spellings, list(SPELLING)).select(*number, "node"))
+    firsts = holders.groupBy(*number).agg(F.min("node").alias("a"))
+    links = holders.join(broadcast_if_small(firsts), number).select("a", F.col("node").alias("b"))
+    return links.where(F.col("a") != F.col("b"))
 
 
 def top_firms(winners: DataFrame, entities: DataFrame, k: int = 20) -> DataFrame:
