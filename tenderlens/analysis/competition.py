@@ -28,13 +28,14 @@ def single_bidder_rates(enriched: DataFrame) -> DataFrame:
         .agg(*measures("total_contracts", "single_bidder_contracts"))
     )
     markets = purchases.groupBy(*market).agg((singles / contracts).alias("market_rate"))
+    expected_singles = F.sum(F.col("total_contracts") * F.col("market_rate"))
     buyers = checkpoint(
         purchases.join(broadcast_if_small(markets), market)
         .groupBy(*BUYER)
         .agg(
             *sums("total_contracts", "single_bidder_contracts"),
             percent(singles, contracts).alias("single_bidder_pct"),
-            percent(F.sum(F.col("total_contracts") * F.col("market_rate")), contracts).alias("expected_pct"),
+            percent(expected_singles, contracts).alias("expected_pct"),
         )
     )
 
@@ -62,7 +63,9 @@ def savings_by_competition(cleaned: DataFrame, cap: float = VALUE_CAP_EUR) -> Da
             percent(F.count_if(price > estimate), F.count("*")).alias("overrun_pct"),
         ],
     )
-    return groups.select(*keys, "award_count", "median_price_ratio", "weighted_price_ratio", "overrun_pct")
+    return groups.select(
+        *keys, "award_count", "median_price_ratio", "weighted_price_ratio", "overrun_pct"
+    )
 
 
 def direct_award_bursts(enriched: DataFrame, days: int = 90) -> DataFrame:
@@ -100,13 +103,11 @@ def incumbent_wins(enriched: DataFrame) -> DataFrame:
         *order, "vendor_name", "award_year", "procedure_category"
     )
     remembered = F.struct(F.struct(*series).alias("series"), "vendor_name")
+    won_again = F.col("previous.vendor_name") == F.col("vendor_name")
     return (
         with_previous(notices, order, remembered, "previous")
         .where(F.col("previous.series") == F.struct(*series))
         .groupBy("award_year", "procedure_category")
-        .agg(
-            F.count("*").alias("follow_ups"),
-            F.count_if(F.col("previous.vendor_name") == F.col("vendor_name")).alias("incumbent_contracts"),
-        )
+        .agg(F.count("*").alias("follow_ups"), F.count_if(won_again).alias("incumbent_contracts"))
         .withColumn("incumbent_pct", percent(F.col("incumbent_contracts"), F.col("follow_ups")))
     )

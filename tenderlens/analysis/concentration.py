@@ -77,8 +77,11 @@ def vendor_spend_curve(vendor_concentration: DataFrame) -> DataFrame:
     """Every vendor by rank, with the share of spend and of vendors up to and including it."""
     vendors = checkpoint(vendor_totals(vendor_concentration).drop("total_contracts"))
     amounts = {"vendor_rank": F.lit(1), "value_so_far": F.col("total_value_eur")}
-    ranked = running_totals(vendors.withColumn("standing", standing()), ["standing.shortfall", "standing"], amounts)
-    all_value, all_vendors = grand_total(vendors, F.sum("total_value_eur")), grand_total(vendors, F.count("*"))
+    # Leading with the plain number lets the sort settle most comparisons without the struct.
+    order = ["standing.shortfall", "standing"]
+    ranked = running_totals(vendors.withColumn("standing", standing()), order, amounts)
+    all_value = grand_total(vendors, F.sum("total_value_eur"))
+    all_vendors = grand_total(vendors, F.count("*"))
     return ranked.select(
         *VENDOR,
         "vendor_rank",
@@ -102,7 +105,8 @@ def top_vendors_by_category(vendor_concentration: DataFrame, k: int = 10) -> Dat
     # A leader's earlier rank is the number of vendors that stood no worse, itself included.
     # Counting those takes a scan, where ranking all vendors would take a sort.
     entrant = F.struct("cpv_category_name", *VENDOR).alias("entrant")
-    before = vendors.where(F.col("covid_period") == PRE_COVID).select("cpv_category_name", entrant, "standing")
+    pre_covid = vendors.where(F.col("covid_period") == PRE_COVID)
+    before = pre_covid.select("cpv_category_name", entrant, "standing")
     own = before.join(F.broadcast(leaders.select(entrant)), "entrant", "left_semi")
     earlier_ranks = (
         before.select("cpv_category_name", F.col("standing").alias("rival_standing"))

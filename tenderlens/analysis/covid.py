@@ -18,8 +18,12 @@ def _before_covid(figure: str, *keys: str) -> Column:
     return F.max(baseline).over(Window.partitionBy(*keys))
 
 
+def _relative_to_before_covid(figure: str) -> Column:
+    return ratio(F.col(figure), _before_covid(figure, "buyer_country"))
+
+
 def impact_by_country(enriched: DataFrame) -> DataFrame:
-    """Each country's contract size, direct awards, single bidding and small-firm wins per period."""
+    """Contract size, direct awards, single bidding and small-firm wins per country and period."""
     keys = ["buyer_country", "covid_period"]
     notices = in_known_period(studied(enriched, "buyer_country"))
     offers = F.col("number_of_offers")
@@ -33,15 +37,15 @@ def impact_by_country(enriched: DataFrame) -> DataFrame:
         keys,
         value="contract_value_eur",
         quantiles={MEDIAN: 0.5},
-        measures=[*measures("total_contracts"), *(share.alias(name) for name, share in shares.items())],
+        measures=measures("total_contracts") + [pct.alias(name) for name, pct in shares.items()],
     )
     return periods.select(
         *keys,
         "total_contracts",
         MEDIAN,
         *shares,
-        ratio(F.col(MEDIAN), _before_covid(MEDIAN, "buyer_country")).alias("median_ratio"),
-        ratio(F.col("direct_pct"), _before_covid("direct_pct", "buyer_country")).alias("direct_ratio"),
+        _relative_to_before_covid(MEDIAN).alias("median_ratio"),
+        _relative_to_before_covid("direct_pct").alias("direct_ratio"),
     )
 
 

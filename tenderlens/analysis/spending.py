@@ -67,7 +67,9 @@ def spending_cube(enriched: DataFrame) -> DataFrame:
     value = "contract_value_eur"
     totals = (
         notices.groupBy(*CUBE_KEYS)
-        .agg(F.count("*").alias("notices"), F.count(value).alias("valued"), F.sum(value).alias("eur"))
+        .agg(
+            F.count("*").alias("notices"), F.count(value).alias("valued"), F.sum(value).alias("eur")
+        )
         .cube(*CUBE_KEYS)
         .agg(
             F.sum("notices").alias("total_contracts"),

@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from tenderlens.jobs import build, clean, gate, incremental, load, publish, refr
 from tenderlens.jobs.merge import NoticeTable
 from tenderlens.models import predictors
 from tenderlens.plans import cleaning, deliveries, staging
+from tenderlens.profiling import columns
 from tenderlens.quality.checks import ValidationError
 from tenderlens.session import build_session
 from tenderlens.sources.csv_export import CsvExport
@@ -40,10 +41,14 @@ PREDICTORS = {
 }
 
 # Groups of arguments that several commands take.
-EXPORT = {
+CSV_EXPORT = {
     "--export": {"required": True, "help": "the raw export: a file or a folder of files"},
+    "--in-parts": {"action": "store_true", "help": "each subfolder is one CSV file cut into parts"},
+}
+EXPORT = CSV_EXPORT | {
     "--format": {"choices": ["csv", "parquet"], "default": "csv", "help": "Parquet needs a row_no"},
 }
+HEAD = {"--head": {"type": int, "help": "look at only this many rows from the start"}}
 CLEANED = {"--cleaned": {"required": True, "help": "the cleaned Parquet folder"}}
 UPDATES = {"--updates": {"required": True, "help": "later deliveries, as Parquet"}}
 OUTPUT = {"--output": {"required": True, "help": "the folder to write"}}
@@ -77,7 +82,8 @@ def command(name: str, arguments: dict) -> Callable[[Command], Command]:
 
 def _raw_rows(spark: SparkSession, options: Options) -> DataFrame:
     if options.format == "csv":
-        return checkpoint_as_parquet(CsvExport.read(spark, options.export).award_rows())
+        export = CsvExport.read(spark, options.export, in_parts=options.in_parts)
+        return checkpoint_as_parquet(export.award_rows())
     return cleaning.lowercase_columns(read_parquet(spark, options.export))
 
 
@@ -85,15 +91,29 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.raw, options.staging, options.marts)
 
 
+def _profiled_rows(spark: SparkSession, options: Options) -> DataFrame:
+    raw = _raw_rows(spark, options)
+    return raw if options.head is None else checkpoint_as_parquet(columns.head(raw, options.head))
+
+
+def _show(reports: Mapping[str, DataFrame]) -> None:
+    for name, report in reports.items():
+        print(name)
+        report.show(100, truncate=40)
+
+
 def _model_input(spark: SparkSession, options: Options) -> DataFrame:
     raw = _raw_rows(spark, options)
     return predictors.with_award_count(staging.enriched_notices(raw), raw)
 
 
-@command("refresh", {"--export": EXPORT["--export"]} | OUTPUT | WAREHOUSE | STRICT)
+@command("refresh", CSV_EXPORT | OUTPUT | WAREHOUSE | STRICT)
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Run everything from the CSV export to the reports."""
-    refresh.full_refresh(options.export, options.output, _warehouse(spark, options), options.strict)
+    result = refresh.full_refresh(
+        options.export, options.output, _warehouse(spark, options), options.strict, options.in_parts
+    )
+    _show(result.reports)
 
 
 @command(
@@ -109,7 +129,9 @@ def _clean(spark: SparkSession, options: Options) -> None:
     """Clean and validate an export, and write it as Parquet."""
     output, partition_by = options.output, options.partition_by
     if options.format == "csv":
-        clean.clean_export(spark, options.export, output, options.quarantine, partition_by)
+        clean.clean_export(
+            spark, options.export, output, options.quarantine, partition_by, options.in_parts
+        )
     else:
         clean.clean_rows(_raw_rows(spark, options), output, partition_by)
 
@@ -158,7 +180,7 @@ def _build_marts(spark: SparkSession, options: Options) -> None:
 @command("report", WAREHOUSE | OUTPUT)
 def _report(spark: SparkSession, options: Options) -> None:
     """Deliver the four reports from the stored marts."""
-    publish.publish_reports(_warehouse(spark, options), options.output)
+    _show(publish.publish_reports(_warehouse(spark, options), options.output))
 
 
 @command("encode", CLEANED | OUTPUT)
@@ -168,22 +190,22 @@ def _encode(spark: SparkSession, options: Options) -> None:
     logger.info("Encoded %s", write_parquet(encoded, options.output))
 
 
-@command("profile", EXPORT | OUTPUT)
+@command("profile", EXPORT | HEAD | OUTPUT)
 def _profile(spark: SparkSession, options: Options) -> None:
     """Profile the columns of an export."""
-    publish.profile_export(_raw_rows(spark, options), options.output)
+    _show(publish.profile_export(_profiled_rows(spark, options), options.output))
 
 
-@command("missingness", EXPORT | OUTPUT)
+@command("missingness", EXPORT | HEAD | OUTPUT)
 def _missingness(spark: SparkSession, options: Options) -> None:
     """Measure how empty each column of an export is."""
-    publish.analyse_missingness(_raw_rows(spark, options), options.output)
+    _show(publish.analyse_missingness(_profiled_rows(spark, options), options.output))
 
 
-@command("explore", EXPORT | OUTPUT)
+@command("explore", EXPORT | HEAD | OUTPUT)
 def _explore(spark: SparkSession, options: Options) -> None:
     """Show how an export spreads over years, procedures, values, countries and products."""
-    publish.explore_export(_raw_rows(spark, options), options.output)
+    _show(publish.explore_export(_profiled_rows(spark, options), options.output))
 
 
 @command("load-deliveries", UPDATES | WAREHOUSE | {"--table": {"default": "deliveries"}})

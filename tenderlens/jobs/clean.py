@@ -51,12 +51,14 @@ def clean_export(
     output: str,
     quarantine: str | None = None,
     partition_by: Sequence[str] = (),
+    in_parts: bool = False,
 ) -> CleaningReport:
     """Clean the CSV files at ``export_path`` into ``output``.
 
-    With ``quarantine``, whatever reading skips or turns into null is kept in that folder.
+    With ``quarantine``, whatever reading skips or turns into null is kept in that folder. For
+    ``in_parts`` see :func:`tenderlens.sources.csv_records.read_records`.
     """
-    export = CsvExport.read(spark, export_path)
+    export = CsvExport.read(spark, export_path, in_parts=in_parts)
     checks.require_columns(export.header_names)
     if quarantine:
         quarantine_problems(export, quarantine)
@@ -99,14 +101,16 @@ def clean_recalibrated(raw: DataFrame, output: str) -> DataFrame:
     Returns, per publication year, the rows and value that are left and the values that were cut.
     """
     rules = Calibration.of(raw)
-    written = write_parquet(cleaning.clean_awards(raw, rules.value_cap, rules.dropped_columns), output)
+    cleaned = cleaning.clean_awards(raw, rules.value_cap, rules.dropped_columns)
+    written = write_parquet(cleaned, output)
     record = rules.add_to(raw.sparkSession.range(1, numPartitions=1).drop("id"))
     record.write.json(f"{output}/{CALIBRATION_FOLDER}")
     logger.info("Cleaning by %s wrote %s", rules, written)
 
     cap = F.lit(rules.value_cap).cast("double")
     kept = cleaning.nans_to_nulls(cleaning.filter_cancelled(raw))
-    capped = cleaning.cap_values(kept.withColumn("is_cut", F.col(MAIN_VALUE) > cap), rules.value_cap)
+    marked = kept.withColumn("is_cut", F.col(MAIN_VALUE) > cap)
+    capped = cleaning.cap_values(marked, rules.value_cap)
     years = capped.groupBy("year").agg(
         F.count("*").alias("row_count"),
         F.count_if("is_cut").alias("values_capped"),

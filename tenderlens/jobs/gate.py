@@ -54,7 +54,7 @@ def judge_deliveries(cleaned: DataFrame, batch_numbers: DataFrame) -> DataFrame:
     findings = cleaned.groupBy("batch_no").agg(
         F.count("*").alias("row_count"),
         checks.year_range().violations.alias("year_violations"),
-        *(checks.not_null(column).violations.alias(name) for name, column in _REPORTED_NULLS.items()),
+        *(F.count_if(F.isnull(column)).alias(name) for name, column in _REPORTED_NULLS.items()),
         F.when(blocking > 0, checks.FAIL).alias("status"),
     )
     return side_by_side([batch_numbers, findings], ["batch_no"]).fillna(0).fillna(checks.PASS)

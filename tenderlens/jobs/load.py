@@ -74,7 +74,8 @@ def check_sources(table: Table, strict: bool = False) -> list[Row]:
 
 def logged_deliveries(table: Table, log: LoadLog) -> DataFrame:
     """The deliveries that were loaded into a table: batch_no, load_id and rows_loaded."""
-    is_own = (F.col("table_name") == _log_name(table)) & F.col("source_file").startswith(DELIVERY_SOURCE)
+    is_delivery = F.col("source_file").startswith(DELIVERY_SOURCE)
+    is_own = is_delivery & (F.col("table_name") == _log_name(table))
     batch_no = F.substring_index("source_file", "=", -1).try_cast("int")
     return log.read().where(is_own).select(batch_no.alias("batch_no"), "load_id", "rows_loaded")
 

@@ -1,7 +1,7 @@
 """Jobs that deliver a set of reports, each as a Parquet folder under its name."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,9 +60,10 @@ def publish_reports(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
 
 
 def _deliver_all(
-    spark: SparkSession, folder: str, names: Iterable[str], build: Callable[[str], DataFrame]
+    spark: SparkSession, folder: str, names: Collection[str], build: Callable[[str], DataFrame]
 ) -> dict[str, DataFrame]:
-    return dict(run_together(spark, lambda name: (name, _deliver(build(name), folder, name)), names))
+    delivered = run_together(spark, lambda name: _deliver(build(name), folder, name), names)
+    return dict(zip(names, delivered, strict=True))
 
 
 def _deliver(report: DataFrame, folder: str, name: str) -> DataFrame:

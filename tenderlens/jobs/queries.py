@@ -96,7 +96,8 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = datasets.award_updates(spark, data_dir).select(*SOURCE_COLUMNS)
     load.append_rows(updates, table)
     notices = F.count_distinct("id_notice_can").alias("notices_after")
-    figures = [before, per_year(updates, "rows_appended"), per_year(table.read(), "rows_after", notices)]
+    after = per_year(table.read(), "rows_after", notices)
+    figures = [before, per_year(updates, "rows_appended"), after]
     return side_by_side(figures, ["year"]).fillna(0, ["rows_before", "rows_appended"])
 
 
@@ -105,14 +106,16 @@ def extended_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     log = LoadLog.of(warehouse)
     log.table.replace(datasets.load_log(spark, data_dir))
-    load.load_deliveries(datasets.award_updates(spark, data_dir), warehouse.raw_table("deliveries"), log)
+    updates = datasets.award_updates(spark, data_dir)
+    load.load_deliveries(updates, warehouse.raw_table("deliveries"), log)
     return log.read().select("load_id", "rows_loaded", "source_file")
 
 
 def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish or quarantine each delivery, and return the verdicts."""
     updates = datasets.award_updates(spark, data_dir)
-    return gate.gate_deliveries(updates, new_folder(spark, "cleaned"), new_folder(spark, "quarantine"))
+    cleaned, quarantine = new_folder(spark, "cleaned"), new_folder(spark, "quarantine")
+    return gate.gate_deliveries(updates, cleaned, quarantine)
 
 
 def _stored_notices(spark: SparkSession, data_dir: str) -> NoticeTable:

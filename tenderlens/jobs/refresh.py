@@ -42,7 +42,11 @@ class RefreshResult:
 
 
 def full_refresh(
-    export_path: str, output: str, warehouse: Warehouse, strict: bool = False
+    export_path: str,
+    output: str,
+    warehouse: Warehouse,
+    strict: bool = False,
+    in_parts: bool = False,
 ) -> RefreshResult:
     """Clean, load, test, model and report. The cleaned rows and the reports go below ``output``.
 
@@ -50,7 +54,7 @@ def full_refresh(
     ``strict``. Every stage replaces its own output, so a stopped run is simply started again.
     """
     cleaned_folder = f"{output}/{load.CLEANED_SOURCE}"
-    cleaning = clean.clean_export(warehouse.spark, export_path, cleaned_folder)
+    cleaning = clean.clean_export(warehouse.spark, export_path, cleaned_folder, in_parts=in_parts)
     table = warehouse.raw_table()
     loaded = load.load_awards(cleaned_folder, table, LoadLog.of(warehouse))
     source_tests = load.check_sources(table, strict)

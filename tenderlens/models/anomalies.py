@@ -81,17 +81,17 @@ def notice_anomaly_scores(enriched: DataFrame) -> DataFrame:
         notices = scored.withColumn(f"{facet.name}_score", F.coalesce("rarity", F.lit(0.0)))
         notices = notices.drop("cell", "rarity")
 
-    scores = {facet.name: F.col(f"{facet.name}_score") for facet in facets}
-    strongest = F.greatest(
-        *(F.struct(score.alias("score"), F.lit(name).alias("facet")) for name, score in scores.items())
-    )
+    scores = [(facet.name, F.col(f"{facet.name}_score")) for facet in facets]
+    reasons = (F.struct(score.alias("score"), F.lit(name).alias("facet")) for name, score in scores)
+    strongest = F.greatest(*reasons)
     explained = notices.select(
         *SHOWN_COLUMNS,
-        *scores.values(),
-        sum(scores.values()).alias("anomaly_score"),
+        *(score for _, score in scores),
+        sum(score for _, score in scores).alias("anomaly_score"),
         F.when(strongest["score"] > 0, strongest["facet"]).alias("main_reason"),
     )
-    return number_rows(checkpoint(explained), [F.desc("anomaly_score"), "notice_id"], "anomaly_rank")
+    order = [F.desc("anomaly_score"), "notice_id"]
+    return number_rows(checkpoint(explained), order, "anomaly_rank")
 
 
 def _with_vendor_wins(enriched: DataFrame) -> DataFrame:

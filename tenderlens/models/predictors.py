@@ -61,7 +61,7 @@ class Predictor(ABC):
         """A simple estimate of the label, which the model has to beat."""
 
     def traits(self) -> dict[str, Column]:
-        return {name: F.col(name).cast("string") for name in TENDER_TRAITS}
+        return _categories(*TENDER_TRAITS)
 
     def party(self) -> Column:
         return F.when(F.col("buyer_name").isNotNull(), F.xxhash64("buyer_country", "buyer_name"))
@@ -168,8 +168,9 @@ class SmeStatus(_FlagPredictor):
         return super().applies() & F.col("vendor_name").isNotNull()
 
     def traits(self) -> dict[str, Column]:
-        names = ("value_band", "cpv_division", "contract_type", "is_framework_bool", "vendor_country")
-        return {name: F.col(name).cast("string") for name in names}
+        return _categories(
+            "value_band", "cpv_division", "contract_type", "is_framework_bool", "vendor_country"
+        )
 
     def party(self) -> Column:
         return F.xxhash64(name_key(F.col("vendor_name")))
@@ -210,5 +211,9 @@ def with_award_count(enriched: DataFrame, raw: DataFrame) -> DataFrame:
     return enriched.join(rows.agg(F.count("*").alias("award_count")), "notice_id")
 
 
+def _categories(*names: str) -> dict[str, Column]:
+    return {name: F.col(name).cast("string") for name in names}
+
+
 def _clamped(value: Column, lowest: float, highest: float) -> Column:
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

@@ -52,12 +52,14 @@ def buyer_segments(
         segment, centres = nearest, next_centres
 
     own_distance = F.sqrt(F.element_at(_squared_distances(centres), F.col("segment")))
-    return buyers.withColumn("segment", segment).withColumn("distance", own_distance).drop("profile")
+    assigned = buyers.withColumn("segment", segment)
+    return assigned.withColumn("distance", own_distance).drop("profile")
 
 
 def _by_main_category(buyers: DataFrame, segments: int) -> Column:
     """A segment for each of the commonest main categories, and segment 0 for all the others."""
-    commonest = top_k(buyers.groupBy("main_category").count(), "count", ["main_category"], segments - 1)
+    sizes = buyers.groupBy("main_category").count()
+    commonest = top_k(sizes, "count", ["main_category"], segments - 1)
     names = F.lit([row.main_category for row in commonest.collect()]).cast("array<string>")
     return F.array_position(names, F.col("main_category")).cast("int")
 
@@ -84,10 +86,11 @@ def _squared_distances(centres: Centres) -> Column:
 
     Written out as one SQL expression, which Spark compiles; array lambdas would be interpreted.
     """
-    entries = (
-        f"{segment}, " + " + ".join(f"pow(profile[{i}] - {at!r}d, 2)" for i, at in enumerate(centre))
-        for segment, centre in centres.items()
-    )
+
+    def squared_distance(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow(profile[{i}] - {share!r}d, 2)" for i, share in enumerate(centre))
+
+    entries = (f"{segment}, {squared_distance(centre)}" for segment, centre in centres.items())
     return F.expr(f"map({', '.join(entries)})").cast("map<int,double>")
 
 

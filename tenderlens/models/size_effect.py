@@ -61,7 +61,7 @@ def _normal_equations(cells: DataFrame) -> tuple[list[str], np.ndarray, np.ndarr
         .select(
             "term",
             "other",
-            (-F.col("notices") * (F.col("other_notices") / F.col("buyer_notices"))).alias("product"),
+            F.expr("-notices * (other_notices / buyer_notices)").alias("product"),
             _on_diagonal(-F.col("notices") * F.col("mean_size")),
         )
     )

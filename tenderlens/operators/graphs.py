@@ -7,11 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.operators.joins import broadcast_if_small
+from tenderlens.session import MAX_EDGES_PER_TASK, size_limit
 from tenderlens.sources.scratch import checkpoint, checkpoint_as_parquet
 
-MAX_REMAINDER_SETTING = "spark.tenderlens.maxEdgesPerTask"
-DEFAULT_MAX_REMAINDER = 100_000
-
 _STEPS_PER_CHECKPOINT = 4
 
 
@@ -32,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of merged nodes. Each step about halves the graph at least, however long its chains are. The
     last steps would be all overhead, so a remainder that is counted to be small is closed at once.
     """
-    limit = int(edges.sparkSession.conf.get(MAX_REMAINDER_SETTING, str(DEFAULT_MAX_REMAINDER)))
+    limit = size_limit(edges.sparkSession, MAX_EDGES_PER_TASK)
     merges = []
     edges = checkpoint(edges)
     while not merges or edges.count() > limit:

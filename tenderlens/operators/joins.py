@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tenderlens.functions.text import quoted
+from tenderlens.session import MAX_BROADCAST_BYTES, size_limit
 from tenderlens.sources.scratch import checkpoint
 
-MAX_BROADCAST_SETTING = "spark.tenderlens.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
-_WORD_BYTES = 8
-
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute one side of a join, measure it, and mark it for broadcast if it fits.
@@ -22,7 +19,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     is joined by shuffle. It is a plain stored input by then, not the output of an aggregation,
     which is what adaptive execution needs in order to split a hot key over several tasks.
     """
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    limit = size_limit(table.sparkSession, MAX_BROADCAST_BYTES)
     stored = checkpoint(table)
     row_bytes = " + ".join(_size_sql(quoted(field.name), field.dataType) for field in stored.schema)
     table_bytes = stored.selectExpr(f"sum({row_bytes})").first()[0] or 0

@@ -32,7 +32,8 @@ def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column])
     """Add, under each name, the sum of a non-null amount over this row and all before it."""
     ranges = _sort_into_ranges(rows, order)
     carried = _totals_of_earlier_ranges(ranges, list(amounts.values()))
-    so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    in_range = Window.partitionBy("_range").orderBy("_place")
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {
         name: earlier + F.sum(amount).over(so_far)
         for (name, amount), earlier in zip(amounts.items(), carried, strict=True)

@@ -17,9 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.operators.joins import broadcast_if_small, join_matching_nulls, side_by_side
-
-MAX_VALUES_SETTING = "spark.tenderlens.maxValuesPerGroup"
-DEFAULT_MAX_VALUES = 200_000
+from tenderlens.session import MAX_VALUES_PER_GROUP, size_limit
 
 _CELLS_PER_LOG_UNIT = 64
 _PARTS_PER_CELL = 1024
@@ -60,7 +58,7 @@ def aggregate_with_quantiles(
 
 
 def _max_values(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(MAX_VALUES_SETTING, str(DEFAULT_MAX_VALUES)))
+    return size_limit(rows.sparkSession, MAX_VALUES_PER_GROUP)
 
 
 def _groups_are_small(rows: DataFrame, keys: Sequence[str], value: str) -> bool:

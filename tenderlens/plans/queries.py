@@ -16,7 +16,8 @@ from tenderlens.sources.scratch import checkpoint
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows without the eight mostly empty columns."""
-    return cleaning.drop_sparse_columns(cleaning.nans_to_nulls(datasets.award_rows(spark, data_dir)))
+    raw = datasets.award_rows(spark, data_dir)
+    return cleaning.drop_sparse_columns(cleaning.nans_to_nulls(raw))
 
 
 def filter_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,8 @@ def filter_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's dispatch and award dates, parsed."""
-    return cleaning.parse_dates(datasets.award_rows(spark, data_dir)).select("row_no", *DATE_COLUMNS)
+    parsed = cleaning.parse_dates(datasets.award_rows(spark, data_dir))
+    return parsed.select("row_no", *DATE_COLUMNS)
 
 
 def cap_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,8 @@ def award_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def award_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year, quarter and month of each award."""
-    return _cleaned_fields(spark, data_dir, "dt_award", "award_year", "award_quarter", "award_month")
+    parts = ("award_year", "award_quarter", "award_month")
+    return _cleaned_fields(spark, data_dir, "dt_award", *parts)
 
 
 def cpv_division(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +110,8 @@ def procedure_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def cpv_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each award's product category, as the marts name it."""
     category = categories.CPV_CATEGORIES.of(F.col("cpv_division"))
-    return _cleaned_fields(spark, data_dir, "cpv_division").withColumn("cpv_category_name", category)
+    divisions = _cleaned_fields(spark, data_dir, "cpv_division")
+    return divisions.withColumn("cpv_category_name", category)
 
 
 def cpv_display_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,4 +252,5 @@ def countries_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_frequent_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vendors that win the most contracts."""
     vendors = mart_vendor_concentration(spark, data_dir).groupBy(*marts.VENDOR)
-    return ranking.top_k(vendors.agg(*marts.sums("total_contracts")), "total_contracts", marts.VENDOR, 10)
+    wins = vendors.agg(*marts.sums("total_contracts"))
+    return ranking.top_k(wins, "total_contracts", marts.VENDOR, 10)

@@ -33,6 +33,8 @@ CATEGORICAL_COLUMNS = (
 )
 SAMPLE_SIZES = {"dt_dispatch": 5, "dt_award": 5, "cpv": 10}
 
+FILLED = "count({0})"
+
 # A column that is at least this empty is not worth keeping.
 HIGH_MISSING_PCT = 70
 
@@ -50,7 +52,9 @@ def per_column(raw: DataFrame, **figures: str) -> DataFrame:
     names, types = profiled_columns(raw), dict(raw.dtypes)
     profile = ", ".join(f"{aggregate} AS {label}" for label, aggregate in figures.items())
     profiles = ", ".join(f"struct({profile.format(quoted(name))})" for name in names)
-    summary = nans_to_nulls(raw).selectExpr(f"array({profiles}) AS profiles", "count(*) AS row_count")
+    summary = nans_to_nulls(raw).selectExpr(
+        f"array({profiles}) AS profiles", "count(*) AS row_count"
+    )
     return summary.select(F.posexplode("profiles"), "row_count").select(
         (F.col("pos") + 1).alias("column_position"),
         F.lit(names)[F.col("pos")].alias("column_name"),
@@ -71,7 +75,7 @@ def head(raw: DataFrame, rows: int = 1000) -> DataFrame:
 
 def schema_profile(raw: DataFrame) -> DataFrame:
     """The table's shape, and each column's type and number of filled rows."""
-    return per_column(raw, filled_count="count({0})").select(
+    return per_column(raw, filled_count=FILLED).select(
         "column_position",
         "column_name",
         "data_type",
@@ -85,7 +89,7 @@ def missingness(raw: DataFrame) -> DataFrame:
     """How many rows lack each column, most missing first. Blank text is not missing."""
     missing = F.col("row_count") - F.col("filled")
     share = F.coalesce(F.bround(percent(missing, F.col("row_count")), 2), F.lit(0.0))
-    report = per_column(raw, filled="count({0})").select(
+    report = per_column(raw, filled=FILLED).select(
         "column_name", "data_type", missing.alias("missing_count"), share.alias("missing_pct")
     )
     return report.orderBy(*largest_first(F.col("missing_count"), ["column_name"]))
@@ -105,7 +109,7 @@ def missingness_tiers(missing: DataFrame, high_pct: float = HIGH_MISSING_PCT) ->
 def numeric_profile(raw: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """Coverage, exact median, mean and maximum of numeric columns."""
     numbers = raw.select(*columns)
-    summary = per_column(numbers, filled_count="count({0})", mean_value="avg({0})", max_value="max({0})")
+    summary = per_column(numbers, filled_count=FILLED, mean_value="avg({0})", max_value="max({0})")
     cells = nans_to_nulls(numbers).unpivot([], list(columns), "column_name", "value")
     medians = exact_quantiles(cells, ["column_name"], "value", {"median_value": 0.5})
     # One row per column on either side.
@@ -162,7 +166,8 @@ def value_counts(
 def column_cardinality(raw: DataFrame, columns: Sequence[str] = ("cpv", "win_name")) -> DataFrame:
     """The exact number of distinct and of missing values in each column."""
     missing = F.col("row_count") - F.col("filled")
-    return per_column(raw.select(*columns), distinct_count="count(DISTINCT {0})", filled="count({0})").select(
+    counts = per_column(raw.select(*columns), distinct_count="count(DISTINCT {0})", filled=FILLED)
+    return counts.select(
         "column_name",
         "distinct_count",
         missing.alias("missing_count"),
@@ -176,7 +181,8 @@ def sample_values(raw: DataFrame, sizes: Mapping[str, int] = SAMPLE_SIZES) -> Da
         raw.where(F.col(name).isNotNull())
         .orderBy("row_no")
         .limit(size)
-        .select(F.lit(name).alias("column_name"), "row_no", F.col(name).cast("string").alias("value_text"))
+        .select("row_no", F.col(name).cast("string").alias("value_text"))
+        .withColumn("column_name", F.lit(name))
         for name, size in sizes.items()
     )
     sample_no = F.row_number().over(Window.partitionBy("column_name").orderBy("row_no"))
@@ -190,4 +196,5 @@ def duplication_profile(raw: DataFrame) -> DataFrame:
         F.count_distinct("id_notice_can").alias("unique_notices"),
         F.count_distinct("id_award").alias("unique_awards"),
     )
-    return counts.withColumn("avg_rows_per_notice", ratio(F.col("total_rows"), F.col("unique_notices")))
+    per_notice = ratio(F.col("total_rows"), F.col("unique_notices"))
+    return counts.withColumn("avg_rows_per_notice", per_notice)

@@ -13,7 +13,7 @@ from tenderlens.functions.numbers import is_positive
 from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.ranking import top_k_per_group
 from tenderlens.plans.marts import in_scope
-from tenderlens.profiling.columns import per_column
+from tenderlens.profiling.columns import FILLED, per_column
 from tenderlens.profiling.distributions import MAIN_VALUE
 from tenderlens.sources.scratch import checkpoint
 
@@ -50,7 +50,7 @@ def value_quantiles(
 
 def column_cardinality(raw: DataFrame) -> DataFrame:
     """The filled rows and the estimated number of distinct values of every column."""
-    sketches = per_column(raw, filled_count="count({0})", sketch=_DISTINCT_SKETCH)
+    sketches = per_column(raw, filled_count=FILLED, sketch=_DISTINCT_SKETCH)
     estimate = F.hll_sketch_estimate("sketch").alias("approx_distinct")
     return sketches.select("column_name", "filled_count", estimate)
 
@@ -69,11 +69,12 @@ def active_vendors(staged: DataFrame) -> DataFrame:
     )
     month = month_index(F.col("award_year"), F.col("award_month"))
     trailing_year = Window.partitionBy("buyer_country").orderBy(month).rangeBetween(-11, 0)
+    trailing_sketch = F.hll_union_agg("sketch").over(trailing_year)
     return months.select(
         *keys,
         "award_count",
         F.hll_sketch_estimate("sketch").alias("approx_vendors"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing_year)).alias("approx_vendors_12m"),
+        F.hll_sketch_estimate(trailing_sketch).alias("approx_vendors_12m"),
     )
 
 

@@ -109,7 +109,8 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of winning vendors per country, by month and trailing year."""
-    return estimates.active_vendors(staging.as_staged(cleaning.filter_cancelled(award_rows(spark, data_dir))))
+    kept = cleaning.filter_cancelled(award_rows(spark, data_dir))
+    return estimates.active_vendors(staging.as_staged(kept))
 
 
 def approx_frequent_vendors(spark: SparkSession, data_dir: str) -> DataFrame:

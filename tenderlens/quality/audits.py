@@ -49,16 +49,18 @@ def mart_reconciliation(enriched: DataFrame, built: Mapping[Mart, DataFrame]) ->
 
     def exclusions(mart: Mart) -> Column:
         falls_out = ~is_in_scope(*mart.required).eqNullSafe(True)
+        excluded_value = F.when(falls_out, F.col("contract_value_eur"))
         return F.struct(
             F.lit(mart.name).alias("mart"),
             F.count("notice_id").alias("notice_count"),
             notices_where(F.col("award_year").isNull()).alias("undated"),
             notices_where(~is_in_scope()).alias("out_of_range"),
             notices_where(is_in_scope() & falls_out).alias("missing_key"),
-            _sum_or_zero(F.when(falls_out, F.col("contract_value_eur"))).alias("excluded_value_eur"),
+            _sum_or_zero(excluded_value).alias("excluded_value_eur"),
         )
 
-    excluded = enriched.agg(F.array(*map(exclusions, built)).alias("marts")).select(F.inline("marts"))
+    in_one_pass = enriched.agg(F.array(*map(exclusions, built)).alias("marts"))
+    excluded = in_one_pass.select(F.inline("marts"))
     held = stack(
         rows.agg(
             F.lit(mart.name).alias("mart"),

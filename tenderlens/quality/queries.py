@@ -42,7 +42,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each mart's totals differ from those of the notices."""
     used = sorted({*marts.MEASURED_COLUMNS, *(key for mart in marts.MARTS for key in mart.keys)})
-    enriched = checkpoint(staging.enriched_notices(datasets.award_rows(spark, data_dir)).select(used))
+    raw = datasets.award_rows(spark, data_dir)
+    enriched = checkpoint(staging.enriched_notices(raw).select(used))
     built = {mart: mart.without_median().build(enriched) for mart in marts.MARTS}
     return audits.mart_reconciliation(enriched, built)
 

@@ -1,4 +1,4 @@
-"""Session settings."""
+"""Session settings, Spark's and the library's own."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -16,9 +16,27 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # The jobs run many short plans, so the cost of building and compiling each one shows.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     **WIDE_ROW_SETTINGS,
 }
 
+# Sizes up to which an operator takes a short cut. Each is checked against the data first, can be
+# set on the session, and changes no result.
+MAX_BROADCAST_BYTES = "spark.tenderlens.maxBroadcastBytes"
+MAX_VALUES_PER_GROUP = "spark.tenderlens.maxValuesPerGroup"
+MAX_EDGES_PER_TASK = "spark.tenderlens.maxEdgesPerTask"
+_DEFAULT_LIMITS = {
+    MAX_BROADCAST_BYTES: 64 * 2**20,
+    MAX_VALUES_PER_GROUP: 200_000,
+    MAX_EDGES_PER_TASK: 100_000,
+}
+
+
+def size_limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the deployment."""

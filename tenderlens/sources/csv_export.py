@@ -90,10 +90,14 @@ class CsvExport:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS
+        cls,
+        spark: SparkSession,
+        path: str,
+        null_tokens: Sequence[str] = NULL_TOKENS,
+        in_parts: bool = False,
     ) -> "CsvExport":
         """The export made of the CSV file, or of all files in the folder, at ``path``."""
-        return cls(read_records(spark, path), null_tokens)
+        return cls(read_records(spark, path, in_parts), null_tokens)
 
     def award_rows(self) -> DataFrame:
         """``row_no`` in file order, the typed source columns, and all unknown columns as text."""

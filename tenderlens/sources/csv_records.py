@@ -10,23 +10,29 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.ordering import running_totals
 from tenderlens.sources import folders
 from tenderlens.sources.scratch import checkpoint
 
+_SPLIT = ("file_path", "file_block_start")
+
 _ODD_QUOTES = r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+"[^"]*+\z'
 
 # A quote with ordinary text on both sides, as in: 24" wide. It cannot open or close a field.
 _STRAY_QUOTE = r'(?<=[^,"])"(?=[^,"\r])'
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
     """Read the UTF-8 files at or below ``path`` as record_id, file_name and record_text.
 
     ``file_name`` is relative to ``path``. ``record_id`` is the number of the record's first line
     when the files are laid end to end by name, so it gives the order of the whole export.
+
+    With ``in_parts``, each folder below ``path`` stands for one CSV file that was cut at line
+    ends for transfer. Its parts follow each other by name, and only the first has the header.
     """
-    lines = _number_lines(spark, path)
+    lines = _number_lines(spark, path, in_parts)
     # Within a file the toggling lines pair up: one opens a record and the next one closes it.
     # A last one that is never closed stays a record by itself, and does not swallow the file.
     pair = F.shiftright("toggles_before", 1)
@@ -47,7 +53,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return checkpoint(lines.where(~is_fragment).select(*record).union(stitched.select(*record)))
 
 
-def _number_lines(spark: SparkSession, path: str) -> DataFrame:
+def _number_lines(spark: SparkSession, path: str, in_parts: bool) -> DataFrame:
     """Each line with its number in the export, and the toggling lines before it in its file."""
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         "_metadata.file_path",
@@ -56,35 +62,40 @@ def _number_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
         _toggles_quoting(F.col("value")).alias("toggles"),
     )
-    split_key = ["file_path", "file_block_start"]
+    file_name = _relative_name(folders.absolute_path(spark, path))
+    if in_parts:
+        file_name = F.regexp_replace(file_name, "/[^/]*$", "")
+
+    in_split = Window.partitionBy(*_SPLIT).orderBy("read_order")
+    before_in_split = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    toggles_before = F.col("toggle_offset") + F.count_if("toggles").over(before_in_split)
+    return lines.join(broadcast_if_small(_split_offsets(lines, file_name)), list(_SPLIT)).select(
+        "file_name",
+        "line",
+        "toggles",
+        "toggles_in_file",
+        toggles_before.alias("toggles_before"),
+        (F.col("line_offset") + F.row_number().over(in_split)).alias("line_no"),
+    )
+
+
+def _split_offsets(lines: DataFrame, file_name: Column) -> DataFrame:
+    """What each split needs to know of the others: the lines and toggles that come before it."""
     splits = (
-        lines.groupBy(*split_key)
+        lines.groupBy(*_SPLIT)
         .agg(F.count("*").alias("lines"), F.count_if("toggles").alias("toggles"))
-        .withColumn("file_name", _relative_name(folders.absolute_path(spark, path)))
+        .withColumn("file_name", file_name)
     )
     in_file = Window.partitionBy("file_name")
-    toggles_through_split = F.sum("toggles").over(in_file.orderBy("file_block_start"))
-    in_order = running_totals(splits, ["file_name", "file_block_start"], {"through": F.col("lines")})
-    offsets = in_order.select(
-        *split_key,
+    toggles_so_far = F.sum("toggles").over(in_file.orderBy(*_SPLIT))
+    return running_totals(splits, ["file_name", *_SPLIT], {"lines_so_far": F.col("lines")}).select(
+        *_SPLIT,
         "file_name",
-        (F.col("through") - F.col("lines")).alias("line_offset"),
-        (toggles_through_split - F.col("toggles")).alias("toggle_offset"),
+        (F.col("lines_so_far") - F.col("lines")).alias("line_offset"),
+        (toggles_so_far - F.col("toggles")).alias("toggle_offset"),
         F.sum("toggles").over(in_file).alias("toggles_in_file"),
     )
 
-    in_split = Window.partitionBy("line_offset").orderBy("read_order")
-    earlier_toggles = F.count_if("toggles").over(in_split.rowsBetween(Window.unboundedPreceding, -1))
-    # There is one offset per split, as many as Spark holds in memory to plan the scan itself.
-    return lines.join(F.broadcast(offsets), split_key).select(
-        "file_name",
-        "line",
-        "toggles",
-        "toggles_in_file",
-        (F.col("line_offset") + F.row_number().over(in_split)).alias("line_no"),
-        (F.col("toggle_offset") + earlier_toggles).alias("toggles_before"),
-    )
-
 
 def _toggles_quoting(line: Column) -> Column:
     """Whether a line opens a quoted field without closing it, or closes one opened earlier."""

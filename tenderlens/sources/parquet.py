@@ -35,7 +35,7 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType | None = N
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> WrittenFolder:
-    """Replace the content of a folder, creating it if absent, and count what is there afterwards."""
+    """Replace the content of a folder, creating it if absent, and count what it then holds."""
     spark = rows.sparkSession
     with default_settings(spark, WIDE_ROW_SETTINGS):
         clustered(rows, partition_by).write.parquet(folder, "overwrite", list(partition_by))

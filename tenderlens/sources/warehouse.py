@@ -64,7 +64,7 @@ class Table:
     def replace_partitions(
         self, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable[Sequence[int]] = ()
     ) -> None:
-        """See :func:`tenderlens.sources.parquet.replace_partitions`. Creates the table if absent."""
+        """Replace some partitions, as ``parquet.replace_partitions`` does, or create the table."""
         if self.attach():
             parquet.replace_partitions(rows, self.folder, partition_by, emptied)
             self.spark.catalog.recoverPartitions(self.identifier)

@@ -1,9 +1,6 @@
-"""Streams that append rows, each exactly once.
-
-Copies of a row may come any time apart, so no watermark can safely forget an update_no. The
-state holds just that number. Spark's file sink makes each micro-batch visible once.
-"""
+"""Streams that append rows, each once. Spark's file sink makes a micro-batch visible atomically."""
 
+from abc import abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,15 +14,15 @@ from tenderlens.plans import cleaning
 from tenderlens.schema import AWARD_UPDATES_SCHEMA
 from tenderlens.sources.parquet import read_parquet
 from tenderlens.sources.scratch import checkpoint
-from tenderlens.streaming.runner import StreamJob
+from tenderlens.streaming.runner import StreamJob, first_copies
 
 LOT_VALUE = "award_value_euro_fin_1"
 
 
 class _AppendingJob(StreamJob):
+    @abstractmethod
     def rows(self, updates: DataFrame) -> DataFrame:
         """What is to be stored of the arriving updates."""
-        raise NotImplementedError
 
     def writer(self) -> DataStreamWriter:
         stream = self.rows(self.arrivals(AWARD_UPDATES_SCHEMA))
@@ -39,8 +36,8 @@ class CleanAwardsStream(_AppendingJob):
     """Cleans award rows as they arrive. Versions of a notice are not merged."""
 
     def rows(self, updates: DataFrame) -> DataFrame:
-        kept = cleaning.filter_cancelled(updates).drop("received_at")
-        return cleaning.clean_fields(kept.dropDuplicates(["update_no"]))
+        kept = cleaning.drop_sparse_columns(cleaning.filter_cancelled(updates))
+        return cleaning.clean_fields(first_copies(kept.drop("received_at")))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -51,12 +48,11 @@ class ValueAlertStream(_AppendingJob):
 
     def rows(self, updates: DataFrame) -> DataFrame:
         # There are at most 109 divisions. Filtering first keeps only alerts in the state.
-        return (
+        return first_copies(
             _valued_lots(updates)
             .join(F.broadcast(self.thresholds), "cpv_division")
             .where(F.col(LOT_VALUE) > F.col("threshold_eur"))
             .select("update_no", "id_notice_can", "cpv_division", LOT_VALUE, "threshold_eur")
-            .dropDuplicates(["update_no"])
         )
 
 

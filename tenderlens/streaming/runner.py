@@ -1,8 +1,11 @@
 """What all streaming jobs share: where they read, where they keep their work, and when they run."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -22,7 +25,7 @@ STATE_SETTINGS = {
 
 
 @dataclass(frozen=True)
-class StreamJob:
+class StreamJob(ABC):
     """A stream from arriving Parquet files to a stored table.
 
     The table and the stream's checkpoint both lie in ``folder``. Starting a job on the same
@@ -38,13 +41,13 @@ class StreamJob:
     def table_folder(self) -> str:
         return f"{self.folder}/table"
 
+    @abstractmethod
     def writer(self) -> DataStreamWriter:
         """The job's stream and its sink."""
-        raise NotImplementedError
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The stored table as it is now."""
-        raise NotImplementedError
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, or without one take what is there and stop."""
@@ -60,10 +63,28 @@ class StreamJob:
 
     def arrivals(self, schema: StructType) -> DataFrame:
         """The source as a stream. Naming it by a pattern lets it be a folder or a single file."""
-        parent, _, name = folders.as_pattern(folders.qualified(self.spark, self.source)).rpartition("/")
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        pattern = folders.as_pattern(folders.qualified(self.spark, self.source))
+        parent, _, name = pattern.rpartition("/")
         # By default files dated a week before the newest are skipped, which would lose late ones.
-        return reader.option("maxFileAge", "36500d").parquet(f"{parent}/{{{name}}}")
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(schema).options(**options)
+        return reader.parquet(f"{parent}/{{{name}}}")
+
+
+def first_copies(updates: DataFrame) -> DataFrame:
+    """Each update_no of a stream once, however far apart its copies come.
+
+    No watermark could safely forget a number, so the state keeps them all, and nothing else.
+    Spark's streaming deduplication has no map-side step and would send all copies of a row to
+    one task; they are thinned out before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["update_no"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_no"])
 
 
 def upsert_into(table: KeyedTable) -> Callable[[DataFrame, int], None]:

@@ -12,7 +12,7 @@ from tenderlens.plans.marts import in_scope, sums
 from tenderlens.plans.staging import ENRICHED_NOTICES
 from tenderlens.schema import AWARD_ROWS_SCHEMA, AWARD_UPDATES_SCHEMA, STUDY_YEARS, VALUE_CAP_EUR
 from tenderlens.sources.keyed_table import KeyedTable
-from tenderlens.streaming.runner import StreamJob, upsert_into
+from tenderlens.streaming.runner import StreamJob, first_copies, upsert_into
 
 
 class FirstAwardsStream(StreamJob):
@@ -27,6 +27,7 @@ class FirstAwardsStream(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         shown = F.struct("dt_award", "iso_country_code", "top_type", "value_euro_fin_2", "win_name")
+        first_value = F.col("first.value_euro_fin_2")
         notices = (
             cleaning.filter_cancelled(self.arrivals(AWARD_ROWS_SCHEMA))
             .groupBy(F.col("id_notice_can").alias("notice_id"))
@@ -40,7 +41,7 @@ class FirstAwardsStream(StreamJob):
                     "award_date": parse_short_date(F.col("first.dt_award")),
                     "buyer_country": F.col("first.iso_country_code"),
                     "procedure_type": F.col("first.top_type"),
-                    "contract_value_eur": capped_value(F.col("first.value_euro_fin_2"), VALUE_CAP_EUR),
+                    "contract_value_eur": capped_value(first_value, VALUE_CAP_EUR),
                     "vendor_name": F.col("first.win_name"),
                 }
             )
@@ -67,8 +68,8 @@ class FeedMonitorStream(StreamJob):
         day = utc_day(F.col("received_at")).alias("received_day")
         findings = (condition.alias(name) for name, condition in _feed_findings().items())
         every_copy = updates.select(day, F.lit(True).alias("delivered_rows"))
-        first_copies = updates.select("update_no", day, *findings).dropDuplicates(["update_no"])
-        marks = every_copy.unionByName(first_copies, allowMissingColumns=True)
+        each_once = first_copies(updates.select("update_no", day, *findings))
+        marks = every_copy.unionByName(each_once, allowMissingColumns=True)
         counts = marks.groupBy("received_day").agg(
             *(F.count_if(name).alias(name) for name in ("delivered_rows", *_feed_findings()))
         )
@@ -137,7 +138,7 @@ class MonthlyTrendsStream(StreamJob):
             self._totals.upsert(moved, target)
 
     def _tally(self, signed_notices: DataFrame) -> DataFrame:
-        """Sum signed notices per group; values as decimals, so that taking back leaves no residue."""
+        """Sum signed notices per group. Values are decimals, so taking back leaves no residue."""
         sign, value = F.col("sign"), F.col("contract_value_eur")
 
         def net(condition: Column) -> Column:

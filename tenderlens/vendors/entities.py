@@ -1,4 +1,7 @@
-"""Merging the spellings of a firm, which otherwise understate how concentrated spend is."""
+"""Merging the spellings of a firm, which otherwise understate how concentrated spend is.
+
+``winners`` are the rows of :func:`tenderlens.vendors.winners.winner_totals` throughout.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from tenderlens.operators.joins import broadcast_if_small, side_by_side
 from tenderlens.operators.ranking import share_of_total
 from tenderlens.operators.similarity import one_edit_pairs
 from tenderlens.sources.scratch import checkpoint
-from tenderlens.vendors.winners import SPELLING, with_country
+from tenderlens.vendors.winners import SPELLING
 
 FIRM = ("member_country", "entity_key")
 
@@ -18,13 +21,13 @@ MIN_MATCH_LENGTH = 8
 
 def name_matches(winners: DataFrame) -> DataFrame:
     """Pairs of names in one country that differ by one typing error, with the rows of each."""
-    spellings = checkpoint(with_country(winners).groupBy(*SPELLING).count())
+    spellings = checkpoint(winners.groupBy(*SPELLING).agg(F.sum("awards").alias("awards")))
     return _typing_errors(spellings).select(
         "a.member_country",
         F.col("a.name_key").alias("name_key_a"),
         F.col("b.name_key").alias("name_key_b"),
-        F.col("a.count").alias("rows_a"),
-        F.col("b.count").alias("rows_b"),
+        F.col("a.awards").alias("rows_a"),
+        F.col("b.awards").alias("rows_b"),
     )
 
 
@@ -34,7 +37,7 @@ def resolve_entities(winners: DataFrame) -> DataFrame:
     Spellings of one country are linked by a shared register number or by a single typing error,
     and links chain.
     """
-    claims = checkpoint(with_country(winners).select(*SPELLING, "national_id").distinct())
+    claims = checkpoint(winners.select(*SPELLING, "national_id").distinct())
     spellings = claims.select(*SPELLING).distinct()
     spellings = checkpoint(spellings.withColumn("node", F.monotonically_increasing_id()))
     typos = _typing_errors(spellings).selectExpr("a.node AS a", "b.node AS b")
@@ -66,7 +69,7 @@ def _shared_numbers(claims: DataFrame, spellings: DataFrame) -> DataFrame:
 
 def top_firms(winners: DataFrame, entities: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` firms with the highest value, each under its most frequent name."""
-    valued = with_country(winners).where(F.col("share_eur").isNotNull())
+    valued = winners.where(F.col("share_eur").isNotNull())
     firms = checkpoint(
         valued.groupBy(*SPELLING)
         .agg(F.sum("share_eur").alias("value"))
@@ -88,13 +91,14 @@ def top_firms(winners: DataFrame, entities: DataFrame, k: int = 20) -> DataFrame
     # Names and awards are counted for the k leaders only.
     their_spellings = entities.join(F.broadcast(leaders), list(FIRM), "left_semi")
     wins = checkpoint(valued.join(broadcast_if_small(their_spellings), list(SPELLING)))
-    awards = wins.groupBy(*FIRM).agg(F.count_distinct("row_no").alias("award_count"))
+    once_per_award = wins.select(*FIRM, "row_no", "valued_awards").distinct()
+    awards = once_per_award.groupBy(*FIRM).agg(F.sum("valued_awards").alias("award_count"))
     names = (
         wins.groupBy(*FIRM, "member_name")
-        .count()
+        .agg(F.sum("valued_awards").alias("uses"))
         .groupBy(*FIRM)
         .agg(
-            F.min_by("member_name", F.struct(-F.col("count"), "member_name")).alias("vendor_name"),
+            F.min_by("member_name", F.struct(-F.col("uses"), "member_name")).alias("vendor_name"),
             F.count("*").alias("name_count"),
         )
     )

@@ -8,16 +8,18 @@ from tenderlens.operators.graphs import connected_components, page_rank
 from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.ordering import number_rows
 from tenderlens.operators.positions import pack_positions
+from tenderlens.schema import MEMBER_SEPARATOR
 from tenderlens.sources.scratch import checkpoint
-from tenderlens.vendors.winners import SPELLING, with_country
+from tenderlens.vendors.winners import SPELLING, winner_totals
 
 
-def consortium_groups(winners: DataFrame) -> DataFrame:
+def consortium_groups(raw: DataFrame) -> DataFrame:
     """Each firm that has won jointly, with its number of partners and the network it is in.
 
     A team is the set of firms on one award row. A network is named after its smallest firm.
     """
-    firms, memberships = _number_teams(winners)
+    joint_awards = raw.where(F.col("win_name").contains(MEMBER_SEPARATOR))
+    firms, memberships = _number_teams(winner_totals(joint_awards))
     captains = memberships.groupBy("row_no").agg(F.min("firm_no").alias("captain"))
     # Linking each member to one captain connects a team as well as all of its pairs would.
     links = memberships.join(captains, "row_no").selectExpr("captain AS a", "firm_no AS b")
@@ -44,11 +46,12 @@ def _number_teams(winners: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Firms are numbered by their largest team, so that a large team's members are neighbours.
     """
-    appearances = checkpoint(with_country(winners).select("row_no", *SPELLING).distinct())
+    appearances = checkpoint(winners.select("row_no", *SPELLING).distinct())
     teams = appearances.groupBy("row_no").count().where(F.col("count") > 1)
     in_teams = checkpoint(appearances.join(teams, "row_no"))
     largest_team = F.max(F.struct("count", "row_no"))["row_no"].alias("home")
-    firms = number_rows(in_teams.groupBy(*SPELLING).agg(largest_team), ["home", *SPELLING], "firm_no")
+    homes = in_teams.groupBy(*SPELLING).agg(largest_team)
+    firms = number_rows(homes, ["home", *SPELLING], "firm_no")
     firms = broadcast_if_small(firms.drop("home"))
     return firms, checkpoint(in_teams.join(firms, list(SPELLING)).select("row_no", "firm_no"))
 

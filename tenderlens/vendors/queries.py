@@ -1,10 +1,8 @@
 """Firms and their networks over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenderlens.plans.queries import enriched_notices
-from tenderlens.schema import MEMBER_SEPARATOR
 from tenderlens.sources import datasets
 from tenderlens.sources.scratch import checkpoint
 from tenderlens.vendors import entities, networks, winners
@@ -15,26 +13,29 @@ def award_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return winners.award_winners(datasets.award_rows(spark, data_dir))
 
 
+def _winner_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return winners.winner_totals(datasets.award_rows(spark, data_dir))
+
+
 def vendor_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor names in one country that differ by a single typing error."""
-    return entities.name_matches(award_winners(spark, data_dir))
+    return entities.name_matches(_winner_totals(spark, data_dir))
 
 
 def vendor_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor spellings resolved into firms."""
-    return entities.resolve_entities(award_winners(spark, data_dir))
+    return entities.resolve_entities(_winner_totals(spark, data_dir))
 
 
 def resolved_top_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 20 firms after splitting groups and merging spellings."""
-    members = checkpoint(award_winners(spark, data_dir))
+    members = checkpoint(_winner_totals(spark, data_dir))
     return entities.top_firms(members, checkpoint(entities.resolve_entities(members)))
 
 
 def consortium_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Networks of firms tied together by joint wins, which only joined names can hold."""
-    joint = datasets.award_rows(spark, data_dir).where(F.col("win_name").contains(MEMBER_SEPARATOR))
-    return networks.consortium_groups(winners.award_winners(joint))
+    """Networks of firms tied together by joint wins."""
+    return networks.consortium_groups(datasets.award_rows(spark, data_dir))
 
 
 def buyer_vendor_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 -- uses: vendor_entities
-SELECT (row_number() OVER (ORDER BY round(total_value_eur, 2) DESC, member_country, entity_key))::INT
+SELECT
+    (row_number() OVER (ORDER BY round(total_value_eur, 2) DESC, member_country, entity_key))::INT
         AS vendor_rank,
     *, 100 * total_value_eur / sum(total_value_eur) OVER () AS pct_of_total_spend
 FROM (

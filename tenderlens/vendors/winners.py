@@ -11,14 +11,42 @@ from tenderlens.schema import VALUE_CAP_EUR
 # A spelling, or a firm before spellings are merged.
 SPELLING = ("member_country", "name_key")
 
+_WINNER_FIELDS = ("win_name", "win_country_code", "win_nationalid")
 
-def award_winners(raw: DataFrame, cap: float = VALUE_CAP_EUR) -> DataFrame:
+
+def award_winners(raw: DataFrame) -> DataFrame:
     """One row per uncancelled award and winner, with an equal share of the lot's value.
 
     Names, countries and register numbers are matched by their place in the joined fields. A
     piece without a letter or digit is no winner, but keeps its place in the numbering.
     """
+    return _split(_awards_with_winners(raw))
+
+
+def winner_totals(raw: DataFrame) -> DataFrame:
+    """The winners with a country, with the awards that have equal winner fields added up.
+
+    The same fields recur on many awards, so far fewer names have to be normalised and shuffled.
+    ``row_no`` is that of the first such award, and ``share_eur`` the winner's share of them all.
+    ``awards`` counts them, and ``valued_awards`` those that have a value.
+    """
+    alike = _awards_with_winners(raw).groupBy(*_WINNER_FIELDS)
+    totals = alike.agg(
+        F.min("row_no").alias("row_no"),
+        F.sum("value").alias("value"),
+        F.count("*").alias("awards"),
+        F.count("value").alias("valued_awards"),
+    )
+    return _split(totals, "awards", "valued_awards").where(F.col("member_country").isNotNull())
 
+
+def _awards_with_winners(raw: DataFrame) -> DataFrame:
+    value = capped_value(F.col("award_value_euro_fin_1"), VALUE_CAP_EUR)
+    named = filter_cancelled(raw).where(F.col("win_name").isNotNull())
+    return named.select("row_no", *_WINNER_FIELDS, value.alias("value"))
+
+
+def _split(awards: DataFrame, *carried: str) -> DataFrame:
     def member(name: Column, place: Column) -> Column:
         return F.struct(
             (place + 1).alias("member_no"),
@@ -31,15 +59,15 @@ def award_winners(raw: DataFrame, cap: float = VALUE_CAP_EUR) -> DataFrame:
         return F.when(~piece.isin("", MISSING_MEMBER), piece)
 
     named = F.filter(F.transform(members(F.col("win_name")), member), lambda m: m["name_key"] != "")
-    awards = filter_cancelled(raw).where(F.col("win_name").isNotNull()).select(
-        "row_no",
-        named.alias("winners"),
-        members(F.col("win_country_code")).alias("countries"),
-        members(F.col("win_nationalid")).alias("national_ids"),
-        capped_value(F.col("award_value_euro_fin_1"), cap).alias("value"),
+    pieces = awards.withColumns(
+        {
+            "winners": named,
+            "countries": members(F.col("win_country_code")),
+            "national_ids": members(F.col("win_nationalid")),
+        }
     )
     # A plain inline would make Spark test the array for emptiness first, normalising names twice.
-    winners = awards.select("*", F.inline_outer("winners")).where(F.col("member_no").isNotNull())
+    winners = pieces.select("*", F.inline_outer("winners")).where(F.col("member_no").isNotNull())
     return winners.select(
         "row_no",
         "member_no",
@@ -48,9 +76,5 @@ def award_winners(raw: DataFrame, cap: float = VALUE_CAP_EUR) -> DataFrame:
         detail("countries").alias("member_country"),
         detail("national_ids").alias("national_id"),
         F.try_divide("value", F.size("winners")).alias("share_eur"),
+        *carried,
     )
-
-
-def with_country(winners: DataFrame) -> DataFrame:
-    """The winners that can be told apart as firms."""
-    return winners.where(F.col("member_country").isNotNull())

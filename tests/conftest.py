@@ -4,11 +4,19 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tenderlens.operators import graphs, joins, quantiles
-from tenderlens.session import build_session, default_settings
+from tenderlens.session import (
+    MAX_BROADCAST_BYTES,
+    MAX_EDGES_PER_TASK,
+    MAX_VALUES_PER_GROUP,
+    build_session,
+    default_settings,
+)
 from tenderlens.sources.warehouse import Warehouse
 from tests import odd_data
 
+# Tests run many plans over few rows, where the optimising compiler costs more than it gains.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -17,6 +25,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -42,9 +51,9 @@ def odd_dir(tmp_path_factory) -> str:
 def at_scale(spark) -> Iterator[None]:
     """Make small inputs take the paths of huge ones: many tasks, and nothing small enough."""
     settings = {
-        joins.MAX_BROADCAST_SETTING: "-1",
-        quantiles.MAX_VALUES_SETTING: "3",
-        graphs.MAX_REMAINDER_SETTING: "2",
+        MAX_BROADCAST_BYTES: "-1",
+        MAX_VALUES_PER_GROUP: "3",
+        MAX_EDGES_PER_TASK: "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

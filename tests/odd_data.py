@@ -15,7 +15,7 @@ from tests import builders
 
 HOT_NOTICE = 7
 
-_AMOUNTS = [None, math.nan, -5.0, 0.0, 0.01, 49_999.99, 5e4, 5e4, 5e4, 5e5, 5e6, VALUE_CAP_EUR, 1e13]
+_AMOUNTS = [None, math.nan, -5.0, 0.0, 0.01, 49_999.99, *[5e4] * 3, 5e5, 5e6, VALUE_CAP_EUR, 1e13]
 _DATES = ["1/2/20", "01/02/20", "30/04/20", "1/5/20", "31/12/23", "01/01/18", "15/06/21"] * 2
 _BAD_DATES = [None, "", "31/02/20", "01/01/69", "01/01/68", "22/12/2017", " 1/2/20", "1/2/20\n"]
 _NAMES = [

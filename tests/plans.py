@@ -17,4 +17,5 @@ def assert_scales(rows: DataFrame) -> None:
     """No product of tables, no Python per row, and no window over a whole table."""
     plan = physical_plan(rows)
     assert not re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
-    assert not re.search(r"Window \[.*\n(?:.*(?:Sort|QueryStage).*\n)*.*SinglePartition", plan), plan
+    window_in_one_task = r"Window \[.*\n(?:.*(?:Sort|QueryStage).*\n)*.*SinglePartition"
+    assert not re.search(window_in_one_task, plan), plan

@@ -52,7 +52,8 @@ def test_decoding_an_export_gives_the_cleaned_rows_back(spark, odd_dir):
 
 
 def test_each_check_counts_its_violations(spark):
-    rows = frame(spark, "year int, value_euro_fin_2 double", [(2017, -1.0), (None, 0.0), (2024, None)])
+    values = [(2017, -1.0), (None, 0.0), (2024, None)]
+    rows = frame(spark, "year int, value_euro_fin_2 double", values)
     rules = [*checks.cleaning_checks(), checks.row_count(3), checks.row_count(5)]
     report = checks.run_checks(rows, rules).select("violations", "status").collect()
     assert report == [(2, "fail"), (1, "fail"), (0, "pass"), (2, "fail")]
@@ -69,7 +70,9 @@ def test_source_tests_stop_only_on_errors_and_only_when_strict(spark, warehouse)
         load.check_sources(table, strict=True)
 
 
-def test_a_load_replaces_the_rows_and_is_logged_only_if_complete(spark, warehouse, tmp_path, monkeypatch):
+def test_a_load_replaces_the_rows_and_is_logged_only_if_complete(
+    spark, warehouse, tmp_path, monkeypatch
+):
     awards(spark, award(1), award(1)).write.parquet(cleaned := str(tmp_path / "cleaned"))
     table, log = warehouse.raw_table(), LoadLog.of(warehouse)
     assert [load.load_awards(cleaned, table, log).load_id for _ in range(2)] == [1, 2]

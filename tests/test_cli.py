@@ -15,10 +15,12 @@ def run(*arguments) -> int:
 def test_from_an_export_to_reports_and_on_to_deliveries(spark, warehouse, tmp_path):
     layers = ["--raw", warehouse.raw, "--staging", warehouse.staging, "--marts", warehouse.marts]
     place = ["--warehouse", warehouse.root, *layers]
-    export = write_csv(tmp_path / "export" / "a.csv", award(1), award(1), award(2, iso_country_code=None))
+    rows = [award(1), award(1), award(2, iso_country_code=None)]
+    export = write_csv(tmp_path / "export" / "a.csv", *rows)
     cleaned, sent = tmp_path / "cleaned", tmp_path / "updates"
 
-    assert run("clean", "--export", export, "--output", cleaned, "--partition-by", "award_year") == 0
+    by_year = ["--partition-by", "award_year"]
+    assert run("clean", "--export", export, "--output", cleaned, *by_year) == 0
     assert run("load", "--cleaned", cleaned, *place) == 0
     assert run("check-sources", *place) == 0
     assert run("check-sources", *place, "--strict") == 1
@@ -28,7 +30,8 @@ def test_from_an_export_to_reports_and_on_to_deliveries(spark, warehouse, tmp_pa
     assert vendors.collect() == [("Alpha", "FR", 2, 0.0, 100.0)]
 
     updates(spark, update(1, 1, 2, cancelled=1)).write.parquet(str(sent))
-    assert run("merge", "--updates", sent, "--notices", tmp_path / "notices", "--mart", "live", *place) == 0
+    notices = tmp_path / "notices"
+    assert run("merge", "--updates", sent, "--notices", notices, "--mart", "live", *place) == 0
     assert run("history", "--updates", sent, *place) == 0
     assert_same_rows(warehouse.mart_table("live").read().select("buyer_country"), [("FR",)])
     assert warehouse.mart_table("notice_history").read().count() == 3

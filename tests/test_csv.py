@@ -25,11 +25,12 @@ def in_order(records, *columns) -> list[tuple]:
 @pytest.mark.parametrize("line_end, quoting", [("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_ALL)])
 def test_records_survive_splits_that_cut_through_quoted_fields(spark, tmp_path, line_end, quoting):
     draw = random.Random(5)
+
+    def random_field() -> str:
+        return "".join(draw.choices('ab é,"\\\n\n\r', k=draw.choice([0, 3, 8, 400])))
+
     files = {
-        name: [
-            ["".join(draw.choices('ab é,"\\\n\n\r', k=draw.choice([0, 3, 8, 400]))) for _ in range(3)]
-            for _ in range(25)
-        ]
+        name: [[random_field() for _ in range(3)] for _ in range(25)]
         for name in ("B.csv", "a %41+.csv", "sub/a.csv")
     }
     for name, rows in files.items():
@@ -47,6 +48,14 @@ def test_a_single_file_with_a_byte_order_mark(spark, tmp_path):
     assert in_order(records, "*") == [(1, "one.csv", "YEAR"), (2, "one.csv", "2020")]
 
 
+def test_a_file_that_comes_in_parts(spark, tmp_path):
+    write(tmp_path / "a.csv" / "part-0", 'A,B\n1,"cut\n')
+    write(tmp_path / "a.csv" / "part-1", 'here"\n2,x\n')
+    records = read_records(spark, str(tmp_path), in_parts=True)
+    expected = [("a.csv", text) for text in ("A,B", '1,"cut\nhere"', "2,x")]
+    assert in_order(records, "file_name", "record_text") == expected
+
+
 def test_stray_and_unclosed_quotes_do_not_swallow_other_records(spark, tmp_path):
     texts = ["A,B", '1,24" wide', '2,"two\nlines"', '3,"never closed', "4,x", "5,y"]
     write(tmp_path / "a.csv", "\n".join(texts))
@@ -58,15 +67,17 @@ def test_stray_and_unclosed_quotes_do_not_swallow_other_records(spark, tmp_path)
 @pytest.fixture(scope="module")
 def export(spark, tmp_path_factory) -> CsvExport:
     folder = tmp_path_factory.mktemp("export")
-    write(folder / "1.csv", 'YEAR,WIN_NAME,Note.1,ROW_NO\n2020.0," A ""q"", b",x,9\n\n2021\n1,2,3,4,\n')
+    first = ["YEAR,WIN_NAME,Note.1,ROW_NO", '2020.0," A ""q"", b",x,9', "", "2021", "1,2,3,4,"]
+    write(folder / "1.csv", "\n".join(first))
     write(folder / "2.csv", 'win_name,DT_AWARD,Year,YEAR\n"NA",31/02/20,20x,2019\nB,N/A,2022,1\n')
     write(folder / "3.csv", "CPV\n")
     return CsvExport.read(spark, str(folder))
 
 
 def test_columns_bind_by_name_and_rows_are_numbered_per_file(export):
+    rows = export.numbered_rows()
     assert_same_rows(
-        export.numbered_rows().select("file_name", "record_no", "year", "win_name", "dt_award", "cpv"),
+        rows.select("file_name", "record_no", "year", "win_name", "dt_award", "cpv"),
         [
             ("1.csv", 1, 2020, ' A "q", b', None, None),
             ("1.csv", 2, 2021, None, None, None),
@@ -77,7 +88,8 @@ def test_columns_bind_by_name_and_rows_are_numbered_per_file(export):
 
 
 def test_unknown_columns_are_kept_as_text(export):
-    rows = export.award_rows().orderBy("row_no").select("year", "`note.1`", "source_row_no").collect()
+    in_file_order = export.award_rows().orderBy("row_no")
+    rows = in_file_order.select("year", "`note.1`", "source_row_no").collect()
     assert rows == [(2020, "x", "9"), (2021, None, None), (None, None, None), (2022, None, None)]
 
 

@@ -54,7 +54,8 @@ REPORTS = {
 def test_a_refresh_that_was_stopped_and_started_again(warehouse, tmp_path, monkeypatch):
     rows = [dict(zip(COLUMNS, row, strict=True)) for row in ROWS]
     write_csv(tmp_path / "export" / "1.csv", rows[0])
-    export = write_csv(tmp_path / "export" / "2.csv", *(dict(reversed(r.items())) for r in rows[1:]))
+    columns_reversed = (dict(reversed(row.items())) for row in rows[1:])
+    export = write_csv(tmp_path / "export" / "2.csv", *columns_reversed)
     output = str(tmp_path / "output")
 
     def stop(_):

@@ -80,10 +80,9 @@ def test_the_mart_rewrites_only_touched_months(spark, warehouse, tmp_path, monke
 
 
 def test_the_history_restates_the_notices_as_of_a_delivery(spark):
-    history = deliveries.notice_history(
-        staging.notices(awards(spark, award(1))),
-        updates(spark, update(1, 1, 1), update(2, 2, 1, cancelled=1), update(3, 4, 1, win_name="Beta")),
-    )
+    sent = [update(1, 1, 1), update(2, 2, 1, cancelled=1), update(3, 4, 1, win_name="Beta")]
+    notices = staging.notices(awards(spark, award(1)))
+    history = deliveries.notice_history(notices, updates(spark, *sent))
     assert_same_rows(history.select("from_batch", "to_batch"), [(0, 2), (2, 4), (4, None)])
     standing = [deliveries.notices_as_of(history, batch_no).collect() for batch_no in (1, 2, 4)]
     assert [[row.vendor_name for row in rows] for rows in standing] == [["Alpha"], [], ["Beta"]]

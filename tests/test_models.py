@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlens.models import anomalies, predictors, queries, segments, size_effect
+from tenderlens.models.predictors import ContractValue, SingleBidder, SmeStatus
 from tenderlens.plans import staging
 from tenderlens.schema import VALUE_CAP_EUR
 from tenderlens.sources import datasets
@@ -19,7 +20,8 @@ from tests.comparison import assert_same_rows, connect, defined
 
 def table(data_dir: str, name: str, condition: str = "true") -> pd.DataFrame:
     with connect(data_dir) as connection:
-        return connection.sql(f"FROM {defined(name)} WHERE notice_id IS NOT NULL AND {condition}").df()
+        rows = connection.sql(f"FROM {defined(name)} WHERE notice_id IS NOT NULL AND {condition}")
+        return rows.df()
 
 
 def model_input(raw):
@@ -35,8 +37,9 @@ def test_the_size_effect_is_that_of_least_squares_with_all_dummies(spark, reques
     design = pd.get_dummies(notices[["buyer", "cpv_division", "covid_period"]], dtype=float)
     solution = np.linalg.lstsq(design, np.log(notices.contract_value_eur), rcond=1e-10)[0]
     effects = dict(zip(design.columns, solution, strict=True))
+    before = effects["covid_period_pre_covid"]
     expected = [
-        (period, count, math.exp(effects[f"covid_period_{period}"] - effects["covid_period_pre_covid"]))
+        (period, count, math.exp(effects[f"covid_period_{period}"] - before))
         for period, count in Counter(notices.covid_period).items()
     ]
     assert_same_rows(queries.covid_size_effect(spark, data_dir), expected)
@@ -58,8 +61,9 @@ def test_a_period_that_shares_no_buyer_with_another_has_no_size_effect(spark):
 
 
 def fit_and_split(spark, data_dir, predictor, folder, label: str):
-    """The labelled training and test notices, the latter with predictions, and the model's report."""
-    scored = predictor.train_and_score(model_input(datasets.award_rows(spark, data_dir)), str(folder))
+    """The labelled training notices, the predicted test notices, and the model's own report."""
+    notices = model_input(datasets.award_rows(spark, data_dir))
+    scored = predictor.train_and_score(notices, str(folder))
     with connect(data_dir) as connection:
         labelled = connection.sql(
             f"""SELECT *, ({label})::DOUBLE AS label FROM {defined("enriched_notices")}
@@ -79,7 +83,7 @@ def assert_reported(report, test, error: float, baseline: float) -> None:
 
 def test_single_bidding_is_predicted_better_than_by_procedure(spark, sample_dir, tmp_path):
     label = "if(number_of_offers >= 1, number_of_offers = 1, NULL)"
-    training, test, report = fit_and_split(spark, sample_dir, predictors.SingleBidder(), tmp_path, label)
+    training, test, report = fit_and_split(spark, sample_dir, SingleBidder(), tmp_path, label)
     rates = test.procedure_category.map(training.groupby("procedure_category").label.mean())
     error, baseline = (((test.label - guess) ** 2).mean() for guess in (test.predicted, rates))
     assert error < baseline
@@ -88,7 +92,7 @@ def test_single_bidding_is_predicted_better_than_by_procedure(spark, sample_dir,
 
 def test_firm_size_is_predicted_better_than_by_the_overall_rate(spark, sample_dir, tmp_path):
     label = "if(vendor_name IS NULL, NULL, is_sme)"
-    training, test, report = fit_and_split(spark, sample_dir, predictors.SmeStatus(), tmp_path, label)
+    training, test, report = fit_and_split(spark, sample_dir, SmeStatus(), tmp_path, label)
     guesses = (test.predicted, training.label.mean())
     error, baseline = (((test.label - guess) ** 2).mean() for guess in guesses)
     assert error < baseline
@@ -97,7 +101,7 @@ def test_firm_size_is_predicted_better_than_by_the_overall_rate(spark, sample_di
 
 def test_values_are_predicted_better_than_by_the_median(spark, sample_dir, tmp_path):
     label = "ln(contract_value_eur)"
-    training, test, report = fit_and_split(spark, sample_dir, predictors.ContractValue(), tmp_path, label)
+    training, test, report = fit_and_split(spark, sample_dir, ContractValue(), tmp_path, label)
     guesses = (np.log(test.predicted), training.label.median())
     error, baseline = ((test.label - guess).abs().mean() for guess in guesses)
     assert error <= 0.95 * baseline
@@ -107,9 +111,9 @@ def test_values_are_predicted_better_than_by_the_median(spark, sample_dir, tmp_p
 @pytest.mark.parametrize(
     "predictor, outcome, other_outcome, highest",
     [
-        (predictors.SingleBidder(), "number_offers", 1.0, 1),
-        (predictors.SmeStatus(), "b_contractor_sme", "N", 1),
-        (predictors.ContractValue(), "value_euro_fin_2", 77.0, VALUE_CAP_EUR),
+        (SingleBidder(), "number_offers", 1.0, 1),
+        (SmeStatus(), "b_contractor_sme", "N", 1),
+        (ContractValue(), "value_euro_fin_2", 77.0, VALUE_CAP_EUR),
     ],
     ids=["single_bidder", "sme_status", "contract_value"],
 )
@@ -118,9 +122,10 @@ def test_a_stored_model_ignores_the_outcomes_of_later_notices(
 ):
     raw = datasets.award_rows(spark, odd_dir)
     altered = F.when(F.col("year") >= 2022, other_outcome).otherwise(F.col(outcome))
-    fitted = predictor.train_and_score(model_input(raw.withColumn(outcome, altered)), str(tmp_path / "a"))
-    predictor.train_and_score(model_input(raw), str(tmp_path / "b"))
-    stored = {row[0]: row[2] for row in predictor.score(model_input(raw), str(tmp_path / "b")).collect()}
+    notices, altered_notices = model_input(raw), model_input(raw.withColumn(outcome, altered))
+    fitted = predictor.train_and_score(altered_notices, str(tmp_path / "a"))
+    predictor.train_and_score(notices, str(tmp_path / "b"))
+    stored = {row[0]: row[2] for row in predictor.score(notices, str(tmp_path / "b")).collect()}
     predictions = {row[0]: row[2] for row in fitted.collect()}
     assert predictions == pytest.approx({notice: stored[notice] for notice in predictions})
     assert predictions and all(0 < value <= highest for value in stored.values())
@@ -128,11 +133,12 @@ def test_a_stored_model_ignores_the_outcomes_of_later_notices(
 
 def test_predictions_exist_with_nothing_or_next_to_nothing_to_learn_from(spark, tmp_path):
     later = award(2, year=2023, cpv=None, iso_country_code="XX", cae_name=None)
-    predictor = predictors.SingleBidder()
+    predictor = SingleBidder()
     unlearnt = predictor.train_and_score(model_input(awards(spark, later)), str(tmp_path / "a"))
     assert unlearnt.collect() == [(2, None, 0.5)]
     raw = awards(spark, award(1, number_offers=1.0), later)
-    assert predictor.train_and_score(model_input(raw), str(tmp_path / "b")).first().probability > 0.5
+    learnt = predictor.train_and_score(model_input(raw), str(tmp_path / "b"))
+    assert learnt.first().probability > 0.5
 
 
 def test_segments_are_stable_and_tighter_than_main_categories(spark, sample_dir):
@@ -186,11 +192,12 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark):
     }
     rows = [notice(number) for number in range(100, 400)]
     rows += [notice(number, **fields) for number, fields in enumerate(oddities.values())]
-    rows += [notice(50, **oddities["offers"], **oddities["timing"]), notice(None), {"id_notice_can": 60}]
+    doubly_odd, blank = notice(50, **oddities["offers"], **oddities["timing"]), {"id_notice_can": 9}
+    rows += [doubly_odd, blank, notice(None)]
     scores = anomalies.notice_anomaly_scores(staging.enriched_notices(awards(spark, *rows)))
     ranked = scores.orderBy("anomaly_rank").collect()
 
     assert [row.anomaly_rank for row in ranked] == list(range(1, len(rows)))
     assert ranked[0].notice_id == 50
     assert {row.notice_id: row.main_reason for row in ranked[1:6]} == dict(enumerate(oddities))
-    assert [(row.anomaly_score, row.main_reason) for row in ranked if row.notice_id == 60] == [(0, None)]
+    assert scores.where("notice_id = 9").select("anomaly_score", "main_reason").first() == (0, None)

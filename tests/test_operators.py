@@ -156,7 +156,8 @@ def test_one_edit_pairs_among_dense_and_lone_words(spark, either_path):
     edits = [word[:at] + "z" + word[at + gap :] for at in range(len(word) + 1) for gap in (0, 1)]
     words = sorted(dense | {(edited, text) for edited in edits for text in (word, edited)})
 
-    pairs = similarity.one_edit_pairs(frame(spark, "kind string, word string", words), ["kind"], "word")
+    table = frame(spark, "kind string, word string", words)
+    pairs = similarity.one_edit_pairs(table, ["kind"], "word")
     expected = [
         (kind, a, b)
         for (kind, a), (other_kind, b) in itertools.combinations(words, 2)

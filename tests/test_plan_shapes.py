@@ -7,10 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tenderlens.jobs import queries as jobs
-from tenderlens.operators.joins import MAX_BROADCAST_SETTING, broadcast_if_small
+from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.ordering import number_rows
 from tenderlens.plans import queries
-from tenderlens.session import default_settings
+from tenderlens.session import MAX_BROADCAST_BYTES, default_settings
 from tests.plans import assert_scales, physical_plan
 
 
@@ -23,7 +23,7 @@ def test_a_window_over_a_whole_table_is_noticed(spark):
 def test_notices_are_reduced_before_their_only_shuffle(spark, sample_dir):
     plan = physical_plan(queries.notices(spark, sample_dir))
     assert plan.count("Exchange") == 1
-    assert re.search(r"Exchange hashpartitioning\(id_notice_can.*\n.*WindowGroupLimit.*Partial", plan)
+    assert re.search(r"hashpartitioning\(id_notice_can.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_a_mart_scans_only_the_columns_that_it_needs(spark, sample_dir):
@@ -58,7 +58,7 @@ def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark):
         table = spark.range(10).withColumn("text", F.repeat(F.lit("x"), text_length))
         return physical_plan(spark.range(100).join(broadcast_if_small(table), "id"))
 
-    limits = {MAX_BROADCAST_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {MAX_BROADCAST_BYTES: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with default_settings(spark, limits):
         assert "BroadcastHashJoin" in joined_plan(10)
         assert "BroadcastHashJoin" not in joined_plan(1000)
