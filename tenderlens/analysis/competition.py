@@ -11,7 +11,7 @@ from tenderlens.operators.ordering import with_previous
 from tenderlens.operators.quantiles import aggregate_with_quantiles
 from tenderlens.plans.marts import measures, sums
 from tenderlens.schema import VALUE_CAP_EUR
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 
 def single_bidder_rates(enriched: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tenderlens.operators.ordering import running_totals
 from tenderlens.operators.ranking import grand_total, top_k_per_group
 from tenderlens.plans.marts import VENDOR, measures, sums
 from tenderlens.plans.reports import vendor_totals
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 MARKET = ("buyer_country", "cpv_division", "award_year")
 

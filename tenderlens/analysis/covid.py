@@ -9,7 +9,7 @@ from tenderlens.functions.numbers import percent, ratio
 from tenderlens.operators.quantiles import aggregate_with_quantiles
 from tenderlens.operators.ranking import share_within
 from tenderlens.plans.marts import MEASURED_COLUMNS, MEDIAN, VENDOR, measures, sums
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 
 def _before_covid(figure: str, *keys: str) -> Column:

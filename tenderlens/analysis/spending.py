@@ -13,7 +13,7 @@ from tenderlens.operators.quantiles import exact_quantiles
 from tenderlens.operators.ranking import share_within
 from tenderlens.plans.marts import MEDIAN, measures, sums
 from tenderlens.schema import STUDY_YEARS
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 CUBE_KEYS = ("buyer_country", "award_year", "cpv_category_name")
 

@@ -13,12 +13,12 @@ from tenderlens.models import predictors
 from tenderlens.plans import cleaning, deliveries, staging
 from tenderlens.profiling import columns
 from tenderlens.quality.checks import ValidationError
+from tenderlens.scratch import checkpoint_as_parquet
 from tenderlens.session import build_session
 from tenderlens.sources.csv_export import CsvExport
 from tenderlens.sources.encoding import encode_for_export
 from tenderlens.sources.load_log import LoadLog
 from tenderlens.sources.parquet import read_parquet, write_parquet
-from tenderlens.sources.scratch import checkpoint_as_parquet
 from tenderlens.sources.warehouse import AWARDS_TABLE, Warehouse
 from tenderlens.streaming.rows import CleanAwardsStream, ValueAlertStream, alert_thresholds
 from tenderlens.streaming.summaries import FeedMonitorStream, FirstAwardsStream, MonthlyTrendsStream
@@ -68,6 +68,9 @@ MODEL = {
     "predictor": {"choices": PREDICTORS},
     "--model": {"required": True, "help": "the model's folder"},
 }
+CONF = {
+    "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"}
+}
 
 COMMANDS: dict[str, tuple[Command, dict]] = {}
 
@@ -304,7 +307,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (run, arguments) in COMMANDS.items():
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        for flag, settings in arguments.items():
+        for flag, settings in (arguments | CONF).items():
             subparser.add_argument(flag, **settings)
     return parser
 
@@ -314,8 +317,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
     try:
-        options.run(build_session(f"tenderlens {options.command}"), options)
+        options.run(build_session(f"tenderlens {options.command}", settings), options)
     except ValidationError as error:
         logger.error("Validation failed: %s", error)
         return 1

@@ -11,9 +11,9 @@ from tenderlens.plans import cleaning
 from tenderlens.profiling import columns
 from tenderlens.profiling.distributions import MAIN_VALUE
 from tenderlens.quality import checks
+from tenderlens.scratch import checkpoint_as_parquet
 from tenderlens.sources.csv_export import CsvExport
 from tenderlens.sources.parquet import WrittenFolder, write_parquet
-from tenderlens.sources.scratch import checkpoint_as_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def clean_rows(raw: DataFrame, output: str, partition_by: Sequence[str] = ()) ->
     checks.require_columns(raw.columns)
     kept = cleaning.clean_fields(cleaning.filter_cancelled(raw))
     checks.enforce(checks.run_checks(kept, checks.cleaning_checks()).collect())
-    written = write_parquet(cleaning.flag_first_awards(kept), output, partition_by)
+    written = write_parquet(cleaning.clean_awards(raw), output, partition_by)
     report = CleaningReport(raw.count(), written)
     logger.info("Cleaning %s", report)
     return report

@@ -9,8 +9,8 @@ from tenderlens.operators.joins import side_by_side
 from tenderlens.plans import cleaning
 from tenderlens.plans.deliveries import without_copies
 from tenderlens.quality import checks
+from tenderlens.scratch import checkpoint
 from tenderlens.sources.parquet import read_parquet, replace_partitions
-from tenderlens.sources.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +30,8 @@ def gate_deliveries(updates: DataFrame, cleaned_folder: str, quarantine_folder:
     Returns each delivery's verdict and the rows found in both folders afterwards.
     """
     checks.require_columns(updates.columns)
-    rows = checkpoint(cleaning.clean_fields(without_copies(cleaning.filter_cancelled(updates))))
+    kept = cleaning.drop_sparse_columns(cleaning.filter_cancelled(updates))
+    rows = checkpoint(cleaning.clean_fields(without_copies(kept)))
     verdicts = checkpoint(judge_deliveries(rows, updates.select("batch_no").distinct()))
     deliveries = verdicts.select("batch_no", "row_count", "status").collect()
 

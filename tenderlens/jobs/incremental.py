@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlens import folders
 from tenderlens.jobs.merge import NoticeTable
 from tenderlens.plans.marts import MONTHLY_TRENDS, in_scope
 from tenderlens.plans.staging import ENRICHED_NOTICES
-from tenderlens.sources import folders
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 from tenderlens.sources.warehouse import Table
 
 logger = logging.getLogger(__name__)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.plans import deliveries
 from tenderlens.plans.staging import ENRICHED_NOTICES, NOTICES
+from tenderlens.scratch import checkpoint
 from tenderlens.sources.keyed_table import KeyedTable
-from tenderlens.sources.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 

@@ -13,10 +13,10 @@ from tenderlens.operators.joins import side_by_side
 from tenderlens.plans import cleaning, deliveries, marts, staging
 from tenderlens.quality import checks
 from tenderlens.schema import SOURCE_COLUMNS
+from tenderlens.scratch import checkpoint, new_folder
 from tenderlens.sources import datasets
 from tenderlens.sources.csv_export import CsvExport
 from tenderlens.sources.load_log import LoadLog
-from tenderlens.sources.scratch import checkpoint, new_folder
 from tenderlens.sources.warehouse import Warehouse
 
 

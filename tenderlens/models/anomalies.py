@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tenderlens.functions.text import name_key
 from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.ordering import number_rows
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 # Each peer group is padded with this many notices spread like all notices, so that a small
 # group does not make its own oddities look normal.

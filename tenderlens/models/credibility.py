@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.operators.joins import broadcast_if_small
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 HASHED_FEATURES = 2**14
 
@@ -48,7 +48,7 @@ class CredibilityModel:
             weightCol="weight",
             regParam=PRIOR_ROWS / training.count(),
             standardization=False,
-            maxIter=40,
+            maxIter=20,
             tol=1e-4,
         )
         regression = Pipeline(stages=[hasher, learner]).fit(weighted)

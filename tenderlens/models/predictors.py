@@ -12,7 +12,7 @@ from tenderlens.models.credibility import CredibilityModel
 from tenderlens.operators.quantiles import exact_quantiles
 from tenderlens.plans.cleaning import filter_cancelled
 from tenderlens.schema import VALUE_CAP_EUR
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 

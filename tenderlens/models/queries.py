@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.models import anomalies, predictors, segments, size_effect
 from tenderlens.plans.queries import enriched_notices
+from tenderlens.scratch import new_folder
 from tenderlens.sources import datasets
-from tenderlens.sources.scratch import new_folder
 
 
 def covid_size_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderlens.analysis.scope import BUYER, studied
 from tenderlens.functions.categories import CPV_CATEGORIES
 from tenderlens.operators.ranking import top_k
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 Centres = Mapping[int, Sequence[float]]
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.analysis.scope import BUYER, in_known_period, studied
 from tenderlens.functions.categories import COVID_PERIODS, PRE_COVID
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 # Directions with less than this share of the largest eigenvalue carry no information.
 _RANK_TOLERANCE = 1e-12

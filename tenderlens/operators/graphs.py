@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.operators.joins import broadcast_if_small
+from tenderlens.scratch import checkpoint, checkpoint_as_parquet
 from tenderlens.session import MAX_EDGES_PER_TASK, size_limit
-from tenderlens.sources.scratch import checkpoint, checkpoint_as_parquet
 
 _STEPS_PER_CHECKPOINT = 4
 
@@ -117,15 +117,19 @@ def page_rank(
         )
     )
 
-    even_share = 1 / max(nodes.count(), 1)
+    node_count, most_parts = nodes.agg(F.count("*"), F.max("parts")).first()
+    even_share = 1 / max(node_count, 1)
+    # Without hubs the scores are already partitioned for the join, which halves the shuffles.
+    keys = ["id"] if most_parts == 1 else ["id", "part"]
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     new_score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
+
     scores = checkpoint(nodes.select("id", "parts", F.lit(even_share).alias("score")))
     for step in range(1, iterations + 1):
-        part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
         scores = (
-            links.join(scores.select("id", part, "score").hint("shuffle_hash"), ["id", "part"])
-            .groupBy(F.col("target").alias("id"), F.col("target_parts").alias("parts"))
-            .agg(new_score.alias("score"))
+            links.join(scores.select("id", part, "score").hint("shuffle_hash"), keys)
+            .groupBy(F.col("target").alias("id"))
+            .agg(F.max("target_parts").alias("parts"), new_score.alias("score"))
         )
         if step % _STEPS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)

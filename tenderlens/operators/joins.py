@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tenderlens.functions.text import quoted
+from tenderlens.scratch import checkpoint
 from tenderlens.session import MAX_BROADCAST_BYTES, size_limit
-from tenderlens.sources.scratch import checkpoint
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A window without a partition sends every row to one task, and a window over a ho
 large share of them. These operators sort the table into ranges instead. Ranges are balanced
 whatever the keys are, and only one figure per range has to be exchanged between them.
 
-``order`` must tell all rows apart, so that results do not depend on how the input is split.
+``order`` must tell unequal rows apart, so that results do not depend on how the input is split.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 Order = Sequence[Column | str]
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.operators.joins import broadcast_if_small
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 _SEGMENTS = 4
 

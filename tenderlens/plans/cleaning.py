@@ -37,7 +37,8 @@ def filter_cancelled(rows: DataFrame) -> DataFrame:
 
 
 def lowercase_columns(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(name.lower() for name in rows.columns))
+    lowered = [name.lower() for name in rows.columns]
+    return rows if lowered == rows.columns else rows.toDF(*lowered)
 
 
 def drop_sparse_columns(rows: DataFrame, sparse: Iterable[str] = SPARSE_COLUMNS) -> DataFrame:
@@ -90,10 +91,8 @@ def features() -> Mapping[str, Column]:
     }
 
 
-def clean_fields(
-    rows: DataFrame, cap: float | None = VALUE_CAP_EUR, sparse: Iterable[str] = SPARSE_COLUMNS
-) -> DataFrame:
-    """Repair the fields of each row, add the features and drop the sparse columns."""
+def clean_fields(rows: DataFrame, cap: float | None = VALUE_CAP_EUR) -> DataFrame:
+    """Repair the fields of each row and add the features."""
     return (
         rows.transform(lowercase_columns)
         .transform(nans_to_nulls)
@@ -101,7 +100,6 @@ def clean_fields(
         .transform(cap_values, cap)
         .transform(keep_first_country_code)
         .withColumns(dict(features()))
-        .transform(drop_sparse_columns, sparse)
     )
 
 
@@ -118,8 +116,11 @@ def first_awards(raw: DataFrame) -> DataFrame:
 def clean_awards(
     raw: DataFrame, cap: float | None = VALUE_CAP_EUR, sparse: Iterable[str] = SPARSE_COLUMNS
 ) -> DataFrame:
-    """All rows that are not cancelled, cleaned, with each notice's first row marked."""
-    return flag_first_awards(clean_fields(filter_cancelled(raw), cap, sparse))
+    """All rows that are not cancelled, cleaned, with each notice's first row marked.
+
+    The sparse columns go last, so that even one which another step reads can be among them.
+    """
+    return drop_sparse_columns(flag_first_awards(clean_fields(filter_cancelled(raw), cap)), sparse)
 
 
 def positive_percentile(rows: DataFrame, value: str, fraction: float = 0.99) -> float | None:

@@ -105,8 +105,8 @@ def union_batches(export: DataFrame, updates: DataFrame) -> DataFrame:
     first = close_gaps(export, "row_no", "row_index", start=0)
     first = first.withColumn("batch_no", F.lit(EXPORT_BATCH_NO))
     # Copies are equal, so any order among them will do; it lets the sort spread them over tasks.
-    told_apart = updates.withColumn("copy_id", F.monotonically_increasing_id())
-    order = ["batch_no", "update_no", "copy_id"]
+    told_apart = updates.withColumn("origin", F.spark_partition_id())
+    order = ["batch_no", "update_no", "origin"]
     later = number_rows(told_apart, order, "row_index", start=export.count())
     columns = ["row_index", "batch_no", *SOURCE_COLUMNS]
     return cleaning.nans_to_nulls(first.select(columns).unionByName(later.select(columns)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators.quantiles import aggregate_with_quantiles
 from tenderlens.schema import STUDY_YEARS
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 # What each measure means, in whichever mart or study it appears.
 MEASURES = {

@@ -8,8 +8,8 @@ from tenderlens.functions.numbers import BILLION, MILLION, in_units, percent
 from tenderlens.operators import ranking
 from tenderlens.plans import cleaning, deliveries, marts, reports, staging
 from tenderlens.schema import CAPPED_COLUMNS, DATE_COLUMNS
+from tenderlens.scratch import checkpoint
 from tenderlens.sources import datasets
-from tenderlens.sources.scratch import checkpoint
 
 # Single cleaning rules, to see what each does to every raw row.
 

@@ -7,7 +7,7 @@ from tenderlens.functions.numbers import BILLION, MILLION, in_units, percent
 from tenderlens.operators.ranking import largest_first, share_of_total, share_within, top_k
 from tenderlens.plans import marts
 from tenderlens.plans.marts import VENDOR, sums
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 
 def spend_by_country(spending_overview: DataFrame, countries: int = 15) -> DataFrame:

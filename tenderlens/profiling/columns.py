@@ -11,7 +11,7 @@ from tenderlens.operators.joins import stack
 from tenderlens.operators.quantiles import exact_quantiles
 from tenderlens.operators.ranking import largest_first, top_k_per_group
 from tenderlens.plans.cleaning import nans_to_nulls
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 VALUE_COLUMNS = (
     "value_euro",

@@ -15,7 +15,7 @@ from tenderlens.operators.ranking import top_k_per_group
 from tenderlens.plans.marts import in_scope
 from tenderlens.profiling.columns import FILLED, per_column
 from tenderlens.profiling.distributions import MAIN_VALUE
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 PERCENTILES = (25, 50, 75, 90, 99)
 

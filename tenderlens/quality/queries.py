@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.plans import cleaning, marts, staging
 from tenderlens.quality import audits, checks, suspects
+from tenderlens.scratch import checkpoint
 from tenderlens.sources import csv_export, datasets
-from tenderlens.sources.scratch import checkpoint
 
 
 def _check_cleaned(spark: SparkSession, data_dir: str, *rules: checks.Check) -> DataFrame:

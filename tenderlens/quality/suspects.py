@@ -11,7 +11,7 @@ from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.quantiles import exact_quantiles
 from tenderlens.plans import cleaning
 from tenderlens.schema import SOURCE_COLUMNS
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 # Columns that describe the notice, and should be the same on all of its rows.
 NOTICE_LEVEL_COLUMNS = ("year", "iso_country_code", "top_type", "cpv", "value_euro_fin_2")

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.sources import folders
+from tenderlens import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -10,10 +10,10 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenderlens import folders
 from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.ordering import running_totals
-from tenderlens.sources import folders
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 
 _SPLIT = ("file_path", "file_block_start")
 

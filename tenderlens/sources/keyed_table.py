@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlens import folders
 from tenderlens.operators.joins import broadcast_if_small, join_matching_nulls
 from tenderlens.operators.ranking import first_per_group
-from tenderlens.sources import folders
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 _MARKER = "_COMMITTED"

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tenderlens import folders
 from tenderlens.session import WIDE_ROW_SETTINGS, default_settings
-from tenderlens.sources import folders
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.plans import cleaning
+from tenderlens.scratch import new_folder
 from tenderlens.sources import datasets
 from tenderlens.sources.encoding import encode_for_export
 from tenderlens.sources.parquet import WrittenFolder, read_parquet, write_parquet
-from tenderlens.sources.scratch import new_folder
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderlens import folders, scratch
 from tenderlens.functions.text import quoted
 from tenderlens.session import WIDE_ROW_SETTINGS, default_settings
-from tenderlens.sources import folders, parquet, scratch
+from tenderlens.sources import parquet
 
 AWARDS_TABLE = "TED_CONTRACTS"
 LOAD_LOG_TABLE = "LOAD_LOG"

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderlens.scratch import new_folder
 from tenderlens.sources import datasets
-from tenderlens.sources.scratch import new_folder
 from tenderlens.streaming.rows import CleanAwardsStream, ValueAlertStream, alert_thresholds
 from tenderlens.streaming.summaries import FeedMonitorStream, FirstAwardsStream, MonthlyTrendsStream
 

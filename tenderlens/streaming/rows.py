@@ -12,8 +12,8 @@ from tenderlens.functions.numbers import is_positive
 from tenderlens.operators.quantiles import exact_quantiles
 from tenderlens.plans import cleaning
 from tenderlens.schema import AWARD_UPDATES_SCHEMA
+from tenderlens.scratch import checkpoint
 from tenderlens.sources.parquet import read_parquet
-from tenderlens.sources.scratch import checkpoint
 from tenderlens.streaming.runner import StreamJob, first_copies
 
 LOT_VALUE = "award_value_euro_fin_1"

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tenderlens import folders
 from tenderlens.session import WIDE_ROW_SETTINGS, default_settings
-from tenderlens.sources import folders
 from tenderlens.sources.keyed_table import KeyedTable
 
 # State grows with the number of keys seen, so it is kept on disk instead of on the heap.

@@ -10,7 +10,7 @@ from tenderlens.operators.graphs import connected_components
 from tenderlens.operators.joins import broadcast_if_small, side_by_side
 from tenderlens.operators.ranking import share_of_total
 from tenderlens.operators.similarity import one_edit_pairs
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 from tenderlens.vendors.winners import SPELLING
 
 FIRM = ("member_country", "entity_key")

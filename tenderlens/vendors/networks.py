@@ -9,7 +9,7 @@ from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.ordering import number_rows
 from tenderlens.operators.positions import pack_positions
 from tenderlens.schema import MEMBER_SEPARATOR
-from tenderlens.sources.scratch import checkpoint
+from tenderlens.scratch import checkpoint
 from tenderlens.vendors.winners import SPELLING, winner_totals
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.plans.queries import enriched_notices
+from tenderlens.scratch import checkpoint
 from tenderlens.sources import datasets
-from tenderlens.sources.scratch import checkpoint
 from tenderlens.vendors import entities, networks, winners
 
 

@@ -35,12 +35,12 @@ def test_cleaning_takes_upper_case_names_and_absent_sparse_columns(spark):
 
 
 def test_recalibration_writes_the_rows_and_records_its_rules(spark, tmp_path):
-    raw = awards(spark, *(award(n, value_euro_fin_2=100.0 * n) for n in range(1, 102)))
+    raw = awards(spark, *(award(None, value_euro_fin_2=100.0 * n) for n in range(1, 102)))
     clean.clean_recalibrated(raw, str(tmp_path))
     rules = spark.read.json(str(tmp_path / clean.CALIBRATION_FOLDER)).first()
     stored = spark.read.parquet(str(tmp_path))
     assert rules.value_cap == stored.groupBy().max("value_euro_fin_2").first()[0] == 10_000
-    assert "cae_town" in rules.dropped_columns.split(",")
+    assert {"cae_town", "id_notice_can"} <= set(rules.dropped_columns.split(","))
     assert not set(rules.dropped_columns.split(",")) & set(stored.columns)
 
 

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tenderlens import folders
 from tenderlens.jobs import incremental
 from tenderlens.jobs.merge import NoticeTable
 from tenderlens.plans import deliveries, marts, staging
-from tenderlens.sources import datasets, folders
+from tenderlens.sources import datasets
 from tenderlens.sources.keyed_table import KeyedTable
 from tests.builders import award, awards, frame, update, updates
 from tests.comparison import assert_matches_sql, assert_same_rows, defined
