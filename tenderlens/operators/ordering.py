@@ -38,11 +38,13 @@ def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column])
         name: earlier + F.sum(amount).over(so_far)
         for (name, amount), earlier in zip(amounts.items(), carried, strict=True)
     }
-    return ranges.withColumns(totals).drop("_range", "_place")
+    # Hashing the few range numbers would pile several ranges onto some tasks.
+    range_per_task = ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), F.col("_range"))
+    return range_per_task.withColumns(totals).drop("_range", "_place")
 
 
 def with_previous(
-    rows: DataFrame, order: Order, value: Column, name: str, block_bits: int = 16
+    rows: DataFrame, order: Order, value: Column, name: str, block_bits: int = 8
 ) -> DataFrame:
     """Add ``value`` as it is on the row before, or null on the first row.
 

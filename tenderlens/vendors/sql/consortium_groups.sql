@@ -5,12 +5,15 @@ WITH RECURSIVE appearances AS (
 ), partners AS (
     SELECT DISTINCT a.firm, b.firm AS partner
     FROM appearances a JOIN appearances b USING (row_no) WHERE a.firm <> b.firm
-), reach AS (
-    -- Only a firm that is smaller than all of its partners can be the smallest of its group.
-    SELECT firm AS origin, firm FROM partners GROUP BY firm HAVING firm < min(partner)
-    UNION SELECT origin, partner FROM reach JOIN partners USING (firm) WHERE origin < partner)
+), labels(firm, smallest) USING KEY (firm) AS (
+    SELECT DISTINCT firm, firm FROM partners
+    UNION ALL
+    SELECT partner, min(changed.smallest)
+    FROM labels changed JOIN partners USING (firm)
+    JOIN recurring.labels known ON known.firm = partner
+    WHERE changed.smallest < known.smallest
+    GROUP BY partner)
 SELECT firm[1] AS member_country, firm[2] AS name_key, partner_count,
     smallest[1] AS group_country, smallest[2] AS group_key,
     count(*) OVER (PARTITION BY smallest) AS group_size
-FROM (SELECT firm, min(origin) AS smallest FROM reach GROUP BY ALL)
-JOIN (SELECT firm, count(*) AS partner_count FROM partners GROUP BY ALL) USING (firm)
+FROM labels JOIN (SELECT firm, count(*) AS partner_count FROM partners GROUP BY ALL) USING (firm)

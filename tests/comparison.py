@@ -17,7 +17,7 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     for table in TABLES:
         connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
     return connection
