@@ -1,8 +1,9 @@
 """The modelling job: staging views and mart tables over the loaded awards."""
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.jobs.parallel import run_together
@@ -14,6 +15,8 @@ from tenderlens.sources.warehouse import AWARDS_TABLE, Warehouse
 
 logger = logging.getLogger(__name__)
 
+Totals = Callable[..., list[Column]]
+
 
 def create_views(warehouse: Warehouse, source: str = AWARDS_TABLE) -> None:
     """Create the staging views, each over the one before, the first over a raw-layer table."""
@@ -40,11 +43,11 @@ def build_marts(warehouse: Warehouse, source: str = AWARDS_TABLE) -> None:
 def describe_models(warehouse: Warehouse) -> DataFrame:
     """The rows, contracts and value in each view and mart, read from the warehouse."""
 
-    def describe(name: str, layer: str, stored_as: str, rows: DataFrame, totals) -> DataFrame:
+    def describe(name: str, layer: str, kind: str, rows: DataFrame, totals: Totals) -> DataFrame:
         return rows.agg(
             F.lit(name).alias("model"),
             F.lit(layer).alias("layer"),
-            F.lit(stored_as).alias("stored_as"),
+            F.lit(kind).alias("stored_as"),
             F.count("*").alias("row_count"),
             *totals("total_contracts", "total_value_eur"),
         )

@@ -4,7 +4,7 @@ Each runs its job in scratch space and returns what the job stored, so that an e
 tried out without touching the production tables.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.jobs import build, clean, gate, incremental, load, publish
@@ -87,7 +87,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the deliveries to a table of the raw export, and account for each year's rows."""
 
-    def per_year(rows: DataFrame, name: str, *more) -> DataFrame:
+    def per_year(rows: DataFrame, name: str, *more: Column) -> DataFrame:
         return rows.groupBy("year").agg(F.count("*").alias(name), *more)
 
     table = Warehouse.temporary(spark).raw_table()

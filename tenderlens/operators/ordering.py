@@ -8,7 +8,6 @@ whatever the keys are, and only one figure per range has to be exchanged between
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,22 +23,23 @@ _PLACE_BITS = 33
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number the rows in the given order, from ``start`` and without gaps."""
     ranges = _sort_into_ranges(rows, order)
-    (rows_before,) = _totals_of_earlier_ranges(ranges, [F.lit(1)])
-    return ranges.withColumn(name, F.col("_place") + rows_before + start).drop("_range", "_place")
+    rows_before = [count for (count,) in _totals_before_each_range(ranges, [F.lit(1)])]
+    number = _of_own_range(rows_before) + F.col("_place") + start
+    return ranges.withColumn(name, number).drop("_range", "_place")
 
 
 def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
     """Add, under each name, the sum of a non-null amount over this row and all before it."""
     ranges = _sort_into_ranges(rows, order)
-    carried = _totals_of_earlier_ranges(ranges, list(amounts.values()))
+    carried = _totals_before_each_range(ranges, list(amounts.values()))
     in_range = Window.partitionBy("_range").orderBy("_place")
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {
-        name: earlier + F.sum(amount).over(so_far)
-        for (name, amount), earlier in zip(amounts.items(), carried, strict=True)
+        name: _of_own_range(before) + F.sum(amount).over(so_far)
+        for (name, amount), before in zip(amounts.items(), zip(*carried), strict=True)
     }
     # Hashing the few range numbers would pile several ranges onto some tasks.
-    range_per_task = ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), F.col("_range"))
+    range_per_task = ranges.repartitionById(len(carried), F.col("_range"))
     return range_per_task.withColumns(totals).drop("_range", "_place")
 
 
@@ -74,10 +74,16 @@ def _sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def _totals_of_earlier_ranges(ranges: DataFrame, amounts: Sequence[Column]) -> list[Column]:
-    """For each amount, its sum over all ranges before a row's own. Collects a row per range."""
-    sums = ranges.groupBy("_range").agg(*(F.sum(amount) for amount in amounts)).collect()
-    by_range = {number: totals for number, *totals in sums}
+def _totals_before_each_range(ranges: DataFrame, amounts: Sequence[Column]) -> list[list[float]]:
+    """For each range in turn, the sums of the amounts over all earlier ranges."""
+    one_per_range = ranges.groupBy("_range").agg(*(F.sum(amount) for amount in amounts)).collect()
+    sums = {number: totals for number, *totals in one_per_range}
     nothing = [0] * len(amounts)
-    in_order = [nothing, *(by_range.get(n, nothing) for n in range(max(by_range, default=0)))]
-    return [F.lit(list(accumulate(totals)))[F.col("_range")] for totals in zip(*in_order)]
+    carried = [nothing]
+    for number in range(max(sums, default=0)):
+        carried.append([a + b for a, b in zip(carried[-1], sums.get(number, nothing), strict=True)])
+    return carried
+
+
+def _of_own_range(figures: Sequence[float]) -> Column:
+    return F.lit(list(figures))[F.col("_range")]

@@ -18,34 +18,25 @@ def one_edit_pairs(texts: DataFrame, within: Sequence[str], text: str) -> DataFr
 
     Two texts differ by a replacement exactly if deleting at the same place leaves the same rest,
     and by an insertion exactly if one is such a rest of the other. So joining on rests meets
-    true matches only, however large a group is. Rests travel as hashes, which is why the matches
-    are confirmed at the end.
+    true matches only, however large a group is.
     """
     word, place = F.col(text), F.col("_place")
     rest = F.concat(F.left(word, place - 1), F.substr(word, place + 1))
-    deletions = checkpoint(_places_worth_trying(texts, within, word))
+    deletions = checkpoint(_places_worth_trying(texts, within, word)).withColumn("_rest", rest)
 
-    def filed(rows: DataFrame, side: str, *under: Column) -> DataFrame:
-        row = F.struct(*texts.columns).alias(side)
-        return rows.select(F.xxhash64(*within, *under).alias("file"), row)
+    def agreeing(firsts: DataFrame, seconds: DataFrame, *on: str) -> DataFrame:
+        keys, row = [*on, *within], F.struct(*texts.columns)
+        left = firsts.select(*keys, row.alias("first"))
+        right = seconds.select(*keys, row.alias("second"))
+        return left.join(right, keys).select("first", "second")
 
     first, second = F.col("first"), F.col("second")
     in_order = first[text] < second[text]
-    same_place = [filed(deletions, side, rest, place) for side in ("first", "second")]
-    replaced = same_place[0].join(same_place[1], "file").where(in_order)
-    inserted = filed(texts, "first", word).join(filed(deletions, "second", rest), "file")
-    confirmed = F.levenshtein(first[text], second[text]) == 1
-    for key in within:
-        confirmed &= first[key] == second[key]
-    return (
-        replaced.unionByName(inserted)
-        .where(confirmed)
-        .select(
-            F.when(in_order, first).otherwise(second).alias("a"),
-            F.when(in_order, second).otherwise(first).alias("b"),
-        )
-        .distinct()
-    )
+    replaced = agreeing(deletions, deletions, "_rest", "_place").where(in_order)
+    inserted = agreeing(texts.withColumn("_rest", word), deletions, "_rest")
+    smaller = F.when(in_order, first).otherwise(second).alias("a")
+    larger = F.when(in_order, second).otherwise(first).alias("b")
+    return replaced.unionByName(inserted).select(smaller, larger).distinct()
 
 
 def _places_worth_trying(texts: DataFrame, within: Sequence[str], word: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tenderlens.operators.ordering import number_rows
 from tenderlens.operators.positions import close_gaps
 from tenderlens.operators.ranking import first_per_group
-from tenderlens.plans import cleaning, staging
+from tenderlens.plans import cleaning, marts, staging
 from tenderlens.schema import SOURCE_COLUMNS
 
 # The original export counts as the delivery before the first.
@@ -94,12 +94,34 @@ def notice_history(notices: DataFrame, updates: DataFrame) -> DataFrame:
 
 def notices_as_of(history: DataFrame, batch_no: int) -> DataFrame:
     """The notices that stood after a delivery, for restating figures as they were then."""
-    has_begun = F.col("from_batch") <= batch_no
-    has_ended = F.coalesce(F.col("to_batch") <= batch_no, F.lit(False))
-    standing = history.where(has_begun & ~has_ended & ~F.col("is_withdrawn"))
+    standing = history.where(_holds_after(F.lit(batch_no)) & ~F.col("is_withdrawn"))
     return standing.select("notice_id", *TRACKED_COLUMNS)
 
 
+def restated_totals(history: DataFrame) -> DataFrame:
+    """Contracts and spend per award year, as they stood after each delivery with a change.
+
+    States are first summed by the span of deliveries for which they hold, so that only those few
+    sums are repeated per delivery.
+    """
+    deliveries = [row.from_batch for row in history.select("from_batch").distinct().collect()]
+    as_of = F.explode(F.filter(F.lit(deliveries).cast("array<int>"), _holds_after))
+    figures = ("total_contracts", "total_value_eur")
+    return (
+        marts.in_scope(history.withColumn("award_year", F.year("award_date")))
+        .groupBy("award_year", "from_batch", "to_batch")
+        .agg(*marts.measures(*figures))
+        .withColumn("as_of_batch", as_of)
+        .groupBy("as_of_batch", "award_year")
+        .agg(*marts.sums(*figures))
+    )
+
+
+def _holds_after(batch_no: Column) -> Column:
+    has_ended = F.coalesce(F.col("to_batch") <= batch_no, F.lit(False))
+    return (F.col("from_batch") <= batch_no) & ~has_ended
+
+
 def union_batches(export: DataFrame, updates: DataFrame) -> DataFrame:
     """The export followed by all deliveries, nothing merged, numbered from 0 in ``row_index``."""
     first = close_gaps(export, "row_no", "row_index", start=0)

@@ -148,6 +148,9 @@ def reporting_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.in_scope(enriched_notices(spark, data_dir), "buyer_country")
 
 
+# Later deliveries.
+
+
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export and all later deliveries as one numbered table."""
     return deliveries.union_batches(
@@ -155,6 +158,13 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each award year's totals after each delivery, to show how far corrections move them."""
+    updates = datasets.award_updates(spark, data_dir)
+    history = deliveries.notice_history(notices(spark, data_dir), updates)
+    return deliveries.restated_totals(checkpoint(history))
+
+
 # Marts.
 
 

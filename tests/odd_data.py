@@ -30,6 +30,7 @@ _NAMES = [
     "Beta\N{NO-BREAK SPACE}Holding---Alpha Works SA",
     "Beta Holding--- . ---Gamma----Delta",
     "Gamma---Gamma",
+    "İSTANBUL Straße A.Ş.",
     "Жилстрой ЕООД",
     "Жилстрои ЕООД---Épsilon \N{DESERET CAPITAL LETTER LONG I}²",
     'Zeta, "Z" \\ & Co\nBranch',
@@ -44,9 +45,9 @@ CHOICES = {
     "cae_type": [None, "1", "R"],
     "type_of_contract": [None, "W", "S"],
     "b_fra_agreement": [None, "Y", "N", "y"],
-    "cpv": [None, 5, -45, 3300000, 45000000, 45000000, 45000000, 72300000],
+    "cpv": [None, 5, -(2**63), 3300000, 45000000, 45000000, 45000000, 72300000],
     "value_euro": _AMOUNTS,
-    "value_euro_fin_2": _AMOUNTS,
+    "value_euro_fin_2": [*_AMOUNTS, -0.0],
     "top_type": [None, "OPE", "ope", "OPE ", "AWP", "AWP", "NOC", "RES", "COD", "ZZZ"],
     "crit_code": [None, "L", "M", "NA"],
     "id_award": [None, "", "1", "01"],
@@ -54,7 +55,7 @@ CHOICES = {
     "win_nationalid": [None] * 24 + ["X1", " X1 ---X2", "nan---X3"],
     "win_country_code": [None, "", "FR", "FR", "\tFR ---FR---FR---DE", "---PT", "nan---PT", "fr"],
     "b_contractor_sme": [None, "Y", "N", "Y---N", "yes"],
-    "number_offers": [None, math.nan, 0.0, 1.0, 1.0, 5.0, 6.0, 10.0, 999.0],
+    "number_offers": [None, math.nan, -3.0, 0.0, 0.5, 1.0, 1.0, 5.0, 6.0, 10.0, 999.0],
     "award_est_value_euro": _AMOUNTS,
     "award_value_euro": _AMOUNTS,
     "award_value_euro_fin_1": _AMOUNTS[:-1],

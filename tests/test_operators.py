@@ -145,7 +145,7 @@ def is_one_edit(first: str, second: str) -> bool:
     return any(longer[:place] + longer[place + 1 :] == shorter for place in range(len(longer)))
 
 
-def test_one_edit_pairs_among_dense_and_lone_words(spark, either_path):
+def test_one_edit_pairs_among_dense_lone_and_long_words(spark, either_path):
     draw = random.Random(4)
     dense = {
         (draw.choice("xy"), "".join(draw.choices("aж\U00010428", k=draw.randint(1, 6))))
@@ -154,7 +154,8 @@ def test_one_edit_pairs_among_dense_and_lone_words(spark, either_path):
     # Each edit of a word gets a group to itself, so no third word can bring the pair to light.
     word = "abcdefghij"
     edits = [word[:at] + "z" + word[at + gap :] for at in range(len(word) + 1) for gap in (0, 1)]
-    words = sorted(dense | {(edited, text) for edited in edits for text in (word, edited)})
+    lone = {(edited, text) for edited in edits for text in (word, edited)}
+    words = sorted(dense | lone | {("long", "x" * 3000), ("long", "x" * 2999)})
 
     table = frame(spark, "kind string, word string", words)
     pairs = similarity.one_edit_pairs(table, ["kind"], "word")
