@@ -14,6 +14,7 @@ from tenderlens import folders
 from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.ordering import running_totals
 from tenderlens.scratch import checkpoint
+from tenderlens.session import default_settings
 
 _SPLIT = ("file_path", "file_block_start")
 
@@ -32,9 +33,19 @@ def read_records(spark: SparkSession, path: str, in_parts: bool = False) -> Data
     With ``in_parts``, each folder below ``path`` stands for one CSV file that was cut at line
     ends for transfer. Its parts follow each other by name, and only the first has the header.
     """
-    lines = _number_lines(spark, path, in_parts)
-    # Within a file the toggling lines pair up: one opens a record and the next one closes it.
-    # A last one that is never closed stays a record by itself, and does not swallow the file.
+    # The files are scanned twice and must be split alike both times. Spark sizes splits by the
+    # number of cores, which changes as executors come and go, so that number is held still.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": cores}):
+        return checkpoint(_stitch(_number_lines(spark, path, in_parts)))
+
+
+def _stitch(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record.
+
+    Within a file the toggling lines pair up: one opens a record and the next one closes it. A
+    last one that is never closed stays a record by itself, and does not swallow the file.
+    """
     pair = F.shiftright("toggles_before", 1)
     is_inside = F.col("toggles") | (F.col("toggles_before") % 2 == 1)
     is_fragment = is_inside & (pair < F.shiftright("toggles_in_file", 1))
@@ -50,7 +61,7 @@ def read_records(spark: SparkSession, path: str, in_parts: bool = False) -> Data
         "file_name",
         F.rtrim("line", F.lit("\r")).alias("record_text"),
     )
-    return checkpoint(lines.where(~is_fragment).select(*record).union(stitched.select(*record)))
+    return lines.where(~is_fragment).select(*record).union(stitched.select(*record))
 
 
 def _number_lines(spark: SparkSession, path: str, in_parts: bool) -> DataFrame:
@@ -66,10 +77,13 @@ def _number_lines(spark: SparkSession, path: str, in_parts: bool) -> DataFrame:
     if in_parts:
         file_name = F.regexp_replace(file_name, "/[^/]*$", "")
 
-    in_split = Window.partitionBy(*_SPLIT).orderBy("read_order")
+    placed = lines.join(broadcast_if_small(_split_offsets(lines, file_name)), list(_SPLIT))
+    # Splits are dealt out in turn, as hashing so few and large groups would load tasks unevenly.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    in_split = Window.partitionBy("split_no").orderBy("read_order")
     before_in_split = in_split.rowsBetween(Window.unboundedPreceding, -1)
     toggles_before = F.col("toggle_offset") + F.count_if("toggles").over(before_in_split)
-    return lines.join(broadcast_if_small(_split_offsets(lines, file_name)), list(_SPLIT)).select(
+    return placed.repartitionById(tasks, F.col("split_no")).select(
         "file_name",
         "line",
         "toggles",
@@ -88,9 +102,11 @@ def _split_offsets(lines: DataFrame, file_name: Column) -> DataFrame:
     )
     in_file = Window.partitionBy("file_name")
     toggles_so_far = F.sum("toggles").over(in_file.orderBy(*_SPLIT))
-    return running_totals(splits, ["file_name", *_SPLIT], {"lines_so_far": F.col("lines")}).select(
+    amounts = {"split_no": F.lit(1), "lines_so_far": F.col("lines")}
+    return running_totals(splits, ["file_name", *_SPLIT], amounts).select(
         *_SPLIT,
         "file_name",
+        F.col("split_no").cast("int"),
         (F.col("lines_so_far") - F.col("lines")).alias("line_offset"),
         (toggles_so_far - F.col("toggles")).alias("toggle_offset"),
         F.sum("toggles").over(in_file).alias("toggles_in_file"),
