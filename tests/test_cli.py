@@ -4,7 +4,9 @@ import pytest
 
 from tenderlens import cli
 from tenderlens.jobs import publish
-from tests.builders import award, update, updates, write_csv
+from tenderlens.plans import cleaning
+from tenderlens.sources.load_log import LoadLog
+from tests.builders import award, awards, update, updates, write_csv
 from tests.comparison import assert_same_rows
 
 
@@ -12,9 +14,18 @@ def run(*arguments) -> int:
     return cli.main([str(argument) for argument in arguments])
 
 
-def test_from_an_export_to_reports_and_on_to_deliveries(spark, warehouse, tmp_path):
+@pytest.fixture
+def place(warehouse) -> list[str]:
     layers = ["--raw", warehouse.raw, "--staging", warehouse.staging, "--marts", warehouse.marts]
-    place = ["--warehouse", warehouse.root, *layers]
+    return ["--warehouse", warehouse.root, *layers]
+
+
+@pytest.fixture
+def odd_export(spark, odd_dir) -> list[str]:
+    return ["--export", f"{odd_dir}/award_rows.parquet", "--format", "parquet"]
+
+
+def test_from_an_export_to_reports_and_on_to_deliveries(spark, warehouse, place, tmp_path):
     rows = [award(1), award(1), award(2, iso_country_code=None)]
     export = write_csv(tmp_path / "export" / "a.csv", *rows)
     cleaned, sent = tmp_path / "cleaned", tmp_path / "updates"
@@ -45,12 +56,44 @@ def test_from_an_export_to_reports_and_on_to_deliveries(spark, warehouse, tmp_pa
         ("explore", {*publish.DISTRIBUTIONS, "procedure_pivot"}),
     ],
 )
-def test_profiling_commands_deliver_their_reports(spark, odd_dir, tmp_path, command, reports):
-    export = ["--export", f"{odd_dir}/award_rows.parquet", "--format", "parquet"]
-    assert run(command, *export, "--output", tmp_path) == 0
+def test_profiling_commands_deliver_their_reports(odd_export, tmp_path, command, reports):
+    assert run(command, *odd_export, "--head", 50, "--output", tmp_path) == 0
     assert {folder.name for folder in tmp_path.iterdir()} == reports
 
 
+def test_further_rows_are_appended_and_encoded(spark, warehouse, place, tmp_path):
+    cleaned, encoded = str(tmp_path / "cleaned"), str(tmp_path / "encoded")
+    cleaning.clean_awards(awards(spark, award(1))).write.parquet(cleaned)
+    assert run("load", "--cleaned", cleaned, *place) == 0
+    assert run("append", "--cleaned", cleaned, *place) == 0
+    assert warehouse.raw_table().read().count() == LoadLog.of(warehouse).read().count() == 2
+    assert run("encode", "--cleaned", cleaned, "--output", encoded) == 0
+    assert spark.read.parquet(encoded).first().IS_FIRST_AWARD == "Y"
+
+
+def test_deliveries_are_loaded_gated_and_streamed(spark, warehouse, place, odd_export, tmp_path):
+    def rows_in(folder: str) -> int:
+        return spark.read.parquet(str(tmp_path / folder)).count()
+
+    sent = str(tmp_path / "updates")
+    huge = update(1, 1, 1, award_value_euro_fin_1=1e12)
+    updates(spark, huge, huge, update(2, 2, 2, year=2024)).write.parquet(sent)
+    folders = ["--output", tmp_path / "good", "--quarantine", tmp_path / "bad"]
+    assert run("load-deliveries", "--updates", sent, *place) == 0
+    assert run("gate", "--updates", sent, *folders) == 0
+    assert run("stream", "clean-awards", "--source", sent, "--output", tmp_path / "stream") == 0
+    assert run("alert", *odd_export, "--source", sent, "--output", tmp_path / "alert") == 0
+    assert warehouse.raw_table("deliveries").read().count() == 2
+    assert list(map(rows_in, ["good", "bad", "stream/table", "alert/table"])) == [1, 1, 2, 1]
+
+
+def test_a_model_is_trained_and_then_scores(spark, odd_export, tmp_path):
+    model = ["sme-status", "--model", tmp_path / "model", *odd_export]
+    assert run("train", *model) == 0
+    assert run("score", *model, "--output", tmp_path / "scores") == 0
+    assert 0 < spark.read.parquet(str(tmp_path / "scores")).first().probability < 1
+
+
 def test_a_query_is_shown_by_name(spark, odd_dir, capsys):
     assert run("query", "duplication_profile", "--data", odd_dir) == 0
     assert "unique_notices" in capsys.readouterr().out

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlens.session import default_settings
+from tenderlens.sources import csv_records
 from tenderlens.sources.csv_export import NULL_TOKENS, CsvExport, split_fields
 from tenderlens.sources.csv_records import read_records
 from tests.builders import csv_record
@@ -42,6 +43,20 @@ def test_records_survive_splits_that_cut_through_quoted_fields(spark, tmp_path,
     assert found == [(name, row) for name, rows in files.items() for row in rows]
 
 
+def test_no_line_is_lost_if_the_cluster_changes_between_the_scans(spark, tmp_path, monkeypatch):
+    write(tmp_path / "a.csv", "line\n" * 1000)
+    cores, measure = "spark.sql.leafNodeDefaultParallelism", csv_records.broadcast_if_small
+
+    def measure_and_lose_cores(offsets):
+        measured = measure(offsets)
+        spark.conf.set(cores, "3")
+        return measured
+
+    monkeypatch.setattr(csv_records, "broadcast_if_small", measure_and_lose_cores)
+    with default_settings(spark, {cores: "7", "spark.sql.files.openCostInBytes": "1"}):
+        assert read_records(spark, str(tmp_path)).select("record_id").distinct().count() == 1000
+
+
 def test_a_single_file_with_a_byte_order_mark(spark, tmp_path):
     write(tmp_path / "one.csv", "\N{ZERO WIDTH NO-BREAK SPACE}YEAR\n2020")
     records = read_records(spark, str(tmp_path / "one.csv"))
