@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 _SHORT_DATE = r"\A(\d\d?)/(\d\d?)/(\d\d)\z"
 _SHORT_DATE_OF_THIS_CENTURY = r"\A\d\d?/\d\d?/(?:[0-5]\d|6[0-8])\z"
+# Most dates: padded, in this century, and on a day that every month has.
+_PLAIN_SHORT_DATE = r"\A(?:0[1-9]|1\d|2[0-8])/(?:0[1-9]|1[0-2])/[0-5]\d\z"
+
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
@@ -13,16 +16,17 @@ def parse_short_date(text: Column) -> Column:
 
     Any other text, and days that do not exist, give null. Spark's own 'yy' pattern puts every
     year in this century and depends on the session's parser policy, so the text is rewritten
-    as an ISO date instead.
+    as an ISO date instead. Plain dates skip the rewriting, which is the costly part.
     """
 
-    def as_iso(century: int) -> Column:
-        return F.regexp_replace(text, _SHORT_DATE, f"{century}$3-$2-$1")
+    def in_century(century: int) -> Column:
+        return F.regexp_replace(text, _SHORT_DATE, f"{century}$3-$2-$1").try_cast("date")
 
+    day, month, year = (F.substring(text, start, 2).cast("int") for start in (1, 4, 7))
     return (
-        F.when(text.rlike(_SHORT_DATE_OF_THIS_CENTURY), as_iso(20))
-        .when(text.rlike(_SHORT_DATE), as_iso(19))
-        .try_cast("date")
+        F.when(text.rlike(_PLAIN_SHORT_DATE), F.make_date(year + 2000, month, day))
+        .when(text.rlike(_SHORT_DATE_OF_THIS_CENTURY), in_century(20))
+        .when(text.rlike(_SHORT_DATE), in_century(19))
     )
 
 

@@ -1,5 +1,7 @@
 """Column functions at their boundaries."""
 
+import contextlib
+import itertools
 import math
 from datetime import date, datetime, timezone
 
@@ -36,6 +38,16 @@ def test_short_dates(check):
     check(dates.parse_short_date, "string", valid | dict.fromkeys(impossible + other_forms))
 
 
+def test_every_two_digit_day_month_and_year(check):
+    def parsed(written: str) -> date | None:
+        with contextlib.suppress(ValueError):
+            return datetime.strptime(written, "%d/%m/%y").date()
+
+    parts = itertools.product(range(33), range(14), range(100))
+    texts = [f"{day:02}/{month:02}/{year:02}" for day, month, year in parts]
+    check(dates.parse_short_date, "string", {written: parsed(written) for written in texts})
+
+
 def test_the_utc_day_ignores_the_session_time_zone(spark, check):
     cases = {
         datetime(2023, 12, 31, 23, 59, 59, 999_999, timezone.utc): date(2023, 12, 31),
