@@ -33,6 +33,7 @@ def gate_deliveries(updates: DataFrame, cleaned_folder: str, quarantine_folder:
     kept = cleaning.drop_sparse_columns(cleaning.filter_cancelled(updates))
     rows = checkpoint(cleaning.clean_fields(without_copies(kept)))
     verdicts = checkpoint(judge_deliveries(rows, updates.select("batch_no").distinct()))
+    # One row per delivery, however many award rows it has.
     deliveries = verdicts.select("batch_no", "row_count", "status").collect()
 
     def store(status: str, folder: str, count_name: str) -> DataFrame:

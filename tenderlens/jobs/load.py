@@ -85,6 +85,9 @@ def load_deliveries(updates: DataFrame, table: Table, log: LoadLog) -> list[int]
 
     The log entry is what finishes a delivery. One that was stored but not logged is stored
     again, over its own partition, so a stop at any point neither loses nor doubles rows.
+
+    A finished delivery is not looked at again, so pass only complete ones. Rows that trickle in
+    late are for the streaming jobs.
     """
     finished = [row.batch_no for row in logged_deliveries(table, log).collect()]
     is_pending = ~F.col("batch_no").isin(finished)

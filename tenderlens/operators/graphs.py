@@ -27,8 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     member of its neighbourhood with the lowest hash, and the same is done with the smaller graph
-    of merged nodes. Each step about halves the graph at least, however long its chains are. The
-    last steps would be all overhead, so a remainder that is counted to be small is closed at once.
+    of merged nodes. Each step is expected to remove a fixed share of the nodes, however long the
+    chains are. The last steps would be all overhead, so a remainder that is counted to be small
+    is closed at once.
     """
     limit = size_limit(edges.sparkSession, MAX_EDGES_PER_TASK)
     merges = []

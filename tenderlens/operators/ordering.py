@@ -75,7 +75,10 @@ def _sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def _totals_before_each_range(ranges: DataFrame, amounts: Sequence[Column]) -> list[list[float]]:
-    """For each range in turn, the sums of the amounts over all earlier ranges."""
+    """For each range in turn, the sums of the amounts over all earlier ranges.
+
+    There are no more ranges than shuffle partitions, so their sums can be collected.
+    """
     one_per_range = ranges.groupBy("_range").agg(*(F.sum(amount) for amount in amounts)).collect()
     sums = {number: totals for number, *totals in one_per_range}
     nothing = [0] * len(amounts)

@@ -57,10 +57,14 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. The table is created if absent."""
-        if self.attach():
-            rows.write.saveAsTable(self.identifier, "parquet", "append")
-        else:
+        if not self.attach():
             self.replace(rows)
+            return
+        # Hadoop commits whatever waits under the write's attempt number, by default always 0.
+        # A number of its own keeps this write from adopting the files of one that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
+        with default_settings(self.spark, attempt | WIDE_ROW_SETTINGS):
+            rows.write.saveAsTable(self.identifier, "parquet", "append")
 
     def replace_partitions(
         self, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable[Sequence[int]] = ()

@@ -97,6 +97,15 @@ def test_appending_matches_columns_by_name_and_verifies_the_count(spark, warehou
         load.append_rows(more, table)
 
 
+def test_an_append_does_not_adopt_what_a_killed_one_left_behind(spark, warehouse):
+    table = warehouse.raw_table()
+    table.replace(frame(spark, "a int", [(1,)]))
+    # This is where a task's output waits between the task's commit and the job's.
+    frame(spark, "a int", [(2,)]).write.parquet(f"{table.folder}/_temporary/0/task_1_0001_m_000000")
+    assert load.append_rows(frame(spark, "a int", [(2,)]), table) == 1
+    assert_same_rows(table.read(), [(1,), (2,)])
+
+
 def test_deliveries_resume_from_storage_after_a_stop(spark, warehouse, monkeypatch):
     sent = updates(spark, *(update(n, n // 2, n, cancelled=n % 2) for n in (2, 3, 3, 4, 5, 14)))
     table, log = warehouse.raw_table("deliveries"), LoadLog.of(warehouse)
