@@ -77,9 +77,10 @@ def _number_lines(spark: SparkSession, path: str, in_parts: bool) -> DataFrame:
     if in_parts:
         file_name = F.regexp_replace(file_name, "/[^/]*$", "")
 
-    placed = lines.join(broadcast_if_small(_split_offsets(lines, file_name)), list(_SPLIT))
+    offsets = broadcast_if_small(_split_offsets(lines, file_name))
+    placed = lines.join(offsets, list(_SPLIT))
     # Splits are dealt out in turn, as hashing so few and large groups would load tasks unevenly.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(offsets.count() or 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     in_split = Window.partitionBy("split_no").orderBy("read_order")
     before_in_split = in_split.rowsBetween(Window.unboundedPreceding, -1)
     toggles_before = F.col("toggle_offset") + F.count_if("toggles").over(before_in_split)

@@ -53,7 +53,11 @@ class StreamJob(ABC):
         """Look for new files every ``interval``, or without one take what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with default_settings(self.spark, STATE_SETTINGS | WIDE_ROW_SETTINGS):
+        settings, context = STATE_SETTINGS | WIDE_ROW_SETTINGS, self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Every shuffle partition opens a state store, and Spark's 200 swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with default_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
