@@ -1,10 +1,13 @@
 """Each corpus operator with its production settings, over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.llm import importance, mixing, neighbours, pieces, repetition, simhash
+from tenderlens.llm.main_text import BlockClassifier, extract_main_text
 from tenderlens.llm.piece_model import PieceModel
+from tenderlens.llm.suffix_tree import LanguageModel
+from tenderlens.llm.toxicity import ToxicityModel
 from tenderlens.sources import datasets
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
@@ -54,3 +57,28 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pieces.encode(docs, default_tokenizer()).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels outside a held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(5), "text")
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~_held_out(5)))
+    return model.score(docs).drop("text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"), BlockClassifier.default())
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of all but a held-out tenth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(10), "text")
+    return LanguageModel.fit(docs.where("NOT held_out")).score(docs)
+
+
+def _held_out(folds: int) -> Column:
+    """Whether the checksum of ``doc_id`` falls into the first fold, which a null id does not."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % folds).eqNullSafe(0).alias("held_out")
