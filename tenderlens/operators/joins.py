@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -20,10 +20,10 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     which is what adaptive execution needs in order to split a hot key over several tasks.
     """
     limit = size_limit(table.sparkSession, MAX_BROADCAST_BYTES)
-    stored = checkpoint(table)
-    row_bytes = " + ".join(_size_sql(quoted(field.name), field.dataType) for field in stored.schema)
-    table_bytes = stored.selectExpr(f"sum({row_bytes})").first()[0] or 0
-    return F.broadcast(stored) if table_bytes <= limit else stored
+    row_bytes = " + ".join(_size_sql(quoted(field.name), field.dataType) for field in table.schema)
+    size = Observation()
+    stored = checkpoint(table.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
+    return F.broadcast(stored) if (size.get["bytes"] or 0) <= limit else stored
 
 
 def _size_sql(value: str, data_type: DataType) -> str:
