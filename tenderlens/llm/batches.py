@@ -7,12 +7,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-# Working arrays take some twenty times the bytes of the text that they describe.
-SLICE_BYTES = 4 * 2**20
+# Working arrays take up to forty times the bytes of the text that they describe.
+SLICE_BYTES = 2**20
+
+# Spark sends Python 10,000 rows at a time, which for documents fills large buffers on both sides.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 def text_udf(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
@@ -21,6 +24,7 @@ def text_udf(function: Callable[[pa.Array], pa.Array], returns: str, text: Colum
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(function, slices(batches))
 
+    limit_batch_bytes(SparkSession.active())
     # Without the mark, a filter on the result would have the function evaluated a second time.
     return F.arrow_udf(apply, returns).asNondeterministic()(readable(text))
 
@@ -29,25 +33,33 @@ def summarise_texts(
     docs: DataFrame,
     function: Callable[[Iterator[pa.Array]], Iterator[pa.RecordBatch]],
     schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows that ``function`` makes from the slices of each partition's ``text``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return function(slices(batch.column(0) for batch in batches))
+        return function(slices((batch.column(0) for batch in batches), slice_bytes))
 
+    limit_batch_bytes(docs.sparkSession)
     return docs.select(readable("text").alias("text")).mapInArrow(apply, schema)
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Keep the session's batches for Python small, unless the user has chosen their size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def readable(text: Column | str) -> Column:
     """The text with null as empty, and bytes that are not UTF-8 as replacement characters."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """Cut each batch evenly into slices of about ``SLICE_BYTES``, but never within a text."""
+def slices(batches: Iterable[pa.Array], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cut each batch evenly into slices of about ``slice_bytes``, but never within a text."""
     for texts in filter(len, batches):
         ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-        marks = np.linspace(0, ends[-1], ends[-1] // SLICE_BYTES + 2)[1:-1]
+        marks = np.linspace(0, ends[-1], ends[-1] // slice_bytes + 2)[1:-1]
         cuts = np.unique([0, *np.searchsorted(ends, marks), len(texts)])
         yield from (texts[start:stop] for start, stop in pairwise(cuts))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenderlens.llm import chat_template
-from tenderlens.llm.batches import readable, slices
+from tenderlens.llm.batches import limit_batch_bytes, readable, slices
 from tenderlens.operators.joins import broadcast_if_small, join_matching_nulls
 from tenderlens.operators.ordering import number_rows
 
@@ -111,6 +111,7 @@ def format_windows(
                 windows = list(_windows(step, count_tokens, budget))
                 yield pa.RecordBatch.from_pylist(windows, _WINDOW_SCHEMA)
 
+    limit_batch_bytes(turns.sparkSession)
     return segments.mapInArrow(to_windows, from_arrow_schema(_WINDOW_SCHEMA))
 
 

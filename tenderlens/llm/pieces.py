@@ -15,8 +15,8 @@ from tenderlens.llm.transducer import SPACE_MARK, Lexicon, Normaliser
 
 UNKNOWN_SURFACE = " ⁇ "
 
-# A task remembers the paths of this many stretches of text, if they are this short.
-_REMEMBERED_STRETCHES = 2**19
+# A task remembers the paths of the first short stretches that it meets, the common ones among them.
+_REMEMBERED_STRETCHES = 300_000
 _REMEMBERED_BYTES = 64
 
 
@@ -66,9 +66,7 @@ class PieceTokenizer:
         path = self.paths.get(stretch)
         if path is None:
             path = array("i", self.lexicon.shortest_path(stretch.decode())).tobytes()
-            if len(self.paths) >= _REMEMBERED_STRETCHES:
-                self.paths.clear()
-            if len(stretch) <= _REMEMBERED_BYTES:
+            if len(stretch) <= _REMEMBERED_BYTES and len(self.paths) < _REMEMBERED_STRETCHES:
                 self.paths[stretch] = path
         return path
 

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlens.llm import batches
 from tenderlens.llm.batches import Words, scramble, struct_of, summarise_texts, text_udf
 from tenderlens.llm.frames import look_up, unused_name
 from tenderlens.scratch import checkpoint_as_parquet
@@ -199,7 +200,9 @@ def _lower_bounds(docs: DataFrame, settings: TreeSettings) -> DataFrame:
                 columns = {"depth": np.full(len(ngrams), depth), "ngram": ngrams, "count": counts}
                 yield pa.record_batch(columns).filter(counts > 0)
 
-    reported = summarise_texts(docs, count_slices, "depth long, ngram long, count double")
+    # The larger a slice is, the more n-grams its slack covers, so batches are left whole.
+    schema = "depth long, ngram long, count double"
+    reported = summarise_texts(docs, count_slices, schema, 2 * batches.BATCH_BYTES)
     return reported.groupBy("depth", "ngram").agg(F.sum("count").alias("count"))
 
 

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from heapq import heappop, heappush
 from itertools import pairwise
 from math import inf
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ SPACE_MARK = "▁"
 
 # What a character outside the vocabulary costs beyond the rarest piece.
 _FALLBACK_PENALTY = 10.0
-_REMEMBERED_PAIRS = 2**19
+_REMEMBERED_PAIRS = 300_000
 
 
 class Normaliser:
@@ -89,14 +90,14 @@ class MergeOrder:
 
         It is None if no merges lead to the piece.
         """
-        symbols, steps = list(text), []
+        symbols, steps = list(map(intern, text)), []
         while len(symbols) > 1:
             ranks = [self.ranks.get(a + b, inf) for a, b in pairwise(symbols)]
             at = ranks.index(min(ranks))
             if ranks[at] == inf:
                 return None
             steps.append((symbols[0], symbols[-1], ranks[at]))
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            symbols[at : at + 2] = [intern(symbols[at] + symbols[at + 1])]
         return [*steps, (text, text, inf)]
 
     def _stay_apart(self, left: int, right: int) -> bool:
