@@ -43,6 +43,11 @@ def in_units(value: Column, unit: float, digits: int = 2) -> Column:
     return F.round(value / unit, digits)
 
 
+def is_number_text(text: Column) -> Column:
+    """Whether text is a number in signed decimal or exponent notation, spaces around it allowed."""
+    return text.rlike(_NUMBER)
+
+
 def parse_number(text: Column, data_type: DataType) -> Column:
     """Read text as a number of the given type, or null.
 
@@ -50,10 +55,10 @@ def parse_number(text: Column, data_type: DataType) -> Column:
     Integer types take any notation of a whole number that fits.
     """
     if not isinstance(data_type, IntegralType):
-        return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+        return F.when(is_number_text(text), text.try_cast(data_type))
     # A lambda keeps the projection out of whole-stage code generation. With a dozen parsed fields
     # that would yield one method too long for the JVM to compile, and run at half the speed.
-    is_whole = F.exists(F.array(text), lambda number: number.rlike(_NUMBER) & _is_whole(number))
+    is_whole = F.exists(F.array(text), lambda number: is_number_text(number) & _is_whole(number))
     in_other_notation = F.when(is_whole, text.try_cast("decimal(38,0)").try_cast(data_type))
     return F.when(text.rlike(_DIGITS), text.try_cast(data_type)).otherwise(in_other_notation)
 

@@ -1,8 +1,10 @@
 """Session settings, Spark's and the library's own."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # The JVM interprets methods longer than 8000 bytes instead of compiling them, and the code that
@@ -44,6 +46,12 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def send_with_tasks(*modules: str) -> None:
+    """Have the code of these modules travel with tasks, so executors need not have it installed."""
+    for name in modules:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those settings for which the user has chosen no value."""

@@ -4,12 +4,13 @@ Spark's CSV reader binds one schema to all files by position. Here each file's h
 it is joined to the file's records and tells each of them where to find which column.
 """
 
-from collections.abc import Sequence
-from functools import cache
+import re
+from collections.abc import Mapping, Sequence
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from tenderlens.functions.dates import parse_short_date
 from tenderlens.functions.numbers import parse_number
@@ -17,8 +18,9 @@ from tenderlens.functions.text import quoted
 from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.positions import close_gaps
 from tenderlens.operators.ranking import first_per_group
-from tenderlens.schema import DATE_COLUMNS, RECORDS_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
-from tenderlens.sources.csv_records import read_records
+from tenderlens.schema import DATE_COLUMNS, SOURCE_COLUMNS, SOURCE_SCHEMA
+from tenderlens.scratch import checkpoint_as_parquet
+from tenderlens.sources.csv_records import read_files
 
 # Whole fields that mean "missing": the spellings that pandas and spreadsheets write.
 NULL_TOKENS = (
@@ -43,20 +45,29 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-# More different column names than this mean that the files have no headers.
-MAX_COLUMNS = 2000
+# What becomes of a data record: only the first two give a row.
+COMPLETE, SHORT, MALFORMED, EMPTY = "complete", "short", "malformed", "empty"
 
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
-_NUMERIC_TYPES = {f.name: f.dataType for f in SOURCE_SCHEMA if isinstance(f.dataType, NumericType)}
+_QUOTED_THEN_PLAIN = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
+_SOURCE_TYPES = {field.name: field.dataType for field in SOURCE_SCHEMA}
+_NUMERIC_COLUMNS = [name for name, kind in _SOURCE_TYPES.items() if isinstance(kind, NumericType)]
 _RESERVED_NAMES = ("", "record_id", "record_no", "record_text", "file_name", "row_no")
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields, unquoted. Quotes are escaped by doubling; backslashes are ordinary."""
+    """A record's fields, unquoted. Quotes are escaped by doubling; backslashes are ordinary.
+
+    Only a quote at a field's start opens quotes, and whatever follows the closing one is kept.
+    """
 
     def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+        inner = F.substring(field, 2, F.length(field) - 2)
+        is_plainly_quoted = field.endswith('"') & ~inner.contains('"')
+        within, after = (F.regexp_extract(field, _QUOTED_THEN_PLAIN, group) for group in (1, 2))
+        unescaped = F.concat(F.replace(within, F.lit('""'), F.lit('"')), after)
+        unquoted = F.when(is_plainly_quoted, inner).otherwise(unescaped)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
 
     as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
     with_quotes = F.when(record.contains('"'), F.transform(as_written, unquote))
@@ -79,14 +90,18 @@ class CsvExport:
     that a record lacks are null. Empty records and those with surplus fields give no row.
     """
 
-    def __init__(self, records: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS):
+    def __init__(
+        self,
+        records: DataFrame,
+        null_tokens: Sequence[str] = NULL_TOKENS,
+        leading: DataFrame | None = None,
+        line_count: int | None = None,
+    ):
+        """``leading`` are fewer records among which to find the headers, if they are known."""
         self._records = records
         self._null_tokens = list(null_tokens)
-        self._headers = broadcast_if_small(headers(records))
-        names = self._headers.select(F.explode("names")).distinct().take(MAX_COLUMNS + 1)
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"The export's headers name more than {MAX_COLUMNS} columns.")
-        self.header_names = sorted(name for (name,) in names)
+        self._headers = broadcast_if_small(headers(records if leading is None else leading))
+        self._line_count = line_count
 
     @classmethod
     def read(
@@ -97,69 +112,138 @@ class CsvExport:
         in_parts: bool = False,
     ) -> "CsvExport":
         """The export made of the CSV file, or of all files in the folder, at ``path``."""
-        return cls(read_records(spark, path, in_parts), null_tokens)
+        files = read_files(spark, path, in_parts)
+        return cls(files.records, null_tokens, files.leading, files.line_count)
+
+    def file_names(self) -> DataFrame:
+        return self._headers.select("file_name")
+
+    def data_line_count(self) -> int | None:
+        """How many lines a first scan of the files found below their headers, if there was one."""
+        if self._line_count is None:
+            return None
+        header_lines = F.size(F.split(F.array_join("names", ""), "\n"))
+        return self._line_count - (self._headers.agg(F.sum(header_lines)).first()[0] or 0)
+
+    def columns(self) -> DataFrame:
+        """Each ``column_name`` of any header, and the ``file_count`` of those that have it."""
+        named = self._headers.select(F.explode(F.array_distinct("names")).alias("column_name"))
+        return named.groupBy("column_name").agg(F.count("*").alias("file_count"))
+
+    @cached_property
+    def header_names(self) -> list[str]:
+        """All names of all headers. They are gathered only by those who make a schema of them."""
+        return sorted(row.column_name for row in self.columns().collect())
+
+    def column_types(self, extra_types: Mapping[str, DataType] | None = None) -> dict[str, DataType]:
+        """The source columns, then all unknown ones, which are text unless declared otherwise."""
+        declared = {name.lower(): kind for name, kind in (extra_types or {}).items()}
+        unknown = (name for name in self.header_names if name not in _SOURCE_TYPES)
+        return _SOURCE_TYPES | {name: declared.get(name, StringType()) for name in unknown}
+
+    def parsed_records(self, types: Mapping[str, DataType]) -> DataFrame:
+        """Every data record: ``row_no`` in file order, ``file_name``, and these typed columns.
+
+        To account for it, ``_outcome`` tells what becomes of it and ``_lines`` how many lines it
+        takes. ``_malformed_text`` is the whole record if it has surplus fields.
+        """
+        text, surplus = F.col("record_text"), F.col("_surplus")
+        outcome = F.when(text == "", EMPTY).when(surplus > 0, MALFORMED).when(surplus < 0, SHORT)
+        breaks = F.when(text.contains("\n"), F.regexp_count(text, F.lit("\n"))).otherwise(0)
+        return self._texts(list(types)).select(
+            F.col("record_id").alias("row_no"),
+            "file_name",
+            *(_parsed(name, kind) for name, kind in types.items()),
+            outcome.otherwise(COMPLETE).alias("_outcome"),
+            (breaks + 1).alias("_lines"),
+            F.when(surplus > 0, text).alias("_malformed_text"),
+        )
 
-    def award_rows(self) -> DataFrame:
-        """``row_no`` in file order, the typed source columns, and all unknown columns as text."""
-        unknown = [name for name in self.header_names if name not in SOURCE_COLUMNS]
-        texts = self._texts([*SOURCE_COLUMNS, *unknown]).where("_surplus <= 0")
-        as_text = (quoted(_stored_name(name)) for name in unknown)
-        return texts.select(F.col("record_id").alias("row_no"), *_typed_columns(), *as_text)
+    def award_rows(self, extra_types: Mapping[str, DataType] | None = None) -> DataFrame:
+        """``row_no`` in file order, and the columns of :meth:`column_types`."""
+        return rows_of(self.parsed_records(self.column_types(extra_types))).drop("file_name")
 
     def numbered_rows(self) -> DataFrame:
         """The typed source columns, with ``file_name`` and a ``record_no`` from 1 per file."""
-        texts = self._texts(SOURCE_COLUMNS).where("_surplus <= 0")
-        numbered = close_gaps(texts, "record_id", "record_no", within=["file_name"])
-        return numbered.select("file_name", "record_no", *_typed_columns())
+        rows = checkpoint_as_parquet(rows_of(self.parsed_records(_SOURCE_TYPES)))
+        numbered = close_gaps(rows, "row_no", "record_no", within=["file_name"])
+        return numbered.select("file_name", "record_no", *SOURCE_COLUMNS)
+
+    def cells(self) -> DataFrame:
+        """The ``column_name`` and ``text`` of every field that is read and is not null."""
+        first_matches = F.transform(
+            "names", lambda name, at: F.when(F.array_position("names", name) == at + 1, name)
+        )
+        cell = F.arrays_zip(F.col("bound").alias("column_name"), F.col("fields").alias("text"))
+        return (
+            self._with_layout(first_matches.alias("bound"))
+            .where("_surplus <= 0")
+            .select(F.inline(cell))
+            .where(F.col("column_name").isNotNull() & ~F.col("text").isin(self._null_tokens))
+        )
 
     def problems(self) -> DataFrame:
         """A row for each record of the wrong length, and for each unreadable number or date."""
-        texts = self._texts([*_NUMERIC_TYPES, *DATE_COLUMNS])
+        texts = self._texts([*_NUMERIC_COLUMNS, *DATE_COLUMNS]).where(F.col("record_text") != "")
         found = texts.select("record_id", "file_name", _problems().alias("found"))
         # A plain inline would have Spark test the array for emptiness first, parsing all twice.
         listed = found.select("record_id", "file_name", F.inline_outer("found"))
         return listed.where(F.col("problem").isNotNull())
 
+    def _with_layout(self, layout: Column) -> DataFrame:
+        """The data records with their ``fields``, their surplus, and a fact about their header."""
+        width = F.size("names").alias("width")
+        layouts = self._headers.select("file_name", "header_id", width, layout)
+        return (
+            self._records.withColumn("fields", split_fields(F.col("record_text")))
+            .join(layouts, "file_name")
+            .where(F.col("record_id") != F.col("header_id"))
+            .withColumn("_surplus", F.size("fields") - F.col("width"))
+        )
+
     def _texts(self, names: Sequence[str]) -> DataFrame:
         """The data records with the named fields as text columns, and their surplus of fields."""
-        places = F.transform(F.lit(list(names)), lambda name: F.array_position("names", name) - 1)
-        layouts = self._headers.select(
-            "file_name",
-            "header_id",
-            F.size("names").alias("width"),
-            places.cast("array<int>").alias("places"),
-        )
+        wanted = F.lit(list(names)).cast("array<string>")
+        places = F.transform(wanted, lambda name: F.array_position("names", name) - 1)
 
         def field_at(place: Column) -> Column:
             text = F.get("fields", place)
             return F.when(~text.isin(self._null_tokens), text)
 
         return (
-            self._records.where(F.col("record_text") != "")
-            .withColumn("fields", split_fields(F.col("record_text")))
-            .join(layouts, "file_name")
-            .where(F.col("record_id") != F.col("header_id"))
+            self._with_layout(places.cast("array<int>").alias("places"))
             .withColumn("texts", F.transform("places", field_at))
             .selectExpr(
-                *RECORDS_SCHEMA.fieldNames(),
-                "size(fields) - width AS _surplus",
-                *(f"texts[{i}] AS {quoted(_stored_name(name))}" for i, name in enumerate(names)),
+                "record_id",
+                "file_name",
+                "record_text",
+                "_surplus",
+                *(f"texts[{i}] AS {quoted(stored_name(name))}" for i, name in enumerate(names)),
             )
         )
 
 
-def _stored_name(name: str) -> str:
-    """Keep an unknown column from taking the name of one that the library adds."""
-    return f"source_{name}" if name in _RESERVED_NAMES or name.startswith("_") else name
+def rows_of(parsed_records: DataFrame) -> DataFrame:
+    """Those of :meth:`CsvExport.parsed_records` that give a row, without the accounting."""
+    readable = parsed_records.where(F.col("_outcome").isin(COMPLETE, SHORT))
+    return readable.drop("_outcome", "_lines", "_malformed_text")
 
 
-@cache
-def _parsed(name: str) -> Column:
-    return parse_number(F.col(name), _NUMERIC_TYPES[name]).alias(name)
+def stored_name(name: str) -> str:
+    """Keep an unknown column from taking the name of one that the library adds or has renamed."""
+    bare = re.sub("^(source_)*", "", name)
+    return f"source_{name}" if bare in _RESERVED_NAMES or bare.startswith("_") else name
 
 
-def _typed_columns() -> list[Column | str]:
-    return [_parsed(name) if name in _NUMERIC_TYPES else name for name in SOURCE_COLUMNS]
+@cache
+def _parsed(name: str, data_type: DataType) -> Column:
+    """A text column in the given type; what does not read as that is null."""
+    text = F.col(quoted(stored_name(name)))
+    if isinstance(data_type, StringType):
+        return text
+    is_number = isinstance(data_type, NumericType)
+    typed = parse_number(text, data_type) if is_number else text.try_cast(data_type)
+    return typed.alias(stored_name(name))
 
 
 @cache
@@ -181,7 +265,7 @@ def _problems() -> Column:
     possible = F.array(
         problem(surplus > 0, "surplus_fields"),
         problem(surplus < 0, "missing_fields"),
-        *(unreadable(name, _parsed(name), "bad_number") for name in _NUMERIC_TYPES),
+        *(unreadable(n, _parsed(n, _SOURCE_TYPES[n]), "bad_number") for n in _NUMERIC_COLUMNS),
         *(unreadable(name, parse_short_date(F.col(name)), "bad_date") for name in DATE_COLUMNS),
     )
     return F.array_compact(possible)

@@ -2,126 +2,286 @@
 
 Quoted fields may hold line breaks. Spark's multi-line CSV mode copes with that by reading each
 file in one task, which stalls on an export that comes as one huge file. Here files are read as
-text in ordinary splits, and the few records that span lines are put together afterwards.
+text in ordinary splits, twice:
+
+1. Each split is summed up, both for a start outside quotes and for one inside. Chaining these
+   summaries tells how every split really starts, and the number of its first line.
+2. Each split then puts its own records together. Only a record that crosses splits is shuffled.
 """
 
 import posixpath
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenderlens import folders
-from tenderlens.operators.joins import broadcast_if_small
-from tenderlens.operators.ordering import running_totals
 from tenderlens.scratch import checkpoint
-from tenderlens.session import default_settings
+from tenderlens.session import send_with_tasks
+from tenderlens.sources import csv_lines
+from tenderlens.sources.csv_lines import join_lines, record_ends
+
+send_with_tasks(__name__, csv_lines.__name__)
+
+_SUMMARY_SCHEMA = pa.schema(
+    {
+        "split": pa.int64(),
+        "path": pa.string(),
+        "offset": pa.int64(),
+        "lines": pa.int64(),
+        "open_lines": pa.list_(pa.int64()),
+        "first_line": pa.binary(),
+    }
+)
+_PIECE_SCHEMA = "record_id long, file_name string, line_no long, text binary, is_whole boolean"
+
+
+class _Split(NamedTuple):
+    """What a split must know of the others. Records are named by the number of their first line."""
 
-_SPLIT = ("file_path", "file_block_start")
+    file_name: str
+    first_line_no: int
+    lines: int
+    continued: int | None  # the record that is open when the split starts
+    left_open: int | None  # the record that is open when it ends
+    never_closed: int | None = None  # the record that is open when its file ends
 
-_ODD_QUOTES = r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+"[^"]*+\z'
+    def shared_records(self) -> list[int]:
+        return list({self.continued, self.left_open} - {None, self.never_closed})
 
-# A quote with ordinary text on both sides, as in: 24" wide. It cannot open or close a field.
-_STRAY_QUOTE = r'(?<=[^,"])"(?=[^,"\r])'
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """All ``records`` of some files, and a few ``leading`` ones that include each file's first."""
+
+    records: DataFrame
+    leading: DataFrame
+    line_count: int
 
 
 def read_records(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
+    """The records of :func:`read_files`."""
+    return read_files(spark, path, in_parts).records
+
+
+def read_files(spark: SparkSession, path: str, in_parts: bool = False) -> CsvFiles:
     """Read the UTF-8 files at or below ``path`` as record_id, file_name and record_text.
 
     ``file_name`` is relative to ``path``. ``record_id`` is the number of the record's first line
-    when the files are laid end to end by name, so it gives the order of the whole export.
+    when the files are laid end to end by name, so it gives the order of the whole export. A quote
+    that is never closed does not swallow its file: each line from there on is a record. Reading the
+    records fails if a split no longer has the lines that were counted.
 
     With ``in_parts``, each folder below ``path`` stands for one CSV file that was cut at line
     ends for transfer. Its parts follow each other by name, and only the first has the header.
     """
-    # The files are scanned twice and must be split alike both times. Spark sizes splits by the
-    # number of cores, which changes as executors come and go, so that number is held still.
-    cores = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {"spark.sql.files.minPartitionNum": cores}):
-        return checkpoint(_stitch(_number_lines(spark, path, in_parts)))
+    lines = _lines(spark, path)
+    summaries = checkpoint(lines.mapInArrow(_summarise, from_arrow_schema(_SUMMARY_SCHEMA)))
+    has_header = F.col("first_line").isNotNull()
+    # A few numbers per split, which is less than Spark holds in order to plan the scan.
+    counted = summaries.withColumn("has_header", has_header).drop("first_line").collect()
+    splits = _chain(counted, partial(_file_name, folders.absolute_path(spark, path), in_parts))
 
+    assemble = partial(_assemble, splits=splits)
 
-def _stitch(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record.
+    def pieces(of_lines: DataFrame) -> DataFrame:
+        return of_lines.select("split", "line").mapInArrow(assemble, _PIECE_SCHEMA)
 
-    Within a file the toggling lines pair up: one opens a record and the next one closes it. A
-    last one that is never closed stays a record by itself, and does not swallow the file.
+    records = _as_records(pieces(lines).where("is_whole"))
+    if sharing := [row for row in counted if splits[row.split].shared_records()]:
+        # The condition on paths keeps all other files from being opened.
+        shares = F.col("path").isin({row.path for row in sharing})
+        shares &= F.col("split").isin([row.split for row in sharing])
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+        stitched = (
+            pieces(lines.where(shares))
+            .where("NOT is_whole")
+            .groupBy("record_id", "file_name")
+            .agg(F.array_join(in_order.cast("array<string>"), "\n").alias("text"))
+        )
+        records = records.union(_as_records(stitched))
+    leading = _leading(records, summaries, counted, splits)
+    return CsvFiles(records, leading, sum(row.lines for row in counted))
+
+
+def read_leading_records(
+    spark: SparkSession, path: str, count: int, in_parts: bool = False
+) -> DataFrame:
+    """The first ``count`` data records of :func:`read_files`, with the headers of their files.
+
+    Only the start of the first files is read, so this is quick however large the export is.
     """
-    pair = F.shiftright("toggles_before", 1)
-    is_inside = F.col("toggles") | (F.col("toggles_before") % 2 == 1)
-    is_fragment = is_inside & (pair < F.shiftright("toggles_in_file", 1))
-
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    stitched = (
-        lines.where(is_fragment)
-        .groupBy("file_name", pair)
-        .agg(F.min("line_no").alias("line_no"), F.array_join(pieces, "\n").alias("line"))
-    )
-    record = (
-        F.col("line_no").alias("record_id"),
-        "file_name",
-        F.rtrim("line", F.lit("\r")).alias("record_text"),
-    )
-    return lines.where(~is_fragment).select(*record).union(stitched.select(*record))
+    name_of = partial(_file_name, folders.absolute_path(spark, path), in_parts)
+    urls = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    found = []
+    for file_name, parts in groupby(sorted(urls, key=lambda url: (name_of(url), url)), name_of):
+        if count <= 0:
+            break
+        texts = _first_texts(spark, list(parts), count + 1)
+        found += [{"file_name": file_name, "text": text} for text in texts]
+        count -= len(texts[1:])
+    table = pa.Table.from_pylist(found, pa.schema({"file_name": pa.string(), "text": pa.binary()}))
+    numbered = table.append_column("record_id", pa.array(np.arange(len(found)) + 1))
+    return _as_records(spark.createDataFrame(numbered))
 
 
-def _number_lines(spark: SparkSession, path: str, in_parts: bool) -> DataFrame:
-    """Each line with its number in the export, and the toggling lines before it in its file."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
-        _toggles_quoting(F.col("value")).alias("toggles"),
-    )
-    file_name = _relative_name(folders.absolute_path(spark, path))
-    if in_parts:
-        file_name = F.regexp_replace(file_name, "/[^/]*$", "")
-
-    offsets = broadcast_if_small(_split_offsets(lines, file_name))
-    placed = lines.join(offsets, list(_SPLIT))
-    # Splits are dealt out in turn, as hashing so few and large groups would load tasks unevenly.
-    tasks = min(offsets.count() or 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    in_split = Window.partitionBy("split_no").orderBy("read_order")
-    before_in_split = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    toggles_before = F.col("toggle_offset") + F.count_if("toggles").over(before_in_split)
-    return placed.repartitionById(tasks, F.col("split_no")).select(
-        "file_name",
-        "line",
-        "toggles",
-        "toggles_in_file",
-        toggles_before.alias("toggles_before"),
-        (F.col("line_offset") + F.row_number().over(in_split)).alias("line_no"),
-    )
+def _first_texts(spark: SparkSession, parts: Sequence[str], count: int) -> list[bytes]:
+    """A file's first records. They may span lines, so more lines are taken until they suffice."""
+    wanted = 2 * count
+    while True:
+        lines = []
+        for url in parts:
+            if len(lines) < wanted:
+                part = spark.read.text(folders.as_pattern(unquote(url)), lineSep="\n")
+                taken = part.select(F.col("value").cast("binary")).take(wanted - len(lines))
+                lines += [bytes(line) for (line,) in taken]
+        array = pa.array(lines, pa.binary())
+        ends, _ = record_ends(array)
+        if len(ends) >= count or len(lines) < wanted:
+            return (join_lines(array, ends).to_pylist() + lines[ends.max(initial=0) :])[:count]
+        wanted *= 2
 
 
-def _split_offsets(lines: DataFrame, file_name: Column) -> DataFrame:
-    """What each split needs to know of the others: the lines and toggles that come before it."""
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.count_if("toggles").alias("toggles"))
-        .withColumn("file_name", file_name)
-    )
-    in_file = Window.partitionBy("file_name")
-    toggles_so_far = F.sum("toggles").over(in_file.orderBy(*_SPLIT))
-    amounts = {"split_no": F.lit(1), "lines_so_far": F.col("lines")}
-    return running_totals(splits, ["file_name", *_SPLIT], amounts).select(
-        *_SPLIT,
-        "file_name",
-        F.col("split_no").cast("int"),
-        (F.col("lines_so_far") - F.col("lines")).alias("line_offset"),
-        (toggles_so_far - F.col("toggles")).alias("toggle_offset"),
-        F.sum("toggles").over(in_file).alias("toggles_in_file"),
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` with its file's ``path``, its split's ``offset``, and a key of the two."""
+    # Every scan must split the files alike. Spark sizes splits by the settings of the reading
+    # session and by the cores that it has just then, so the files get a session that holds still.
+    still = spark.newSession()
+    still.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for name, value in spark.conf.getAll.items() - still.conf.getAll.items():
+        still.conf.set(name, value)
+    lines = still.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS offset",
+        "binary(value) AS line",
     )
+    # A union belongs to the session of its first side, and Spark plans an empty side away.
+    return spark.createDataFrame([], lines.schema).limit(0).union(lines)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each split's key, and its lines in order as a series of batches."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        keys = batch["split"].to_numpy()
+        bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(batch)]
+        return (batch.slice(start, stop - start) for start, stop in pairwise(bounds))
+
+    runs = (run for batch in batches if len(batch) for run in cut(batch))
+    return groupby(runs, lambda run: run["split"][0].as_py())
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each split's lines, and for either start state those after its last whole record.
+
+    The first line of a file is kept, if it is a whole record.
+    """
+    for _, runs in _runs(batches):
+        summary, lines, closed = None, 0, [0, 0]
+        for run in runs:
+            ends = record_ends(run["line"])
+            if summary is None:
+                (summary,) = run.slice(0, 1).to_pylist()
+                is_header = summary["offset"] == 0 and 1 in ends[0]
+                summary["first_line"] = summary["line"] if is_header else None
+            for start in (0, 1):
+                if len(own_ends := ends[closed[start] < lines if lines else start]):
+                    closed[start] = lines + int(own_ends[-1])
+            lines += len(run)
+        summary |= {"lines": lines, "open_lines": [lines - count for count in closed]}
+        yield pa.RecordBatch.from_pylist([summary], _SUMMARY_SCHEMA)
+
+
+def _chain(counted: Sequence[Row], name_of: Callable[[str], str]) -> dict[int, _Split]:
+    """Follow each file from split to split."""
+    in_order = sorted((name_of(row.path), row.path, row.offset, row) for row in counted)
+    splits, line_no = {}, 1
+    for file_name, entries in groupby(in_order, itemgetter(0)):
+        of_file, open_record = {}, None
+        for *_, row in entries:
+            continued, open_lines = open_record, row.open_lines[open_record is not None]
+            if continued is None or open_lines < row.lines:
+                open_record = line_no + row.lines - open_lines if open_lines else None
+            of_file[row.split] = _Split(file_name, line_no, row.lines, continued, open_record)
+            line_no += row.lines
+        splits |= {key: split._replace(never_closed=open_record) for key, split in of_file.items()}
+    return splits
+
+
+def _assemble(
+    batches: Iterator[pa.RecordBatch], splits: Mapping[int, _Split]
+) -> Iterator[pa.RecordBatch]:
+    for key, runs in _runs(batches):
+        if key not in splits:
+            raise RuntimeError("The export changed while it was being read.")
+        yield from _pieces(splits[key], (run["line"] for run in runs))
+
+
+def _pieces(split: _Split, runs: Iterable[pa.Array]) -> Iterator[pa.RecordBatch]:
+    """The whole records of a split, and its share of those that cross its ends."""
+
+    def piece(lines: pa.Array, ends: np.ndarray, line_no: int) -> pa.RecordBatch:
+        line_nos = line_no + np.append(0, ends)[:-1]
+        ids = line_nos.copy()
+        if line_no == split.first_line_no and split.continued in split.shared_records():
+            ids[:1] = split.continued
+        columns = {
+            "record_id": ids,
+            "file_name": pa.repeat(split.file_name, len(ids)),
+            "line_no": line_nos,
+            "text": join_lines(lines, ends),
+            "is_whole": ~np.isin(ids, split.shared_records()),
+        }
+        return pa.record_batch(columns)
+
+    line_no, is_inside, waiting = split.first_line_no, split.continued is not None, None
+    for run in runs:
+        lines = pa.concat_arrays([waiting, run]) if waiting else run
+        ends = record_ends(run)[is_inside] + (len(lines) - len(run))
+        yield piece(lines, ends, line_no)
+        waiting = lines[ends.max(initial=0) :]
+        line_no, is_inside = line_no + len(lines) - len(waiting), len(waiting) > 0
+    if (found := line_no + len(waiting) - split.first_line_no) != split.lines:
+        raise RuntimeError(f"A split of {split.file_name} has {found} lines, and had {split.lines}.")
+    if waiting:
+        ends = np.arange(1, len(waiting) + 1)
+        yield piece(waiting, ends if split.left_open == split.never_closed else ends[-1:], line_no)
+
+
+def _as_records(pieces: DataFrame) -> DataFrame:
+    text = F.col("text").cast("string")
+    unended = F.when(text.endswith("\r"), F.rtrim(text, F.lit("\r"))).otherwise(text)
+    return pieces.select("record_id", "file_name", unended.alias("record_text"))
 
 
-def _toggles_quoting(line: Column) -> Column:
-    """Whether a line opens a quoted field without closing it, or closes one opened earlier."""
-    without_strays = F.regexp_replace(line, _STRAY_QUOTE, "")
-    return line.contains('"') & line.rlike(_ODD_QUOTES) & without_strays.rlike(_ODD_QUOTES)
+def _leading(
+    records: DataFrame, summaries: DataFrame, counted: Sequence[Row], splits: Mapping[int, _Split]
+) -> DataFrame:
+    """Each file's first line, or all the records if some file's header is more than a line."""
+    openers = {split.file_name: key for key, split in reversed(splits.items())}
+    if not {row.split for row in counted if row.has_header} >= set(openers.values()):
+        return records
+    columns = {
+        "split": pa.array(openers.values(), pa.int64()),
+        "file_name": pa.array(openers.keys(), pa.string()),
+        "record_id": pa.array([splits[key].first_line_no for key in openers.values()], pa.int64()),
+    }
+    places = records.sparkSession.createDataFrame(pa.table(columns))
+    return _as_records(summaries.join(places, "split").withColumnRenamed("first_line", "text"))
 
 
-def _relative_name(root: str) -> Column:
-    """The path of a split's file below the folder ``root``, or its name if ``root`` is the file."""
-    parent, name = posixpath.split(root)
-    decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, rf"^.*?\Q{parent.rstrip('/')}/\E(\Q{name}/\E)?", "")
+def _file_name(root: str, in_parts: bool, url: str) -> str:
+    """The path of a file below the folder ``root``, or its name if ``root`` is the file."""
+    path = unquote(urlsplit(url).path)
+    name = posixpath.basename(path) if path == root else path.removeprefix(f"{root.rstrip('/')}/")
+    return (in_parts and posixpath.dirname(name)) or name

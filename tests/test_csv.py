@@ -1,17 +1,20 @@
 """Reading CSV exports. The malformed records are made up for the tests."""
 
 import csv
+import io
 import random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from tenderlens.schema import RECORDS_SCHEMA
 from tenderlens.session import default_settings
-from tenderlens.sources import csv_records
 from tenderlens.sources.csv_export import NULL_TOKENS, CsvExport, split_fields
-from tenderlens.sources.csv_records import read_records
-from tests.builders import csv_record
+from tenderlens.sources.csv_records import read_leading_records, read_records
+from tests.builders import csv_record, frame
 from tests.comparison import assert_same_rows
+from tests.plans import physical_plan
 
 
 def write(path, text: str) -> None:
@@ -43,18 +46,83 @@ def test_records_survive_splits_that_cut_through_quoted_fields(spark, tmp_path,
     assert found == [(name, row) for name, rows in files.items() for row in rows]
 
 
-def test_no_line_is_lost_if_the_cluster_changes_between_the_scans(spark, tmp_path, monkeypatch):
-    write(tmp_path / "a.csv", "line\n" * 1000)
-    cores, measure = "spark.sql.leafNodeDefaultParallelism", csv_records.broadcast_if_small
+@pytest.mark.parametrize("split_bytes, lines_per_batch", [(40, 10_000), (700, 3)])
+def test_any_text_is_read_as_by_the_csv_module(spark, tmp_path, split_bytes, lines_per_batch):
+    draw = random.Random(split_bytes)
+    # The ending closes any open quote, whatever the state before it.
+    texts = ["".join(draw.choices('aé,,"""\n\n', k=250)) + 'x"x\n' for _ in range(split_bytes // 10)]
+    expected = []
+    for number, text in enumerate(texts):
+        write(tmp_path / f"{number:03}.csv", text)
+        expected += ((f"{number:03}.csv", row or [""]) for row in csv.reader(io.StringIO(text)))
+
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.files.maxPartitionNum": "8",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_batch),
+    }
+    with default_settings(spark, settings):
+        records = read_records(spark, str(tmp_path))
+        assert in_order(records, "file_name", split_fields(F.col("record_text"))) == expected
 
-    def measure_and_lose_cores(offsets):
-        measured = measure(offsets)
-        spark.conf.set(cores, "3")
-        return measured
 
-    monkeypatch.setattr(csv_records, "broadcast_if_small", measure_and_lose_cores)
+@pytest.mark.parametrize("bare, multi_line", [((10, 990), ()), ((10,), range(50, 1000, 100))])
+def test_a_quote_at_the_end_of_a_plain_field_costs_no_record(spark, tmp_path, bare, multi_line):
+    names = dict.fromkeys(bare, 'Monitor 24"') | dict.fromkeys(multi_line, '"two\nlines"')
+    lines = (f"{n},{names.get(n, 'Alpha')},2020\n" for n in range(1000))
+    write(tmp_path / "a.csv", "ID_NOTICE_CAN,WIN_NAME,YEAR\n" + "".join(lines))
+    rows = CsvExport.read(spark, str(tmp_path)).award_rows()
+    read_as = dict.fromkeys(bare, 'Monitor 24"') | dict.fromkeys(multi_line, "two\nlines")
+    expected = [(n, read_as.get(n, "Alpha"), 2020) for n in range(1000)]
+    assert_same_rows(rows.select("id_notice_can", "win_name", "year"), expected)
+
+
+def test_no_line_is_lost_if_the_cluster_changes_between_the_scans(spark, tmp_path):
+    write(tmp_path / "a.csv", "line\n" * 1000)
+    cores = "spark.sql.leafNodeDefaultParallelism"
     with default_settings(spark, {cores: "7", "spark.sql.files.openCostInBytes": "1"}):
-        assert read_records(spark, str(tmp_path)).select("record_id").distinct().count() == 1000
+        records = read_records(spark, str(tmp_path))
+        spark.conf.set(cores, "3")
+        assert records.select("record_id").distinct().count() == 1000
+
+
+def test_a_file_that_changes_between_the_scans_is_an_error(spark, tmp_path):
+    write(tmp_path / "a.csv", "line\n" * 10)
+    records = read_records(spark, str(tmp_path))
+    write(tmp_path / "a.csv", "long line\n" * 5)
+    with pytest.raises(PythonException, match="has 5 lines, and had 10"):
+        records.collect()
+
+
+def test_rows_are_read_without_a_shuffle(spark, tmp_path):
+    write(tmp_path / "a.csv", 'YEAR,WIN_NAME\n2020,"two\nlines"\n')
+    plan = physical_plan(CsvExport.read(spark, str(tmp_path)).award_rows())
+    assert "Exchange hashpartitioning" not in plan and plan.count("FileScan text") == 1
+
+
+def test_a_header_may_span_lines_and_splits(spark, tmp_path):
+    write(tmp_path / "a.csv", 'YEAR,"A NOTE\nOF THREE\nLINES",CPV\n2020,x,45\n')
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "10"}):
+        export = CsvExport.read(spark, str(tmp_path))
+    assert export.award_rows().select("year", "cpv").collect() == [(2020, 45)]
+    assert export.data_line_count() == 1
+
+
+def test_headers_may_name_any_number_of_columns(spark):
+    files = [(f"{n}.csv", [f"YEAR,NOTE_{n}", "20x,text"]) for n in range(2100)]
+    texts = ((name, text) for name, of_file in files for text in of_file)
+    records = frame(spark, RECORDS_SCHEMA.toDDL(), ((n, *pair) for n, pair in enumerate(texts)))
+    export = CsvExport(records)
+    assert export.problems().count() == export.numbered_rows().count() == 2100
+
+
+def test_leading_records_are_found_without_opening_later_files(spark, tmp_path):
+    write(tmp_path / "1 %.csv", 'A\n"1' + "\n" * 20 + '"\n')
+    write(tmp_path / "2.csv", "B\n2\n3\n4\n")
+    write(tmp_path / "3.csv.gz", "not compressed, so that reading it would fail")
+    found = in_order(read_leading_records(spark, str(tmp_path), 3), "file_name", "record_text")
+    first = [("1 %.csv", "A"), ("1 %.csv", '"1' + "\n" * 20 + '"')]
+    assert found == [*first, ("2.csv", "B"), ("2.csv", "2"), ("2.csv", "3")]
 
 
 def test_a_single_file_with_a_byte_order_mark(spark, tmp_path):
