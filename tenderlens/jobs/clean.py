@@ -1,18 +1,20 @@
 """The cleaning job: from a raw export to a validated Parquet folder."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from tenderlens.operators.joins import side_by_side
 from tenderlens.plans import cleaning
 from tenderlens.profiling import columns
 from tenderlens.profiling.distributions import MAIN_VALUE
 from tenderlens.quality import checks
-from tenderlens.scratch import checkpoint_as_parquet
-from tenderlens.sources.csv_export import CsvExport
+from tenderlens.scratch import checkpoint, checkpoint_as_parquet
+from tenderlens.sources.csv_export import COMPLETE, EMPTY, MALFORMED, SHORT, CsvExport, rows_of
 from tenderlens.sources.parquet import WrittenFolder, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -20,31 +22,53 @@ logger = logging.getLogger(__name__)
 # Spark skips folders that begin with an underscore, so the record can lie beside the rows.
 CALIBRATION_FOLDER = "_calibration/rules"
 
+_FATES = ("empty_records", "malformed_records", "cancelled_records", "written_rows")
+
 
 @dataclass(frozen=True)
 class CleaningReport:
+    """Every record is skipped or read as a row, and every row is removed or written."""
+
     rows_read: int
+    rows_removed: int
     output: WrittenFolder
+    records_skipped: int = 0
 
     @property
-    def rows_removed(self) -> int:
-        return self.rows_read - self.output.rows
+    def records(self) -> int:
+        return self.rows_read + self.records_skipped
 
     def __str__(self) -> str:
-        return f"read {self.rows_read:,} rows, removed {self.rows_removed:,}, wrote {self.output}"
+        read = f"skipped {self.records_skipped:,} records, read {self.rows_read:,} rows"
+        return f"{read}, removed {self.rows_removed:,}, wrote {self.output}"
 
 
 def clean_rows(raw: DataFrame, output: str, partition_by: Sequence[str] = ()) -> CleaningReport:
     """Clean typed raw rows into ``output``. If they fail validation it is left untouched."""
-    checks.require_columns(raw.columns)
-    kept = cleaning.clean_fields(cleaning.filter_cancelled(raw))
-    checks.enforce(checks.run_checks(kept, checks.cleaning_checks()).collect())
-    written = write_parquet(cleaning.clean_awards(raw), output, partition_by)
-    report = CleaningReport(raw.count(), written)
+    report = _validate_and_write(raw, output, partition_by)
     logger.info("Cleaning %s", report)
     return report
 
 
+def _validate_and_write(raw: DataFrame, output: str, partition_by: Sequence[str]) -> CleaningReport:
+    checks.require_columns(raw.columns)
+    outcomes = F.array(*(check.outcome() for check in checks.cleaning_checks())).alias("outcomes")
+    kept_and_cancelled = (
+        cleaning.clean_fields(raw)
+        .groupBy(cleaning.is_cancelled().alias("is_cancelled"))
+        .agg(F.count("*").alias("rows"), outcomes)
+        .collect()
+    )
+    rows = {False: 0, True: 0}
+    for group in kept_and_cancelled:
+        rows[group.is_cancelled] = group.rows
+        if not group.is_cancelled:
+            checks.enforce(group.outcomes)
+    written = write_parquet(cleaning.clean_awards(raw), output, partition_by)
+    checks.require_row_count(output, written.rows, rows[False])
+    return CleaningReport(sum(rows.values()), rows[True], written)
+
+
 def clean_export(
     spark: SparkSession,
     export_path: str,
@@ -52,18 +76,77 @@ def clean_export(
     quarantine: str | None = None,
     partition_by: Sequence[str] = (),
     in_parts: bool = False,
+    extra_types: Mapping[str, DataType] | None = None,
 ) -> CleaningReport:
     """Clean the CSV files at ``export_path`` into ``output``.
 
-    With ``quarantine``, whatever reading skips or turns into null is kept in that folder. For
-    ``in_parts`` see :func:`tenderlens.sources.csv_records.read_records`.
+    With ``quarantine``, whatever reading skips or turns into null is kept in that folder. Unknown
+    columns are stored as text, or in their ``extra_types``. For ``in_parts`` see
+    :func:`tenderlens.sources.csv_records.read_files`.
     """
     export = CsvExport.read(spark, export_path, in_parts=in_parts)
     checks.require_columns(export.header_names)
     if quarantine:
         quarantine_problems(export, quarantine)
-    # The text is parsed once; validating and finding first rows then read a few columns each.
-    return clean_rows(checkpoint_as_parquet(export.award_rows()), output, partition_by)
+    # The text is parsed once; counting, validating and finding first rows read a few columns each.
+    records = checkpoint_as_parquet(export.parsed_records(export.column_types(extra_types)))
+    is_skipped = F.col("_outcome").isin(EMPTY, MALFORMED)
+    skipped, lines = records.agg(F.count_if(is_skipped), F.sum("_lines")).first()
+    _require_all_lines(export, lines)
+    report = _validate_and_write(rows_of(records).drop("file_name"), output, partition_by)
+    report = replace(report, records_skipped=skipped)
+    logger.log(logging.WARNING if skipped else logging.INFO, "Cleaning %s", report)
+    return report
+
+
+def reconcile_export(
+    export: CsvExport,
+    output: str,
+    quarantine: str,
+    extra_types: Mapping[str, DataType] | None = None,
+) -> DataFrame:
+    """Clean an export without validating it, and account for each file's ``data_records``.
+
+    Every one is empty, malformed, cancelled or written. Of the written rows, those from short
+    records and the first awards are counted too. The rows keep their ``file_name``, and malformed
+    records go to ``quarantine`` whole. Nothing is published unless the counts add up.
+    """
+    records = checkpoint_as_parquet(export.parsed_records(export.column_types(extra_types)))
+    outcome = F.col("_outcome")
+    is_read = outcome.isin(COMPLETE, SHORT)
+    found = records.groupBy("file_name").agg(
+        F.count("*").alias("data_records"),
+        F.count_if(outcome == EMPTY).alias("empty_records"),
+        F.count_if(outcome == MALFORMED).alias("malformed_records"),
+        F.count_if(is_read & cleaning.is_cancelled()).alias("cancelled_records"),
+        F.count_if((outcome == SHORT) & ~cleaning.is_cancelled()).alias("short_rows"),
+        F.sum("_lines").alias("lines"),
+    )
+    found = checkpoint(found)
+    _require_all_lines(export, found.agg(F.sum("lines")).first()[0])
+
+    def account_for(rows: DataFrame) -> DataFrame:
+        written = rows.groupBy("file_name").agg(
+            F.count("*").alias("written_rows"), F.count_if("is_first_award").alias("first_awards")
+        )
+        ledger = side_by_side([export.file_names(), found, written], ["file_name"]).fillna(0)
+        return ledger.select("file_name", "data_records", *_FATES, "short_rows", "first_awards")
+
+    cleaned = cleaning.clean_awards(rows_of(records))
+    unbalanced = account_for(cleaned).where(F.col("data_records") != sum(map(F.col, _FATES)))
+    if example := unbalanced.first():
+        raise checks.ValidationError(f"records are unaccounted for: {example.asDict()}")
+    malformed = records.where(outcome == MALFORMED)
+    whole = malformed.selectExpr("row_no AS record_id", "file_name", "_malformed_text AS record_text")
+    logger.info("Quarantined %s", write_parquet(whole, quarantine))
+    return account_for(write_parquet(cleaned, output).read(records.sparkSession))
+
+
+def _require_all_lines(export: CsvExport, in_records: int | None) -> None:
+    """Stop unless the data records take up all lines that a first scan found below the headers."""
+    expected = export.data_line_count()
+    if expected is not None and expected != (in_records or 0):
+        raise checks.ValidationError(f"read {in_records or 0:,} of the export's {expected:,} lines")
 
 
 def quarantine_problems(export: CsvExport, folder: str) -> WrittenFolder:

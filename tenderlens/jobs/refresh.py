@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tenderlens.jobs import build, clean, load, publish
 from tenderlens.operators.joins import stack
@@ -47,14 +48,19 @@ def full_refresh(
     warehouse: Warehouse,
     strict: bool = False,
     in_parts: bool = False,
+    quarantine: str | None = None,
+    extra_types: Mapping[str, DataType] | None = None,
 ) -> RefreshResult:
     """Clean, load, test, model and report. The cleaned rows and the reports go below ``output``.
 
     A failed validation or count check stops all later stages; the not-null tests do so only if
-    ``strict``. Every stage replaces its own output, so a stopped run is simply started again.
+    ``strict``. Every stage replaces its own output, so a stopped run is simply started again. The
+    last three arguments are those of :func:`tenderlens.jobs.clean.clean_export`.
     """
     cleaned_folder = f"{output}/{load.CLEANED_SOURCE}"
-    cleaning = clean.clean_export(warehouse.spark, export_path, cleaned_folder, in_parts=in_parts)
+    cleaning = clean.clean_export(
+        warehouse.spark, export_path, cleaned_folder, quarantine, (), in_parts, extra_types
+    )
     table = warehouse.raw_table()
     loaded = load.load_awards(cleaned_folder, table, LoadLog.of(warehouse))
     source_tests = load.check_sources(table, strict)

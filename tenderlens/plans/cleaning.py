@@ -118,9 +118,12 @@ def clean_awards(
 ) -> DataFrame:
     """All rows that are not cancelled, cleaned, with each notice's first row marked.
 
-    The sparse columns go last, so that even one which another step reads can be among them.
+    The rows are marked before they gain their features, in case marking has to shuffle them. The
+    sparse columns go last, so that even one which another step reads can be among them.
     """
-    return drop_sparse_columns(flag_first_awards(clean_fields(filter_cancelled(raw), cap)), sparse)
+    cleaned = clean_fields(flag_first_awards(filter_cancelled(raw)), cap)
+    flag_last = sorted(cleaned.columns, key=lambda name: name == "is_first_award")
+    return drop_sparse_columns(cleaned.selectExpr(*map(quoted, flag_last)), sparse)
 
 
 def positive_percentile(rows: DataFrame, value: str, fraction: float = 0.99) -> float | None:

@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlens import folders
@@ -35,12 +36,13 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType | None = N
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> WrittenFolder:
-    """Replace the content of a folder, creating it if absent, and count what it then holds."""
-    spark = rows.sparkSession
+    """Replace the content of a folder, creating it if absent, counting the rows as they go."""
+    spark, tally = rows.sparkSession, Observation()
+    counted = clustered(rows, partition_by).observe(tally, F.count("*").alias("rows"))
     with default_settings(spark, WIDE_ROW_SETTINGS):
-        clustered(rows, partition_by).write.parquet(folder, "overwrite", list(partition_by))
-    stored_rows = read_parquet(spark, folder, rows.schema).count()
-    return WrittenFolder(folder, rows.schema, stored_rows, folders.size_in_bytes(spark, folder))
+        counted.write.parquet(folder, "overwrite", list(partition_by))
+    size = folders.size_in_bytes(spark, folder)
+    return WrittenFolder(folder, rows.schema, tally.get["rows"], size)
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -61,6 +63,13 @@ def replace_partitions(
     """
     writer = clustered(rows, partition_by).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, "overwrite", list(partition_by))
+    empty_partitions(rows, folder, partition_by, emptied)
+
+
+def empty_partitions(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], emptied: Iterable[Sequence[int]]
+) -> None:
+    """Overwrite those of the partitions that exist with a file of no ``rows``."""
     nothing = rows.drop(*partition_by).limit(0)
     for values in emptied:
         steps = (f"{name}={value:d}" for name, value in zip(partition_by, values, strict=True))
