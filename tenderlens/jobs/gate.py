@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.operators.joins import side_by_side
+from tenderlens import folders
+from tenderlens.operators.joins import side_by_side, stack
 from tenderlens.plans import cleaning
 from tenderlens.plans.deliveries import without_copies
 from tenderlens.quality import checks
-from tenderlens.scratch import checkpoint
-from tenderlens.sources.parquet import read_parquet, replace_partitions
+from tenderlens.scratch import checkpoint, checkpoint_as_parquet
+from tenderlens.sources.parquet import empty_partitions, read_parquet, replace_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -23,31 +24,54 @@ _REPORTED_NULLS = {
 }
 
 
-def gate_deliveries(updates: DataFrame, cleaned_folder: str, quarantine_folder: str) -> DataFrame:
+def gate_deliveries(
+    updates: DataFrame, cleaned_folder: str, quarantine_folder: str, replace: bool = False
+) -> DataFrame:
     """Clean each delivery and store it in the one folder or the other, partitioned by batch_no.
 
-    A delivery that is sent through again replaces itself, also in the folder it went to before.
-    Returns each delivery's verdict and the rows found in both folders afterwards.
+    Rows of a delivery that has been through before join its stored rows, replacing those with the
+    same update_no, and the whole is judged anew. With ``replace``, the stored rows are discarded
+    instead. Returns each delivery's verdict and the rows found in both folders afterwards.
     """
     checks.require_columns(updates.columns)
+    spark = updates.sparkSession
+    destinations = {checks.PASS: cleaned_folder, checks.FAIL: quarantine_folder}
+    batch_numbers = checkpoint(updates.select("batch_no").distinct())
+    # One value per delivery, however many award rows it has.
+    offered = {row.batch_no for row in batch_numbers.collect()}
     kept = cleaning.drop_sparse_columns(cleaning.filter_cancelled(updates))
-    rows = checkpoint(cleaning.clean_fields(without_copies(kept)))
-    verdicts = checkpoint(judge_deliveries(rows, updates.select("batch_no").distinct()))
-    # One row per delivery, however many award rows it has.
-    deliveries = verdicts.select("batch_no", "row_count", "status").collect()
-
-    def store(status: str, folder: str, count_name: str) -> DataFrame:
-        chosen = {row.batch_no for row in deliveries if row.status == status and row.row_count}
-        others = [(row.batch_no,) for row in deliveries if row.batch_no not in chosen]
-        replace_partitions(rows.where(F.col("batch_no").isin(chosen)), folder, ["batch_no"], others)
-        logger.info("Deliveries %s went to %s", sorted(chosen), folder)
-        stored = read_parquet(rows.sparkSession, folder, rows.schema)
-        judged = stored.where(F.col("batch_no").isin([row.batch_no for row in deliveries]))
-        return judged.groupBy("batch_no").agg(F.count("*").alias(count_name))
-
-    published = store(checks.PASS, cleaned_folder, "published_rows")
-    quarantined = store(checks.FAIL, quarantine_folder, "quarantined_rows")
-    return side_by_side([verdicts, published, quarantined], ["batch_no"]).fillna(0)
+    rows = cleaning.clean_fields(without_copies(kept))
+    schema = rows.schema
+
+    def stored_in(folder: str) -> DataFrame:
+        return read_parquet(spark, folder, schema).where(F.col("batch_no").isin(offered))
+
+    in_use = [f for f in destinations.values() if folders.find(spark, f, "batch_no=*")]
+    if in_use and not replace:
+        # A stop may have left a delivery in both folders.
+        earlier = without_copies(stack(map(stored_in, in_use)))
+        resent = updates.select("update_no").distinct()
+        rows = rows.unionByName(earlier.join(resent, "update_no", "anti"))
+    rows = checkpoint_as_parquet(rows)
+    verdicts = checkpoint(judge_deliveries(rows, batch_numbers))
+    with_rows = verdicts.where("row_count > 0").select("batch_no", "status").collect()
+
+    chosen = {
+        folder: {row.batch_no for row in with_rows if row.status == status}
+        for status, folder in destinations.items()
+    }
+    for folder, batches in chosen.items():
+        replace_partitions(rows.where(F.col("batch_no").isin(batches)), folder, ["batch_no"])
+    # A delivery leaves its old folder only once it is safe in the new one.
+    for folder, batches in chosen.items():
+        empty_partitions(rows, folder, ["batch_no"], zip(offered - batches))
+
+    counts = (
+        stored_in(folder).groupBy("batch_no").agg(F.count("*").alias(name))
+        for folder, name in zip(destinations.values(), ("published_rows", "quarantined_rows"))
+    )
+    logger.info("Deliveries went to %s", chosen)
+    return side_by_side([verdicts, *counts], ["batch_no"]).fillna(0)
 
 
 def judge_deliveries(cleaned: DataFrame, batch_numbers: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tenderlens.plans.deliveries import without_copies
+from tenderlens.operators.joins import broadcast_if_small, join_matching_nulls, stack
+from tenderlens.operators.ranking import first_per_group
 from tenderlens.quality import checks
+from tenderlens.scratch import new_folder
 from tenderlens.sources.load_log import LoadLog
-from tenderlens.sources.parquet import read_parquet
+from tenderlens.sources.parquet import read_parquet, write_parquet
 from tenderlens.sources.warehouse import Table
 
 logger = logging.getLogger(__name__)
@@ -48,6 +50,21 @@ def append_rows(rows: DataFrame, table: Table) -> int:
     return sent
 
 
+def append_awards(cleaned: DataFrame, table: Table) -> int:
+    """Append cleaned rows to the table of awards, and return their verified number.
+
+    Each cleaned folder marks its own first awards. The mark is taken off the rows of notices that
+    the table already has, or they would count twice.
+    """
+    key, is_first = ["id_notice_can"], F.col("is_first_award")
+    offered = broadcast_if_small(cleaned.where(is_first).select(key))
+    stored = join_matching_nulls(table.read().where(is_first).select(key), offered, key, "semi")
+    known = broadcast_if_small(stored.distinct().withColumn("_is_known", F.lit(True)))
+    marked = join_matching_nulls(cleaned, known, key, "left")
+    rows = marked.withColumn("is_first_award", is_first & F.col("_is_known").isNull())
+    return append_rows(with_load_timestamp(rows.drop("_is_known")), table)
+
+
 def load_awards(
     cleaned_folder: str, table: Table, log: LoadLog, source_name: str = CLEANED_SOURCE
 ) -> LoadReport:
@@ -81,32 +98,42 @@ def logged_deliveries(table: Table, log: LoadLog) -> DataFrame:
 
 
 def load_deliveries(updates: DataFrame, table: Table, log: LoadLog) -> list[int]:
-    """Load the deliveries that the log does not know yet, and return their numbers.
+    """Load the rows that the log does not cover yet, and return the numbers of their deliveries.
 
-    The log entry is what finishes a delivery. One that was stored but not logged is stored
-    again, over its own partition, so a stop at any point neither loses nor doubles rows.
+    Deliveries are stored, verified and logged one by one, oldest first. One that was stored but not
+    logged is stored again, over its own partition, so a stop neither loses nor doubles rows.
 
-    A finished delivery is not looked at again, so pass only complete ones. Rows that trickle in
-    late are for the streaming jobs.
+    Rows that come late are added to their delivery, and get a log entry of their own. So the
+    entries of a delivery always add up to its rows.
     """
-    finished = [row.batch_no for row in logged_deliveries(table, log).collect()]
-    is_pending = ~F.col("batch_no").isin(finished)
-    pending = without_copies(updates.where(is_pending))
-    expected = rows_per_delivery(pending)
-    if not expected and table.attach():
+    is_offered = F.col("batch_no").isin(list(rows_per_delivery(updates)))
+    stored = [table.read().where(is_offered)] if table.attach() else []
+    identities = stack(rows.select("batch_no", "update_no") for rows in [*stored, updates])
+    logged = dict(logged_deliveries(table, log).groupBy("batch_no").sum("rows_loaded").collect())
+    expected = rows_per_delivery(identities.distinct())
+    pending = [batch_no for batch_no, rows in expected.items() if rows > logged.get(batch_no, 0)]
+    if stored and not pending:
         return []
 
-    table.replace_partitions(with_load_timestamp(pending), ["batch_no"])
-    stored = rows_per_delivery(table.read().where(is_pending))
-    verified = {}
-    try:
-        for batch_no, rows in expected.items():
-            checks.require_row_count(f"delivery {batch_no}", stored.get(batch_no, 0), rows)
-            verified[f"{DELIVERY_SOURCE}{batch_no}"] = rows
-    finally:
-        log.record(_log_name(table), verified)
-    logger.info("Loaded deliveries %s into %s", list(expected), table.identifier)
-    return list(expected)
+    # A stored row goes before a copy that is offered again, and so keeps its load time.
+    sources = enumerate([*stored, with_load_timestamp(updates)])
+    rows = stack(rows.withColumn("_source", F.lit(number)) for number, rows in sources)
+    rows = first_per_group(rows.where(F.col("batch_no").isin(pending)), ["update_no"], ["_source"])
+    # Laid out by delivery once, so that loading one reads no other.
+    staged = write_parquet(rows.drop("_source"), new_folder(table.spark, "pending"), ["batch_no"])
+    rows = staged.read(table.spark)
+    if not stored:
+        table.replace(rows.limit(0), ["batch_no"])
+
+    for batch_no in pending:
+        is_own = F.col("batch_no") == batch_no
+        table.replace_partitions(rows.where(is_own), ["batch_no"])
+        found = table.read().where(is_own).count()
+        checks.require_row_count(f"delivery {batch_no}", found, expected[batch_no])
+        added = found - logged.get(batch_no, 0)
+        log.record(_log_name(table), {f"{DELIVERY_SOURCE}{batch_no}": added})
+        logger.info("Loaded %d rows of delivery %d into %s", added, batch_no, table.identifier)
+    return pending
 
 
 def rows_per_delivery(rows: DataFrame) -> dict[int, int]:

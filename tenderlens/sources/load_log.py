@@ -31,7 +31,7 @@ class LoadLog:
         """Append an entry per source in one write, in the given order, and return their ids."""
         if not rows_by_source:
             return []
-        highest = self.read().agg(F.max("load_id")).first()[0] or 0
+        (highest,) = self.read().select("load_id").orderBy(F.desc("load_id")).first() or (0,)
         load_ids = [highest + 1 + offset for offset in range(len(rows_by_source))]
         entries = [
             F.struct(

@@ -148,3 +148,51 @@ def test_a_corrected_delivery_leaves_the_quarantine(spark, tmp_path):
     assert_same_rows(first, [(1, "pass", 1, 0), (2, "fail", 0, 2)])
     assert_same_rows(verdicts(update(2, 2, 2), update(3, 2, 3)), [(2, "pass", 2, 0)])
     assert [spark.read.parquet(folder).count() for folder in folders] == [3, 0]
+
+
+def test_a_late_row_joins_its_published_delivery(spark, tmp_path):
+    folders = str(tmp_path / "cleaned"), str(tmp_path / "quarantine")
+
+    def rows_in_folders(*rows, replace=False):
+        judged = gate.gate_deliveries(updates(spark, *rows), *folders, replace)
+        return tuple(judged.select("published_rows", "quarantined_rows").first())
+
+    assert rows_in_folders(*(update(n, 1, n) for n in range(100))) == (100, 0)
+    assert rows_in_folders(update(100, 1, 100), update(7, 1, 7)) == (101, 0)
+    assert rows_in_folders(update(101, 1, 101, year=2024)) == (0, 102)
+    assert rows_in_folders(update(200, 1, 200), replace=True) == (1, 0)
+
+
+def test_late_rows_top_up_a_loaded_delivery(spark, warehouse):
+    table, log = warehouse.raw_table("deliveries"), LoadLog.of(warehouse)
+    sent = updates(spark, *(update(n, 1, n) for n in range(104)))
+    for offered in ("update_no < 100", "update_no < 103", "update_no = 103"):
+        assert load.load_deliveries(sent.where(offered), table, log) == [1]
+    assert_same_rows(load.logged_deliveries(table, log), [(1, 1, 100), (1, 2, 3), (1, 3, 1)])
+    loads = table.read().groupBy("load_timestamp").count().select("count")
+    assert_same_rows(loads, [(100,), (3,), (1,)])
+
+
+def test_a_load_that_is_stopped_while_storing_keeps_its_progress(spark, warehouse, monkeypatch):
+    table, log = warehouse.raw_table("deliveries"), LoadLog.of(warehouse)
+    sent, store = updates(spark, *(update(n, n, n) for n in (1, 2, 3))), Table.replace_partitions
+
+    def store_until_the_third(self, rows, partition_by):
+        if rows.first().batch_no == 3:
+            raise InterruptedError
+        store(self, rows, partition_by)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace_partitions", store_until_the_third)
+        load.load_deliveries(sent, table, log)
+    assert_same_rows(load.logged_deliveries(table, log), [(1, 1, 1), (2, 2, 1)])
+    assert load.load_deliveries(sent, table, log) == [3]
+
+
+def test_another_lot_of_a_stored_notice_does_not_count_it_twice(spark, warehouse):
+    table = warehouse.raw_table()
+    load.replace_table(cleaning.clean_awards(awards(spark, award(1), award(None))), table)
+    further = cleaning.clean_awards(awards(spark, award(1), award(None), award(2), award(2)))
+    assert load.append_awards(further, table) == 4
+    notices = table.read().where("is_first_award").select("id_notice_can")
+    assert_same_rows(notices, [(1,), (2,), (None,)])
