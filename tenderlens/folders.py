@@ -1,6 +1,7 @@
 """Looking at folders on whatever file system the session can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,24 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers pass only what they have created in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def create_for_this_run(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the application ends."""
     file_system, location = _locate(spark, path)

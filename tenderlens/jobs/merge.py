@@ -5,11 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.plans import deliveries
 from tenderlens.plans.staging import ENRICHED_NOTICES, NOTICES
 from tenderlens.scratch import checkpoint
-from tenderlens.sources.keyed_table import KeyedTable
+from tenderlens.sources.keyed_table import DEFAULT_PARTITIONS, KeyedTable
 
 logger = logging.getLogger(__name__)
 
@@ -18,11 +17,13 @@ class NoticeTable:
     """The current version of every notice.
 
     A withdrawn notice stays in storage, hidden from readers, so that an older delivery which
-    arrives late cannot bring it back.
+    arrives late cannot bring it back. A merge reads only the ``partitions`` that its notices fall
+    in, so give a new table about one per gigabyte.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._versions = KeyedTable(spark, folder, ["notice_id"])
+    def __init__(self, spark: SparkSession, folder: str, partitions: int = DEFAULT_PARTITIONS):
+        by_month = ("award_year", "award_month")
+        self._versions = KeyedTable(spark, folder, ["notice_id"], partitions, by_month)
 
     def last_commit(self) -> int | None:
         return self._versions.last_commit()
@@ -53,13 +54,17 @@ class NoticeTable:
     def changes(self, after: int, through: int) -> DataFrame:
         """What these commits did, as enriched notices: ``sign`` is -1 if taken out, 1 if put in."""
         new = self._versions.changes(after, through)
-        old = _having_ids_of(self._versions.read(as_of=after), new)
+        old = self._versions.look_up(new, as_of=after)
         taken_out = _standing(old).withColumn("sign", F.lit(-1))
         put_in = _standing(new).withColumn("sign", F.lit(1))
         return ENRICHED_NOTICES.apply(taken_out.unionByName(put_in))
 
+    def expire(self, oldest_needed: int) -> None:
+        """Free the storage that this run filled and that no later commit needs."""
+        self._versions.expire(oldest_needed)
+
     def _newer_than_stored(self, incoming: DataFrame) -> DataFrame:
-        stored = _having_ids_of(self._versions.read(), incoming)
+        stored = self._versions.look_up(incoming)
         to_beat = stored.select("notice_id", deliveries.precedence().alias("to_beat"))
         wins = F.col("to_beat").isNull() | (deliveries.precedence() < F.col("to_beat"))
         return incoming.join(to_beat, "notice_id", "left").where(wins).drop("to_beat")
@@ -67,8 +72,3 @@ class NoticeTable:
 
 def _standing(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("is_withdrawn")).select(*NOTICES.columns, "batch_no")
-
-
-def _having_ids_of(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Pick notices out of the large table, without shuffling it as long as they are few."""
-    return stored.join(broadcast_if_small(wanted.select("notice_id")), "notice_id", "left_semi")

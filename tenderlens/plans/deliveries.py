@@ -98,22 +98,24 @@ def notices_as_of(history: DataFrame, batch_no: int) -> DataFrame:
     return standing.select("notice_id", *TRACKED_COLUMNS)
 
 
-def restated_totals(history: DataFrame) -> DataFrame:
-    """Contracts and spend per award year, as they stood after each delivery with a change.
+def restated_totals(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Contracts and spend per award year, as they stood after the export and after each delivery.
 
-    States are first summed by the span of deliveries for which they hold, so that only those few
-    sums are repeated per delivery.
+    Every year that ever has a notice gets a row for every delivery, also for one that changed
+    nothing. While a year has no notices, its figures are zero. States are first summed by the span
+    of deliveries for which they hold, so that only those few sums are repeated per delivery.
     """
-    deliveries = [row.from_batch for row in history.select("from_batch").distinct().collect()]
-    as_of = F.explode(F.filter(F.lit(deliveries).cast("array<int>"), _holds_after))
-    figures = ("total_contracts", "total_value_eur")
+    sent = [row.batch_no for row in updates.select("batch_no").distinct().collect()]
+    holds = _holds_after(F.col("as_of_batch"))
+    contracts = F.sum(F.when(holds, F.col("total_contracts")).otherwise(0))
+    spend = F.when(contracts == 0, 0.0).otherwise(F.sum(F.when(holds, F.col("total_value_eur"))))
     return (
         marts.in_scope(history.withColumn("award_year", F.year("award_date")))
         .groupBy("award_year", "from_batch", "to_batch")
-        .agg(*marts.measures(*figures))
-        .withColumn("as_of_batch", as_of)
+        .agg(*marts.measures("total_contracts", "total_value_eur"))
+        .withColumn("as_of_batch", F.explode(F.lit([EXPORT_BATCH_NO, *sent])))
         .groupBy("as_of_batch", "award_year")
-        .agg(*marts.sums(*figures))
+        .agg(contracts.alias("total_contracts"), spend.alias("total_value_eur"))
     )
 
 

@@ -8,7 +8,6 @@ from tenderlens.functions.numbers import BILLION, MILLION, in_units, percent
 from tenderlens.operators import ranking
 from tenderlens.plans import cleaning, deliveries, marts, reports, staging
 from tenderlens.schema import CAPPED_COLUMNS, DATE_COLUMNS
-from tenderlens.scratch import checkpoint
 from tenderlens.sources import datasets
 
 # Single cleaning rules, to see what each does to every raw row.
@@ -162,7 +161,7 @@ def restated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each award year's totals after each delivery, to show how far corrections move them."""
     updates = datasets.award_updates(spark, data_dir)
     history = deliveries.notice_history(notices(spark, data_dir), updates)
-    return deliveries.restated_totals(checkpoint(history))
+    return deliveries.restated_totals(history, updates)
 
 
 # Marts.
@@ -241,7 +240,7 @@ def sme_spend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_share_of_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product category's share of all spend."""
-    totals = checkpoint(_spend_by(spark, data_dir, "cpv_category_name"))
+    totals = _spend_by(spark, data_dir, "cpv_category_name")
     share = ranking.share_of_total(totals, "total_value_eur", 2)
     return totals.withColumn("pct_of_total_spend", share)
 

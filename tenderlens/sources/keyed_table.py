@@ -1,39 +1,67 @@
 """A table of one row per key that takes atomic upserts, on plain Parquet folders.
 
-    changes/7/      the rows that commit 7 inserted or replaced
-    snapshots/7/    the whole table as of commit 7
+    changes/7/_part=3/      the rows of partition 3 that commit 7 inserted or replaced
+    snapshots/7/_part=3/    all of partition 3 as of commit 7
 
-A folder counts only once it holds a marker, so a stop never exposes half a commit. An upsert
-writes only its own rows; readers lay the later changes over the last snapshot. A new snapshot is
-taken when the changes have grown large or many, which keeps both reads and rewrites cheap.
-Nothing is deleted: :meth:`KeyedTable.superseded` lists what a retention job may take away.
+A commit's folder counts only once it holds a marker, so a stop never exposes half of it. An upsert
+writes only its own rows; readers lay a partition's later changes over its last snapshot. A
+partition gets a new snapshot when its own changes have grown large or many. Looking keys up reads
+only their partitions. So the cost of a change follows the partitions that it touches.
 """
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from tenderlens import folders
 from tenderlens.operators.joins import broadcast_if_small, join_matching_nulls
 from tenderlens.operators.ranking import first_per_group
+from tenderlens.sources.parquet import clustered
+
+DEFAULT_PARTITIONS = 8
+
+# Integer keys go to partitions in ranges of this many, so that neighbouring keys change few.
+KEYS_PER_RANGE = 2**12
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
-_MARKER = "_COMMITTED"
+_MARKER, _HORIZON, _LAYOUT = "_COMMITTED", "_EXPIRED_BEFORE-", "_layout.json"
+_PART = "_part"
+
+# The commit folders that this run wrote, which are the only ones that it may remove.
+_own_folders: set[str] = set()
+
+
+class _Piece(NamedTuple):
+    """One partition's folder within a commit's."""
+
+    kind: str
+    commit: int
+    part: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One writer at a time may commit; readers may come at any moment."""
+    """One writer at a time may commit; readers may come at any moment.
+
+    The number of ``partitions`` is fixed by the first commit. Within each, rows are sorted by
+    ``cluster_by``, so that filters on those columns skip most of a file.
+    """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
+    partitions: int = 1
+    cluster_by: Sequence[str] = ()
     max_pending_commits: int = 32
 
     def last_commit(self) -> int | None:
-        return max([*self._commits(_CHANGES), *self._commits(_SNAPSHOTS)], default=None)
+        return max((commit for _, commit in self._commits()), default=None)
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> int:
         """Insert or replace ``rows``, which hold each key once, as the next or the given commit."""
@@ -41,71 +69,141 @@ class KeyedTable:
         if commit is None:
             commit = 0 if last is None else last + 1
         if last is None:
+            layout = {"schema": rows.schema.jsonValue(), "partitions": self.partitions}
+            folders.write_text(self.spark, f"{self.folder}/{_LAYOUT}", json.dumps(layout))
             self._write(rows, _SNAPSHOTS, commit)
         elif commit <= last:
             raise ValueError(f"{self.folder} is already at commit {last}; cannot add {commit}.")
         else:
             self._write(rows, _CHANGES, commit)
-            if self._is_snapshot_due():
-                self._write(self.read(), _SNAPSHOTS, commit)
+            if due := self._due_for_a_snapshot(commit):
+                self._write(self._overlay(due), _SNAPSHOTS, commit)
         return commit
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table after the given commit, or after the last one."""
-        snapshot, pending = self._layout(as_of)
-        base = self.spark.read.parquet(self._path(_SNAPSHOTS, snapshot))
-        if not pending:
-            return base
-        changed = self.changes(after=snapshot, through=max(pending))
-        changed_keys = broadcast_if_small(changed.select(*self.keys))
-        return join_matching_nulls(base, changed_keys, self.keys, "left_anti").unionByName(changed)
+        return self._overlay(self._live(as_of))
+
+    def look_up(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows that have the keys of ``wanted``, read from the partitions of those keys only."""
+        keys = broadcast_if_small(wanted.select(*self.keys))
+        parts = {part for (part,) in keys.select(self._partition()).distinct().collect()}
+        pieces = [piece for piece in self._live(as_of) if piece.part in parts]
+        return self._newest(join_matching_nulls(self._scan(pieces), keys, self.keys, "semi"), pieces)
 
     def changes(self, after: int, through: int) -> DataFrame:
-        """The newest row of each key that the commits in this non-empty range wrote."""
-        paths = [self._path(_CHANGES, n) for n in self._commits(_CHANGES) if after < n <= through]
-        rows = self.spark.read.parquet(*paths)
-        if len(paths) == 1:
-            return rows
-        commit = F.element_at(F.split("_metadata.file_path", "/"), -2).cast("bigint")
-        newest = first_per_group(rows.withColumn("_commit", commit), self.keys, [F.desc("_commit")])
-        return newest.drop("_commit")
+        """The newest row of each key that the commits in this range wrote."""
+        self._require_unexpired(after)
+        pieces = [p for p in self._pieces() if p.kind == _CHANGES and after < p.commit <= through]
+        return self._newest(self._scan(pieces), pieces)
 
     def superseded(self, oldest_needed: int | None = None) -> list[str]:
         """The folders that no read as of ``oldest_needed`` or later touches."""
-        snapshot, _ = self._layout(oldest_needed)
-        return [
-            *(self._path(_SNAPSHOTS, n) for n in self._commits(_SNAPSHOTS) if n < snapshot),
-            *(self._path(_CHANGES, n) for n in self._commits(_CHANGES) if n <= snapshot),
-        ]
-
-    def _layout(self, as_of: int | None) -> tuple[int, list[int]]:
-        """The newest snapshot at that point, and the commits made since."""
-        snapshots, changes = (
-            [n for n in self._commits(kind) if as_of is None or n <= as_of]
-            for kind in (_SNAPSHOTS, _CHANGES)
-        )
-        if not snapshots:
-            raise FileNotFoundError(f"Nothing has been committed to {self.folder}.")
-        return snapshots[-1], [n for n in changes if n > snapshots[-1]]
+        oldest = self.last_commit() if oldest_needed is None else oldest_needed
+        pieces = [piece for piece in self._pieces() if piece.commit <= oldest]
+        live = _not_in_a_later_snapshot(pieces)
+        in_use = {piece[:2] for piece in live}
+        whole = [commit for commit in self._commits() if commit[1] < oldest and commit not in in_use]
+        in_part = [piece for piece in pieces if piece not in live and piece[:2] not in whole]
+        return [self._path(*folder) for folder in (*whole, *in_part)]
+
+    def expire(self, oldest_needed: int) -> None:
+        """Remove what this run wrote of :meth:`superseded`; older commits can no longer be read.
+
+        What earlier runs wrote is left to a retention job.
+        """
+        paths = self.superseded(oldest_needed)
+        own = [path for path in paths if path.partition(f"/{_PART}=")[0] in _own_folders]
+        if own:
+            newest = self._path(_CHANGES, self.last_commit())
+            folders.touch(self.spark, f"{newest}/{_HORIZON}{oldest_needed}")
+        for path in own:
+            folders.remove(self.spark, path)
+            _own_folders.discard(path)
+
+    def _overlay(self, pieces: Collection[_Piece]) -> DataFrame:
+        """The snapshots' rows with the changes laid over them, unshuffled if the changes are few."""
+        base = self._scan(p for p in pieces if p.kind == _SNAPSHOTS).drop("_commit")
+        if not (pending := [piece for piece in pieces if piece.kind == _CHANGES]):
+            return base
+        changed = self._newest(self._scan(pending), pending)
+        changed_keys = broadcast_if_small(changed.select(*self.keys))
+        return join_matching_nulls(base, changed_keys, self.keys, "left_anti").unionByName(changed)
 
-    def _is_snapshot_due(self) -> bool:
-        snapshot, pending = self._layout(None)
-        pending_bytes = sum(self._bytes(_CHANGES, n) for n in pending)
-        return (
-            len(pending) >= self.max_pending_commits
-            or pending_bytes >= self._bytes(_SNAPSHOTS, snapshot)
-        )
+    def _scan(self, pieces: Iterable[_Piece]) -> DataFrame:
+        """The rows of the pieces, each with its ``_commit``."""
+        schema, _ = self._layout()
+        rows = self.spark.read.schema(schema).parquet(*(self._path(*piece) for piece in pieces))
+        commit = F.element_at(F.split("_metadata.file_path", "/"), -3).cast("bigint")
+        return rows.withColumn("_commit", commit)
+
+    def _newest(self, rows: DataFrame, pieces: Collection[_Piece]) -> DataFrame:
+        if len({piece.part for piece in pieces}) < len(pieces):
+            rows = first_per_group(rows, self.keys, [F.desc("_commit")])
+        return rows.drop("_commit")
+
+    def _live(self, as_of: int | None) -> set[_Piece]:
+        """Each partition's newest snapshot at that point, and its changes since."""
+        if as_of is not None:
+            self._require_unexpired(as_of)
+        if not any(as_of is None or commit <= as_of for _, commit in self._commits()):
+            raise FileNotFoundError(f"Nothing has been committed to {self.folder}.")
+        pieces = [piece for piece in self._pieces() if as_of is None or piece.commit <= as_of]
+        return _not_in_a_later_snapshot(pieces)
 
-    def _write(self, rows: DataFrame, kind: str, commit: int) -> None:
-        rows.write.parquet(self._path(kind, commit), "overwrite")
-        folders.touch(self.spark, f"{self._path(kind, commit)}/{_MARKER}")
+    def _due_for_a_snapshot(self, commit: int) -> list[_Piece]:
+        """The pieces of those of the commit's partitions whose changes are many or large."""
+        live, by_part = self._live(None), defaultdict(list)
+        for piece in live:
+            if _Piece(_CHANGES, commit, piece.part) in live:
+                by_part[piece.part].append(piece)
 
-    def _commits(self, kind: str) -> list[int]:
-        markers = folders.find(self.spark, f"{self.folder}/{kind}", f"*/{_MARKER}")
-        return sorted(int(marker.split("/")[0]) for marker in markers)
+        def is_due(pieces: list[_Piece]) -> bool:
+            sizes = {_CHANGES: [], _SNAPSHOTS: []}
+            for piece in pieces:
+                sizes[piece.kind].append(folders.size_in_bytes(self.spark, self._path(*piece)))
+            are_large = len(pieces) > 1 and sum(sizes[_CHANGES]) >= sum(sizes[_SNAPSHOTS])
+            return are_large or len(sizes[_CHANGES]) >= self.max_pending_commits
 
-    def _bytes(self, kind: str, commit: int) -> int:
-        return folders.size_in_bytes(self.spark, self._path(kind, commit))
+        return [piece for pieces in by_part.values() if is_due(pieces) for piece in pieces]
 
-    def _path(self, kind: str, commit: int) -> str:
-        return f"{self.folder}/{kind}/{commit}"
+    def _write(self, rows: DataFrame, kind: str, commit: int) -> None:
+        placed = clustered(rows.withColumn(_PART, self._partition()), [_PART])
+        path = self._path(kind, commit)
+        placed.sortWithinPartitions(_PART, *self.cluster_by).write.parquet(path, "overwrite", _PART)
+        _own_folders.add(path)
+        folders.touch(self.spark, f"{path}/{_MARKER}")
+
+    def _partition(self) -> Column:
+        schema, partitions = self._layout()
+        integers = {field.name for field in schema if isinstance(field.dataType, IntegralType)}
+        ranges = (F.floor(F.col(k) / KEYS_PER_RANGE) if k in integers else k for k in self.keys)
+        return F.pmod(F.xxhash64(*ranges), F.lit(partitions))
+
+    def _layout(self) -> tuple[StructType, int]:
+        layout = json.loads(folders.read_text(self.spark, f"{self.folder}/{_LAYOUT}"))
+        return StructType.fromJson(layout["schema"]), layout["partitions"]
+
+    def _require_unexpired(self, commit: int) -> None:
+        for marker in folders.find(self.spark, self.folder, f"{_CHANGES}/*/{_HORIZON}*"):
+            if commit < int(marker.rpartition(_HORIZON)[2]):
+                raise FileNotFoundError(f"Commit {commit} of {self.folder} has expired.")
+
+    def _commits(self) -> list[tuple[str, int]]:
+        markers = (path.split("/") for path in folders.find(self.spark, self.folder, f"*/*/{_MARKER}"))
+        return sorted(((kind, int(commit)) for kind, commit, _ in markers), key=lambda pair: pair[1])
+
+    def _pieces(self) -> list[_Piece]:
+        committed = set(self._commits())
+        found = (path.split("/") for path in folders.find(self.spark, self.folder, f"*/*/{_PART}=*"))
+        pieces = (_Piece(kind, int(n), int(part.split("=")[1])) for kind, n, part in found)
+        return [piece for piece in pieces if piece[:2] in committed]
+
+    def _path(self, kind: str, commit: int, part: int | None = None) -> str:
+        return f"{self.folder}/{kind}/{commit}" + ("" if part is None else f"/{_PART}={part}")
+
+
+def _not_in_a_later_snapshot(pieces: Sequence[_Piece]) -> set[_Piece]:
+    snapshots = {piece.part: piece for piece in sorted(pieces) if piece.kind == _SNAPSHOTS}
+    later = (p for p in pieces if p.part not in snapshots or p.commit > snapshots[p.part].commit)
+    return {*snapshots.values(), *later}

@@ -1,6 +1,5 @@
-"""Streams that append rows, each once. Spark's file sink makes a micro-batch visible atomically."""
+"""Streams that append rows, each once however far apart its copies come."""
 
-from abc import abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,49 +10,62 @@ from tenderlens.functions.categories import cpv_division
 from tenderlens.functions.numbers import is_positive
 from tenderlens.operators.quantiles import exact_quantiles
 from tenderlens.plans import cleaning
+from tenderlens.plans.deliveries import without_copies
 from tenderlens.schema import AWARD_UPDATES_SCHEMA
 from tenderlens.scratch import checkpoint
-from tenderlens.sources.parquet import read_parquet
+from tenderlens.sources.keyed_table import KeyedTable
+from tenderlens.sources.parquet import read_parquet, write_parquet
 from tenderlens.streaming.runner import StreamJob, first_copies
 
 LOT_VALUE = "award_value_euro_fin_1"
 
 
-class _AppendingJob(StreamJob):
-    @abstractmethod
-    def rows(self, updates: DataFrame) -> DataFrame:
-        """What is to be stored of the arriving updates."""
+class CleanAwardsStream(StreamJob):
+    """Cleans award rows as they arrive. Versions of a notice are not merged.
+
+    Each micro-batch writes its new rows to a partition of its own, and then commits their numbers
+    to a table of those seen. A batch that is stopped before that is simply written again.
+    """
 
     def writer(self) -> DataStreamWriter:
-        stream = self.rows(self.arrivals(AWARD_UPDATES_SCHEMA))
-        return stream.writeStream.format("parquet").option("path", self.table_folder)
+        return self.arrivals(AWARD_UPDATES_SCHEMA).writeStream.foreachBatch(self._append)
 
     def result(self) -> DataFrame:
-        return read_parquet(self.spark, self.table_folder)
-
-
-class CleanAwardsStream(_AppendingJob):
-    """Cleans award rows as they arrive. Versions of a notice are not merged."""
-
-    def rows(self, updates: DataFrame) -> DataFrame:
-        kept = cleaning.drop_sparse_columns(cleaning.filter_cancelled(updates))
-        return cleaning.clean_fields(first_copies(kept.drop("received_at")))
+        return read_parquet(self.spark, self.table_folder).drop("micro_batch")
+
+    def _append(self, updates: DataFrame, batch_id: int) -> None:
+        seen = KeyedTable(self.spark, f"{self.folder}/seen", ["update_no"], self.partitions)
+        last = seen.last_commit()
+        if last is not None and last >= batch_id:
+            return
+        kept = cleaning.drop_sparse_columns(cleaning.filter_cancelled(updates)).drop("received_at")
+        new = without_copies(kept)
+        if last is not None:
+            new = new.join(seen.look_up(kept.select("update_no").distinct()), "update_no", "anti")
+        partition = f"{self.table_folder}/micro_batch={batch_id}"
+        written = write_parquet(cleaning.clean_fields(new), partition)
+        seen.upsert(written.read(self.spark).select("update_no"), batch_id)
+        seen.expire(batch_id)
 
 
 @dataclass(frozen=True, kw_only=True)
-class ValueAlertStream(_AppendingJob):
+class ValueAlertStream(StreamJob):
     """Raises an alert for each arriving lot whose value is above its division's threshold."""
 
     thresholds: DataFrame
 
-    def rows(self, updates: DataFrame) -> DataFrame:
+    def writer(self) -> DataStreamWriter:
         # There are at most 109 divisions. Filtering first keeps only alerts in the state.
-        return first_copies(
-            _valued_lots(updates)
+        alerts = first_copies(
+            _valued_lots(self.arrivals(AWARD_UPDATES_SCHEMA))
             .join(F.broadcast(self.thresholds), "cpv_division")
             .where(F.col(LOT_VALUE) > F.col("threshold_eur"))
             .select("update_no", "id_notice_can", "cpv_division", LOT_VALUE, "threshold_eur")
         )
+        return alerts.writeStream.format("parquet").option("path", self.table_folder)
+
+    def result(self) -> DataFrame:
+        return read_parquet(self.spark, self.table_folder)
 
 
 def alert_thresholds(history: DataFrame, fraction: float = 0.99) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tenderlens import folders
 from tenderlens.session import WIDE_ROW_SETTINGS, default_settings
-from tenderlens.sources.keyed_table import KeyedTable
+from tenderlens.sources.keyed_table import DEFAULT_PARTITIONS, KeyedTable
 
 # State grows with the number of keys seen, so it is kept on disk instead of on the heap.
 STATE_SETTINGS = {
@@ -23,19 +23,23 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream frees the storage of older commits than these, which readers may still be at.
+KEPT_COMMITS = 10
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A stream from arriving Parquet files to a stored table.
 
     The table and the stream's checkpoint both lie in ``folder``. Starting a job on the same
-    folder again resumes it where it stopped.
+    folder again resumes it where it stopped. A table of notices or rows is kept in ``partitions``.
     """
 
     spark: SparkSession
     source: str
     folder: str
     files_per_batch: int = 1000
+    partitions: int = DEFAULT_PARTITIONS
 
     @property
     def table_folder(self) -> str:
@@ -80,7 +84,7 @@ def first_copies(updates: DataFrame) -> DataFrame:
 
     No watermark could safely forget a number, so the state keeps them all, and nothing else.
     Spark's streaming deduplication has no map-side step and would send all copies of a row to
-    one task; they are thinned out before the shuffle.
+    one task; they are thinned out before the shuffle, in Python, so pass few columns.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,6 +102,7 @@ def upsert_into(table: KeyedTable) -> Callable[[DataFrame, int], None]:
         last = table.last_commit()
         if last is None or last < batch_id:
             table.upsert(changed, batch_id)
+            table.expire(batch_id - KEPT_COMMITS)
         else:
             # A replayed batch must still be computed, or the stream's state would miss it.
             changed.write.format("noop").mode("append").save()

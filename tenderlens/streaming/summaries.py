@@ -12,7 +12,7 @@ from tenderlens.plans.marts import in_scope, sums
 from tenderlens.plans.staging import ENRICHED_NOTICES
 from tenderlens.schema import AWARD_ROWS_SCHEMA, AWARD_UPDATES_SCHEMA, STUDY_YEARS, VALUE_CAP_EUR
 from tenderlens.sources.keyed_table import KeyedTable
-from tenderlens.streaming.runner import StreamJob, first_copies, upsert_into
+from tenderlens.streaming.runner import KEPT_COMMITS, StreamJob, first_copies, upsert_into
 
 
 class FirstAwardsStream(StreamJob):
@@ -23,7 +23,7 @@ class FirstAwardsStream(StreamJob):
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_folder, ["notice_id"])
+        return KeyedTable(self.spark, self.table_folder, ["notice_id"], self.partitions)
 
     def writer(self) -> DataStreamWriter:
         shown = F.struct("dt_award", "iso_country_code", "top_type", "value_euro_fin_2", "win_name")
@@ -106,7 +106,7 @@ class MonthlyTrendsStream(StreamJob):
 
     @property
     def _notices(self) -> NoticeTable:
-        return NoticeTable(self.spark, f"{self.folder}/notices")
+        return NoticeTable(self.spark, f"{self.folder}/notices", self.partitions)
 
     @property
     def _totals(self) -> KeyedTable:
@@ -136,6 +136,8 @@ class MonthlyTrendsStream(StreamJob):
             figures = [name for name in moves.columns if name not in self.GROUP]
             moved = self._totals.read().unionByName(moves).groupBy(*self.GROUP).agg(*sums(*figures))
             self._totals.upsert(moved, target)
+            self._notices.expire(target)
+            self._totals.expire(target - KEPT_COMMITS)
 
     def _tally(self, signed_notices: DataFrame) -> DataFrame:
         """Sum signed notices per group. Values are decimals, so taking back leaves no residue."""

@@ -1,5 +1,8 @@
 """The keyed table, the notice table on top of it, and the mart that follows it."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from tenderlens.jobs import incremental
 from tenderlens.jobs.merge import NoticeTable
 from tenderlens.plans import deliveries, marts, staging
 from tenderlens.sources import datasets
-from tenderlens.sources.keyed_table import KeyedTable
+from tenderlens.sources.keyed_table import KEYS_PER_RANGE, KeyedTable
 from tests.builders import award, awards, frame, update, updates
 from tests.comparison import assert_matches_sql, assert_same_rows, defined
 
@@ -31,6 +34,47 @@ def test_a_keyed_table_keeps_every_commit_readable(spark, tmp_path):
         table.upsert(table.read(), commit=4)
 
 
+def test_storage_stays_bounded_over_many_commits(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], partitions=2, max_pending_commits=2)
+    state, files = {}, []
+    for commit in range(12):
+        changes = {(commit + step) % 4 * KEYS_PER_RANGE: commit for step in (0, 1)}
+        table.upsert(frame(spark, "key int, value int", changes.items()))
+        table.expire(commit - 1)
+        before, state = state, state | changes
+        files.append(len(list(tmp_path.rglob("*.parquet"))))
+    assert max(files) <= 8
+    assert_same_rows(table.read(), state.items())
+    assert_same_rows(table.read(as_of=10), before.items())
+    with pytest.raises(FileNotFoundError, match="expired"):
+        table.read(as_of=3)
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_not_removed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "a"), ["key"], max_pending_commits=1)
+    for value in (0, 1):
+        table.upsert(frame(spark, "key int, value int", [(1, value)]))
+    inherited = KeyedTable(spark, str(shutil.copytree(tmp_path / "a", tmp_path / "b")), ["key"])
+    for each in (table, inherited):
+        each.expire(1)
+    assert (len(table.superseded()), len(inherited.superseded())) == (0, 2)
+
+
+def test_merging_one_notice_reads_and_writes_only_its_partition(spark, tmp_path):
+    notices = NoticeTable(spark, str(tmp_path))
+    raw = awards(spark, *(award(n * KEYS_PER_RANGE) for n in range(40)))
+    notices.create_if_absent(staging.notices(raw))
+    files = sorted(tmp_path.rglob("*.parquet"))
+    (own,) = (path for path in files if 0 in pq.ParquetFile(path).read()["notice_id"].to_pylist())
+    assert len(files) == 8
+    for path in set(files) - {own}:
+        path.write_bytes(b"spoilt for the test, so that reading it would fail")
+
+    notices.merge(updates(spark, update(1, 1, 0, win_name="Beta")))
+    assert_same_rows(notices.changes(0, 1).select("vendor_name", "sign"), [("Alpha", -1), ("Beta", 1)])
+    assert {path.parent.name for path in {*tmp_path.rglob("*.parquet")} - {*files}} == {own.parent.name}
+
+
 def test_deliveries_merge_alike_in_any_order_and_in_parts(spark, odd_dir, tmp_path):
     notices = NoticeTable(spark, str(tmp_path))
     notices.create_if_absent(staging.notices(datasets.award_rows(spark, odd_dir)))
@@ -87,3 +131,12 @@ def test_the_history_restates_the_notices_as_of_a_delivery(spark):
     assert_same_rows(history.select("from_batch", "to_batch"), [(0, 2), (2, 4), (4, None)])
     standing = [deliveries.notices_as_of(history, batch_no).collect() for batch_no in (1, 2, 4)]
     assert [[row.vendor_name for row in rows] for rows in standing] == [["Alpha"], [], ["Beta"]]
+
+
+def test_totals_are_restated_for_unchanged_deliveries_and_emptied_years(spark):
+    notices = staging.notices(awards(spark, award(1), award(2, dt_award="1/1/21")))
+    sent = updates(spark, update(1, 1, 1), update(2, 2, 2, cancelled=1), update(3, 5, None))
+    restated = deliveries.restated_totals(deliveries.notice_history(notices, sent), sent)
+    in_2020 = [(batch_no, 2020, 1, 1000.0) for batch_no in (0, 1, 2, 5)]
+    in_2021 = [(0, 2021, 1, 1000.0), (1, 2021, 1, 1000.0), (2, 2021, 0, 0.0), (5, 2021, 0, 0.0)]
+    assert_same_rows(restated, in_2020 + in_2021)
