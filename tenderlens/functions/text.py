@@ -49,8 +49,8 @@ def members(joined: Column) -> Column:
 def name_key(name: Column) -> Column:
     """A firm's name in lower case, reduced to the letters and digits of any script.
 
-    The lower case of a Greek sigma depends on whether a space follows. It is lowered first, so
-    that spacing never changes a key.
+    A Greek sigma has a form of its own at the end of a word. That becomes the ordinary one, so
+    that neither spacing nor case changes a key.
     """
-    lowered = F.lower(F.replace(name, F.lit("Σ"), F.lit("σ")))
+    lowered = F.replace(F.lower(name), F.lit("ς"), F.lit("σ"))
     return F.regexp_replace(lowered, r"[^\p{L}\p{Nd}]+", "")

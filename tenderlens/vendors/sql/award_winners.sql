@@ -9,7 +9,7 @@ FROM (
         list_transform([win_name, win_country_code, win_nationalid], lambda joined: regexp_replace(
             string_split(joined, '---')[member_no], '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'
         )) AS piece,
-        regexp_replace(lower(piece[1]), '[^\pL\p{Nd}]', '', 'g') AS name_key
+        regexp_replace(replace(lower(piece[1]), 'ς', 'σ'), '[^\pL\p{Nd}]', '', 'g') AS name_key
     FROM (
         SELECT *, generate_subscripts(string_split(win_name, '---'), 1) AS member_no
         FROM filter_cancelled))

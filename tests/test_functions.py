@@ -107,6 +107,7 @@ def test_name_keys_ignore_case_spacing_and_punctuation(check):
         "ЖИЛ-Строй": "жилстрой",
         "ΟΔΟΣ ΑΕ": "οδοσαε",
         "ΟΔΟΣΑΕ": "οδοσαε",
+        "Οδος ΑΕ": "οδοσαε",
         "m² & ½": "m",
         "...": "",
     }
