@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.functions.text import name_key
-from tenderlens.operators.joins import broadcast_if_small
+from tenderlens.operators.joins import broadcast_if_small, stack
 from tenderlens.operators.ordering import number_rows
 from tenderlens.scratch import checkpoint
 
@@ -102,8 +102,10 @@ def _with_vendor_wins(enriched: DataFrame) -> DataFrame:
         .withColumn("trade", F.xxhash64(name_key(F.col("vendor_name")), "cpv_division"))
         .select(*SHOWN_COLUMNS, "vendor_country", "value_band", "trade")
     )
-    wins = notices.groupBy("trade").agg(F.count("*").alias("vendor_wins"))
-    return notices.join(broadcast_if_small(wins), "trade")
+    has_vendor = F.col("vendor_name").isNotNull()
+    named = notices.where(has_vendor)
+    wins = named.groupBy("trade").agg(F.count("*").alias("vendor_wins"))
+    return stack([named.join(broadcast_if_small(wins), "trade"), notices.where(~has_vendor)])
 
 
 def _rarity(notices: DataFrame, facets: Sequence[Facet]) -> DataFrame:

@@ -6,6 +6,7 @@ mean residual of each, shrunk towards zero as far as its number of notices warra
 credibility, with the strength of the shrinkage estimated from the data).
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,11 +18,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators.joins import broadcast_if_small
+from tenderlens.operators.joins import broadcast_if_small, stack
 from tenderlens.scratch import checkpoint
 
+logger = logging.getLogger(__name__)
+
 HASHED_FEATURES = 2**14
 
+# The solver runs until the loss changes by less than this share, however many steps that takes.
+TOLERANCE = 1e-4
+_UNLIMITED_STEPS = 2**31 - 1
+
 # The ridge penalty, in rows: a trait seen about this often gets half of its apparent effect.
 PRIOR_ROWS = 4.0
 
@@ -48,10 +55,12 @@ class CredibilityModel:
             weightCol="weight",
             regParam=PRIOR_ROWS / training.count(),
             standardization=False,
-            maxIter=20,
-            tol=1e-4,
+            maxIter=_UNLIMITED_STEPS,
+            tol=TOLERANCE,
         )
         regression = Pipeline(stages=[hasher, learner]).fit(weighted)
+        steps = regression.stages[-1].summary.totalIterations
+        logger.info("The regression converged after %d iterations", steps)
 
         residual = F.col("label") - F.col("expected")
         records = checkpoint(
@@ -68,9 +77,12 @@ class CredibilityModel:
 
     def estimate(self, rows: DataFrame) -> DataFrame:
         """Add the model's ``estimate`` of the label."""
-        expected = _with_expected(self.regression, rows)
+        expected, has_party = _with_expected(self.regression, rows), F.col("party").isNotNull()
         corrected = F.col("expected") + F.coalesce("party_effect", F.lit(0.0))
-        with_effects = expected.join(broadcast_if_small(self.party_effects), "party", "left")
+        effects = broadcast_if_small(self.party_effects)
+        # Rows without a party go around the join, where they would all meet in one task.
+        joined = expected.where(has_party).join(effects, "party", "left")
+        with_effects = stack([joined, expected.where(~has_party)])
         return with_effects.select(*rows.columns, corrected.alias("estimate"))
 
     def save(self, folder: str) -> None:

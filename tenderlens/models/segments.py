@@ -32,19 +32,17 @@ def buyer_profiles(enriched: DataFrame, min_contracts: int = 5) -> DataFrame:
     )
 
 
-def buyer_segments(
-    enriched: DataFrame, segments: int = 6, max_iterations: int = 50, tolerance: float = 0.01
-) -> DataFrame:
+def buyer_segments(enriched: DataFrame, segments: int = 6, tolerance: float = 0.01) -> DataFrame:
     """Cluster the buyers' profiles by k-means, and give each buyer's distance from its mean.
 
     The search starts from the grouping by main category, which Spark ML's k-means cannot be told
     to do. Every iteration improves on the last, so the result is repeatable and never worse than
-    that grouping. It ends once no more than ``tolerance`` of the buyers would still move.
+    that grouping. It goes on until no more than ``tolerance`` of the buyers would still move.
     """
     buyers = checkpoint(buyer_profiles(enriched))
     segment = _by_main_category(buyers, segments)
     centres, _ = _centres(buyers, segment, segment)
-    for _ in range(max_iterations):
+    while True:
         nearest = _nearest(centres)
         next_centres, moving = _centres(buyers, nearest, segment)
         if moving <= tolerance:

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tenderlens.models import anomalies, predictors, queries, segments, size_effect
+from tenderlens.models import anomalies, credibility, predictors, queries, segments, size_effect
 from tenderlens.models.predictors import ContractValue, SingleBidder, SmeStatus
 from tenderlens.plans import staging
 from tenderlens.schema import VALUE_CAP_EUR
@@ -81,6 +81,17 @@ def assert_reported(report, test, error: float, baseline: float) -> None:
     assert (report.model_error, report.baseline_error) == pytest.approx((error, baseline))
 
 
+@pytest.mark.parametrize("predictor", [SingleBidder, SmeStatus, ContractValue])
+def test_fits_end_only_when_their_loss_has_settled(spark, sample_dir, tmp_path, monkeypatch, predictor):
+    fitted = []
+    monkeypatch.setattr(credibility.CredibilityModel, "save", lambda model, _: fitted.append(model))
+    predictor().train_and_score(model_input(datasets.award_rows(spark, sample_dir)), str(tmp_path))
+    regression = fitted[0].regression.stages[-1]
+    *_, before_last, last = regression.summary.objectiveHistory
+    assert regression.summary.totalIterations < regression.getMaxIter()
+    assert last == pytest.approx(before_last, rel=credibility.TOLERANCE)
+
+
 def test_single_bidding_is_predicted_better_than_by_procedure(spark, sample_dir, tmp_path):
     label = "if(number_of_offers >= 1, number_of_offers = 1, NULL)"
     training, test, report = fit_and_split(spark, sample_dir, SingleBidder(), tmp_path, label)
