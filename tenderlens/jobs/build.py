@@ -1,22 +1,19 @@
 """The modelling job: staging views and mart tables over the loaded awards."""
 
 import logging
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.jobs.parallel import run_together
 from tenderlens.operators.joins import stack
-from tenderlens.plans.marts import MARTS, Mart, measures, sums
+from tenderlens.plans.marts import MARTS, Mart, sums
 from tenderlens.plans.reports import REPORTS
 from tenderlens.plans.staging import ENRICHED_NOTICES, STAGING_MODELS
 from tenderlens.sources.warehouse import AWARDS_TABLE, Warehouse
 
 logger = logging.getLogger(__name__)
 
-Totals = Callable[..., list[Column]]
-
 
 def create_views(warehouse: Warehouse, source: str = AWARDS_TABLE) -> None:
     """Create the staging views, each over the one before, the first over a raw-layer table."""
@@ -34,7 +31,7 @@ def build_marts(warehouse: Warehouse, source: str = AWARDS_TABLE) -> None:
     tables = {mart: warehouse.mart_table(mart.name) for mart in MARTS}
 
     def store(mart: Mart) -> None:
-        tables[mart].replace(mart.build(enriched))
+        tables[mart].replace(mart.build(enriched, is_stored=True))
         logger.info("Stored %s", tables[mart].identifier)
 
     run_together(warehouse.spark, store, MARTS)
@@ -43,24 +40,25 @@ def build_marts(warehouse: Warehouse, source: str = AWARDS_TABLE) -> None:
 def describe_models(warehouse: Warehouse) -> DataFrame:
     """The rows, contracts and value in each view and mart, read from the warehouse."""
 
-    def describe(name: str, layer: str, kind: str, rows: DataFrame, totals: Totals) -> DataFrame:
-        return rows.agg(
-            F.lit(name).alias("model"),
-            F.lit(layer).alias("layer"),
-            F.lit(kind).alias("stored_as"),
-            F.count("*").alias("row_count"),
-            *totals("total_contracts", "total_value_eur"),
-        )
+    def tallies(name: str, layer: str, kind: str, rows: DataFrame, *figures: str) -> DataFrame:
+        # The row of zeros keeps an empty model in the result.
+        nothing = warehouse.spark.range(1, numPartitions=1).selectExpr("0L", "0L", "double(NULL)")
+        counted = rows.selectExpr("1L", *figures).union(nothing).toDF(*totals)
+        return counted.withColumns(dict(zip(keys, map(F.lit, (name, layer, kind)))))
 
+    keys, totals = ("model", "layer", "stored_as"), ("row_count", "total_contracts", "total_value_eur")
+    of_a_notice = ("bigint(notice_id IS NOT NULL)", "contract_value_eur")
     views = [
-        describe(model.name, "STAGING", "view", warehouse.read_view(model.name), measures)
+        tallies(model.name, "STAGING", "view", warehouse.read_view(model.name), *of_a_notice)
         for model in STAGING_MODELS
     ]
     tables = [
-        describe(mart.name, "MARTS", "table", warehouse.mart_table(mart.name).read(), sums)
+        tallies(mart.name, "MARTS", "table", warehouse.mart_table(mart.name).read(), *totals[1:])
         for mart in MARTS
     ]
-    return stack([*views, *tables]).fillna(0, "total_contracts")
+    names = [model.name for model in (*STAGING_MODELS, *MARTS)]
+    models = stack([*views, *tables]).groupBy(*keys).agg(*sums(*totals))
+    return models.orderBy(F.array_position(F.lit(names), F.col("model"))).limit(len(names))
 
 
 def read_report(warehouse: Warehouse, name: str) -> DataFrame:

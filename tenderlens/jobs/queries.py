@@ -46,7 +46,7 @@ def load_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     log.table.replace(datasets.load_log(spark, data_dir))
     loaded = load.load_awards(cleaned.output.folder, table, log)
     is_new = F.col("load_id") == loaded.load_id
-    table_rows = F.when(is_new, F.lit(table.read().count()).cast("bigint"))
+    table_rows = F.when(is_new, F.lit(loaded.rows_loaded).cast("bigint"))
     return log.read().drop("loaded_at").withColumns({"is_new": is_new, "table_rows": table_rows})
 
 

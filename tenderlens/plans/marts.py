@@ -67,13 +67,15 @@ class Mart:
         """The same mart less its one costly measure, for readers that do not need it."""
         return replace(self, measures=tuple(name for name in self.measures if name != MEDIAN))
 
-    def build(self, enriched: DataFrame) -> DataFrame:
+    def build(self, enriched: DataFrame, is_stored: bool = False) -> DataFrame:
+        """A median reads the notices more than once, so they are stored unless they already are."""
         notices = in_scope(enriched, *self.required).select(*self.keys, *MEASURED_COLUMNS)
         additive = measures(*self.without_median().measures)
         if MEDIAN not in self.measures:
             return notices.groupBy(*self.keys).agg(*additive)
+        notices = notices if is_stored else checkpoint(notices)
         groups = aggregate_with_quantiles(
-            checkpoint(notices), self.keys, "contract_value_eur", {MEDIAN: 0.5}, additive
+            notices, self.keys, "contract_value_eur", {MEDIAN: 0.5}, additive
         )
         return groups.select(*self.keys, *self.measures)
 

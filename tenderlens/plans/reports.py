@@ -16,10 +16,8 @@ def spend_by_country(spending_overview: DataFrame, countries: int = 15) -> DataF
     The average contract value is the unweighted mean of the mart's averages. For the mean over
     notices see :func:`tenderlens.analysis.spending.spending_cube`.
     """
-    totals = checkpoint(
-        spending_overview.groupBy("buyer_country").agg(
-            *sums("total_contracts", "total_value_eur"), F.avg("avg_value_eur").alias("average")
-        )
+    totals = spending_overview.groupBy("buyer_country").agg(
+        *sums("total_contracts", "total_value_eur"), F.avg("avg_value_eur").alias("average")
     )
     report = totals.select(
         "buyer_country",
