@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.analysis import competition, concentration, covid, spending
+from tenderlens.analysis import competition, concentration, covid, hypotheses, spending
 from tenderlens.plans import cleaning
 from tenderlens.plans.marts import MONTHLY_TRENDS
 from tenderlens.plans.queries import enriched_notices, mart_vendor_concentration
@@ -14,6 +14,11 @@ def covid_impact_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return covid.impact_by_country(enriched_notices(spark, data_dir))
 
 
+def covid_hypothesis_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether direct awards, single bidding and small firms' wins changed beyond chance."""
+    return hypotheses.covid_hypothesis_tests(enriched_notices(spark, data_dir))
+
+
 def sme_rate_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether smaller contracts explain small firms' gains during COVID."""
     return covid.sme_rate_by_size(enriched_notices(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.plans import cleaning, marts, staging
-from tenderlens.quality import audits, checks, suspects
+from tenderlens.quality import audits, checks, drift, suspects
 from tenderlens.scratch import checkpoint
 from tenderlens.sources import csv_export, datasets
 
@@ -66,3 +66,14 @@ def republished_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely entry errors in contract values, judged within their product division."""
     return suspects.value_outliers(datasets.award_rows(spark, data_dir))
+
+
+def lot_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each notice's value against that of its lots, and its first vendor's part of those."""
+    return suspects.lot_value_reconciliation(datasets.award_rows(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the gaps and values of each column differ between each delivery and the export."""
+    export, updates = datasets.award_rows(spark, data_dir), datasets.award_updates(spark, data_dir)
+    return drift.delivery_drift(export, updates)

@@ -1,12 +1,13 @@
 """Rows and notices that distort the figures although they pass every cleaning rule."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.functions.categories import cpv_division
-from tenderlens.functions.numbers import is_positive
+from tenderlens.functions.numbers import is_positive, percent, ratio
 from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.quantiles import exact_quantiles
 from tenderlens.plans import cleaning
@@ -124,3 +125,36 @@ def value_outliers(raw: DataFrame, limit: float = ROBUST_Z_LIMIT) -> DataFrame:
         F.exp("centre").alias("typical_value_eur"),
         F.try_divide(ROBUST_Z_SCALE * offset, "spread").alias("robust_z"),
     ).where(F.abs("robust_z") > limit)
+
+
+def lot_value_reconciliation(raw: DataFrame) -> DataFrame:
+    """Each notice's value beside the sum of its lots, and its first vendor's percentage of that sum.
+
+    The marts credit the first vendor with the whole notice; this shows how far off that is. Values
+    are uncapped, and count only if they are finite and positive. Copies of a row are one lot.
+    Lots are summed per vendor and then per notice, so that no notice's rows meet in one task.
+    """
+
+    def known(name: str) -> Column:
+        return F.when(is_positive(F.col(name)) & (F.col(name) < math.inf), F.col(name))
+
+    kept = cleaning.filter_cancelled(raw).where(F.col("id_notice_can").isNotNull())
+    lots = cleaning.nans_to_nulls(kept).groupBy(*SOURCE_COLUMNS).agg(F.min("row_no").alias("row_no"))
+    lot_value = known("award_value_euro_fin_1")
+    vendors = lots.groupBy("id_notice_can", "win_name").agg(
+        F.min("row_no").alias("first_row_no"),
+        F.min_by(known("value_euro_fin_2"), "row_no").alias("notice_value"),
+        F.count("*").alias("lots"),
+        F.count(lot_value).alias("valued"),
+        F.sum(lot_value).alias("value"),
+    )
+    notice_value, total = F.min_by("notice_value", "first_row_no"), F.sum("value")
+    won = F.when(F.col("win_name").isNotNull(), F.coalesce("value", F.lit(0.0)))
+    return vendors.groupBy("id_notice_can").agg(
+        notice_value.alias("notice_value_eur"),
+        F.sum("lots").alias("lot_count"),
+        F.sum("valued").alias("valued_lots"),
+        total.alias("lot_value_eur"),
+        ratio(notice_value, total).alias("value_ratio"),
+        percent(F.min_by(won, "first_row_no"), total).alias("first_vendor_pct"),
+    )
