@@ -5,18 +5,22 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
 
 from tenderlens.catalogue import all_queries
-from tenderlens.jobs import build, clean, gate, incremental, load, publish, refresh
+from tenderlens.jobs import build, clean, convert, gate, incremental, load, publish, refresh
 from tenderlens.jobs.merge import NoticeTable
 from tenderlens.models import predictors
 from tenderlens.plans import cleaning, deliveries, staging
 from tenderlens.profiling import columns
+from tenderlens.quality import drift
 from tenderlens.quality.checks import ValidationError
 from tenderlens.scratch import checkpoint_as_parquet
 from tenderlens.session import build_session
 from tenderlens.sources.csv_export import CsvExport
+from tenderlens.sources.csv_records import read_leading_records
 from tenderlens.sources.encoding import encode_for_export
+from tenderlens.sources.keyed_table import DEFAULT_PARTITIONS
 from tenderlens.sources.load_log import LoadLog
 from tenderlens.sources.parquet import read_parquet, write_parquet
 from tenderlens.sources.warehouse import AWARDS_TABLE, Warehouse
@@ -44,11 +48,16 @@ PREDICTORS = {
 CSV_EXPORT = {
     "--export": {"required": True, "help": "the raw export: a file or a folder of files"},
     "--in-parts": {"action": "store_true", "help": "each subfolder is one CSV file cut into parts"},
+    "--types": {"help": "the types of further columns, such as 'lots int, title string'"},
 }
 EXPORT = CSV_EXPORT | {
     "--format": {"choices": ["csv", "parquet"], "default": "csv", "help": "Parquet needs a row_no"},
 }
-HEAD = {"--head": {"type": int, "help": "look at only this many rows from the start"}}
+HEAD = {"--head": {"type": int, "help": "read only this many records from the start"}}
+QUARANTINE = {"--quarantine": {"help": "a folder for unreadable CSV records and fields"}}
+PARTITIONS = {
+    "--partitions": {"type": int, "default": DEFAULT_PARTITIONS, "help": "of a table that is new"}
+}
 CLEANED = {"--cleaned": {"required": True, "help": "the cleaned Parquet folder"}}
 UPDATES = {"--updates": {"required": True, "help": "later deliveries, as Parquet"}}
 OUTPUT = {"--output": {"required": True, "help": "the folder to write"}}
@@ -83,10 +92,18 @@ def command(name: str, arguments: dict) -> Callable[[Command], Command]:
     return register
 
 
+def _csv_export(spark: SparkSession, options: Options) -> CsvExport:
+    return CsvExport.read(spark, options.export, in_parts=options.in_parts)
+
+
+def _types(options: Options) -> dict[str, DataType]:
+    fields = StructType.fromDDL(options.types) if options.types else ()
+    return {field.name: field.dataType for field in fields}
+
+
 def _raw_rows(spark: SparkSession, options: Options) -> DataFrame:
     if options.format == "csv":
-        export = CsvExport.read(spark, options.export, in_parts=options.in_parts)
-        return checkpoint_as_parquet(export.award_rows())
+        return checkpoint_as_parquet(_csv_export(spark, options).award_rows(_types(options)))
     return cleaning.lowercase_columns(read_parquet(spark, options.export))
 
 
@@ -95,8 +112,12 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 
 def _profiled_rows(spark: SparkSession, options: Options) -> DataFrame:
-    raw = _raw_rows(spark, options)
-    return raw if options.head is None else checkpoint_as_parquet(columns.head(raw, options.head))
+    if options.head is None:
+        return _raw_rows(spark, options)
+    if options.format == "csv":
+        records = read_leading_records(spark, options.export, options.head, options.in_parts)
+        return checkpoint_as_parquet(CsvExport(records).award_rows(_types(options)))
+    return checkpoint_as_parquet(columns.head(_raw_rows(spark, options), options.head))
 
 
 def _show(reports: Mapping[str, DataFrame]) -> None:
@@ -110,11 +131,17 @@ def _model_input(spark: SparkSession, options: Options) -> DataFrame:
     return predictors.with_award_count(staging.enriched_notices(raw), raw)
 
 
-@command("refresh", CSV_EXPORT | OUTPUT | WAREHOUSE | STRICT)
+@command("refresh", CSV_EXPORT | OUTPUT | WAREHOUSE | STRICT | QUARANTINE)
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Run everything from the CSV export to the reports."""
     result = refresh.full_refresh(
-        options.export, options.output, _warehouse(spark, options), options.strict, options.in_parts
+        options.export,
+        options.output,
+        _warehouse(spark, options),
+        options.strict,
+        options.in_parts,
+        options.quarantine,
+        _types(options),
     )
     _show(result.reports)
 
@@ -123,22 +150,41 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     "clean",
     EXPORT
     | OUTPUT
-    | {
-        "--quarantine": {"help": "a folder for unreadable CSV records and fields"},
-        "--partition-by": {"nargs": "+", "default": (), "help": "columns, such as award_year"},
-    },
+    | QUARANTINE
+    | {"--partition-by": {"nargs": "+", "default": (), "help": "columns, such as award_year"}},
 )
 def _clean(spark: SparkSession, options: Options) -> None:
     """Clean and validate an export, and write it as Parquet."""
     output, partition_by = options.output, options.partition_by
     if options.format == "csv":
-        clean.clean_export(
-            spark, options.export, output, options.quarantine, partition_by, options.in_parts
-        )
+        layout = (partition_by, options.in_parts, _types(options))
+        clean.clean_export(spark, options.export, output, options.quarantine, *layout)
     else:
         clean.clean_rows(_raw_rows(spark, options), output, partition_by)
 
 
+@command("reconcile", CSV_EXPORT | OUTPUT | {"--quarantine": {"required": True}})
+def _reconcile(spark: SparkSession, options: Options) -> None:
+    """Clean an export, and account for every record of each file."""
+    export = _csv_export(spark, options)
+    ledger = clean.reconcile_export(export, options.output, options.quarantine, _types(options))
+    _show({"records": ledger})
+
+
+@command("convert", CSV_EXPORT | OUTPUT)
+def _convert(spark: SparkSession, options: Options) -> None:
+    """Store any CSV export as Parquet, finding the types that are not declared."""
+    export = _csv_export(spark, options)
+    _show({"columns": convert.convert_export(export, options.output, _types(options))})
+
+
+@command("drift", EXPORT | UPDATES | OUTPUT)
+def _drift(spark: SparkSession, options: Options) -> None:
+    """Measure how the columns of each delivery differ from those of the export."""
+    report = drift.delivery_drift(_raw_rows(spark, options), read_parquet(spark, options.updates))
+    logger.info("Wrote %s", write_parquet(report, options.output))
+
+
 @command("recalibrate", EXPORT | OUTPUT)
 def _recalibrate(spark: SparkSession, options: Options) -> None:
     """Clean an export with a value cap and drop list from its own profile."""
@@ -161,10 +207,10 @@ def _load(spark: SparkSession, options: Options) -> None:
 
 @command("append", CLEANED | WAREHOUSE | TABLE)
 def _append(spark: SparkSession, options: Options) -> None:
-    """Add the cleaned rows of further notices to the raw-layer table, and log the load."""
+    """Add further cleaned rows to the raw-layer table, and log the load."""
     warehouse = _warehouse(spark, options)
-    rows = load.with_load_timestamp(read_parquet(spark, options.cleaned))
-    appended = load.append_rows(rows, warehouse.raw_table(options.table))
+    rows = read_parquet(spark, options.cleaned)
+    appended = load.append_awards(rows, warehouse.raw_table(options.table))
     LoadLog.of(warehouse).record(options.table, {options.cleaned: appended})
 
 
@@ -213,17 +259,25 @@ def _explore(spark: SparkSession, options: Options) -> None:
 
 @command("load-deliveries", UPDATES | WAREHOUSE | {"--table": {"default": "deliveries"}})
 def _load_deliveries(spark: SparkSession, options: Options) -> None:
-    """Load the deliveries that are not in the load log yet."""
+    """Load the deliveries, and the late rows, that are not in the load log yet."""
     warehouse = _warehouse(spark, options)
     updates = read_parquet(spark, options.updates)
     load.load_deliveries(updates, warehouse.raw_table(options.table), LoadLog.of(warehouse))
 
 
-@command("gate", UPDATES | OUTPUT | {"--quarantine": {"required": True}})
+@command(
+    "gate",
+    UPDATES
+    | OUTPUT
+    | {
+        "--quarantine": {"required": True},
+        "--replace": {"action": "store_true", "help": "discard the deliveries' stored rows"},
+    },
+)
 def _gate(spark: SparkSession, options: Options) -> None:
     """Publish the deliveries that pass validation, and quarantine the others."""
     updates = read_parquet(spark, options.updates)
-    gate.gate_deliveries(updates, options.output, options.quarantine).show()
+    gate.gate_deliveries(updates, options.output, options.quarantine, options.replace).show()
 
 
 @command(
@@ -231,6 +285,7 @@ def _gate(spark: SparkSession, options: Options) -> None:
     UPDATES
     | WAREHOUSE
     | TABLE
+    | PARTITIONS
     | {
         "--notices": {"required": True, "help": "the notice table's folder"},
         "--mart": {"help": "a name under which to keep the monthly mart current as well"},
@@ -238,7 +293,8 @@ def _gate(spark: SparkSession, options: Options) -> None:
 )
 def _merge(spark: SparkSession, options: Options) -> None:
     """Merge deliveries into the notice table, which starts from the raw-layer table."""
-    warehouse, notices = _warehouse(spark, options), NoticeTable(spark, options.notices)
+    warehouse = _warehouse(spark, options)
+    notices = NoticeTable(spark, options.notices, options.partitions)
     build.create_views(warehouse, options.table)
     notices.create_if_absent(warehouse.read_view(staging.NOTICES.name))
     notices.merge(read_parquet(spark, options.updates))
@@ -256,10 +312,10 @@ def _history(spark: SparkSession, options: Options) -> None:
     warehouse.mart_table("notice_history").replace(history)
 
 
-@command("stream", {"job": {"choices": STREAMS}} | STREAM | OUTPUT)
+@command("stream", {"job": {"choices": STREAMS}} | STREAM | OUTPUT | PARTITIONS)
 def _stream(spark: SparkSession, options: Options) -> None:
     """Start or resume a streaming job."""
-    job = STREAMS[options.job](spark, options.source, options.output)
+    job = STREAMS[options.job](spark, options.source, options.output, partitions=options.partitions)
     job.start(options.interval).awaitTermination()
 
 

@@ -61,6 +61,25 @@ def test_profiling_commands_deliver_their_reports(odd_export, tmp_path, command,
     assert {folder.name for folder in tmp_path.iterdir()} == reports
 
 
+def test_the_head_of_a_csv_export_is_profiled_with_declared_types(spark, tmp_path):
+    export = write_csv(tmp_path / "export" / "a.csv", *(award(n, lots=n) for n in range(10)))
+    options = ["--head", 3, "--types", "LOTS int", "--output", tmp_path / "out"]
+    assert run("profile", "--export", export, *options) == 0
+    profile = spark.read.parquet(str(tmp_path / "out" / "schema_profile"))
+    lots = profile.where("column_name = 'lots'").first()
+    assert (lots.data_type, lots.row_count) == ("int", 3)
+
+
+def test_an_export_is_reconciled_converted_and_compared(spark, odd_dir, tmp_path):
+    export = ["--export", write_csv(tmp_path / "export" / "a.csv", award(1), award(2, cancelled=1))]
+    outputs = [tmp_path / name for name in ("cleaned", "converted", "drift")]
+    assert run("reconcile", *export, "--output", outputs[0], "--quarantine", tmp_path / "bad") == 0
+    assert run("convert", *export, "--output", outputs[1]) == 0
+    sent = ["--updates", f"{odd_dir}/award_updates.parquet"]
+    assert run("drift", *export, *sent, "--output", outputs[2]) == 0
+    assert [spark.read.parquet(str(folder)).count() for folder in outputs] == [1, 2, 5 * 38]
+
+
 def test_further_rows_are_appended_and_encoded(spark, warehouse, place, tmp_path):
     cleaned, encoded = str(tmp_path / "cleaned"), str(tmp_path / "encoded")
     cleaning.clean_awards(awards(spark, award(1))).write.parquet(cleaned)
