@@ -13,6 +13,7 @@ from tenderlens.session import (
 )
 from tenderlens.sources.warehouse import Warehouse
 from tests import odd_data
+from tests.plans import stored_plans_must_scale
 
 # Tests run many plans over few rows, where the optimising compiler costs more than it gains.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -38,6 +39,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Some 14,000 award rows with their deliveries, CSV records and load log."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -49,7 +52,10 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def at_scale(spark) -> Iterator[None]:
-    """Make small inputs take the paths of huge ones: many tasks, and nothing small enough."""
+    """Make small inputs take the paths of huge ones: many tasks, and nothing small enough.
+
+    Every plan whose result is stored on the way must scale, too.
+    """
     settings = {
         MAX_BROADCAST_BYTES: "-1",
         MAX_VALUES_PER_GROUP: "3",
@@ -57,7 +63,7 @@ def at_scale(spark) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with default_settings(spark, settings):
+    with default_settings(spark, settings), stored_plans_must_scale():
         yield
 
 

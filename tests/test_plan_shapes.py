@@ -10,6 +10,7 @@ from tenderlens.jobs import queries as jobs
 from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.ordering import number_rows
 from tenderlens.plans import queries
+from tenderlens.scratch import checkpoint, checkpoint_as_parquet
 from tenderlens.session import MAX_BROADCAST_BYTES, default_settings
 from tests.plans import assert_scales, physical_plan
 
@@ -20,6 +21,12 @@ def test_a_window_over_a_whole_table_is_noticed(spark):
         assert_scales(numbered)
 
 
+@pytest.mark.parametrize("store", [checkpoint, checkpoint_as_parquet, broadcast_if_small])
+def test_a_product_of_tables_is_noticed_even_if_it_is_stored(spark, at_scale, store):
+    with pytest.raises(AssertionError, match="CartesianProduct"):
+        store(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
 def test_notices_are_reduced_before_their_only_shuffle(spark, sample_dir):
     plan = physical_plan(queries.notices(spark, sample_dir))
     assert plan.count("Exchange") == 1
