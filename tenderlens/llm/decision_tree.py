@@ -45,7 +45,7 @@ def predict(tree: Tree, rows: np.ndarray) -> np.ndarray:
 
 
 def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
-    """The least impurity that a threshold leaves, infinite if none may be used, and that threshold."""
+    """The least impurity that a threshold leaves, infinite if none may be used, and the best."""
     order = np.argsort(values, kind="stable")
     values, true_below = values[order], np.cumsum(labels[order])[:-1]
     below = np.arange(1, len(values))

@@ -2,14 +2,19 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
 # Elements by what they mean for text: not shown, within a line, without content, and headings.
-UNSEEN = set("canvas iframe noscript object script select style svg template textarea title".split())
+UNSEEN = set(
+    "canvas iframe noscript object script select style svg template textarea title".split()
+)
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr picture q"
     " rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
@@ -19,16 +24,16 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 # Tags, roles and words in ids and classes that mark a page's furniture, and that mark its article.
 FURNITURE = set(
-    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs button comment comments"
-    " complementary consent contentinfo cookie cookies dialog disqus footer form gdpr header masthead"
-    " menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
-    " share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs button comment"
+    " comments complementary consent contentinfo cookie cookies dialog disqus footer form gdpr"
+    " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
+    " related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar"
+    " widget".split()
 )
 ARTICLE = {"article", "articlebody", "entry", "post", "story"}
 
 FEATURES = (
-    "in_furniture",
-    "in_article",
+    "markup",
     "link_density",
     "words",
     "is_heading",
@@ -36,6 +41,7 @@ FEATURES = (
     "previous_words",
     "next_link_density",
     "next_words",
+    "stretch_words",
 )
 
 # Elements whose end tag may be left out, and the start tags that then end them.
@@ -43,7 +49,9 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 _ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Names that tell what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:tag|category|has|with|no)[-_]\S*")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass
@@ -54,7 +62,7 @@ class _Region:
     at_end: Counter | None = None
 
     def is_furniture(self, page: Counter) -> bool:
-        """False for a mere wrapper, like a form around the page or a class "with-sidebar"."""
+        """False for a mere wrapper, like a form around the page or a "sidebar-layout"."""
         inside = (page if self.at_end is None else self.at_end) - self.at_start
         return not (inside["main"] or (inside["h1"] and 2 * inside["prose"] > page["prose"]))
 
@@ -63,9 +71,7 @@ class _Element(NamedTuple):
     """An open element, with what it passes down to its content."""
 
     tag: str = ""
-    block_tag: str = ""
     is_unseen: bool = False
-    is_link: bool = False
     landmark: int = 0  # 1 within the main part of the page, 2 within an article
     region: _Region | None = None
 
@@ -80,8 +86,8 @@ class _Block(NamedTuple):
 def blocks_of(html: str) -> tuple[list[str], np.ndarray]:
     """The text of each block in page order, and a row of ``FEATURES`` for each.
 
-    ``in_article`` is 1 inside the article, or the main part if there is no article. It is -1
-    outside, and 0 on a page that marks neither.
+    ``markup`` is 1 inside the article, or the main part if there is no article. It is -1 outside
+    that and in furniture, and otherwise 0, on a page that marks neither.
     """
     parser = _BlockParser()
     parser.feed(html)
@@ -95,18 +101,26 @@ def blocks_of(html: str) -> tuple[list[str], np.ndarray]:
     shapes = [(0.0, 0), *((block.link_density, block.words) for block in blocks), (0.0, 0)]
     rows = [
         (
-            in_furniture[i],
-            0 if not best else 1 if block.element.landmark == best else -1,
+            -1 if in_furniture[i] or block.element.landmark < best else min(best, 1),
             *shapes[i + 1],
-            block.element.block_tag in HEADINGS,
+            block.element.tag in HEADINGS,
             *shapes[i],
             *shapes[i + 2],
+            stretch,
         )
-        for i, block in enumerate(blocks)
+        for i, (block, stretch) in enumerate(zip(blocks, _stretch_words(blocks, in_furniture)))
     ]
     return [block.text for block in blocks], np.array(rows, float).reshape(-1, len(FEATURES))
 
 
+def _stretch_words(blocks: Sequence[_Block], in_furniture: Sequence[bool]) -> Iterator[int]:
+    """For each block, the words of its unbroken run of neighbours that are mostly plain text."""
+    are_plain = (b.link_density < 0.5 and not f for b, f in zip(blocks, in_furniture))
+    for is_plain, run in groupby(zip(are_plain, blocks), itemgetter(0)):
+        words = [block.words for _, block in run]
+        yield from [is_plain * sum(words)] * len(words)
+
+
 class _BlockParser(HTMLParser):
     """Ends a block at every tag that is not inline, and tolerates unclosed and stray tags."""
 
@@ -116,21 +130,28 @@ class _BlockParser(HTMLParser):
         self.seen = Counter()
         self._stack = [_Element()]
         self._open = Counter()
+        self._link_depth = 0  # the height of the stack where the open link began, if there is one
         self._pieces: list[str] = []
         self._linked: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        attributes = dict(attrs)
+        is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
         if tag == "br":
             self.handle_data(" ")
         elif tag == "a":
-            self.handle_endtag("a")
+            self._link_depth = len(self._stack) if "href" in attributes else 0
         elif tag not in INLINE and tag not in UNSEEN:
             self._end_block()
-            while (last := self._stack[-1].block_tag) == "p" or tag in _ENDED_BY.get(last, ()):
+            while (last := self._stack[-1].tag) == "p" or tag in _ENDED_BY.get(last, ()):
                 self.handle_endtag(last)
-        if tag not in VOID:
-            self._stack.append(self._element(tag, dict(attrs)))
-            self._open[tag] += 1
+
+        if tag in VOID:
+            return
+        if is_hidden or tag in UNSEEN or self._stack[-1].is_unseen:
+            self._push(self._stack[-1]._replace(tag=tag, is_unseen=True))
+        elif tag not in INLINE:
+            self._push(self._block_element(tag, attributes))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag not in UNSEEN:
@@ -141,16 +162,17 @@ class _BlockParser(HTMLParser):
             self._open[closed.tag] -= 1
             if closed.region is not self._stack[-1].region:
                 closed.region.at_end = self.seen.copy()
+        if tag == "a" or len(self._stack) < self._link_depth:
+            self._link_depth = 0
 
     def handle_data(self, data: str) -> None:
-        element = self._stack[-1]
-        if not element.is_unseen:
+        if not self._stack[-1].is_unseen:
             self._pieces.append(data)
-            if element.is_link:
+            if self._link_depth:
                 self._linked.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...`` as a comment, as browsers do; the base class would raise."""
+        """Read ``<![...`` as a comment, as browsers do; the base class may raise."""
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
@@ -158,25 +180,23 @@ class _BlockParser(HTMLParser):
         self._stack[-1] = self._stack[-1]._replace(is_unseen=False)
         self._end_block()
 
-    def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        _, block_tag, is_unseen, is_link, landmark, region = self._stack[-1]
+    def _push(self, element: _Element) -> None:
+        self._stack.append(element)
+        self._open[element.tag] += 1
+
+    def _block_element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+        *_, landmark, region = self._stack[-1]
         marks = {tag}
         if attributes and tag not in ("html", "body"):
-            style = attributes.get("style") or ""
-            is_unseen |= "hidden" in attributes or bool(_INVISIBLE_STYLE.search(style))
-            is_link |= tag == "a" and "href" in attributes
             names = " ".join(attributes.get(name) or "" for name in ("id", "class", "role"))
-            marks.update(word.lower() for word in _NAME_WORD.findall(names))
-        if tag not in INLINE:
-            block_tag = tag
-            # An article's own header holds its title, not the site's.
-            if (marks - {"header"} if landmark == 2 else marks) & FURNITURE:
-                region = _Region(self.seen.copy())
-            is_main = tag == "main" or attributes.get("role") == "main"
-            landmark = max(landmark, 2 if marks & ARTICLE else is_main)
-            self.seen["main"] += is_main
-            self.seen["h1"] += tag == "h1"
-        return _Element(tag, block_tag, is_unseen or tag in UNSEEN, is_link, landmark, region)
+            marks.update(word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names)))
+        # An article's own header holds its title, not the site's.
+        if (marks - {"header"} if landmark == 2 else marks) & FURNITURE:
+            region = _Region(self.seen.copy())
+        is_main = tag == "main" or attributes.get("role") == "main"
+        self.seen["main"] += is_main
+        self.seen["h1"] += tag == "h1"
+        return _Element(tag, False, max(landmark, 2 if marks & ARTICLE else is_main), region)
 
     def _end_block(self) -> None:
         element = self._stack[-1]
@@ -185,6 +205,6 @@ class _BlockParser(HTMLParser):
         if words := "".join(self._pieces).split():
             link_density = len("".join("".join(self._linked).split())) / len("".join(words))
             self.blocks.append(_Block(" ".join(words), len(words), link_density, element))
-            if element.block_tag not in HEADINGS:
+            if element.tag not in HEADINGS:
                 self.seen["prose"] += len(words) * (1 - link_density)
         self._pieces, self._linked = [], []

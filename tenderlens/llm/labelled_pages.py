@@ -9,24 +9,27 @@ import re
 from random import Random
 
 LAYOUTS = (
-    "<header>{short}<nav>{links}</nav></header><main><article>{article}</article>"
-    "<section id=comments>{comments}</section></main><aside>{blurb}</aside><footer>{blurb}</footer>",
+    "<header>{short}<nav>{links}</nav></header>"
+    "<main><article>{article}</article><section id=comments>{comments}</section></main>"
+    "<aside>{blurb}</aside><footer>{blurb}</footer>",
     "<div class=cookie-notice>{blurb}</div><nav>{links}</nav><div class=ad>{blurb}</div>"
     "<article>{article}<footer>{short}</footer></article><footer>{blurb}</footer>",
     "<div>{blurb}{links}</div><div>{blurb}</div><article>{article}</article>"
     "<div>{heading}{blurb}{blurb}</div><div>{links}{short}</div>",
     "<nav>{links}</nav><main>{article}{links}</main><div>{blurb}</div><form>{short}</form>",
-    "<div id=header>{short}{links}</div><div class=post>{article}<div class=share>{links}</div></div>"
+    "<div id=header>{short}{links}</div>"
+    "<div class=post>{article}<div class=share>{links}</div></div>"
     "<div class=comments>{comments}</div><div id=sidebar>{heading}{links}</div><div>{short}</div>",
     "<div class=menu>{links}</div><div>{article}</div><div class=sidebar>{heading}{blurb}</div>"
     "<div class=comments>{comments}</div><div class=footer>{blurb}</div>",
-    "<div>{short}{links}</div><div>{article}</div><div>{links}{short}{links}</div><div>{short}</div>",
+    "<div>{short}{links}</div><div>{article}</div>"
+    "<div>{links}{short}{links}</div><div>{short}</div>",
     "<table><tr><td>{links}{heading}{links}<td>{article}<tr><td>{links}{short}{short}</table>",
     "{article}",
 )
 
 
-def labelled_pages(per_layout: int = 40, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(per_layout: int = 60, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     random = Random(seed)
     return [_page(layout, random) for layout in LAYOUTS for _ in range(per_layout)]
@@ -40,22 +43,31 @@ def _page(layout: str, random: Random) -> tuple[str, str]:
         items = (f"<li><a href=/>{words('link', 1, 7)}</a>" for _ in range(random.randint(2, 6)))
         return f"<ul>{''.join(items)}</ul>"
 
+    def some_tags(most: int) -> list[str]:
+        count = random.randint(1, most)
+        return random.choices(("p", "li", "h2", "blockquote"), (9, 1, 2, 1), k=count)
+
+    def block(tag: str, word: str) -> tuple[str, str]:
+        is_long = tag in ("p", "blockquote") and random.random() < 0.75
+        plain = words(word, 10, 150) if is_long else words(word, 1, 12)
+        linked = words(word, 1, 8) if random.random() < 0.2 else ""
+        if tag in ("h1", "h2") and random.random() < 0.2:
+            plain, linked = "", plain
+        return f"<{tag}>{plain} <a href=/>{linked}</a></{tag}>", f"{plain} {linked}".strip()
+
     furniture = {
         "links": links,
         "heading": lambda: f"<h3>{words('other', 1, 4)}</h3>",
         "short": lambda: f"<p>{words('other', 1, 9)}</p>",
-        "blurb": lambda: f"<p>{words('other', 3, 70)}</p>",
+        "blurb": lambda: "".join(block(tag, "other")[0] for tag in some_tags(3)),
         "comments": lambda: f"<article><h4>name</h4><p>{words('other', 2, 150)}</article>" * 2,
     }
 
     main, article = [], []
-    tags = random.choices(("p", "li", "h2", "blockquote"), (9, 1, 1, 1), k=random.randint(1, 9))
-    for tag in ["h1", *tags] if random.random() < 0.8 else tags:
-        is_long = tag in ("p", "blockquote") and random.random() < 0.75
-        plain = words("main", 10, 150) if is_long else words("main", 1, 12)
-        linked = words("main", 1, 8) if random.random() < 0.2 else ""
-        main.append(f"{plain} {linked}".strip())
-        article.append(f"<{tag}>{plain} <a href=/>{linked}</a></{tag}>")
+    for tag in ["h1", *some_tags(9)] if random.random() < 0.8 else some_tags(9):
+        html, text = block(tag, "main")
+        article.append(html)
+        main.append(text)
         if random.random() < 0.05:
             article.append(f"<div class=advert>{furniture['blurb']()}</div>")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.llm import decision_tree
 from tenderlens.llm.batches import text_udf
+from tenderlens.llm.decision_tree import Split
 from tenderlens.llm.frames import bounded_sample
 from tenderlens.llm.html_blocks import FEATURES, blocks_of
 from tenderlens.llm.labelled_pages import labelled_pages
@@ -30,7 +31,7 @@ class BlockClassifier:
 
     @classmethod
     def train(
-        cls, examples: Iterable[tuple[str, str]], max_depth: int = 8, min_leaf: int = 10
+        cls, examples: Iterable[tuple[str, str]], max_depth: int = 8, min_leaf: int = 5
     ) -> "BlockClassifier":
         """Learn from pairs of HTML and main text. Without any, every block is dropped."""
         tables, labels = [np.empty((0, len(FEATURES)))], []
@@ -39,7 +40,15 @@ class BlockClassifier:
             wanted = set(main_text.split(BLOCK_SEPARATOR))
             tables.append(features)
             labels += (text in wanted for text in texts)
-        return cls(decision_tree.grow(np.vstack(tables), np.array(labels), max_depth, min_leaf))
+        rows, labels = np.vstack(tables), np.array(labels, bool)
+
+        # Where markup tells something, shapes mean something else, so it is asked about first.
+        markup = FEATURES.index("markup")
+        outside, unknown, inside = (
+            decision_tree.grow(rows[chosen], labels[chosen], max_depth, min_leaf)
+            for chosen in (rows[:, markup] == value for value in (-1, 0, 1))
+        )
+        return cls(Split(markup, -0.5, outside, Split(markup, 0.5, unknown, inside)))
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_pages: int = 2000, seed: int = 0) -> "BlockClassifier":
