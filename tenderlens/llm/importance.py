@@ -92,8 +92,10 @@ def classify_quality(
     """:func:`resample` towards the documents whose ``quality`` in ``labels`` is 1.
 
     The raw model counts all documents, and the target is drawn from at most ``max_labels`` labelled
-    ones. These also set k. It is at least the good share of them, and it is raised to cover every
-    document above the weight that best parts good from bad, where losing a good document costs
+    ones. These should be a random sample: a text with many copies, none labelled, weighs little.
+
+    The labels also set k. It is at least their good share, and it is raised to cover every document
+    above the weight that best parts good from bad, where losing a good document costs
     ``cost_of_loss`` times as much as keeping a bad one. If no document is labelled good, there is
     nothing to judge by and all are kept.
     """
@@ -103,16 +105,16 @@ def classify_quality(
     model = ImportanceModel.fit(docs, labelled.where(in_target))
 
     weight = model.log_weight(F.when(~in_target, F.col("text"))).alias("weight")
-    one_row_per_label = (
+    one_per_label = (
         labelled.select("doc_id", "label", in_target.alias("in_target"), weight)
         .groupBy("doc_id", "label", "in_target")
         .agg(F.min("weight").alias("weight"))
         .toArrow()
     )
-    good, seen, weights = (one_row_per_label[c].to_numpy() for c in ("label", "in_target", "weight"))
+    good, seen, weights = (one_per_label[c].to_numpy() for c in ("label", "in_target", "weight"))
     if not seen.any():
         return resample(docs, model, 1.0, seed=seed)
-    level = _best_level(weights[~seen], np.where(good[~seen], cost_of_loss / _HELD_OUT, -1.0))
+    level = _best_level(weights[~seen], good[~seen], cost_of_loss)
     return resample(docs, model, float(good.mean()), level, seed)
 
 
@@ -139,11 +141,18 @@ def _count(docs: DataFrame, buckets: int) -> np.ndarray:
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)
 
 
-def _best_level(weights: np.ndarray, cost_if_dropped: np.ndarray) -> float:
-    """The lowest weight up to which dropping all documents costs least."""
+def _best_level(weights: np.ndarray, is_good: np.ndarray, cost_of_loss: float) -> float:
+    """The weight up to which dropping all documents costs least.
+
+    It lies in a gap between two documents, and the dearer a loss is, the lower in that gap.
+    """
     levels, places = np.unique(weights, return_inverse=True)
-    costs = np.cumsum([0, *np.bincount(places, cost_if_dropped)])
-    return float([-math.inf, *levels][costs.argmin()])
+    cost_if_dropped = np.where(is_good, cost_of_loss / _HELD_OUT, -1.0)
+    n_dropped = np.cumsum([0, *np.bincount(places, cost_if_dropped)]).argmin()
+    if n_dropped == 0:
+        return -math.inf
+    gap = levels[n_dropped - 1 : n_dropped + 1]
+    return float(gap[0] + (gap[-1] - gap[0]) / (1 + cost_of_loss))
 
 
 def _kth_largest_key(keys: DataFrame, k: int) -> float:
