@@ -91,8 +91,8 @@ def format_windows(
         readable("role").alias("role"),
         readable("text").alias("text"),
     )
-    lengths = turns.groupBy("conv_id").count()
-    long_ids = broadcast_if_small(lengths.where(F.col("count") > budget.segment_turns).drop("count"))
+    is_long = F.col("count") > budget.segment_turns
+    long_ids = broadcast_if_small(turns.groupBy("conv_id").count().where(is_long).drop("count"))
     whole = join_matching_nulls(turns, long_ids, ["conv_id"], "anti")
     cut = _cut_into_segments(join_matching_nulls(turns, long_ids, ["conv_id"], "semi"), budget)
 
@@ -139,7 +139,8 @@ def _cut_into_segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     # The last key spreads the copies of one row, which are alike whichever comes first.
     spread = turns.withColumn("origin", F.spark_partition_id())
     numbered = number_rows(spread, spread.columns, "number")
-    extents = numbered.groupBy("conv_id").agg(F.min("number").alias("first"), F.count("*").alias("n"))
+    conversations = numbered.groupBy("conv_id")
+    extents = conversations.agg(F.min("number").alias("first"), F.count("*").alias("n"))
     placed = join_matching_nulls(numbered, broadcast_if_small(extents), ["conv_id"])
 
     turn = F.col("turn")
@@ -148,7 +149,7 @@ def _cut_into_segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     needed_until = F.when(is_system, F.col("n")).otherwise(turn + budget.history_turns)
     last = F.floor(F.least(needed_until, F.col("n") - 1) / budget.segment_turns)
     return (
-        placed.withColumns({"turn": F.col("number") - F.col("first"), "is_unnumbered": F.lit(False)})
+        placed.withColumns({"turn": F.expr("number - first"), "is_unnumbered": F.lit(False)})
         .select(*turns.columns, F.explode(F.sequence(own, last)).alias("segment"))
         .withColumn("is_lent", F.col("segment") != own)
     )

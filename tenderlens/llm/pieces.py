@@ -82,8 +82,9 @@ def encode(docs: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:
 
     def encode_slice(texts: pa.Array) -> pa.StructArray:
         ids = tokenizer.encode(texts)
+        n_tokens = ids.value_lengths().cast(pa.int64())
         restored = pc.equal(tokenizer.decode(ids), texts)
-        return struct_of(ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), round_trip=restored)
+        return struct_of(ids=ids, n_tokens=n_tokens, round_trip=restored)
 
     schema = "ids array<int>, n_tokens long, round_trip boolean"
     return with_fields(docs, text_udf(encode_slice, schema, "text"))

@@ -242,8 +242,8 @@ def _grow(ngrams: pd.DataFrame, root_total: float, settings: TreeSettings) -> Su
     own = (entries["count"] - settings.discount) / context_counts
     inherited = pd.concat([at_root, own]).loc[entries["suffix"]].to_numpy()
 
-    terms = {"own": own, "inherited": inherited, "divergence": own * np.log(own / inherited), "n": 1}
-    nodes = pd.DataFrame(terms).groupby(entries["context"]).sum()
+    terms = {"own": own, "inherited": inherited, "divergence": own * np.log(own / inherited)}
+    nodes = pd.DataFrame(terms).assign(n=1).groupby(entries["context"]).sum()
     backoffs = (1 - nodes["own"]) / (1 - nodes["inherited"])
     divergence = nodes["divergence"] + (1 - nodes["own"]) * np.log(backoffs)
     # By the Bayesian information criterion, each estimate must earn half the log of the tokens.

@@ -132,5 +132,6 @@ def _proximity(words: Words, hits: np.ndarray, addresses: np.ndarray) -> np.ndar
     for distance in range(_NEAR_WORDS, 0, -1):
         for other in (places - distance, places + distance):
             other = other.clip(0, max(len(hits) - 1, 0))
-            closeness[addresses[other] & (words.owners[other] == words.owners[places])] = 1 / distance
+            in_same_text = words.owners[other] == words.owners[places]
+            closeness[addresses[other] & in_same_text] = 1 / distance
     return np.bincount(words.owners[places], closeness, words.n_texts)
