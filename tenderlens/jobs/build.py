@@ -46,7 +46,8 @@ def describe_models(warehouse: Warehouse) -> DataFrame:
         counted = rows.selectExpr("1L", *figures).union(nothing).toDF(*totals)
         return counted.withColumns(dict(zip(keys, map(F.lit, (name, layer, kind)))))
 
-    keys, totals = ("model", "layer", "stored_as"), ("row_count", "total_contracts", "total_value_eur")
+    keys = ("model", "layer", "stored_as")
+    totals = ("row_count", "total_contracts", "total_value_eur")
     of_a_notice = ("bigint(notice_id IS NOT NULL)", "contract_value_eur")
     views = [
         tallies(model.name, "STAGING", "view", warehouse.read_view(model.name), *of_a_notice)

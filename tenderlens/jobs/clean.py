@@ -136,9 +136,10 @@ def reconcile_export(
     unbalanced = account_for(cleaned).where(F.col("data_records") != sum(map(F.col, _FATES)))
     if example := unbalanced.first():
         raise checks.ValidationError(f"records are unaccounted for: {example.asDict()}")
-    malformed = records.where(outcome == MALFORMED)
-    whole = malformed.selectExpr("row_no AS record_id", "file_name", "_malformed_text AS record_text")
-    logger.info("Quarantined %s", write_parquet(whole, quarantine))
+    malformed = records.where(outcome == MALFORMED).selectExpr(
+        "row_no AS record_id", "file_name", "_malformed_text AS record_text"
+    )
+    logger.info("Quarantined %s", write_parquet(malformed, quarantine))
     return account_for(write_parquet(cleaned, output).read(records.sparkSession))
 
 

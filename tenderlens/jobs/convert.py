@@ -75,6 +75,6 @@ def _types_and_ranges(stored: DataFrame, types: Mapping[str, DataType]) -> DataF
         finite = F.when(F.abs(column.cast("double")) < math.inf, column.cast("double"))
         return F.struct(F.lit(name), F.lit(kind.simpleString()), F.min(finite), F.max(finite))
 
-    layout = "array<struct<column_name string, data_type string, min_value double, max_value double>>"
-    described = F.array(*(describe(name, kind) for name, kind in types.items())).cast(layout)
-    return stored.agg(described.alias("columns")).select(F.inline("columns"))
+    layout = "struct<column_name string, data_type string, min_value double, max_value double>"
+    described = F.array(*(describe(name, kind) for name, kind in types.items()))
+    return stored.agg(described.cast(f"array<{layout}>").alias("all")).select(F.inline("all"))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tenderlens.functions.numbers import percent, ratio
+from tenderlens.functions.numbers import percent
 from tenderlens.operators.joins import broadcast_if_small, side_by_side
 from tenderlens.operators.ordering import running_totals
 from tenderlens.plans.cleaning import nans_to_nulls
 from tenderlens.plans.deliveries import EXPORT_BATCH_NO, without_copies
 from tenderlens.profiling.columns import CATEGORICAL_COLUMNS, VALUE_COLUMNS
 from tenderlens.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
-from tenderlens.scratch import checkpoint_as_parquet
+from tenderlens.scratch import checkpoint, checkpoint_as_parquet
 
 _SAMPLE = ["batch_no", "column_name"]
 
@@ -30,26 +30,24 @@ def delivery_drift(export: DataFrame, updates: DataFrame) -> DataFrame:
     base_rows = export.select(F.lit(EXPORT_BATCH_NO).alias("batch_no"), *SOURCE_COLUMNS)
     counts = _value_counts(base_rows.union(without_copies(updates).select(base_rows.columns)))
     is_base, is_filled = F.col("batch_no") == EXPORT_BATCH_NO, F.col("value").isNotNull()
-    sizes = broadcast_if_small(
-        counts.groupBy(*_SAMPLE).agg(
-            F.sum("n").alias("rows"), F.sum(F.when(is_filled, F.col("n")).otherwise(0)).alias("filled")
-        )
-    )
-    base_sizes = sizes.where(is_base).drop("batch_no").toDF("column_name", "base_rows", "base_filled")
-    sizes = broadcast_if_small(sizes.where(~is_base).join(base_sizes, "column_name", "left"))
+    filled = F.sum(F.when(is_filled, F.col("n")).otherwise(0)).alias("filled")
+    sizes = checkpoint(counts.groupBy(*_SAMPLE).agg(F.sum("n").alias("rows"), filled))
+    of_base = sizes.where(is_base).drop("batch_no").toDF("column_name", "base_rows", "base_filled")
+    sizes = broadcast_if_small(sizes.where(~is_base).join(of_base, "column_name", "left"))
 
     values = counts.where(is_filled)
     base_values = values.where(is_base).select("column_name", "value", F.col("n").alias("base_n"))
-    compared = checkpoint_as_parquet(
-        values.where(~is_base).join(base_values, ["column_name", "value"], "left").fillna(0, "base_n")
-    )
-    excess = F.greatest(F.col("n") / F.col("filled") - ratio("base_n", "base_filled"), F.lit(0))
+    compared = values.where(~is_base).join(base_values, ["column_name", "value"], "left")
+    compared = checkpoint_as_parquet(compared.fillna(0, "base_n"))
+    # What one side's shares have in excess, the other's lack, so the delivery's values suffice.
+    excess = F.greatest(F.expr("n / filled - try_divide(base_n, base_filled)"), F.lit(0))
+    is_categorical = F.col("column_name").isin(*CATEGORICAL_COLUMNS)
     overlaps = (
         compared.join(sizes, _SAMPLE)
         .groupBy(*_SAMPLE)
         .agg(
             F.sum(F.when(F.col("base_n") == 0, F.col("n"))).alias("unseen_rows"),
-            F.sum(F.when(F.col("column_name").isin(*CATEGORICAL_COLUMNS), excess)).alias("distance"),
+            F.sum(F.when(is_categorical, excess)).alias("distance"),
         )
     )
     gaps = _largest_gaps(compared, base_values, sizes)

@@ -128,7 +128,7 @@ def value_outliers(raw: DataFrame, limit: float = ROBUST_Z_LIMIT) -> DataFrame:
 
 
 def lot_value_reconciliation(raw: DataFrame) -> DataFrame:
-    """Each notice's value beside the sum of its lots, and its first vendor's percentage of that sum.
+    """Each notice's value beside the sum of its lots, and its first vendor's share of that sum.
 
     The marts credit the first vendor with the whole notice; this shows how far off that is. Values
     are uncapped, and count only if they are finite and positive. Copies of a row are one lot.
@@ -139,7 +139,8 @@ def lot_value_reconciliation(raw: DataFrame) -> DataFrame:
         return F.when(is_positive(F.col(name)) & (F.col(name) < math.inf), F.col(name))
 
     kept = cleaning.filter_cancelled(raw).where(F.col("id_notice_can").isNotNull())
-    lots = cleaning.nans_to_nulls(kept).groupBy(*SOURCE_COLUMNS).agg(F.min("row_no").alias("row_no"))
+    copies = cleaning.nans_to_nulls(kept).groupBy(*SOURCE_COLUMNS)
+    lots = copies.agg(F.min("row_no").alias("row_no"))
     lot_value = known("award_value_euro_fin_1")
     vendors = lots.groupBy("id_notice_can", "win_name").agg(
         F.min("row_no").alias("first_row_no"),

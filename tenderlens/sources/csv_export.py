@@ -135,7 +135,7 @@ class CsvExport:
         """All names of all headers. They are gathered only by those who make a schema of them."""
         return sorted(row.column_name for row in self.columns().collect())
 
-    def column_types(self, extra_types: Mapping[str, DataType] | None = None) -> dict[str, DataType]:
+    def column_types(self, extra_types: Mapping[str, DataType] | None) -> dict[str, DataType]:
         """The source columns, then all unknown ones, which are text unless declared otherwise."""
         declared = {name.lower(): kind for name, kind in (extra_types or {}).items()}
         unknown = (name for name in self.header_names if name not in _SOURCE_TYPES)

@@ -33,7 +33,8 @@ def record_ends(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last_settled = np.maximum.accumulate(np.where(from_outside == from_inside, counts, 0))
     flips = np.cumsum(np.append(0, from_outside & ~from_inside))
     flipped = (flips[1:] - flips[last_settled]) % 2 == 1
-    if_outside, if_inside = (np.append(start, from_outside)[last_settled] for start in (False, True))
+    if_outside = np.append(False, from_outside)[last_settled]
+    if_inside = np.append(True, from_outside)[last_settled]
     return counts[if_outside == flipped], counts[if_inside == flipped]
 
 

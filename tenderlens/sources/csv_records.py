@@ -252,7 +252,7 @@ def _pieces(split: _Split, runs: Iterable[pa.Array]) -> Iterator[pa.RecordBatch]
         waiting = lines[ends.max(initial=0) :]
         line_no, is_inside = line_no + len(lines) - len(waiting), len(waiting) > 0
     if (found := line_no + len(waiting) - split.first_line_no) != split.lines:
-        raise RuntimeError(f"A split of {split.file_name} has {found} lines, and had {split.lines}.")
+        raise RuntimeError(f"{split.file_name}: a split has {found} lines, and had {split.lines}.")
     if waiting:
         ends = np.arange(1, len(waiting) + 1)
         yield piece(waiting, ends if split.left_open == split.never_closed else ends[-1:], line_no)

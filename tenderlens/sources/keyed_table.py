@@ -11,8 +11,9 @@ only their partitions. So the cost of a change follows the partitions that it to
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,11 +86,12 @@ class KeyedTable:
         return self._overlay(self._live(as_of))
 
     def look_up(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows that have the keys of ``wanted``, read from the partitions of those keys only."""
+        """The rows that have the keys of ``wanted``, read from those keys' partitions only."""
         keys = broadcast_if_small(wanted.select(*self.keys))
         parts = {part for (part,) in keys.select(self._partition()).distinct().collect()}
         pieces = [piece for piece in self._live(as_of) if piece.part in parts]
-        return self._newest(join_matching_nulls(self._scan(pieces), keys, self.keys, "semi"), pieces)
+        versions = join_matching_nulls(self._scan(pieces), keys, self.keys, "semi")
+        return self._newest(versions, pieces)
 
     def changes(self, after: int, through: int) -> DataFrame:
         """The newest row of each key that the commits in this range wrote."""
@@ -103,7 +105,7 @@ class KeyedTable:
         pieces = [piece for piece in self._pieces() if piece.commit <= oldest]
         live = _not_in_a_later_snapshot(pieces)
         in_use = {piece[:2] for piece in live}
-        whole = [commit for commit in self._commits() if commit[1] < oldest and commit not in in_use]
+        whole = [(kind, n) for kind, n in self._commits() if n < oldest and (kind, n) not in in_use]
         in_part = [piece for piece in pieces if piece not in live and piece[:2] not in whole]
         return [self._path(*folder) for folder in (*whole, *in_part)]
 
@@ -122,7 +124,7 @@ class KeyedTable:
             _own_folders.discard(path)
 
     def _overlay(self, pieces: Collection[_Piece]) -> DataFrame:
-        """The snapshots' rows with the changes laid over them, unshuffled if the changes are few."""
+        """The snapshots' rows with the changes laid over them, unshuffled if those are few."""
         base = self._scan(p for p in pieces if p.kind == _SNAPSHOTS).drop("_commit")
         if not (pending := [piece for piece in pieces if piece.kind == _CHANGES]):
             return base
@@ -185,20 +187,23 @@ class KeyedTable:
         return StructType.fromJson(layout["schema"]), layout["partitions"]
 
     def _require_unexpired(self, commit: int) -> None:
-        for marker in folders.find(self.spark, self.folder, f"{_CHANGES}/*/{_HORIZON}*"):
-            if commit < int(marker.rpartition(_HORIZON)[2]):
-                raise FileNotFoundError(f"Commit {commit} of {self.folder} has expired.")
+        if any(commit < int(horizon) for *_, horizon in self._entries(_HORIZON)):
+            raise FileNotFoundError(f"Commit {commit} of {self.folder} has expired.")
 
     def _commits(self) -> list[tuple[str, int]]:
-        markers = (path.split("/") for path in folders.find(self.spark, self.folder, f"*/*/{_MARKER}"))
-        return sorted(((kind, int(commit)) for kind, commit, _ in markers), key=lambda pair: pair[1])
+        return sorted(((kind, n) for kind, n, _ in self._entries(_MARKER)), key=itemgetter(1))
 
     def _pieces(self) -> list[_Piece]:
         committed = set(self._commits())
-        found = (path.split("/") for path in folders.find(self.spark, self.folder, f"*/*/{_PART}=*"))
-        pieces = (_Piece(kind, int(n), int(part.split("=")[1])) for kind, n, part in found)
+        pieces = (_Piece(kind, n, int(part)) for kind, n, part in self._entries(f"{_PART}="))
         return [piece for piece in pieces if piece[:2] in committed]
 
+    def _entries(self, prefix: str) -> Iterator[tuple[str, int, str]]:
+        """For what the commits' folders hold under a prefix: kind, commit and rest of the name."""
+        for path in folders.find(self.spark, self.folder, f"*/*/{prefix}*"):
+            kind, commit, name = path.split("/")
+            yield kind, int(commit), name.removeprefix(prefix)
+
     def _path(self, kind: str, commit: int, part: int | None = None) -> str:
         return f"{self.folder}/{kind}/{commit}" + ("" if part is None else f"/{_PART}={part}")
 

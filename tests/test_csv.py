@@ -50,7 +50,8 @@ def test_records_survive_splits_that_cut_through_quoted_fields(spark, tmp_path,
 def test_any_text_is_read_as_by_the_csv_module(spark, tmp_path, split_bytes, lines_per_batch):
     draw = random.Random(split_bytes)
     # The ending closes any open quote, whatever the state before it.
-    texts = ["".join(draw.choices('aé,,"""\n\n', k=250)) + 'x"x\n' for _ in range(split_bytes // 10)]
+    files = range(split_bytes // 10)
+    texts = ["".join(draw.choices('aé,,"""\n\n', k=250)) + 'x"x\n' for _ in files]
     expected = []
     for number, text in enumerate(texts):
         write(tmp_path / f"{number:03}.csv", text)

@@ -71,8 +71,10 @@ def test_merging_one_notice_reads_and_writes_only_its_partition(spark, tmp_path)
         path.write_bytes(b"spoilt for the test, so that reading it would fail")
 
     notices.merge(updates(spark, update(1, 1, 0, win_name="Beta")))
-    assert_same_rows(notices.changes(0, 1).select("vendor_name", "sign"), [("Alpha", -1), ("Beta", 1)])
-    assert {path.parent.name for path in {*tmp_path.rglob("*.parquet")} - {*files}} == {own.parent.name}
+    changes = notices.changes(0, 1).select("vendor_name", "sign")
+    assert_same_rows(changes, [("Alpha", -1), ("Beta", 1)])
+    written = set(tmp_path.rglob("*.parquet")) - set(files)
+    assert {path.parent.name for path in written} == {own.parent.name}
 
 
 def test_deliveries_merge_alike_in_any_order_and_in_parts(spark, odd_dir, tmp_path):

@@ -82,7 +82,7 @@ def assert_reported(report, test, error: float, baseline: float) -> None:
 
 
 @pytest.mark.parametrize("predictor", [SingleBidder, SmeStatus, ContractValue])
-def test_fits_end_only_when_their_loss_has_settled(spark, sample_dir, tmp_path, monkeypatch, predictor):
+def test_fits_end_only_when_the_loss_settles(spark, sample_dir, tmp_path, monkeypatch, predictor):
     fitted = []
     monkeypatch.setattr(credibility.CredibilityModel, "save", lambda model, _: fitted.append(model))
     predictor().train_and_score(model_input(datasets.award_rows(spark, sample_dir)), str(tmp_path))
