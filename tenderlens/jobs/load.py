@@ -11,7 +11,7 @@ from tenderlens.operators.ranking import first_per_group
 from tenderlens.quality import checks
 from tenderlens.scratch import new_folder
 from tenderlens.sources.load_log import LoadLog
-from tenderlens.sources.parquet import read_parquet, write_parquet
+from tenderlens.sources.parquet import count_stored, read_parquet, write_parquet
 from tenderlens.sources.warehouse import Table
 
 logger = logging.getLogger(__name__)
@@ -35,17 +35,17 @@ def with_load_timestamp(rows: DataFrame) -> DataFrame:
 
 def replace_table(rows: DataFrame, table: Table) -> int:
     """Create or replace a table with time-stamped rows, and return their verified number."""
-    expected = rows.count()
+    expected = count_stored(rows)
     table.replace(with_load_timestamp(rows))
-    checks.require_row_count(table.identifier, table.read().count(), expected)
+    checks.require_row_count(table.identifier, count_stored(table.read()), expected)
     return expected
 
 
 def append_rows(rows: DataFrame, table: Table) -> int:
     """Append rows to an existing table, and return their verified number."""
-    before, sent = table.read().count(), rows.count()
+    before, sent = count_stored(table.read()), rows.count()
     table.append(rows)
-    checks.require_row_count(table.identifier, table.read().count(), before + sent)
+    checks.require_row_count(table.identifier, count_stored(table.read()), before + sent)
     logger.info("Appended %d rows to %s", sent, table.identifier)
     return sent
 
@@ -128,7 +128,7 @@ def load_deliveries(updates: DataFrame, table: Table, log: LoadLog) -> list[int]
     for batch_no in pending:
         is_own = F.col("batch_no") == batch_no
         table.replace_partitions(rows.where(is_own), ["batch_no"])
-        found = table.read().where(is_own).count()
+        found = count_stored(table.read().where(is_own))
         checks.require_row_count(f"delivery {batch_no}", found, expected[batch_no])
         added = found - logged.get(batch_no, 0)
         log.record(_log_name(table), {f"{DELIVERY_SOURCE}{batch_no}": added})

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -21,9 +21,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """
     limit = size_limit(table.sparkSession, MAX_BROADCAST_BYTES)
     row_bytes = " + ".join(_size_sql(quoted(field.name), field.dataType) for field in table.schema)
-    size = Observation()
-    stored = checkpoint(table.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
-    return F.broadcast(stored) if (size.get["bytes"] or 0) <= limit else stored
+    # An Observation would do, but it leaves the session unable to serialise Spark ML's models.
+    measured = table.observe("size", F.expr(f"coalesce(sum({row_bytes}), 0)"))
+    stored = checkpoint(measured)
+    table_bytes = measured._jdf.queryExecution().observedMetrics().apply("size").getLong(0)
+    return F.broadcast(stored) if table_bytes <= limit else stored
 
 
 def _size_sql(value: str, data_type: DataType) -> str:

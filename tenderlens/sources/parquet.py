@@ -3,8 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tenderlens import folders
@@ -36,13 +35,17 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType | None = N
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> WrittenFolder:
-    """Replace the content of a folder, creating it if absent, counting the rows as they go."""
-    spark, tally = rows.sparkSession, Observation()
-    counted = clustered(rows, partition_by).observe(tally, F.count("*").alias("rows"))
+    """Replace the content of a folder, creating it if absent, and count what it then holds."""
+    spark = rows.sparkSession
     with default_settings(spark, WIDE_ROW_SETTINGS):
-        counted.write.parquet(folder, "overwrite", list(partition_by))
-    size = folders.size_in_bytes(spark, folder)
-    return WrittenFolder(folder, rows.schema, tally.get["rows"], size)
+        clustered(rows, partition_by).write.parquet(folder, "overwrite", list(partition_by))
+    stored_rows = count_stored(read_parquet(spark, folder, rows.schema))
+    return WrittenFolder(folder, rows.schema, stored_rows, folders.size_in_bytes(spark, folder))
+
+
+def count_stored(rows: DataFrame) -> int:
+    """Count the rows of a scan in one stage, without the shuffle that ``count`` adds."""
+    return rows.select()._jdf.queryExecution().toRdd().count()
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
