@@ -10,7 +10,6 @@ A leaf that many rows or many queries share is cut into a grid of bounded blocks
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +53,7 @@ def nearest_neighbours(
 
     Both tables have a ``vec_id`` and an ``embedding``; other columns are ignored. The score is the
     exact cosine in double precision, ranks start at 1, and ties go to the smaller id. A row with
-    the query's own id is no candidate.
+    the query's own id is no candidate. A query gets fewer than ``k`` rows only if no more exist.
 
     Rows take no part if their id is null, if their vector is null, zero or has a null or non-finite
     component, or if its length is not the commonest one. Rows that share an id count as one, with
@@ -67,13 +66,14 @@ def nearest_neighbours(
     vectors, queries = vectors.where(has_that_length), queries.where(has_that_length)
 
     sample = bounded_sample(vectors, "vec_id", search.sample_rows, total, search.seed).toArrow()
+    sample = sample.take(np.unique(sample["vec_id"], return_index=True)[1])
     # Leaves of about twice the root of the row count balance finding leaves against scoring them.
     depth = math.ceil(math.log2(max(2, min(math.sqrt(total) / 2, len(sample) / 8))))
     forest = Forest.grow(_unit(sample["embedding"], dimensions), search.n_trees, depth, search.seed)
     n_leaves = search.leaves_per_query or _leaves_for_recall(vectors, queries, k, forest, search)
 
     def best_leaves(block: np.ndarray) -> list[list[int]]:
-        return [list(islice(forest.visit(query), n_leaves)) for query in block]
+        return [forest.best_leaves(query, n_leaves, min_rows=k + 1) for query in block]
 
     def rerank(block: pa.Table) -> pa.Table:
         asking = block["is_query"]

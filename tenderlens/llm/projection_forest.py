@@ -17,6 +17,7 @@ class Forest:
 
     normals: np.ndarray  # by tree, node and dimension
     offsets: np.ndarray  # by tree and node
+    sizes: np.ndarray  # by tree and leaf, the points of the sample that it holds
 
     @classmethod
     def grow(cls, sample: np.ndarray, n_trees: int, depth: int, seed: int) -> "Forest":
@@ -27,10 +28,12 @@ class Forest:
         random = np.random.default_rng(seed)
         normals = 1e-4 * random.standard_normal((n_trees, 2**depth, sample.shape[1]), np.float32)
         offsets = np.zeros((n_trees, 2**depth))
+        sizes = np.zeros((n_trees, 2**depth), np.int64)
         pending = [(tree, 1, sample) for tree in range(n_trees)]
         while pending:
             tree, node, points = pending.pop()
             if node >= 2**depth:
+                sizes[tree, node - 2**depth] = len(points)
                 continue
             normal = normals[tree, node]
             if len(points):
@@ -40,7 +43,7 @@ class Forest:
             offsets[tree, node] = np.median(projections) if len(points) else 0.0
             right = projections > offsets[tree, node]
             pending += [(tree, 2 * node, points[~right]), (tree, 2 * node + 1, points[right])]
-        return cls(normals, offsets)
+        return cls(normals, offsets, sizes)
 
     @property
     def dimensions(self) -> int:
@@ -56,6 +59,16 @@ class Forest:
             nodes = 2 * nodes + (projections > self.offsets[trees, nodes])
         return (trees * width + nodes - width).astype(np.int32)
 
+    def best_leaves(self, query: np.ndarray, count: int, min_rows: int) -> list[int]:
+        """The first ``count`` leaves to visit, and more until they surely hold ``min_rows``."""
+        chosen, rows_by_tree = [], [0] * len(self.sizes)
+        for leaf in self.visit(query):
+            chosen.append(leaf)
+            rows_by_tree[leaf // self.sizes.shape[1]] += self.sizes.item(leaf)
+            if len(chosen) >= count and max(rows_by_tree) >= min_rows:
+                break
+        return chosen
+
     def visit(self, query: np.ndarray) -> Iterator[int]:
         """The leaves of all trees, most promising first.
 

@@ -72,6 +72,11 @@ def test_the_queue_starts_at_a_vectors_own_leaves_and_reaches_all():
     assert visited[:3] == list(leaves[0]) and sorted(visited) == list(range(48))
 
 
+def test_a_search_goes_on_until_it_has_enough_candidates(spark):
+    vectors = np.random.default_rng(5).normal(size=(7, 3))
+    assert search(spark, vectors, 1, leaves_per_query=1).count() == 7 * 5
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (1, [3e300, 4e300]), (2, [-1e-300, 0.0]), (1, [0.0, 1.0])] * 2
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0]]
