@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tenderlens.llm.batches import Words, scramble, summarise_texts, text_udf
 from tenderlens.llm.frames import sample_labels, uniform_draw
 from tenderlens.operators.ordering import running_totals
-from tenderlens.scratch import checkpoint
+from tenderlens.scratch import checkpoint, checkpoint_as_parquet
 
 # The share of good documents that is left out of the target, to see how unseen ones score.
 _HELD_OUT = 0.25
@@ -100,7 +100,7 @@ def classify_quality(
     nothing to judge by and all are kept.
     """
     sample = sample_labels(labels, "quality", max_labels, seed)
-    labelled = docs.select("doc_id", "text").join(sample, "doc_id")
+    labelled = checkpoint_as_parquet(docs.select("doc_id", "text").join(sample, "doc_id"))
     in_target = F.col("label") & (uniform_draw(seed, "hold out", "doc_id") > _HELD_OUT)
     model = ImportanceModel.fit(docs, labelled.where(in_target))
 
