@@ -3,9 +3,6 @@
 Nothing else in the library imports this package. Its README describes each operator.
 """
 
-import sys
+from tenderlens.session import send_with_tasks
 
-from pyspark import cloudpickle
-
-# The code that tasks run travels with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
