@@ -81,8 +81,8 @@ def format_windows(
     sums ``count_tokens`` over the formatted turns.
 
     Rows are ordered by ``turn`` with nulls last, and then by role and text. Repeated rows are
-    repeated turns. A null role or text is empty, and rows without a ``conv_id`` form one
-    conversation. Other columns are ignored.
+    repeated turns. A null role or text is empty, and rows without a ``conv_id``, an integer, form
+    one conversation. Other columns are ignored, and an empty table gives no windows.
     """
     turns = turns.select(
         F.col("conv_id").cast("long"),

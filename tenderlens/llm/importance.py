@@ -67,7 +67,8 @@ def resample(
 
     Adds ``log_weight``, ``gumbel_key`` and ``kept``, replacing columns of the same names. The noise
     depends on the seed, ``doc_id`` and ``text`` alone, either of which may be null. So reruns
-    agree, and repeated rows stay or go together, even if that keeps more than k.
+    agree, and repeated rows stay or go together, even if that keeps more than k. An empty table
+    gives an empty result.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"The share to keep must be between 0 and 1, not {share}.")

@@ -73,7 +73,8 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier) -> DataFram
 
     Character references are decoded, white space within a block becomes one space, and the kept
     blocks are joined in page order by an empty line. A null or empty page, or one of which nothing
-    is kept, gives the empty text. Broken markup never fails a page. Rows are independent.
+    is kept, gives the empty text. Broken markup never fails a page. Rows are independent, so
+    repeated ones stay repeated, and an empty table gives an empty result.
     """
     extracted = pages.withColumn("text", text_udf(classifier.main_texts, "string", "html"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

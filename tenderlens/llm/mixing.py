@@ -46,6 +46,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     A source's taken words miss its target by at most half of one document. A null source is a
     source like any other; one without words or without a positive weight is not taken. Rows with
     the same ``doc_id``, ``text`` and ``source`` are drawn together, as if they were one document.
+    An empty table gives an empty result.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     draw = uniform_draw(mix.seed, "mix", "doc_id", "text")

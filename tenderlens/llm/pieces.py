@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.batches import bytes_of, cut_bytes, struct_of, text_udf
+from tenderlens.llm.batches import bytes_of, cut_bytes, limit_batch_bytes, struct_of, text_udf
 from tenderlens.llm.frames import with_fields
 from tenderlens.llm.piece_model import BYTE, CONTROL, UNKNOWN, PieceModel
 from tenderlens.llm.transducer import SPACE_MARK, Lexicon, Normaliser
@@ -77,7 +77,8 @@ def encode(docs: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:
     ``ids`` are those that SentencePiece gives, and ``n_tokens`` is their number. Control strings
     such as ``</s>`` are ordinary text. ``round_trip`` tells whether decoding the ids restores the
     text; it fails only where the model itself loses something, as with a literal U+2581, which it
-    reads as a space. A null text is encoded like an empty one, to no ids. Rows are independent.
+    reads as a space. A null text is encoded like an empty one, to no ids. Rows are independent,
+    so repeated ones stay repeated, and an empty table gives an empty result.
     """
 
     def encode_slice(texts: pa.Array) -> pa.StructArray:
@@ -100,6 +101,7 @@ def decode(encoded: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:
     def decode_batch(ids: pa.Array) -> pa.Array:
         return tokenizer.decode(ids)
 
+    limit_batch_bytes(encoded.sparkSession)
     return encoded.withColumn("text", F.arrow_udf(decode_batch, "string")("ids"))
 
 

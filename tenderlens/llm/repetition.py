@@ -48,7 +48,7 @@ def measure_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules
     - ``base_failed``: too few words, or too many repeat words. ``kept``: no rule at all is broken.
 
     Every row is judged on its own, repeated rows too. A null or blank text measures zero
-    throughout, and fails for want of words.
+    throughout, and fails for want of words. An empty table gives an empty result.
     """
     lengths = sorted(rules.max_ngram_coverage)
     limits = {"dup_line_coverage": rules.max_line_coverage}

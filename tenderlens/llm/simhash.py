@@ -62,7 +62,8 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
 
     Null and blank texts have the fingerprint zero, and link like any other. Repeated rows are
     returned as often as they come. A null id takes part but names no component, so a component
-    that has no other gets a null ``component_id``. Other columns are ignored.
+    that has no other gets a null ``component_id``. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     return _members(docs, method).select("doc_id", "fingerprint", "component_id")
 
@@ -71,7 +72,8 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
     """Keep exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
 
     It is the row with the smallest ``doc_id``, nulls last. Between rows that share this id, their
-    content decides, so reruns agree.
+    content decides, so reruns agree. Null and blank texts are one group. An empty table gives an
+    empty result.
     """
     is_keeper, is_repeated = F.col("is_keeper"), F.col("count") > 1
     contested = broadcast_if_small(

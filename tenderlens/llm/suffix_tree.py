@@ -148,7 +148,8 @@ class LanguageModel:
 
         ``n_tokens`` includes the end, so a null or blank text has one. ``n_known`` of them occur
         among the ``train_tokens``. ``score`` is the log10 probability of the whole text, and
-        ``base_score`` is that of the root alone. Rows need no id, and may be repeated.
+        ``base_score`` is that of the root alone. Rows need no id, and may be repeated. An empty
+        table gives an empty result.
         """
         name = unused_name(docs)
         schema = "n_tokens long, frequent_score double, context_gain double, rare_words array<long>"

@@ -94,7 +94,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score`` from 0 to 1, and ``predicted``, replacing columns of the same names.
 
-        The whole ``text`` is the only input, and null reads as empty. Rows are independent.
+        The whole ``text`` is the only input, and null reads as empty. Rows are independent, so
+        equal texts tie, and an empty table gives an empty result.
         """
         if self.trees is None:
             scored = docs.withColumn("score", F.lit(self.base_rate))

@@ -60,3 +60,8 @@ def test_without_good_labels_all_rows_are_kept(spark):
     judged = classify_quality(docs, frame(spark, "doc_id long, quality int", [(0, 0), (99, 1)]))
     corpus.assert_own_columns_survive(judged)
     assert judged.where("kept").count() == len(ODD_TEXTS)
+
+
+def test_an_empty_table(spark):
+    labels = frame(spark, "doc_id long, quality int", [(0, 1)])
+    assert classify_quality(documents(spark, []), labels).isEmpty()

@@ -77,3 +77,8 @@ def test_a_budget_beyond_all_caps_takes_every_row_as_often_as_allowed(spark):
     mixed = mix_sources(clashing, weights, Mix(budget=50, max_epochs=2))
     corpus.assert_own_columns_survive(mixed)
     assert_same_rows(mixed.select("doc_id", "epoch"), [(i, e) for i in (1, 1, 2) for e in (0, 1)])
+
+
+def test_an_empty_table(spark):
+    docs = frame(spark, COLUMNS, [])
+    assert plan_mix(docs, cycling_weights(docs, (1, 2, 3))).isEmpty()

@@ -104,3 +104,7 @@ def test_any_ids_can_be_decoded(spark, tokenizer):
     cases.append(([0, None, -1, 32_000], pieces.UNKNOWN_SURFACE * 4))
     decoded = pieces.decode(frame(spark, "ids array<int>, expected string", cases), tokenizer)
     assert all(row.text == row.expected for row in decoded.collect())
+
+
+def test_an_empty_table(spark, tokenizer):
+    assert pieces.decode(pieces.encode(documents(spark, []), tokenizer), tokenizer).collect() == []

@@ -90,3 +90,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(corpus.with_clashing_columns(docs, ["fingerprint", "text_hash"]))
     corpus.assert_own_columns_survive(kept)
     assert_same_rows(kept.select("doc_id", "text"), staying)
+
+
+def test_an_empty_table(spark):
+    assert near_duplicate_groups(documents(spark, [])).isEmpty()
