@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training mix, in five stages.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and
-read back, so that no lost executor costs more than a part of one stage.
+read back, so that no lost executor costs more than a part of one stage. All stages but the last
+return rows of their input unchanged, whatever columns they have. An empty input stays empty.
 
     spark-submit --py-files tenderlens.zip corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
