@@ -20,6 +20,11 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def sql_text(text: str) -> str:
+    """Any text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends; Spark's trim only knows the space."""
     return F.btrim(text, F.lit(WHITE_SPACE))

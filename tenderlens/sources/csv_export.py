@@ -7,6 +7,7 @@ it is joined to the file's records and tells each of them where to find which co
 import re
 from collections.abc import Mapping, Sequence
 from functools import cache, cached_property
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import DataType, NumericType, StringType
 
 from tenderlens.functions.dates import parse_short_date
 from tenderlens.functions.numbers import parse_number
-from tenderlens.functions.text import quoted
+from tenderlens.functions.text import quoted, sql_text
 from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.positions import close_gaps
 from tenderlens.operators.ranking import first_per_group
@@ -205,22 +206,15 @@ class CsvExport:
         """The data records with the named fields as text columns, and their surplus of fields."""
         wanted = F.lit(list(names)).cast("array<string>")
         places = F.transform(wanted, lambda name: F.array_position("names", name) - 1)
+        tokens = ", ".join(map(sql_text, self._null_tokens)) or "NULL"
 
-        def field_at(place: Column) -> Column:
-            text = F.get("fields", place)
-            return F.when(~text.isin(self._null_tokens), text)
+        def text_of(number: int, name: str) -> str:
+            field = f"get(fields, places[{number}])"
+            return f"if({field} IN ({tokens}), NULL, {field}) AS {quoted(stored_name(name))}"
 
-        return (
-            self._with_layout(places.cast("array<int>").alias("places"))
-            .withColumn("texts", F.transform("places", field_at))
-            .selectExpr(
-                "record_id",
-                "file_name",
-                "record_text",
-                "_surplus",
-                *(f"texts[{i}] AS {quoted(stored_name(name))}" for i, name in enumerate(names)),
-            )
-        )
+        placed = self._with_layout(places.cast("array<int>").alias("places"))
+        texts = starmap(text_of, enumerate(names))
+        return placed.selectExpr("record_id", "file_name", "record_text", "_surplus", *texts)
 
 
 def rows_of(parsed_records: DataFrame) -> DataFrame:

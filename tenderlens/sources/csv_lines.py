@@ -25,10 +25,12 @@ def record_ends(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     A line either settles the state, whichever it starts in, or keeps it, or flips it. So the state
     after a line is that after the last settling line, flipped once for each flipping line since.
     """
-    from_outside, from_inside = (
-        pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
-        for pattern in _ENDS_INSIDE
-    )
+    has_quote = pc.match_substring_regex(lines, '"').to_numpy(zero_copy_only=False)
+    with_quotes = lines.filter(has_quote)
+    from_outside, from_inside = np.zeros(len(lines), bool), np.ones(len(lines), bool)
+    for ends_inside, pattern in zip((from_outside, from_inside), _ENDS_INSIDE):
+        ends_inside[has_quote] = pc.match_substring_regex(with_quotes, pattern)
+
     counts = np.arange(1, len(lines) + 1)
     last_settled = np.maximum.accumulate(np.where(from_outside == from_inside, counts, 0))
     flips = np.cumsum(np.append(0, from_outside & ~from_inside))

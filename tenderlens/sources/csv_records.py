@@ -20,6 +20,7 @@ from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -91,7 +92,8 @@ def read_files(spark: SparkSession, path: str, in_parts: bool = False) -> CsvFil
     counted = summaries.withColumn("has_header", has_header).drop("first_line").collect()
     splits = _chain(counted, partial(_file_name, folders.absolute_path(spark, path), in_parts))
 
-    assemble = partial(_assemble, splits=splits)
+    shared = spark.sparkContext.broadcast({key: tuple(split) for key, split in splits.items()})
+    assemble = partial(_assemble, splits=shared)
 
     def pieces(of_lines: DataFrame) -> DataFrame:
         return of_lines.select("split", "line").mapInArrow(assemble, _PIECE_SCHEMA)
@@ -187,18 +189,17 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The first line of a file is kept, if it is a whole record.
     """
     for _, runs in _runs(batches):
-        summary, lines, closed = None, 0, [0, 0]
+        summary, open_lines = None, [0, 0]
         for run in runs:
-            ends = record_ends(run["line"])
+            ends_by_state = record_ends(run["line"])
             if summary is None:
-                (summary,) = run.slice(0, 1).to_pylist()
-                is_header = summary["offset"] == 0 and 1 in ends[0]
+                summary = run.slice(0, 1).to_pylist()[0] | {"lines": 0, "open_lines": open_lines}
+                is_header = summary["offset"] == 0 and 1 in ends_by_state[0]
                 summary["first_line"] = summary["line"] if is_header else None
-            for start in (0, 1):
-                if len(own_ends := ends[closed[start] < lines if lines else start]):
-                    closed[start] = lines + int(own_ends[-1])
-            lines += len(run)
-        summary |= {"lines": lines, "open_lines": [lines - count for count in closed]}
+            for starts_inside, so_far in enumerate(open_lines):
+                ends = ends_by_state[so_far > 0 if summary["lines"] else starts_inside]
+                open_lines[starts_inside] = len(run) + (-int(ends[-1]) if len(ends) else so_far)
+            summary["lines"] += len(run)
         yield pa.RecordBatch.from_pylist([summary], _SUMMARY_SCHEMA)
 
 
@@ -218,13 +219,11 @@ def _chain(counted: Sequence[Row], name_of: Callable[[str], str]) -> dict[int, _
     return splits
 
 
-def _assemble(
-    batches: Iterator[pa.RecordBatch], splits: Mapping[int, _Split]
-) -> Iterator[pa.RecordBatch]:
+def _assemble(batches: Iterator[pa.RecordBatch], splits: Broadcast) -> Iterator[pa.RecordBatch]:
     for key, runs in _runs(batches):
-        if key not in splits:
+        if key not in splits.value:
             raise RuntimeError("The export changed while it was being read.")
-        yield from _pieces(splits[key], (run["line"] for run in runs))
+        yield from _pieces(_Split(*splits.value[key]), (run["line"] for run in runs))
 
 
 def _pieces(split: _Split, runs: Iterable[pa.Array]) -> Iterator[pa.RecordBatch]:

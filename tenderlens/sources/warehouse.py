@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens import folders, scratch
-from tenderlens.functions.text import quoted
+from tenderlens.functions.text import quoted, sql_text
 from tenderlens.session import WIDE_ROW_SETTINGS, default_settings
 from tenderlens.sources import parquet
 
@@ -117,6 +117,6 @@ class Warehouse:
     def _create_namespace(self, namespace: str) -> str:
         """Create a layer's namespace if absent, and return the layer's folder."""
         folder = f"{folders.qualified(self.spark, self.root)}/{namespace.lower()}"
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION '{location}'")
+        location = sql_text(folder)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {location}")
         return folder
