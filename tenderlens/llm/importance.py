@@ -4,10 +4,14 @@ Two generative models, bags of hashed words and word pairs, are counted from a t
 from the raw one. A document weighs the ratio of its likelihoods under them. Adding Gumbel noise to
 the log weights and keeping the top k samples k documents by weight, without replacement.
 
+Each word pair also counts by its shape. Shapes are few, so even a small target shows how good text
+is capitalised and punctuated, and that carries over to words and languages that it lacks.
+
 Texts are never shuffled: tasks pass on one count per bucket, and one key per document.
 """
 
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.batches import Words, scramble, summarise_texts, text_udf
+from tenderlens.llm.batches import Words, bytes_of, scramble, summarise_texts, text_udf
 from tenderlens.llm.frames import sample_labels, uniform_draw
 from tenderlens.operators.ordering import running_totals
 from tenderlens.scratch import checkpoint, checkpoint_as_parquet
@@ -24,6 +28,12 @@ from tenderlens.scratch import checkpoint, checkpoint_as_parquet
 # The share of good documents that is left out of the target, to see how unseen ones score.
 _HELD_OUT = 0.25
 
+# What each byte is in a shape: a capital, a digit, a sign that stands for itself, or other text.
+_BYTE_SHAPES = np.full(256, ord("a"))
+_BYTE_SHAPES[list(string.ascii_uppercase.encode())] = ord("A")
+_BYTE_SHAPES[list(string.digits.encode())] = ord("0")
+_BYTE_SHAPES[list(string.punctuation.encode())] = list(string.punctuation.encode())
+
 
 @dataclass(frozen=True)
 class ImportanceModel:
@@ -120,13 +130,23 @@ def classify_quality(
 
 
 def _hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every word and word pair, and the place of the text that each belongs to."""
+    """The bucket of every word, word pair and shape of a pair, and the place of each one's text."""
     words = Words.of(texts)
-    singles = words.hashes()
+    singles, shapes = words.hashes(), _shapes(words)
     adjacent = words.owners[1:] == words.owners[:-1]
+    is_echo = words.ids[1:] == words.ids[:-1]
     pairs = (scramble(singles[:-1]) + singles[1:])[adjacent]
-    ngrams = (np.concatenate([singles, pairs]) % np.uint64(buckets)).astype(np.int64)
-    return ngrams, np.concatenate([words.owners, words.owners[1:][adjacent]])
+    pair_shapes = scramble((shapes[:-1] << 17 | shapes[1:] << 1 | is_echo)[adjacent])
+    ngrams = (np.concatenate([singles, pairs, pair_shapes]) % np.uint64(buckets)).astype(np.int64)
+    pair_owners = words.owners[1:][adjacent]
+    return ngrams, np.concatenate([words.owners, pair_owners, pair_owners])
+
+
+def _shapes(words: Words) -> np.ndarray:
+    """For each word, the shapes of its first and its last byte, in 16 bits."""
+    data, offsets = bytes_of(words.vocabulary)
+    first, last = _BYTE_SHAPES[data[offsets[:-1]]], _BYTE_SHAPES[data[offsets[1:] - 1]]
+    return (first << 8 | last)[words.ids]
 
 
 def _count(docs: DataFrame, buckets: int) -> np.ndarray:

@@ -52,7 +52,22 @@ def test_good_documents_are_kept_and_bad_ones_go_on_unseen_labels(spark, sample_
     judged = classify_quality(docs, labels.where(~is_unseen))
     unseen = judged.join(labels.where(is_unseen), "doc_id")
     kept = dict(unseen.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[1] >= 0.97 and kept[0] <= 0.4
+    assert kept[1] >= 0.99 and kept[0] <= 0.15
+
+
+def test_junk_is_told_by_its_shape_even_in_words_that_no_corpus_has(spark):
+    # Made-up junk: shouted, cut up like a menu, and stuttered.
+    spoilers = [lambda w: f"{w.upper()}!", lambda w: f"{w} |", lambda w: f"{w} {w} {w}"]
+    draw = Random(7)
+    good = [prose(draw, 80) for _ in range(200)]
+    junk = [" ".join(map(spoil, text.split())) for spoil in spoilers for text in good[:10]]
+    model = ImportanceModel.fit(documents(spark, good + junk), documents(spark, good))
+
+    unseen = [f"qx{word}" for word in prose(draw, 80).split()]
+    texts = [" ".join(map(spoil, unseen)) for spoil in (str, *spoilers)]
+    weighed = documents(spark, texts).select("doc_id", model.log_weight("text"))
+    clean, *spoilt = (weight for _, weight in sorted(weighed.collect()))
+    assert clean > max(spoilt) + 30
 
 
 def test_without_good_labels_all_rows_are_kept(spark):
