@@ -8,7 +8,7 @@ and the turns just before it.
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice, pairwise
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -19,14 +19,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenderlens.llm import chat_template
 from tenderlens.llm.batches import limit_batch_bytes, readable, slices
-from tenderlens.operators.joins import broadcast_if_small, join_matching_nulls
+from tenderlens.operators.joins import broadcast_if_small, join_matching_nulls, stack
 from tenderlens.operators.ordering import number_rows
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
-_WINDOW_SCHEMA = pa.schema(
+_WINDOW = pa.struct(
     {
-        "conv_id": pa.int64(),
         "first_turn": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})),
@@ -35,6 +34,9 @@ _WINDOW_SCHEMA = pa.schema(
         "over_budget": pa.bool_(),
     }
 )
+_SEGMENT_SCHEMA = pa.schema(
+    {"conv_id": pa.int64(), "segment": pa.int64(), "windows": pa.list_(_WINDOW)}
+)
 _DIGEST_SCHEMA = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -84,6 +86,18 @@ def format_windows(
     repeated turns. A null role or text is empty, and rows without a ``conv_id``, an integer, form
     one conversation. Other columns are ignored, and an empty table gives no windows.
     """
+    return format_segments(turns, count_tokens, budget).select("conv_id", F.inline("windows"))
+
+
+def format_segments(
+    turns: DataFrame,
+    count_tokens: Callable[[pa.Array], np.ndarray],
+    budget: WindowBudget = WindowBudget(),
+) -> DataFrame:
+    """The result of :func:`format_windows` as one list of ``windows`` per ``segment``, from 0.
+
+    A segment ``is_whole`` if it is the only one of its conversation.
+    """
     turns = turns.select(
         F.col("conv_id").cast("long"),
         F.col("turn").isNull().alias("is_unnumbered"),
@@ -96,32 +110,37 @@ def format_windows(
     whole = join_matching_nulls(turns, long_ids, ["conv_id"], "anti")
     cut = _cut_into_segments(join_matching_nulls(turns, long_ids, ["conv_id"], "semi"), budget)
 
-    entry = F.struct("is_unnumbered", "turn", "role", "text", "is_lent")
-    segments = (
-        whole.withColumns({"segment": F.lit(0), "is_lent": F.lit(False)})
-        .unionByName(cut)
-        .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list(entry)).alias("turns"))
-    )
-
     def to_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _SEGMENTS_PER_STEP):
                 step = batch.slice(start, _SEGMENTS_PER_STEP).to_pylist()
-                windows = list(_windows(step, count_tokens, budget))
-                yield pa.RecordBatch.from_pylist(windows, _WINDOW_SCHEMA)
+                windowed = list(_windowed(step, count_tokens, budget))
+                yield pa.RecordBatch.from_pylist(windowed, _SEGMENT_SCHEMA)
+
+    def formatted(rows: DataFrame, is_whole: bool) -> DataFrame:
+        entry = F.struct("is_unnumbered", "turn", "role", "text", "is_lent")
+        return (
+            rows.groupBy("conv_id", "segment")
+            .agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+            .mapInArrow(to_windows, from_arrow_schema(_SEGMENT_SCHEMA))
+            .withColumn("is_whole", F.lit(is_whole))
+        )
 
     limit_batch_bytes(turns.sparkSession)
-    return segments.mapInArrow(to_windows, from_arrow_schema(_WINDOW_SCHEMA))
+    whole = whole.withColumns({"segment": F.lit(0), "is_lent": F.lit(False)})
+    # The flag is a constant on either side, so a filter on it spares the work of the other side.
+    return formatted(whole, is_whole=True).union(formatted(cut, is_whole=False))
 
 
-def read_back(windows: DataFrame) -> DataFrame:
-    """Digest what the windows of each conversation hold, to prove that formatting lost nothing.
+def read_back(segments: DataFrame) -> DataFrame:
+    """Digest each conversation in :func:`format_segments`, to prove that formatting lost nothing.
 
     ``n_turns`` and ``turns_sha256`` cover the new turns, each as role, newline, text and newline.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans.
-    ``formatted_chars`` and ``n_windows`` measure the windows. SHA-256 is sequential, so the windows
-    of a conversation stream through one task, which holds one batch of them at a time.
+    ``formatted_chars`` and ``n_windows`` measure the windows.
+
+    A whole conversation is digested where it lies. SHA-256 is sequential, so the segments of any
+    other stream through one task, which holds one batch of them at a time.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +149,9 @@ def read_back(windows: DataFrame) -> DataFrame:
         while step := list(islice(digests, _SEGMENTS_PER_STEP)):
             yield pa.RecordBatch.from_pylist(step, _DIGEST_SCHEMA)
 
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return in_order.mapInArrow(digest, from_arrow_schema(_DIGEST_SCHEMA))
+    cut = segments.where("NOT is_whole").repartition("conv_id")
+    sides = [segments.where("is_whole"), cut.sortWithinPartitions("conv_id", "segment")]
+    return stack(side.mapInArrow(digest, from_arrow_schema(_DIGEST_SCHEMA)) for side in sides)
 
 
 def _cut_into_segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
@@ -155,7 +175,7 @@ def _cut_into_segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     )
 
 
-def _windows(
+def _windowed(
     segments: Sequence[dict], count_tokens: Callable[[pa.Array], np.ndarray], budget: WindowBudget
 ) -> Iterator[dict]:
     all_turns = [turn for segment in segments for turn in segment["turns"]]
@@ -166,19 +186,22 @@ def _windows(
 
     bounds = pairwise(np.cumsum([0, *(len(segment["turns"]) for segment in segments)]))
     for segment, (low, high) in zip(segments, bounds):
-        turns, tokens = segment["turns"], all_tokens[low:high]
-        n_lent = sum(turn["is_lent"] for turn in turns)
-        opens_conversation = segment["segment"] == 0 or turns[0]["turn"] == 0
-        has_system = opens_conversation and turns[0]["role"] == SYSTEM
-        for repeated, new in _spans(tokens, n_lent, has_system, budget):
-            n_tokens = int(tokens[[*repeated, *new]].sum())
-            yield {
-                "conv_id": segment["conv_id"],
-                "first_turn": segment["segment"] * budget.segment_turns + new.start - n_lent,
-                **_join_turns([turns[i] for i in repeated], [turns[i] for i in new]),
-                "n_tokens": n_tokens,
-                "over_budget": n_tokens > budget.max_tokens,
-            }
+        yield segment | {"windows": list(_windows(segment, all_tokens[low:high], budget))}
+
+
+def _windows(segment: dict, tokens: np.ndarray, budget: WindowBudget) -> Iterator[dict]:
+    turns = segment["turns"]
+    n_lent = sum(turn["is_lent"] for turn in turns)
+    opens_conversation = segment["segment"] == 0 or turns[0]["turn"] == 0
+    has_system = opens_conversation and turns[0]["role"] == SYSTEM
+    for repeated, new in _spans(tokens, n_lent, has_system, budget):
+        n_tokens = int(tokens[[*repeated, *new]].sum())
+        yield {
+            "first_turn": segment["segment"] * budget.segment_turns + new.start - n_lent,
+            **_join_turns([turns[i] for i in repeated], [turns[i] for i in new]),
+            "n_tokens": n_tokens,
+            "over_budget": n_tokens > budget.max_tokens,
+        }
 
 
 def _spans(
@@ -211,10 +234,10 @@ def _join_turns(repeated: Sequence[dict], new: Sequence[dict]) -> dict:
     return {"text": text, "loss_spans": loss_spans, "n_repeated": len(repeated)}
 
 
-def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
+def _digest(conv_id: int | None, segments: Iterator[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
-    for window in windows:
+    for window in chain.from_iterable(segment["windows"] for segment in segments):
         counts["n_windows"] += 1
         counts["formatted_chars"] += len(window["text"])
         for role, text in chat_template.parse(window["text"])[window["n_repeated"] :]:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tenderlens.llm import chat_template
-from tenderlens.llm.chat import WindowBudget, format_windows, read_back
+from tenderlens.llm.chat import WindowBudget, format_segments, format_windows, read_back
 from tenderlens.llm.chat_template import CONTROL_STRINGS, escape, parse, unescape
 from tests.builders import frame
 from tests.comparison import assert_same_rows
@@ -20,14 +20,14 @@ COLUMNS = "conv_id long, turn long, role string, text string"
 HOSTILE = [*CONTROL_STRINGS, *map(escape, CONTROL_STRINGS), "\\", "<", "[", "|end|>", "/s>", "😀"]
 
 
-def windows_of(spark, rows, **budget):
+def windows_of(spark, rows, formatter=format_windows, **budget):
     """Format with a tokenizer to which each dot is a token."""
 
     def count_dots(texts) -> np.ndarray:
         return np.array([text.count(".") for text in texts.to_pylist()])
 
     turns = with_clashing_columns(frame(spark, COLUMNS, rows), ["segment", "number"])
-    return format_windows(turns.repartition(3), count_dots, WindowBudget(**budget))
+    return formatter(turns.repartition(3), count_dots, WindowBudget(**budget))
 
 
 def digests(rows) -> list[tuple]:
@@ -84,10 +84,11 @@ def test_odd_conversations_are_read_back_exactly(spark, at_scale, segment_turns)
         conv_id, turn = draw.choice([0, None, draw.randrange(40)]), draw.choice([None, *range(60)])
         rows.append((conv_id, turn, role, draw.choice([text, text, *ODD_TEXTS])))
     rows += rows[-20:] + [(50, 0, "system", "alone"), (51, 0, "assistant", "long. " * 300_000)]
-    windows = windows_of(spark, rows, max_tokens=20, segment_turns=segment_turns).checkpoint()
+    segments = windows_of(spark, rows, format_segments, max_tokens=20, segment_turns=segment_turns)
+    segments = segments.repartition(5).checkpoint()
 
-    assert_same_rows(read_back(windows).drop("formatted_chars", "n_windows"), digests(rows))
-    for window in windows.collect():
+    assert_same_rows(read_back(segments).drop("formatted_chars", "n_windows"), digests(rows))
+    for window in segments.selectExpr("conv_id", "inline(windows)").collect():
         turns = parse(window.text)
         assert window.n_tokens == window.text.count(".") and window.n_repeated <= 3
         assert window.n_tokens <= 20 or (window.over_budget and len(turns) - window.n_repeated <= 2)
@@ -101,8 +102,15 @@ def test_a_segment_is_lent_its_history(spark):
     assert texts == ["0123", "0234567", "06789"]
 
 
+def test_reading_back_formats_each_conversation_once(spark):
+    rows = [(turn // 8, turn, "assistant", f"answer {turn}.") for turn in range(10)]
+    found = read_back(windows_of(spark, rows, format_segments, segment_turns=4))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("to_windows(") == 2
+    assert_same_rows(found.drop("formatted_chars", "n_windows"), digests(rows))
+
+
 def test_real_tokens_and_an_empty_table(spark, tokenizer):
     turns = frame(spark, COLUMNS, [(1, turn, "assistant", "word " * 700) for turn in range(5)])
     windows = format_windows(turns, tokenizer.count).collect()
     assert [window.n_tokens // 700 for window in windows] == [2, 2, 1]
-    assert read_back(windows_of(spark, [])).isEmpty()
+    assert read_back(windows_of(spark, [], format_segments)).isEmpty()
