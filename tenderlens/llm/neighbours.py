@@ -79,9 +79,8 @@ def nearest_neighbours(
         asking = block["is_query"]
         return _top_matches(block.filter(asking), block.filter(pc.invert(asking)), k, dimensions)
 
-    # No hash could spread the copies of one row over a grid, so they are merged first.
-    filed = checkpoint_as_parquet(_with_leaves(vectors.distinct(), dimensions, forest.leaves))
-    probes = checkpoint_as_parquet(_with_leaves(queries.distinct(), dimensions, best_leaves))
+    filed = _stored_with_leaves(vectors, dimensions, forest.leaves)
+    probes = _stored_with_leaves(queries, dimensions, best_leaves)
     blocks = _blocks(filed, probes, search).groupBy("leaf", "row_part", "query_part")
     return _ranked(blocks.applyInArrow(rerank, _MATCH_SCHEMA), k)
 
@@ -105,16 +104,20 @@ def _unit(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _with_leaves(
+def _stored_with_leaves(
     rows: DataFrame, dimensions: int, find_leaves: Callable[[np.ndarray], Iterable]
 ) -> DataFrame:
+    """Store each row with its ``leaves``, and a ``salt`` that differs even between its copies."""
+
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), _VECTORS_PER_STEP):
                 vectors = _unit(batch[start : start + _VECTORS_PER_STEP], dimensions)
                 yield pa.array(list(find_leaves(vectors)), pa.list_(pa.int32()))
 
-    return rows.withColumn("leaves", F.arrow_udf(apply, "array<int>")("embedding"))
+    leaves = F.arrow_udf(apply, "array<int>")("embedding")
+    salt = F.xxhash64(F.monotonically_increasing_id())
+    return checkpoint_as_parquet(rows.withColumns({"leaves": leaves, "salt": salt}))
 
 
 def _blocks(filed: DataFrame, probes: DataFrame, search: ForestSearch) -> DataFrame:
@@ -123,7 +126,7 @@ def _blocks(filed: DataFrame, probes: DataFrame, search: ForestSearch) -> DataFr
     entries = (
         filed.withColumn("is_query", F.lit(False))
         .union(probes.withColumn("is_query", F.lit(True)))
-        .select("vec_id", "embedding", "is_query", F.explode("leaves").alias("leaf"))
+        .select("vec_id", "embedding", "is_query", "salt", F.explode("leaves").alias("leaf"))
     )
     grids = broadcast_if_small(
         entries.groupBy("leaf")
@@ -135,14 +138,14 @@ def _blocks(filed: DataFrame, probes: DataFrame, search: ForestSearch) -> DataFr
     )
 
     def parts(count: str, has_one: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("vec_id", "embedding"), count))
+        own = F.array(F.pmod("salt", count))
         return F.explode(F.when(has_one, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     return (
         entries.join(grids, "leaf")
         .withColumn("row_part", parts("row_parts", ~is_query))
         .withColumn("query_part", parts("query_parts", is_query))
-        .drop("row_parts", "query_parts")
+        .drop("row_parts", "query_parts", "salt")
     )
 
 

@@ -63,6 +63,15 @@ def test_a_hot_vector_is_cut_into_blocks_and_ties_go_to_smaller_ids(spark, at_sc
     assert_same_rows(found, by_brute_force(vectors, 5))
 
 
+def test_copies_of_a_row_in_several_blocks_count_once(spark, at_scale):
+    vectors = np.random.default_rng(6).normal(size=(40, 4))
+    rows = list(enumerate(vectors.tolist()))
+    rows = frame(spark, COLUMNS, rows + rows[:2] * 30)
+    settings = ForestSearch(leaves_per_query=1000, block_rows=16, block_queries=16)
+    found = nearest_neighbours(rows, rows.where("vec_id % 2 = 0"), 5, settings)
+    assert_same_rows(found, by_brute_force(vectors, 2))
+
+
 def test_the_queue_starts_at_a_vectors_own_leaves_and_reaches_all():
     vectors = np.random.default_rng(4).normal(size=(512, 8))
     forest = Forest.grow(vectors, n_trees=3, depth=4, seed=0)
