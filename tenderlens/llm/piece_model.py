@@ -14,7 +14,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
 # Field numbers of the format's messages: the model, a piece, the trainer and the normaliser.
-_PIECES, _TRAINER, _NORMALISER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _ADD_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -22,7 +22,7 @@ _CHARACTER_MAP, _ADD_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The text, score and kind of each piece in the order of their ids, and three settings."""
+    """The text, score and kind of each piece by id, and how texts are normalised."""
 
     texts: list[str]
     scores: list[float]
@@ -30,12 +30,13 @@ class PieceModel:
     is_bpe: bool
     adds_prefix: bool
     squeezes_spaces: bool
+    character_map: bytes
 
     @classmethod
     def read(cls, path: str | Path | None = None) -> "PieceModel":
         """Read a model file, by default ``DEFAULT_MODEL`` in the folder ``$TOKENIZER_DIR``.
 
-        Unigram and BPE models with byte fallback and the identity normaliser are supported. Any
+        Unigram and BPE models with byte fallback are supported, with any normalisation rules. Any
         other raises ``ValueError``, rather than being encoded differently from how it was trained.
         """
         path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
@@ -48,7 +49,7 @@ class PieceModel:
             "a word or character model": trainer.get(_MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE),
             "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
             "no byte fallback": kinds.count(BYTE) != 256,
-            "a character map": normaliser.get(_CHARACTER_MAP),
+            "rules for decoding": _last_values(b"".join(model[_DENORMALISER])).get(_CHARACTER_MAP),
             "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, True),
             "user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
         }
@@ -61,6 +62,7 @@ class PieceModel:
             is_bpe=trainer.get(_MODEL_TYPE) == BPE,
             adds_prefix=bool(normaliser.get(_ADD_PREFIX, True)),
             squeezes_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
+            character_map=normaliser.get(_CHARACTER_MAP, b""),
         )
 
     def ids_of(self, kind: int) -> dict[str, int]:

@@ -76,9 +76,9 @@ def encode(docs: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:
 
     ``ids`` are those that SentencePiece gives, and ``n_tokens`` is their number. Control strings
     such as ``</s>`` are ordinary text. ``round_trip`` tells whether decoding the ids restores the
-    text; it fails only where the model itself loses something, as with a literal U+2581, which it
-    reads as a space. A null text is encoded like an empty one, to no ids. Rows are independent,
-    so repeated ones stay repeated, and an empty table gives an empty result.
+    text; it fails only where the model itself loses something, by its normalisation rules or by
+    reading a literal U+2581 as a space. A null text is encoded like an empty one, to no ids. Rows
+    are independent, so repeated ones stay repeated, and an empty table gives an empty result.
     """
 
     def encode_slice(texts: pa.Array) -> pa.StructArray:

@@ -2,7 +2,7 @@
 
 The encoding of a text is the output of the shortest path, in the tropical semiring, through
 
-    text  o  Normaliser  o  Lexicon  o  MergeOrder
+    text  o  CharacterMap  o  Normaliser  o  Lexicon  o  MergeOrder
 
 A unigram model weighs the lexicon's arcs with negative log probabilities, and needs no more. The
 scores of a BPE model are merge ranks, whose smallest sum is not its encoding. But a sequence of
@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tenderlens.llm.batches import bytes_of
+from tenderlens.llm.character_map import NO_CHARACTER, CharacterMap
 from tenderlens.llm.piece_model import BYTE, NORMAL, PieceModel
 
 SPACE_MARK = "▁"
@@ -31,12 +32,16 @@ _REMEMBERED_PAIRS = 300_000
 
 
 class Normaliser:
-    """A deterministic transducer on bytes that marks spaces, and adds or squeezes them."""
+    """A deterministic transducer on bytes that marks spaces, and adds or squeezes them.
+
+    It reads what the model's character map writes, if the model has one.
+    """
 
     START, IN_WORD, AFTER_SPACE = range(3)
 
     def __init__(self, model: PieceModel):
         mark = SPACE_MARK.encode()
+        self.character_map = CharacterMap(model.character_map) if model.character_map else None
         self.squeezes = model.squeezes_spaces
         # When squeezing, a space is put out only once a word follows it.
         owed = {
@@ -47,6 +52,7 @@ class Normaliser:
         outputs = [[prefix + bytes([byte]) for byte in range(256)] for prefix in owed.values()]
         for state, prefix in owed.items():
             outputs[state][ord(" ")] = b"" if self.squeezes else prefix + mark
+            outputs[state][ord(NO_CHARACTER)] = b"" if self.squeezes else prefix
         self.outputs = pa.array(sum(outputs, []), pa.large_binary())
 
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,13 +60,27 @@ class Normaliser:
 
         The state depends on the last byte alone, so all arcs are taken at once.
         """
-        data, offsets = bytes_of(pc.ascii_ltrim(texts, " ") if self.squeezes else texts)
+        data, offsets = bytes_of(self._rewritten(texts))
         states = np.full(len(data) + 1, self.IN_WORD, np.uint16)
         states[1:][data == ord(" ")] = self.AFTER_SPACE
         states[offsets] = self.START
         normalised, written = bytes_of(self.outputs.take(states[:-1] * 256 + data))
         return normalised, written[offsets]
 
+    def _rewritten(self, texts: pa.Array) -> pa.Array:
+        """The texts after the character map, and without the ends that squeezing takes off."""
+        if self.character_map:
+            encoded = texts.cast(pa.large_binary()).to_pylist()
+            rewritten = list(map(self.character_map.rewrite, encoded))
+            if not self.squeezes:
+                # A text that the rules erase, unlike an empty one, still gets the prefix.
+                kept = [new or (old and NO_CHARACTER) for old, new in zip(encoded, rewritten)]
+                return pa.array(kept, pa.large_binary())
+            texts = pa.array(rewritten, pa.large_string())
+        if self.squeezes:
+            return pc.utf8_rtrim(pc.ascii_ltrim(texts, " "), " " + SPACE_MARK)
+        return texts
+
 
 class MergeOrder:
     """An acceptor of the piece sequences that BPE can give. Its state is the last piece read.

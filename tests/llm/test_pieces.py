@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tenderlens.llm import pieces, queries
 from tenderlens.llm.piece_model import DEFAULT_MODEL, PieceModel
@@ -56,7 +56,7 @@ def test_runs_of_arbitrary_pieces_are_merged_in_the_right_order(tokenizer, libra
 
 @pytest.mark.parametrize("change", [WITHOUT_PREFIX, SQUEEZING, WITHOUT_PREFIX + SQUEEZING])
 def test_the_normaliser_follows_the_model(model_bytes, tmp_path, change):
-    texts = ["", "  ", "a", " a", "  a  b c   ", "a\n b "]
+    texts = ["", "  ", "a", " a", "  a  b c   ", "a\n b ", "a ▁ "]
     library = SentencePieceProcessor(model_proto=model_bytes + change)
     tokenizer = compiled(model_bytes + change, tmp_path)
     ids = tokenizer.encode(pa.array(texts))
@@ -64,6 +64,19 @@ def test_the_normaliser_follows_the_model(model_bytes, tmp_path, change):
     assert tokenizer.decode(ids).to_pylist() == [library.decode(each) for each in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("change", [b"", SQUEEZING])
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc_cf"])
+def test_a_character_map_is_applied_as_by_the_library(model_bytes, tmp_path, rules, change):
+    model = model_bytes + SentencePieceNormalizer(rule_name=rules).serialized_model_proto() + change
+    # Characters that the rules compose, split, fold, erase or turn into spaces.
+    awkward = "aeAE \t\n\0\1\u00a0\u200b\u0301\u0302\u0323\u1100\u1161\u11a8ﬁ½Ａｶﾞ¨ﷺ▁😀"
+    draw = Random(3)
+    texts = ["".join(draw.choices(awkward, k=draw.randrange(9))) for _ in range(2000)]
+    texts += ["".join(map(chr, range(start, start + 512))) for start in range(0, 0x3400, 512)]
+    ids = compiled(model, tmp_path).encode(pa.array(texts))
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=model).encode(texts)
+
+
 def test_a_unigram_model_gets_a_path_of_the_best_score(model_bytes, library, tmp_path):
     scores = {library.id_to_piece(id_): library.get_score(id_) for id_ in range(259, 32_000)}
 
