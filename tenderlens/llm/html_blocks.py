@@ -13,7 +13,7 @@ import numpy as np
 
 # Elements by what they mean for text: not shown, within a line, without content, and headings.
 UNSEEN = set(
-    "canvas iframe noscript object script select style svg template textarea title".split()
+    "button canvas iframe noscript object script select style svg template textarea title".split()
 )
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr picture q"
@@ -22,13 +22,13 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
-# Tags, roles and words in ids and classes that mark a page's furniture, and that mark its article.
-FURNITURE = set(
-    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs button comment"
-    " comments complementary consent contentinfo cookie cookies dialog disqus footer form gdpr"
-    " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
-    " related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar"
-    " widget".split()
+# Tags, roles and words in ids and classes that mark adverts, other furniture, and the article.
+ADVERTS = set("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE = ADVERTS | set(
+    "alert aside banner breadcrumb breadcrumbs button comment comments complementary consent"
+    " contentinfo cookie cookies dialog disqus footer form gdpr header masthead menu modal nav"
+    " navbar navigation newsletter notice pagination popup related replies reply respond search"
+    " share sharing sidebar signup social subscribe toolbar widget".split()
 )
 ARTICLE = {"article", "articlebody", "entry", "post", "story"}
 
@@ -50,9 +50,17 @@ _ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names that tell what an element has or is about, not what it is.
-_QUALIFIER = re.compile(r"(?<!\S)(?:tag|category|has|with|no)[-_]\S*")
+_QUALIFIER = re.compile(
+    r"(?<!\S)(?:(?:tag|category|has|with|no)[-_]\S*|\S*[-_](?:open|closed|enabled|free)(?!\S))"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# The landmarks that an element may lie within, as flags.
+_IN_MAIN, _IN_ARTICLE = 1, 2
+
+# The share of a page's prose that a landmark without the page's title must hold.
+_LEAST_SHARE, _LEAST_SHARE_BESIDE_TITLE = 0.02, 0.25
+
 
 @dataclass
 class _Region:
@@ -72,7 +80,7 @@ class _Element(NamedTuple):
 
     tag: str = ""
     is_unseen: bool = False
-    landmark: int = 0  # 1 within the main part of the page, 2 within an article
+    landmarks: int = 0
     region: _Region | None = None
 
 
@@ -82,6 +90,11 @@ class _Block(NamedTuple):
     link_density: float
     element: _Element
 
+    @property
+    def prose(self) -> float:
+        """About how many of the words are no part of a link."""
+        return self.words * (1 - self.link_density)
+
 
 def blocks_of(html: str) -> tuple[list[str], np.ndarray]:
     """The text of each block in page order, and a row of ``FEATURES`` for each.
@@ -97,11 +110,11 @@ def blocks_of(html: str) -> tuple[list[str], np.ndarray]:
     regions = {id(b.element.region): b.element.region for b in blocks if b.element.region}
     furniture = {key for key, region in regions.items() if region.is_furniture(page)}
     in_furniture = [id(block.element.region) in furniture for block in blocks]
-    best = max((b.element.landmark for b, f in zip(blocks, in_furniture) if not f), default=0)
+    best = _best_landmark([block for block, f in zip(blocks, in_furniture) if not f])
     shapes = [(0.0, 0), *((block.link_density, block.words) for block in blocks), (0.0, 0)]
     rows = [
         (
-            -1 if in_furniture[i] or block.element.landmark < best else min(best, 1),
+            -1 if in_furniture[i] or block.element.landmarks & best != best else min(best, 1),
             *shapes[i + 1],
             block.element.tag in HEADINGS,
             *shapes[i],
@@ -113,6 +126,25 @@ def blocks_of(html: str) -> tuple[list[str], np.ndarray]:
     return [block.text for block in blocks], np.array(rows, float).reshape(-1, len(FEATURES))
 
 
+def _best_landmark(blocks: Sequence[_Block]) -> int:
+    """The narrowest landmark that holds the title or enough prose, unlike a teaser; else 0."""
+    titles = [block.element for block in blocks if block.element.tag == "h1"]
+    enough = sum(b.prose for b in blocks) * (_LEAST_SHARE_BESIDE_TITLE if titles else _LEAST_SHARE)
+    for landmark in (_IN_ARTICLE, _IN_MAIN):
+        prose = sum(block.prose for block in blocks if block.element.landmarks & landmark)
+        if prose > enough or any(title.landmarks & landmark for title in titles):
+            return landmark
+    return 0
+
+
+def _marks(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """An element's tag, and the words of the attributes that say what it is."""
+    if not attributes or tag in ("html", "body"):
+        return {tag}
+    names = " ".join(attributes.get(name) or "" for name in ("id", "class", "role", "itemprop"))
+    return {tag, *(word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names)))}
+
+
 def _stretch_words(blocks: Sequence[_Block], in_furniture: Sequence[bool]) -> Iterator[int]:
     """For each block, the words of its unbroken run of neighbours that are mostly plain text."""
     are_plain = (b.link_density < 0.5 and not f for b, f in zip(blocks, in_furniture))
@@ -148,7 +180,9 @@ class _BlockParser(HTMLParser):
 
         if tag in VOID:
             return
-        if is_hidden or tag in UNSEEN or self._stack[-1].is_unseen:
+        # An advert within a line is no block that could be judged, so it is left out here.
+        is_inline_advert = tag in INLINE and _marks(tag, attributes) & ADVERTS
+        if is_hidden or is_inline_advert or tag in UNSEEN or self._stack[-1].is_unseen:
             self._push(self._stack[-1]._replace(tag=tag, is_unseen=True))
         elif tag not in INLINE:
             self._push(self._block_element(tag, attributes))
@@ -185,18 +219,16 @@ class _BlockParser(HTMLParser):
         self._open[element.tag] += 1
 
     def _block_element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        *_, landmark, region = self._stack[-1]
-        marks = {tag}
-        if attributes and tag not in ("html", "body"):
-            names = " ".join(attributes.get(name) or "" for name in ("id", "class", "role"))
-            marks.update(word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names)))
-        # An article's own header holds its title, not the site's.
-        if (marks - {"header"} if landmark == 2 else marks) & FURNITURE:
+        *_, landmarks, region = self._stack[-1]
+        marks = _marks(tag, attributes)
+        # A header within the article or the main part holds its title, not the site's.
+        if (marks - {"header"} if landmarks else marks) & FURNITURE:
             region = _Region(self.seen.copy())
         is_main = tag == "main" or attributes.get("role") == "main"
         self.seen["main"] += is_main
         self.seen["h1"] += tag == "h1"
-        return _Element(tag, False, max(landmark, 2 if marks & ARTICLE else is_main), region)
+        landmarks |= (_IN_MAIN if is_main else 0) | (_IN_ARTICLE if marks & ARTICLE else 0)
+        return _Element(tag, False, landmarks, region)
 
     def _end_block(self) -> None:
         element = self._stack[-1]
@@ -206,5 +238,5 @@ class _BlockParser(HTMLParser):
             link_density = len("".join("".join(self._linked).split())) / len("".join(words))
             self.blocks.append(_Block(" ".join(words), len(words), link_density, element))
             if element.tag not in HEADINGS:
-                self.seen["prose"] += len(words) * (1 - link_density)
+                self.seen["prose"] += self.blocks[-1].prose
         self._pieces, self._linked = [], []

@@ -36,6 +36,15 @@ PAGES = {
     "table": f"<table><tr><td class=nav>{NOISE}<td>{BODY}<tr><td>{MENU}</table>",
     "unclosed": f"</div><nav><a href=/>Home</nav><article><b>{BODY}</span>",
     "stray inline end": f"<b><article><h1>Bridge</h1><p>{STORY}</b><p>{MORE}</article><p>{NOISE}",
+    "teaser": f"<nav>{MENU}</nav><div>{BODY}</div><article><a href=/x>More news</a></article>",
+    "teaser with a blurb": f"<main>{BODY}</main><div class=last-post><p>Read this too.</div>",
+    "state in a class": f"""<article class="post comments-open">{BODY}</article>
+        <section id=comments>{NOISE * 8}</section>""",
+    "title in a header": f"<main><header><h1>Bridge</h1></header><p>{STORY}<p>{MORE}</main>",
+    "inline adverts": f"<article>{BODY}<ins class=adsbygoogle>{NOISE}</ins><span class=ad>{NOISE}",
+    "notices": f"<article>{BODY}<div role=alert>{NOISE}</div><div id=respond>{NOISE}</div>",
+    "microdata": f"<div itemprop=articleBody>{BODY}</div><div itemprop=comment>{NOISE}</div>",
+    "button in a line": f"<article>{BODY.replace('Monday', 'Monday<button>Share</button>')}",
 }
 
 
