@@ -1,17 +1,18 @@
 """Language-model scoring with a probabilistic suffix tree over words (Ron et al., 1996).
 
-The root predicts from the counts of all training words. That vocabulary grows with the corpus, and
-stays a table. Below the root, a node is a context of one or more preceding words. It is retained if
-it is frequent and its prediction diverges from that of its suffix. A token is scored in the state
-of the longest suffix of its history that the tree holds.
-
-Tasks are sent the nodes and the frequent words, of which there can be no more than
-``1 / min_frequency`` per depth. The other words are looked up by a join; being rare, none of them
-is a hot key. Words and contexts are identified by 64-bit hashes.
+The root predicts from the counts of all training words. Below the root, a node is a context of one
+or more preceding words, with the count of every token that follows it. It is retained if it occurs
+a fixed number of times and its prediction diverges from that of its parent, the context less its
+first word. A token is scored in the state of the longest suffix of its history that the tree holds.
+
+The vocabulary and the tree grow with the corpus, and stay a table. Tasks are sent only the hot
+n-grams. The others are looked up by a join; being rare, none of them is a hot key. Words and
+contexts are identified by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,31 +22,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.llm import batches
-from tenderlens.llm.batches import Words, scramble, struct_of, summarise_texts, text_udf
+from tenderlens.llm.batches import Words, scramble
 from tenderlens.llm.frames import look_up, unused_name
-from tenderlens.scratch import checkpoint_as_parquet
+from tenderlens.llm.packets import Wave, packet_schema, store, stored_meanwhile, unpack
+from tenderlens.operators.joins import stack
+from tenderlens.scratch import new_folder
 
 # The hash of the token that ends a text, and that stands before its first word as history.
 _BOUNDARY = 0
 
-# The part of the least frequency below which a slice need not report an n-gram.
-_SLACK = 0.8
+# Stands in for the contexts of other waves, whose next words still count at the root.
+_ELSEWHERE = 1
+
+# Makes the hash of an n-gram depend on the order of its two halves.
+_ODD_FACTOR = 0x2545F4914F6CDD1D
+
+# Spark's batches of narrow rows would each make tiny packets.
+_BATCHES_PER_PACKING = 32
+
+# What is summed over the n-grams of a text. Only words have the first two.
+_FIGURES = ("known", "over_unknown", "gain")
+_SUMS_SCHEMA = ", ".join(["row long", *(f"{figure} double" for figure in _FIGURES)])
+
+# What is summed over the next tokens of a context.
+_EVIDENCE = ("n", "own", "inherited", "divergence")
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """Which contexts the tree retains, and how their distributions are smoothed.
 
-    A context has at most ``max_depth`` words, and must occur ``min_count`` times and make up
-    ``min_frequency`` of all tokens. It estimates the next tokens that follow it that often by their
-    count less ``discount``, and shares the rest out as its suffix would. It is retained if that
-    differs from the suffix's prediction by ``min_divergence`` nats, and by more than chance, or if
-    a longer context is. The root adds ``pseudo_count`` to each token, and to one unknown token.
+    A context has at most ``max_depth`` words, and must occur ``min_count`` times, however large
+    the corpus is. It estimates every token that follows it by its count less ``discount``, and
+    shares the rest out as its suffix would. It is retained if that differs from the suffix's
+    prediction by ``min_divergence`` nats, and by more than chance, or if a longer context is. The
+    root adds ``pseudo_count`` to each token, and to one unknown token.
+
+    N-grams that make up ``hot_frequency`` of all tokens are sent to tasks instead of being joined,
+    which changes no score.
     """
 
     max_depth: int = 3
     min_count: int = 4
-    min_frequency: float = 5e-6
+    hot_frequency: float = 5e-6
     min_divergence: float = 0.002
     discount: float = 0.75
     pseudo_count: float = 0.1
@@ -55,70 +74,62 @@ class TreeSettings:
 class _Tokens:
     """The tokens of a slice, each text between two boundaries."""
 
-    owners: np.ndarray
-    positions: np.ndarray
-    ngrams: list[np.ndarray]  # by depth, the hash of each token with that many before it
+    rows: np.ndarray
+    lengths: np.ndarray
+    vocabulary: np.ndarray  # the hashes of the boundary, and then of the slice's distinct words
+    ids: np.ndarray  # for each token, its place in the vocabulary
 
     @classmethod
-    def of(cls, texts: pa.Array, max_depth: int) -> "_Tokens":
+    def of(cls, rows: np.ndarray, texts: pa.Array) -> "_Tokens":
         words = Words.of(pc.ascii_lower(texts))
         lengths = words.counts() + 2
-        owners = np.repeat(np.arange(len(texts)), lengths)
-        positions = np.arange(len(owners)) - (np.cumsum(lengths) - lengths)[owners]
-        ngrams = [np.full(len(owners), _BOUNDARY, np.uint64)]
-        ngrams[0][np.arange(len(words.ids)) + 2 * words.owners + 1] = words.hashes()
-        for _ in range(max_depth):
-            ngrams.append(scramble(np.roll(ngrams[-1], 1)) + ngrams[0])
-        return cls(owners, positions, [hashes.view(np.int64) for hashes in ngrams])
-
-    def with_history(self, depth: int) -> np.ndarray:
-        """The places of the tokens to predict that have ``depth`` tokens of history."""
-        return np.flatnonzero(self.positions >= max(depth, 1))
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """The part of a model that tasks hold, as log10 figures by hash."""
-
-    max_depth: int
-    frequent_words: pd.Series  # a word's probability at the root
-    gains: pd.Series  # for a context and next token, its probability over that given the suffix
-    backoffs: pd.Series  # for a context, that ratio for all other next tokens
-
-    def walk(self, texts: pa.Array) -> pa.StructArray:
-        """Take each token down to its longest suffix state, and sum the gains on the way."""
-        tokens = _Tokens.of(texts, self.max_depth)
-        places = tokens.with_history(0)
-        words, owners = tokens.ngrams[0][places], tokens.owners[places]
-        at_root = self.frequent_words.reindex(words).to_numpy()
-        rare = np.isnan(at_root)
-
-        context_gain = np.zeros(len(texts))
-        for depth in range(1, self.max_depth + 1):
-            backoffs = self.backoffs.reindex(tokens.ngrams[depth - 1][places - 1]).to_numpy()
-            has_state = ~np.isnan(backoffs) & (tokens.positions[places] >= depth)
-            places = places[has_state]
-            gains = self.gains.reindex(tokens.ngrams[depth][places]).to_numpy()
-            steps = np.where(np.isnan(gains), backoffs[has_state], gains)
-            context_gain += np.bincount(tokens.owners[places], steps, len(texts))
-
-        rare_offsets = np.searchsorted(owners[rare], np.arange(len(texts) + 1)).astype(np.int32)
-        return struct_of(
-            n_tokens=np.bincount(owners),
-            frequent_score=np.bincount(owners, np.nan_to_num(at_root)),
-            context_gain=context_gain,
-            rare_words=pa.ListArray.from_arrays(rare_offsets, words[rare]),
-        )
+        vocabulary = np.full(len(words.vocabulary) + 1, _BOUNDARY, np.int64)
+        vocabulary[words.ids + 1] = words.hashes().view(np.int64)
+        ids = np.zeros(lengths.sum(), np.int32)
+        ids[np.arange(len(words.ids)) + 2 * words.owners + 1] = words.ids + 1
+        return cls(rows, lengths, vocabulary, ids)
+
+    def have_history(self, depth: int) -> np.ndarray:
+        """Whether each token is one to predict, and has ``depth`` tokens of history."""
+        chosen, starts = np.ones(len(self.ids), bool), np.cumsum(self.lengths) - self.lengths
+        for position in range(max(depth, 1)):
+            chosen[starts[self.lengths > position] + position] = False
+        return chosen
+
+    def in_wave(self, wave: Wave) -> np.ndarray:
+        return wave.has(self.vocabulary).take(self.ids)
+
+    def halves(self, places: np.ndarray, depth: int) -> list[np.ndarray]:
+        """The n-grams that end at the places, less their last and less their first token."""
+        parts = [self.vocabulary.take(self.ids[places - back]) for back in range(depth, -1, -1)]
+        while len(parts) > 2:
+            parts = [_ngram(*pair) for pair in pairwise(parts)]
+        return parts
+
+    def ngrams(self, max_depth: int, wave: Wave) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """By depth, the n-grams whose hashes are in the wave, after the places of their texts."""
+        owners = np.repeat(np.arange(len(self.rows)), self.lengths)
+        hashes = self.vocabulary.take(self.ids)
+        for depth in range(max_depth + 1):
+            if depth:
+                hashes = _ngram(np.roll(hashes, 1), hashes)
+            places = np.flatnonzero(self.have_history(depth) & wave.has(hashes))
+            yield owners[places], hashes[places]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A suffix tree, and the ``count`` of every training ``word`` as a table."""
+    """A suffix tree as a table: each ``ngram`` with its ``count`` and log10 figures.
+
+    There is a row for every training word, for every retained context, and for each of those with
+    each of its next tokens. Only the rows of contexts have a ``parent``. A text's score is that of
+    the root plus the ``gain`` of all its n-grams: a context charges the next token its backoff,
+    and the row of that token, if there is one, replaces the charge by its own estimate.
+    """
 
-    tree: SuffixTree
-    vocabulary: DataFrame
+    table: DataFrame
     train_tokens: int
-    pseudo_count: float
+    settings: TreeSettings
     root_total: float
 
     @classmethod
@@ -128,20 +139,26 @@ class LanguageModel:
         A null text is empty, and repeated rows count as often as they come. A model of no
         documents knows only the unknown token, to which it gives the probability one.
         """
-        counts = checkpoint_as_parquet(_lower_bounds(docs, settings))
-        is_word, count = F.col("depth") == 0, F.col("count")
-        vocabulary = counts.where(is_word).select(F.col("ngram").alias("word"), "count")
-        total, distinct = vocabulary.agg(F.sum(count.cast("long")), F.count("*")).first()
-        total = total or 0
-        root_total = total + settings.pseudo_count * (distinct + 1)
-
-        least = max(settings.min_count, settings.min_frequency * total)
-        undercount = F.when(is_word, 0).otherwise(_SLACK * settings.min_frequency * total + 1e-6)
-        candidates = counts.where(count + undercount >= least).select("ngram").toArrow()
-        exact = _exact_counts(docs, np.unique(candidates["ngram"]), settings.max_depth)
-        frequent = exact.where(count >= least).toArrow().to_pandas().set_index("ngram")
-        tree = _grow(frequent.sort_index(), root_total, settings)
-        return cls(tree, vocabulary, total, settings.pseudo_count, root_total)
+        folder, count = new_folder(docs.sparkSession, "suffix-tree"), F.col("count")
+        with stored_meanwhile(_tokenise(docs.selectExpr("0L AS row", "text")), "zstd") as corpus:
+            words = store(_count_words(corpus), f"{folder}/words")
+            total, distinct = words.agg(F.sum(count), F.count("*")).first()
+            total = total or 0
+            root_total = total + settings.pseudo_count * (distinct + 1)
+            contexts = words.where(count >= settings.min_count).selectExpr(
+                "*", "ngram AS word", "0L AS parent", f"{root_total}D AS parent_count"
+            )
+            growth = _Growth(corpus, total, root_total, settings, folder)
+            levels = growth.levels(1, contexts) if settings.max_depth else []
+
+        over_unknown = F.log10(count / settings.pseudo_count + 1)
+        figures = {"known": F.lit(1.0), "over_unknown": over_unknown, "gain": F.lit(0.0)}
+        root = words.withColumns({**figures, "parent": F.lit(None).cast("long")})
+        return cls(stack([root, *levels]).fillna(0.0, _FIGURES), total, settings, root_total)
+
+    def contexts(self) -> DataFrame:
+        """The retained contexts below the root."""
+        return self.table.where("parent IS NOT NULL").select("ngram", "parent", "count")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row with its scores in place of its ``text``, replacing columns of the same names.
@@ -151,110 +168,317 @@ class LanguageModel:
         ``base_score`` is that of the root alone. Rows need no id, and may be repeated. An empty
         table gives an empty result.
         """
-        name = unused_name(docs)
-        schema = "n_tokens long, frequent_score double, context_gain double, rare_words array<long>"
-        walk = F.col(name)
-        rows = checkpoint_as_parquet(
-            docs.withColumn(name, text_udf(self.tree.walk, schema, "text"))
-            .withColumn(name, walk.withField("row", F.monotonically_increasing_id()))
-            .drop("text")
-        )
-        over_unknown = F.log10(F.col("count") / self.pseudo_count + 1)
-        known_rare_words = (
-            rows.select(walk["row"].alias("row"), F.explode(walk["rare_words"]).alias("word"))
-            .join(self.vocabulary, "word")
-            .groupBy("row")
-            .agg(F.count("*").alias("n"), F.sum(over_unknown).alias("gain"))
-        )
-
-        known = unused_name(rows)
-        n_known, known_gain = (F.coalesce(F.col(known)[field], F.lit(0)) for field in ("n", "gain"))
-        n_rare = F.size(walk["rare_words"])
-        unknown = float(np.log10(self.pseudo_count / self.root_total))
-        base_score = walk["frequent_score"] + n_rare * unknown + known_gain
+        spark, name, depth = docs.sparkSession, unused_name(docs), self.settings.max_depth
+        folder = new_folder(spark, "scores")
+        with stored_meanwhile(docs.withColumn(name, F.monotonically_increasing_id())) as numbered:
+            texts = numbered.select(F.col(name).alias("row"), "text")
+            corpus = store(_tokenise(texts), f"{folder}/tokens", "zstd")
+            rows = store(numbered.drop("text"), f"{folder}/rows")
+
+        is_hot = F.col("count") >= self.settings.hot_frequency * self.train_tokens
+        hot, rare = (self.table.where(c).select("ngram", *_FIGURES) for c in (is_hot, ~is_hot))
+        hot = _sum_by(*(column.to_numpy() for column in hot.toArrow().columns), names=_FIGURES)
+        parts = [store(_sum_hot(corpus, depth, hot), f"{folder}/hot")]
+        n_tokens = parts[0].agg(F.sum("n_tokens")).first()[0] or 0
+        for wave in Wave.plan(spark, n_tokens * (depth + 1)):
+            part = _sum_rare(corpus, depth, hot.index, rare, wave)
+            parts.append(store(part, f"{folder}/{wave.number}"))
+
+        summed = unused_name(rows)
+        sums = F.col(summed)
+        unknown = float(np.log10(self.settings.pseudo_count / self.root_total))
+        base_score = sums["n_tokens"] * unknown + sums["over_unknown"]
         scores = {
-            "n_tokens": walk["n_tokens"],
-            "n_known": walk["n_tokens"] - n_rare + n_known,
+            "n_tokens": sums["n_tokens"],
+            "n_known": sums["known"].cast("long"),
             "train_tokens": F.lit(self.train_tokens).cast("long"),
             "base_score": base_score,
-            "score": base_score + walk["context_gain"],
+            "score": base_score + sums["gain"],
         }
-        joined = look_up(rows, known_rare_words, {"row": walk["row"]}, known)
-        return joined.withColumns(scores).drop(name, known)
+        joined = look_up(rows, _totals(stack(parts), "row"), {"row": F.col(name)}, summed)
+        return joined.withColumns(scores).drop(name, summed)
 
 
-def _lower_bounds(docs: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The exact count of every word, and for longer n-grams a count that is a little too low.
+@dataclass(frozen=True)
+class _Growth:
+    """Grows the tree of a tokenised corpus into ``folder``.
 
-    Each slice takes a slack in proportion to its tokens off its counts, and reports what remains.
-    That spares the shuffle the mass of rare n-grams. The slacks add up to less than a frequent
-    n-gram's count, so none of those can be missed (Manku and Motwani, 2002).
+    A table of contexts has each frequent ``ngram`` of one length with its ``count``, its last
+    ``word``, its ``parent`` and the ``parent_count``. Contexts with the same last word form a
+    subtree, so they go into the same wave.
     """
 
-    def count_slices(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
-        for texts in slices:
-            tokens = _Tokens.of(texts, settings.max_depth)
-            slack = _SLACK * settings.min_frequency * len(tokens.with_history(0))
-            for depth, hashes in enumerate(tokens.ngrams):
-                ngrams, counts = np.unique(hashes[tokens.with_history(depth)], return_counts=True)
-                counts = counts - (slack if depth else 0.0)
-                columns = {"depth": np.full(len(ngrams), depth), "ngram": ngrams, "count": counts}
-                yield pa.record_batch(columns).filter(counts > 0)
-
-    # The larger a slice is, the more n-grams its slack covers, so batches are left whole.
-    schema = "depth long, ngram long, count double"
-    reported = summarise_texts(docs, count_slices, schema, 2 * batches.BATCH_BYTES)
-    return reported.groupBy("depth", "ngram").agg(F.sum("count").alias("count"))
-
-
-def _exact_counts(docs: DataFrame, candidates: np.ndarray, max_depth: int) -> DataFrame:
-    """Each candidate's ``count``, with the hashes of it less its last and less its first token."""
-
-    def count_partition(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(candidates)
-        depths, contexts, suffixes, counts = np.zeros((4, len(candidates)), np.int64)
-        for texts in slices:
-            tokens = _Tokens.of(texts, max_depth)
-            places = tokens.with_history(0)
-            for depth, hashes in enumerate(tokens.ngrams):
-                # A frequent n-gram has a frequent suffix, so only matches are extended.
-                found = index.get_indexer(hashes[places])
-                matches = (found >= 0) & (tokens.positions[places] >= depth)
-                places, found = places[matches], found[matches]
-                counts += np.bincount(found, minlength=len(counts))
-                if depth:
-                    shorter = tokens.ngrams[depth - 1]
-                    depths[found] = depth
-                    contexts[found], suffixes[found] = shorter[places - 1], shorter[places]
-        columns = [candidates, depths, contexts, suffixes, counts]
-        yield pa.record_batch(columns, [*keys, "count"]).filter(counts > 0)
-
-    keys = ["ngram", "depth", "context", "suffix"]
-    schema = ", ".join(f"{name} long" for name in [*keys, "count"])
-    partial_counts = summarise_texts(docs, count_partition, schema)
-    return partial_counts.groupBy(*keys).agg(F.sum("count").alias("count"))
-
-
-def _grow(ngrams: pd.DataFrame, root_total: float, settings: TreeSettings) -> SuffixTree:
-    """Estimate each frequent context's prediction, and retain the contexts that diverge."""
-    words, entries = ngrams[ngrams["depth"] == 0], ngrams[ngrams["depth"] > 0]
-    at_root = (words["count"] + settings.pseudo_count) / root_total
-    context_counts = ngrams["count"].loc[entries["context"]].to_numpy()
-    own = (entries["count"] - settings.discount) / context_counts
-    inherited = pd.concat([at_root, own]).loc[entries["suffix"]].to_numpy()
-
-    terms = {"own": own, "inherited": inherited, "divergence": own * np.log(own / inherited)}
-    nodes = pd.DataFrame(terms).assign(n=1).groupby(entries["context"]).sum()
-    backoffs = (1 - nodes["own"]) / (1 - nodes["inherited"])
-    divergence = nodes["divergence"] + (1 - nodes["own"]) * np.log(backoffs)
+    corpus: DataFrame
+    total: int
+    root_total: float
+    settings: TreeSettings
+    folder: str
+
+    def levels(self, depth: int, contexts: DataFrame) -> list[DataFrame]:
+        """The model's rows for contexts of ``depth`` words, and then those for longer ones."""
+        is_hot = F.col("count") >= self.settings.hot_frequency * self.total
+        deeper, marked = [], contexts.withColumn("is_parent", F.lit(False))
+        if depth < self.settings.max_depth:
+            with stored_meanwhile(self._longer(depth, contexts)) as longer:
+                deeper = self.levels(depth + 1, longer)
+            parents = deeper[0].selectExpr("parent AS ngram", "true AS is_parent").dropna()
+            marked = contexts.join(parents.distinct(), "ngram", "left").fillna(False)
+
+        spark, paths = self.corpus.sparkSession, []
+        with stored_meanwhile(marked) as marked:
+            hot = _by_ngram(marked.where(is_hot).toArrow())
+            for wave in Wave.plan(spark, self.total):
+                paths.append(f"{self.folder}/{depth}-{wave.number}")
+                with stored_meanwhile(self._successors(depth, hot["count"], wave)) as successors:
+                    rows = store(self._estimate(depth, marked, hot, successors, wave), paths[-1])
+        return [spark.read.schema(rows.schema).parquet(*paths), *deeper]
+
+    def _longer(self, depth: int, contexts: DataFrame) -> DataFrame:
+        """The table of contexts with one word more than these."""
+        min_count = self.settings.min_count
+
+        def frequent(wave: Wave) -> DataFrame:
+            def count_slice(tokens: _Tokens) -> Iterator[pa.RecordBatch]:
+                is_word = tokens.ids > 0  # nothing follows the end of a text
+                places = np.flatnonzero(tokens.have_history(depth) & tokens.in_wave(wave) & is_word)
+                starts, parents = tokens.halves(places, depth)
+                ngrams, examples, n = _tally(_ngram(starts, parents))
+                words = tokens.vocabulary[tokens.ids[places[examples]]]
+                yield wave.pack(ngrams, ngram=ngrams, word=words, parent=parents[examples], n=n)
+
+            def count_bucket(packets: pa.Table) -> pa.Table:
+                _, examples, counts = _tally(unpack(packets, "ngram"), unpack(packets, "n"))
+                kept = counts >= min_count
+                columns = {key: unpack(packets, key)[examples[kept]] for key in keys}
+                return pa.table({**columns, "count": counts[kept]})
+
+            keys = ("ngram", "word", "parent")
+            packets = _map_tokens(self.corpus, count_slice, packet_schema(*keys, "n"))
+            schema = "ngram long, word long, parent long, count long"
+            counted = packets.groupBy("bucket").applyInArrow(count_bucket, schema)
+            return store(counted, f"{self.folder}/frequent-{depth}-{wave.number}")
+
+        waves = Wave.plan(self.corpus.sparkSession, self.total, enough=3)
+        parents = contexts.selectExpr("ngram AS parent", "count AS parent_count")
+        return stack(map(frequent, waves)).join(parents, "parent")
+
+    def _successors(self, depth: int, hot_counts: pd.Series, wave: Wave) -> DataFrame:
+        """Packets of every n-gram once, with its count ``n`` and that of its suffix, ``n_suffix``.
+
+        N-grams meet by suffix to be counted, and leave by context. Where that is hot, they go by
+        their own hash instead.
+        """
+
+        def count_slice(tokens: _Tokens) -> Iterator[pa.RecordBatch]:
+            in_wave = np.roll(tokens.in_wave(wave), 1)
+            places = np.flatnonzero(tokens.have_history(depth) & (in_wave | (depth == 1)))
+            contexts, suffixes = tokens.halves(places, depth)
+            contexts = np.where(in_wave[places], contexts, _ELSEWHERE)
+            ngrams, examples, n = _tally(_ngram(contexts, suffixes))
+            contexts, suffixes = contexts[examples], suffixes[examples]
+            keys = np.where(hot_counts.index.get_indexer(suffixes) < 0, suffixes, ngrams)
+            yield wave.pack(keys, context=contexts, suffix=suffixes, n=n)
+
+        def count_bucket(packets: pa.Table) -> pa.Table:
+            contexts, suffixes = unpack(packets, "context"), unpack(packets, "suffix")
+            ngrams, examples, n = _tally(_ngram(contexts, suffixes), unpack(packets, "n"))
+            contexts, suffixes = contexts[examples], suffixes[examples]
+            ids, distinct = pd.factorize(suffixes)
+            totals = np.fmax(np.bincount(ids, n), hot_counts.reindex(distinct).to_numpy())
+            keys = np.where(hot_counts.index.get_indexer(contexts) < 0, contexts, ngrams)
+            columns = zip(names, (contexts, suffixes, n, totals.astype(np.int64)[ids]))
+            here = contexts != _ELSEWHERE
+            return pa.table(wave.pack(keys[here], **{name: c[here] for name, c in columns}))
+
+        names = ("context", "suffix", "n", "n_suffix")
+        packets = _map_tokens(self.corpus, count_slice, packet_schema(*names[:3]))
+        return packets.groupBy("bucket").applyInArrow(count_bucket, packet_schema(*names))
+
+    def _estimate(
+        self, depth: int, contexts: DataFrame, hot: pd.DataFrame, successors: DataFrame, wave: Wave
+    ) -> DataFrame:
+        """Test each context of a wave on all its next tokens, and give the retained ones' rows."""
+        settings, root_total = self.settings, self.root_total
+        hot = hot[wave.has(hot["word"].to_numpy())]
+        smoothing = settings.pseudo_count if depth == 1 else -settings.discount
+
+        def weights(packets: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            """Each token's probability in its context and in the parent, times their counts."""
+            return unpack(packets, "n") - settings.discount, unpack(packets, "n_suffix") + smoothing
+
+        def evidence(packets: pa.Table | pa.RecordBatch) -> pd.DataFrame:
+            own, inherited = weights(packets)
+            terms = np.ones(len(own)), own, inherited, own * np.log(own / inherited)
+            return _sum_by(unpack(packets, "context"), *terms, names=_EVIDENCE)
+
+        def hot_evidence(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = pd.DataFrame(0.0, hot.index, _EVIDENCE)
+            for packets in arrivals:
+                sums += evidence(packets).reindex(hot.index, fill_value=0.0)
+            yield pa.record_batch({"ngram": hot.index.values, **dict(sums.items())})
+
+        schema = ", ".join(["ngram long", *(f"{name} double" for name in _EVIDENCE)])
+        hot_sums = _totals(successors.mapInArrow(hot_evidence, schema), "ngram")
+        hot_nodes = _retain(hot, _by_ngram(hot_sums.toArrow()), root_total, settings)
+
+        def estimate_bucket(packets: pa.Table, table: pa.Table) -> pa.Table:
+            at_home = _by_ngram(table)
+            rare = at_home[~at_home.index.isin(hot.index)]
+            nodes = pd.concat([hot_nodes, _retain(rare, evidence(packets), root_total, settings)])
+            own, inherited = weights(packets)
+            kept, of_node = _matches(nodes[["offset"]], unpack(packets, "context"))
+            tokens = {
+                "ngram": _ngram(unpack(packets, "context")[kept], unpack(packets, "suffix")[kept]),
+                "count": unpack(packets, "n")[kept],
+                "gain": np.log10(own[kept] / inherited[kept]) + of_node["offset"],
+                "parent": pa.nulls(len(kept), pa.int64()),
+            }
+            nodes = nodes[nodes.index.isin(at_home.index)].reset_index(names="ngram")
+            states = {name: nodes[name].to_numpy() for name in tokens}
+            return pa.concat_tables([pa.table(tokens), pa.table(states)])
+
+        bucket = F.pmod("ngram", F.lit(wave.n_buckets))
+        held = contexts.where(wave.has_column("word")).withColumn("bucket", bucket)
+        buckets = successors.groupBy("bucket").cogroup(held.groupBy("bucket"))
+        schema = "ngram long, count long, gain double, parent long"
+        return buckets.applyInArrow(estimate_bucket, schema)
+
+
+def _retain(
+    contexts: pd.DataFrame, sums: pd.DataFrame, root_total: float, settings: TreeSettings
+) -> pd.DataFrame:
+    """The contexts that diverge from their parent, or are the parent of a retained one.
+
+    ``gain`` is the log10 backoff. ``offset`` turns the log10 ratio of a next token's two weights
+    into that of its probabilities, less the backoff.
+    """
+    sums = sums.loc[contexts.index]
+    count, parent_count = contexts["count"], contexts["parent_count"]
+    own, scale = sums["own"] / count, parent_count / count
+    backoff = (1 - own) / (1 - sums["inherited"] / parent_count)
+    divergence = sums["divergence"] / count + own * np.log(scale) + (1 - own) * np.log(backoff)
     # By the Bayesian information criterion, each estimate must earn half the log of the tokens.
-    earned = divergence * ngrams["count"].loc[nodes.index]
-    retained = (divergence >= settings.min_divergence) & (
-        earned >= nodes["n"] * np.log(root_total) / 2
-    )
-    longer = entries["suffix"].loc[entries.index.intersection(nodes.index)]
-    for _ in range(settings.max_depth):
-        retained |= nodes.index.isin(longer[retained.loc[longer.index]])
-
-    gains = np.log10(own / inherited)[entries["context"].isin(nodes.index[retained])]
-    return SuffixTree(settings.max_depth, np.log10(at_root), gains, np.log10(backoffs[retained]))
+    by_chance = sums["n"] * np.log(root_total) / 2 / count
+    diverges = (divergence >= settings.min_divergence) & (divergence >= by_chance)
+    nodes = contexts.assign(gain=np.log10(backoff), offset=np.log10(scale / backoff))
+    return nodes.loc[diverges | contexts["is_parent"], ["count", "parent", "gain", "offset"]]
+
+
+def _tokenise(texts: DataFrame) -> DataFrame:
+    """Each slice of ``row`` and ``text`` as one row, which is far cheaper to read again."""
+
+    def encode(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrivals:
+            rows = batch["row"].to_numpy()
+            # Larger slices merge more repeats and fill larger packets, so batches are left whole.
+            for part in batches.slices([batch["text"]], 2 * batches.BATCH_BYTES):
+                tokens, rows = _Tokens.of(rows[: len(part)], part), rows[len(part) :]
+                yield pa.record_batch({name: [a.tobytes()] for name, a in vars(tokens).items()})
+
+    batches.limit_batch_bytes(texts.sparkSession)
+    readable = texts.select("row", batches.readable("text").alias("text"))
+    return readable.mapInArrow(encode, "rows binary, lengths binary, vocabulary binary, ids binary")
+
+
+def _map_tokens(
+    corpus: DataFrame, function: Callable[[_Tokens], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The rows that ``function`` makes from each slice of a tokenised corpus."""
+
+    def apply(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrivals:
+            for row in batch.to_pylist():
+                ids = np.frombuffer(row.pop("ids"), np.int32)
+                arrays = {name: np.frombuffer(data, np.int64) for name, data in row.items()}
+                yield from function(_Tokens(ids=ids, **arrays))
+
+    return corpus.mapInArrow(apply, schema)
+
+
+def _count_words(corpus: DataFrame) -> DataFrame:
+    """The ``count`` of every word, as an ``ngram`` of one token."""
+
+    def count_slice(tokens: _Tokens) -> Iterator[pa.RecordBatch]:
+        counts = np.bincount(tokens.ids[tokens.have_history(0)])
+        yield pa.record_batch({"ngram": tokens.vocabulary, "count": counts})
+
+    return _totals(_map_tokens(corpus, count_slice, "ngram long, count long"), "ngram")
+
+
+def _sum_hot(corpus: DataFrame, max_depth: int, hot: pd.DataFrame) -> DataFrame:
+    """For each ``row``, the sums over its hot n-grams, and its ``n_tokens``."""
+
+    def sum_slice(tokens: _Tokens) -> Iterator[pa.RecordBatch]:
+        sums = {figure: np.zeros(len(tokens.rows)) for figure in _FIGURES}
+        for owners, ngrams in tokens.ngrams(max_depth, Wave(0, n_waves=1, n_buckets=1)):
+            places, figures = _matches(hot, ngrams)
+            for figure, values in figures.items():
+                sums[figure] += np.bincount(owners[places], values, len(tokens.rows))
+        yield pa.record_batch({"row": tokens.rows, **sums, "n_tokens": tokens.lengths - 1})
+
+    return _map_tokens(corpus, sum_slice, f"{_SUMS_SCHEMA}, n_tokens long")
+
+
+def _sum_rare(
+    corpus: DataFrame, max_depth: int, hot: pd.Index, rare: DataFrame, wave: Wave
+) -> DataFrame:
+    """For each ``row``, the sums over its other n-grams in a wave, joined bucket by bucket."""
+
+    def ask(tokens: _Tokens) -> Iterator[pa.RecordBatch]:
+        owners, ngrams = map(np.concatenate, zip(*tokens.ngrams(max_depth, wave)))
+        places = np.flatnonzero(hot.get_indexer(ngrams) < 0)
+        places = places[np.argsort(owners[places], kind="stable")]  # runs of a row compress well
+        yield wave.pack(ngrams[places], rows=tokens.rows[owners[places]], ngrams=ngrams[places])
+
+    def offer(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(arrivals, _BATCHES_PER_PACKING)):
+            table = pa.Table.from_batches(some)
+            columns = {name: table[name].to_numpy() for name in table.column_names}
+            yield wave.pack(columns["ngram"], **columns)
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        figures = (unpack(held, figure, np.float64) for figure in _FIGURES)
+        table = _sum_by(unpack(held, "ngram"), *figures, names=_FIGURES)
+        places, found = _matches(table, unpack(asked, "ngrams"))
+        sums = _sum_by(unpack(asked, "rows")[places], *found.values(), names=_FIGURES)
+        return pa.table({"row": sums.index.values, **dict(sums.items())})
+
+    asked = _map_tokens(corpus, ask, packet_schema("rows", "ngrams"))
+    held = rare.where(wave.has_column("ngram")).mapInArrow(offer, packet_schema(*rare.columns))
+    buckets = asked.groupBy("bucket").cogroup(held.groupBy("bucket"))
+    return _totals(buckets.applyInArrow(answer, _SUMS_SCHEMA), "row")
+
+
+def _ngram(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams, from those of them less their last and less their first token."""
+    return scramble(contexts + _ODD_FACTOR * suffixes).view(np.int64)
+
+
+def _tally(hashes: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The distinct hashes, a place at which each occurs, and their counts."""
+    ids, distinct = pd.factorize(hashes)
+    examples = np.empty(len(distinct), np.int64)
+    examples[ids] = np.arange(len(ids))
+    return distinct, examples, np.bincount(ids, weights).astype(np.int64)
+
+
+def _sum_by(keys: np.ndarray, *columns: np.ndarray, names: Sequence[str]) -> pd.DataFrame:
+    ids, distinct = pd.factorize(keys)
+    sums = {name: np.bincount(ids, column) for name, column in zip(names, columns)}
+    return pd.DataFrame(sums, distinct, dtype=float)
+
+
+def _matches(table: pd.DataFrame, hashes: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The places of those hashes that the table has, and its columns for them."""
+    found = table.index.get_indexer(hashes)
+    places = np.flatnonzero(found >= 0)
+    found = found[places]
+    return places, {name: column.to_numpy()[found] for name, column in table.items()}
+
+
+def _by_ngram(table: pa.Table) -> pd.DataFrame:
+    return table.to_pandas().set_index("ngram")
+
+
+def _totals(parts: DataFrame, key: str) -> DataFrame:
+    return parts.groupBy(key).agg(*(F.sum(name).alias(name) for name in parts.drop(key).columns))

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tenderlens.llm import queries
+from tenderlens.llm import packets, queries
 from tenderlens.llm.suffix_tree import LanguageModel, TreeSettings
 from tests.builders import frame
 from tests.comparison import assert_same_rows
@@ -32,7 +32,7 @@ class PlainTree:
         self.tokens, self.total = sum(words), sum(words) + 0.1 * (len(words) + 1)
         self.estimates = defaultdict(dict)
         for (*context, token), count in self.counts.items():
-            if context and count >= max(settings.min_count, settings.min_frequency * self.tokens):
+            if context and self.counts[*context,] >= settings.min_count:
                 self.estimates[*context,][token] = (count - 0.75) / self.counts[*context,]
 
         self.states = {()}
@@ -80,15 +80,36 @@ def texts() -> list[str | None]:
     return ordinary + ODD_TEXTS * 2
 
 
-@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(2, min_frequency=0.002)])
+@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(2, hot_frequency=0.002)])
 def test_scores_equal_those_of_brute_force(spark, at_scale, texts, settings):
     model = LanguageModel.fit(documents(spark, texts[40:]), settings)
     plain = PlainTree(texts[40:], settings)
-    assert 1 < len(plain.states) - 1 == len(model.tree.backoffs) < len(plain.estimates)
+    assert 1 < len(plain.states) - 1 == model.contexts().count() < len(plain.estimates)
     expected = [(i, *plain.scores(text)) for i, text in enumerate(texts)]
     assert_same_rows(model.score(documents(spark, texts)), expected)
 
 
+def test_a_rare_context_is_retained_in_a_large_corpus(spark):
+    telling = ["if x y then", "unless x y else"]
+    texts = ["a b " * 50_000] * 25 + telling * 12 + ["open sesame"] * 4
+    plain = PlainTree(texts, TreeSettings())
+    assert ("open",) in plain.states
+    scored = [*telling, "open sesame", "open a b"]
+    expected = [(i, *plain.scores(text)) for i, text in enumerate(scored)]
+    model = LanguageModel.fit(documents(spark, texts))
+    assert_same_rows(model.score(documents(spark, scored)), expected)
+
+
+def test_a_context_with_only_rare_successors_is_retained_in_any_wave(spark, texts, monkeypatch):
+    monkeypatch.setattr(packets, "RECORDS_PER_WAVE", 8000)
+    texts, settings = texts + ["either this", "either that"] * 3, TreeSettings(2, 4, 0.002)
+    plain = PlainTree(texts, settings)
+    assert ("either",) in plain.states and plain.tokens > packets.RECORDS_PER_WAVE
+    docs = documents(spark, texts)
+    expected = [(i, *plain.scores(text)) for i, text in enumerate(texts)]
+    assert_same_rows(LanguageModel.fit(docs, settings).score(docs), expected)
+
+
 def test_every_state_predicts_a_distribution_and_long_contexts_are_kept_where_they_tell(texts):
     plain = PlainTree(texts, TreeSettings())
     assert ("if", "x", "y") in plain.states and ("then", "if", "x") not in plain.states
