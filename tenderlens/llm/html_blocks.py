@@ -30,6 +30,8 @@ FURNITURE = ADVERTS | set(
     " navbar navigation newsletter notice pagination popup related replies reply respond search"
     " share sharing sidebar signup social subscribe toolbar widget".split()
 )
+# Those of them that are everyday words, and as likely to name a section of an article.
+AMBIGUOUS = {"consent", "notice", "related", "search", "share", "sharing", "social"}
 ARTICLE = {"article", "articlebody", "entry", "post", "story"}
 
 FEATURES = (
@@ -42,6 +44,9 @@ FEATURES = (
     "next_link_density",
     "next_words",
     "stretch_words",
+    "ambiguous_passage_words",
+    "in_plain_furniture",
+    "markup_leaves_no_prose",
 )
 
 # Elements whose end tag may be left out, and the start tags that then end them.
@@ -67,6 +72,7 @@ class _Region:
     """An element that is marked as furniture, and the running counts of the page at its ends."""
 
     at_start: Counter
+    is_ambiguous: bool
     at_end: Counter | None = None
 
     def is_furniture(self, page: Counter) -> bool:
@@ -100,7 +106,8 @@ def blocks_of(html: str) -> tuple[list[str], np.ndarray]:
     """The text of each block in page order, and a row of ``FEATURES`` for each.
 
     ``markup`` is 1 inside the article, or the main part if there is no article. It is -1 outside
-    that and in furniture, and otherwise 0, on a page that marks neither.
+    that and in furniture, and otherwise 0, on a page that marks neither. Names can mislead, so
+    ``in_plain_furniture`` tells whether a block's furniture has one that is not ambiguous.
     """
     parser = _BlockParser()
     parser.feed(html)
@@ -112,14 +119,26 @@ def blocks_of(html: str) -> tuple[list[str], np.ndarray]:
     in_furniture = [id(block.element.region) in furniture for block in blocks]
     best = _best_landmark([block for block, f in zip(blocks, in_furniture) if not f])
     shapes = [(0.0, 0), *((block.link_density, block.words) for block in blocks), (0.0, 0)]
+    markup = [
+        -1 if f or block.element.landmarks & best != best else min(best, 1)
+        for block, f in zip(blocks, in_furniture)
+    ]
+    marked_prose = sum(
+        b.prose for b, mark in zip(blocks, markup) if mark >= 0 and b.element.tag not in HEADINGS
+    )
+    in_doubt = [f and block.element.region.is_ambiguous for block, f in zip(blocks, in_furniture)]
+    passages = list(_passage_words(blocks))
     rows = [
         (
-            -1 if in_furniture[i] or block.element.landmarks & best != best else min(best, 1),
+            markup[i],
             *shapes[i + 1],
             block.element.tag in HEADINGS,
             *shapes[i],
             *shapes[i + 2],
             stretch,
+            in_doubt[i] * passages[i],
+            in_furniture[i] and not in_doubt[i],
+            marked_prose == 0,
         )
         for i, (block, stretch) in enumerate(zip(blocks, _stretch_words(blocks, in_furniture)))
     ]
@@ -153,6 +172,13 @@ def _stretch_words(blocks: Sequence[_Block], in_furniture: Sequence[bool]) -> It
         yield from [is_plain * sum(words)] * len(words)
 
 
+def _passage_words(blocks: Sequence[_Block]) -> Iterator[float]:
+    """For each block, the unlinked words of its unbroken run of neighbours marked as it is."""
+    for _, run in groupby(blocks, lambda b: (id(b.element.region), b.element.landmarks)):
+        prose = [block.prose for block in run]
+        yield from [sum(prose)] * len(prose)
+
+
 class _BlockParser(HTMLParser):
     """Ends a block at every tag that is not inline, and tolerates unclosed and stray tags."""
 
@@ -222,8 +248,9 @@ class _BlockParser(HTMLParser):
         *_, landmarks, region = self._stack[-1]
         marks = _marks(tag, attributes)
         # A header within the article or the main part holds its title, not the site's.
-        if (marks - {"header"} if landmarks else marks) & FURNITURE:
-            region = _Region(self.seen.copy())
+        if names := (marks - {"header"} if landmarks else marks) & FURNITURE:
+            is_ambiguous = names <= AMBIGUOUS and (region is None or region.is_ambiguous)
+            region = _Region(self.seen.copy(), is_ambiguous)
         is_main = tag == "main" or attributes.get("role") == "main"
         self.seen["main"] += is_main
         self.seen["h1"] += tag == "h1"

@@ -2,13 +2,19 @@
 
 Its pages are made up: filler words of typical lengths, set in common layouts. The classifier sees
 only the shape of a page, never its words. The last layouts have no telling markup at all, so there
-it has to learn from word counts and link densities alone.
+it has to learn from word counts and link densities alone. In the first ones, names mislead.
 """
 
 import re
 from random import Random
 
 LAYOUTS = (
+    "<nav>{links}</nav><div class=entry-title>{title}</div><div class=content>{body}</div>"
+    "<div class=related>{links}</div><footer>{blurb}</footer>",
+    "<nav>{links}</nav><div class=post-title>{title}</div><div>{body}</div><aside>{blurb}</aside>",
+    "<article>{article}<section id=related-work>{section}</section>{body}"
+    "<div class=related>{heading}{links}{short}</div></article><div class=notice>{note}</div>",
+    "<div class=consent>{note}</div><main>{article}<div id=social-impact>{section}</div></main>",
     "<header>{short}<nav>{links}</nav></header>"
     "<main><article>{article}</article><section id=comments>{comments}</section></main>"
     "<aside>{blurb}</aside><footer>{blurb}</footer>",
@@ -59,17 +65,34 @@ def _page(layout: str, random: Random) -> tuple[str, str]:
         "links": links,
         "heading": lambda: f"<h3>{words('other', 1, 4)}</h3>",
         "short": lambda: f"<p>{words('other', 1, 9)}</p>",
+        "note": lambda: f"<p>{words('other', 5, 45)}</p>",
         "blurb": lambda: "".join(block(tag, "other")[0] for tag in some_tags(3)),
         "comments": lambda: f"<article><h4>name</h4><p>{words('other', 2, 150)}</article>" * 2,
     }
 
-    main, article = [], []
-    for tag in ["h1", *some_tags(9)] if random.random() < 0.8 else some_tags(9):
-        html, text = block(tag, "main")
-        article.append(html)
-        main.append(text)
-        if random.random() < 0.05:
-            article.append(f"<div class=advert>{furniture['blurb']()}</div>")
+    main = []
 
-    parts = {**furniture, "article": lambda: "".join(article)}
+    def content(tags: list[str]) -> str:
+        pieces = []
+        for tag in tags:
+            html, text = block(tag, "main")
+            pieces.append(html)
+            main.append(text)
+            if random.random() < 0.05:
+                pieces.append(f"<div class=advert>{furniture['blurb']()}</div>")
+        return "".join(pieces)
+
+    def section() -> str:
+        heading = words("main", 1, 4)
+        paragraphs = [words("main", 50, 150) for _ in range(random.randint(1, 4))]
+        main.extend([heading, *paragraphs])
+        return f"<h2>{heading}</h2>" + "".join(f"<p>{text}</p>" for text in paragraphs)
+
+    parts = {
+        **furniture,
+        "article": lambda: content(["h1"] * (random.random() < 0.8) + some_tags(9)),
+        "title": lambda: content(["h1"]),
+        "body": lambda: content(some_tags(9)),
+        "section": section,
+    }
     return re.sub(r"\{(\w+)\}", lambda slot: parts[slot[1]](), layout), "\n\n".join(main)

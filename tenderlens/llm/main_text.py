@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tenderlens.llm import decision_tree
 from tenderlens.llm.batches import text_udf
-from tenderlens.llm.decision_tree import Split
 from tenderlens.llm.frames import bounded_sample
 from tenderlens.llm.html_blocks import FEATURES, blocks_of
 from tenderlens.llm.labelled_pages import labelled_pages
@@ -41,14 +40,7 @@ class BlockClassifier:
             tables.append(features)
             labels += (text in wanted for text in texts)
         rows, labels = np.vstack(tables), np.array(labels, bool)
-
-        # Where markup tells something, shapes mean something else, so it is asked about first.
-        markup = FEATURES.index("markup")
-        outside, unknown, inside = (
-            decision_tree.grow(rows[chosen], labels[chosen], max_depth, min_leaf)
-            for chosen in (rows[:, markup] == value for value in (-1, 0, 1))
-        )
-        return cls(Split(markup, -0.5, outside, Split(markup, 0.5, unknown, inside)))
+        return cls(decision_tree.grow(rows, labels, max_depth, min_leaf))
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_pages: int = 2000, seed: int = 0) -> "BlockClassifier":

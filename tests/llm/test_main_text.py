@@ -62,6 +62,19 @@ def test_only_the_article_is_kept(classifier, layout):
     assert extract(classifier, PAGES[layout]) == [f"Bridge\n\n{STORY}\n\n{MORE}"]
 
 
+def test_the_body_is_kept_when_only_the_title_is_named_like_an_article(classifier):
+    page = f"{MENU}<h1 class=entry-title>Bridge</h1><div class=content><p>{STORY}<p>{MORE}</div>"
+    assert extract(classifier, page) == [f"Bridge\n\n{STORY}\n\n{MORE}"]
+
+
+def test_long_prose_outweighs_a_misleading_name(classifier):
+    long = " ".join([STORY, MORE] * 2)
+    page = f"""<article>{BODY}<section id=related-work><h2>Related work</h2><p>{long}<p>{long}
+        </section><div class=related>{MENU}</div></article>"""
+    blocks = ["Bridge", STORY, MORE, "Related work", long, long]
+    assert extract(classifier, page) == ["\n\n".join(blocks)]
+
+
 def test_text_is_decoded_and_spaced(classifier):
     page = """<article><h2> Fish&nbsp;&amp;\n chips </h2><p>un<em>broken</em><br>line &lt;p&gt;
         &#233;&#x1F600; see <a href=/x>this</a></p><p> </p><ul><li>Yes.<li>No.</ul></article>"""
