@@ -4,6 +4,7 @@ A task deals its records into buckets by a hash, and sends each bucket one packe
 binary value per column. There are more buckets for more records, so each fits a task's memory.
 """
 
+import struct
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,45 +22,64 @@ from tenderlens.session import default_settings
 RECORDS_PER_BUCKET = 2**19
 
 # Waves start at this many records. Once there are enough of them, they grow instead.
-RECORDS_PER_WAVE, ENOUGH_WAVES = 2**23, 6
+RECORDS_PER_WAVE = 2**23
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The bytes per integer of a compressed array, and its length.
+_SHAPE = "<BQ"
+
 
 @dataclass(frozen=True)
 class Wave:
-    """A share of all hashes. Waves are shuffled in turn, so the disks hold one at a time."""
+    """A share of all keys. Waves are shuffled in turn, so the disks hold one at a time."""
 
     number: int
     n_waves: int
-    n_buckets: int
 
     @classmethod
-    def plan(cls, spark: SparkSession, records: int, enough: int = ENOUGH_WAVES) -> list["Wave"]:
+    def plan(cls, records: int, enough: int) -> list["Wave"]:
         n_waves = min(enough, 1 + records // RECORDS_PER_WAVE)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_buckets = max(partitions, records // n_waves // RECORDS_PER_BUCKET)
-        return [cls(number, n_waves, n_buckets) for number in range(n_waves)]
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> 48) & 0xFFFF) * self.n_waves >> 16 == self.number
-
-    def has_column(self, hashes: str) -> Column:
-        return F.shiftright(F.shiftrightunsigned(hashes, 48) * self.n_waves, 16) == self.number
-
-    def pack(self, hashes: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-        """A packet for each ``bucket`` that occurs, which is what ``pmod`` makes of a hash."""
-        buckets = hashes % self.n_buckets
-        order = np.argsort(buckets.astype(np.min_scalar_type(self.n_buckets)), kind="stable")
-        sizes = np.bincount(buckets)
-        filled = np.flatnonzero(sizes)
-        offsets = np.append(0, np.cumsum(sizes[filled]))
-        packed = {
-            name: cut_bytes(values[order].view(np.uint8), offsets * values.itemsize)
-            for name, values in columns.items()
-        }
-        binary = {name: values.cast(pa.binary()) for name, values in packed.items()}
-        return pa.record_batch({"bucket": filled, **binary})
+        return [cls(number, n_waves) for number in range(n_waves)]
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        return keys % self.n_waves == self.number
+
+    def has_column(self, keys: str) -> Column:
+        return F.pmod(keys, F.lit(self.n_waves)) == self.number
+
+
+def count_buckets(spark: SparkSession, records: int) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, records // RECORDS_PER_BUCKET)
+
+
+def count_copies(records_per_bucket: int) -> int:
+    """Among how many copies a bucket's records must be shared, for each to fit a task."""
+    return 1 + records_per_bucket // (2 * RECORDS_PER_BUCKET)
+
+
+def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    return keys - keys // n_buckets * n_buckets  # NumPy vectorises division, but not ``%``
+
+
+def packing_order(buckets: np.ndarray) -> np.ndarray:
+    """The places of records, in the order in which :func:`pack` sends them."""
+    return np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+
+
+def pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A packet for each ``bucket`` that occurs."""
+    order, sizes = packing_order(buckets), np.bincount(buckets.astype(np.int64, copy=False))
+    filled = np.flatnonzero(sizes)
+    offsets = np.append(0, np.cumsum(sizes[filled]))
+    packed = {name: cut(values.take(order), offsets) for name, values in columns.items()}
+    return pa.record_batch({"bucket": filled, **packed})
+
+
+def cut(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One column of the packets that hold the records between each two offsets."""
+    return cut_bytes(values.view(np.uint8), offsets * values.itemsize).cast(pa.binary())
 
 
 def packet_schema(*columns: str) -> str:
@@ -68,9 +88,38 @@ def packet_schema(*columns: str) -> str:
 
 def unpack(packets: pa.Table | pa.RecordBatch, column: str, dtype: type = np.int64) -> np.ndarray:
     """One column of all the records in the packets."""
+    reuse_freed_memory()
     return bytes_of(pa.table(packets)[column].combine_chunks())[0].view(dtype)
 
 
+def compress(values: np.ndarray) -> bytes:
+    """Integers as one small value. Bytes of equal weight are put together, as they are alike."""
+    most = int(values.max(initial=1)) if values.min(initial=0) >= 0 else 2**64 - 1
+    values, width = values.astype(np.min_scalar_type(most)), (most.bit_length() + 7) // 8
+    planes = np.concatenate([(values >> 8 * byte).astype(np.uint8) for byte in range(width)])
+    return struct.pack(_SHAPE, width, len(values)) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def decompress(data: bytes) -> np.ndarray:
+    """The inverse of :func:`compress`, as 64-bit integers."""
+    reuse_freed_memory()
+    width, size = struct.unpack_from(_SHAPE, data)
+    planes = pa.decompress(memoryview(data)[struct.calcsize(_SHAPE) :], width * size, "zstd")
+    values = np.zeros(size, np.min_scalar_type(256**width - 1))
+    for plane in np.frombuffer(planes, np.uint8).reshape(width, size)[::-1]:
+        values <<= 8
+        values |= plane
+    return values.astype(np.int64)
+
+
+def reuse_freed_memory() -> None:
+    """Spare a worker from faulting in fresh pages for every working array.
+
+    The C library keeps freed blocks only up to the size of the largest so far, and 32 MB at most.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
 def store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Keep ``rows`` in a new folder, and have Spark free the shuffles behind them at once."""
     spark = rows.sparkSession

@@ -1,13 +1,20 @@
 """The language model against a tree of plain tuples, and against the laws of probability."""
 
 import math
+import pickle
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tenderlens.llm import packets, queries
+from tenderlens import scratch
+from tenderlens.llm import packets, queries, suffix_tree
 from tenderlens.llm.suffix_tree import LanguageModel, TreeSettings
 from tests.builders import frame
 from tests.comparison import assert_same_rows
@@ -110,6 +117,66 @@ def test_a_context_with_only_rare_successors_is_retained_in_any_wave(spark, text
     assert_same_rows(LanguageModel.fit(docs, settings).score(docs), expected)
 
 
+def test_scratch_files_stay_within_twice_the_text(spark, tmp_path, monkeypatch):
+    draw, sizes, write = Random(3), [], DataFrameWriter.parquet
+    texts = [" ".join(f"w{draw.randrange(2000)}" for _ in range(500)) for _ in range(150)] * 4
+
+    def write_and_measure(*arguments, **options):
+        write(*arguments, **options)
+        sizes.append(sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")))
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+    docs, plain = documents(spark, texts), PlainTree(texts, TreeSettings())
+    expected = [(i, *plain.scores(text)) for i, text in enumerate(texts)]
+    assert_same_rows(LanguageModel.fit(docs).score(docs), expected)
+    assert 0 < max(sizes) < 2 * sum(map(len, texts))
+
+
+def test_tasks_load_where_the_library_is_not_installed(spark, monkeypatch):
+    sent, dumps = [], cloudpickle.dumps
+
+    def dump_and_keep(*arguments):
+        sent.append(dumps(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(cloudpickle, "dumps", dump_and_keep)
+    docs = documents(spark, ["a b"])
+    model = LanguageModel.fit(docs)
+    assert model.contexts().isEmpty() and model.score(docs).count() == 1 and sent
+    script = (
+        "import pickle, sys; sys.modules['tenderlens'] = None;"
+        "list(map(pickle.loads, pickle.load(sys.stdin.buffer)))"
+    )
+    subprocess.run([sys.executable, "-c", script], input=pickle.dumps(sent), check=True)
+
+
+@pytest.mark.parametrize("max_depth", [0, 4])
+def test_a_small_model_scores_a_larger_corpus_in_small_buckets(
+    spark, texts, monkeypatch, max_depth
+):
+    monkeypatch.setattr(packets, "RECORDS_PER_BUCKET", 60)
+    monkeypatch.setattr(packets, "RECORDS_PER_WAVE", 4000)
+    settings = TreeSettings(max_depth)
+    model = LanguageModel.fit(documents(spark, texts[:60]), settings)
+    plain = PlainTree(texts[:60], settings)
+    counts = [(plain.counts[state],) for state in plain.states if state]
+    assert_same_rows(model.contexts().select("count"), counts)
+    expected = [(i, *plain.scores(text)) for i, text in enumerate(texts)]
+    assert_same_rows(model.score(documents(spark, texts)), expected)
+
+
+@pytest.mark.parametrize("values", [[], [0], [255, 1], [256, 2**24], [2**40], [-1, 2**63 - 1]])
+def test_integers_of_any_width_survive_compression(values):
+    assert packets.decompress(packets.compress(np.array(values, np.int64))).tolist() == values
+
+
+@pytest.mark.parametrize("large", [9, 2**60 - 1, 2**62])
+def test_keys_of_any_width_are_tallied(large):
+    tallied = suffix_tree._tally(np.array([large, 0, large, 3]))
+    assert [column.tolist() for column in tallied] == [[0, 3, large], [2, 0, 2, 1], [1, 1, 2]]
+
+
 def test_every_state_predicts_a_distribution_and_long_contexts_are_kept_where_they_tell(texts):
     plain = PlainTree(texts, TreeSettings())
     assert ("if", "x", "y") in plain.states and ("then", "if", "x") not in plain.states
