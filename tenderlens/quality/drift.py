delivery_drift: hold fewer and narrower counts in each task

Symptom: Tasks that count column values outgrow their memory on large splits and spill to disk.
Evidence: On 0.08 GB one such task already held 134 MB: the values of all 38 columns, each keyed by the column's name and a struct. The same wide counts were then sorted again for the join and, three times, for the running totals.
Fix: Count texts and amounts in separate tasks, under a column number and the plain value. Later steps carry these narrow rows, join only the values that a delivery has, and compute each running total once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1168 -> 804 s, shuffle 3.75 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.62 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 805 -> 369 MB; at 6 GB of input CPU 4852 -> 3654 s, shuffle 17.56 -> 13.64 GB, spill 6.80 -> 0.37 GB, read 14.51 -> 14.29 GB, longest task 54 -> 28 s, peak JVM execution memory of a task 919 -> 638 MB; with hot keys, at 1 GB of input CPU 942 -> 877 s, shuffle 3.73 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.62 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 805 -> 369 MB.

@@ -1,6 +1,8 @@
 """How far each delivery has moved from the export that the cleaning rules were drawn from.
 
 Both sides are first reduced to a count per column and value, so no later step has a hot key.
+Ids and amounts rarely repeat, so there are several counts per row. They are kept narrow, with a
+number in place of the column's name, and only the values that a delivery has are joined.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tenderlens.functions.numbers import percent
-from tenderlens.operators.joins import broadcast_if_small, side_by_side
+from tenderlens.operators.joins import broadcast_if_small, join_matching_nulls, side_by_side, stack
 from tenderlens.operators.ordering import running_totals
 from tenderlens.plans.cleaning import nans_to_nulls
 from tenderlens.plans.deliveries import EXPORT_BATCH_NO, without_copies
@@ -16,7 +18,14 @@ from tenderlens.profiling.columns import CATEGORICAL_COLUMNS, VALUE_COLUMNS
 from tenderlens.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
 from tenderlens.scratch import checkpoint, checkpoint_as_parquet
 
-_SAMPLE = ["batch_no", "column_name"]
+_AMOUNTS = [field.name for field in SOURCE_SCHEMA if field.dataType == DoubleType()]
+_TEXTS = [name for name in SOURCE_COLUMNS if name not in _AMOUNTS]
+
+# A column's place here is its column_no.
+_COLUMNS = _TEXTS + _AMOUNTS
+
+_SAMPLE = ["batch_no", "column_no"]
+_VALUE = ["column_no", "text", "amount"]
 
 
 def delivery_drift(export: DataFrame, updates: DataFrame) -> DataFrame:
@@ -28,20 +37,22 @@ def delivery_drift(export: DataFrame, updates: DataFrame) -> DataFrame:
     and null for the others or if a side has no values.
     """
     base_rows = export.select(F.lit(EXPORT_BATCH_NO).alias("batch_no"), *SOURCE_COLUMNS)
-    counts = _value_counts(base_rows.union(without_copies(updates).select(base_rows.columns)))
-    is_base, is_filled = F.col("batch_no") == EXPORT_BATCH_NO, F.col("value").isNotNull()
+    sent_rows = checkpoint_as_parquet(without_copies(updates).select(base_rows.columns))
+    counts = _value_counts(base_rows.union(sent_rows))
+    is_base = F.col("batch_no") == EXPORT_BATCH_NO
+    is_filled = F.col("text").isNotNull() | F.col("amount").isNotNull()
     filled = F.sum(F.when(is_filled, F.col("n")).otherwise(0)).alias("filled")
     sizes = checkpoint(counts.groupBy(*_SAMPLE).agg(F.sum("n").alias("rows"), filled))
-    of_base = sizes.where(is_base).drop("batch_no").toDF("column_name", "base_rows", "base_filled")
-    sizes = broadcast_if_small(sizes.where(~is_base).join(of_base, "column_name", "left"))
+    of_base = sizes.where(is_base).drop("batch_no").toDF("column_no", "base_rows", "base_filled")
+    sizes = broadcast_if_small(sizes.where(~is_base).join(of_base, "column_no", "left"))
 
     values = counts.where(is_filled)
-    base_values = values.where(is_base).select("column_name", "value", F.col("n").alias("base_n"))
-    compared = values.where(~is_base).join(base_values, ["column_name", "value"], "left")
-    compared = checkpoint_as_parquet(compared.fillna(0, "base_n"))
+    base_values = values.where(is_base).select(*_VALUE, F.col("n").alias("base_n"), "is_sent")
+    sent_values = values.where(~is_base).drop("is_sent")
+    compared = join_matching_nulls(sent_values, base_values.where("is_sent"), _VALUE)
     # What one side's shares have in excess, the other's lack, so the delivery's values suffice.
     excess = F.greatest(F.expr("n / filled - try_divide(base_n, base_filled)"), F.lit(0))
-    is_categorical = F.col("column_name").isin(*CATEGORICAL_COLUMNS)
+    is_categorical = F.col("column_no").isin(*map(_COLUMNS.index, CATEGORICAL_COLUMNS))
     overlaps = (
         compared.join(sizes, _SAMPLE)
         .groupBy(*_SAMPLE)
@@ -50,9 +61,10 @@ def delivery_drift(export: DataFrame, updates: DataFrame) -> DataFrame:
             F.sum(F.when(is_categorical, excess)).alias("distance"),
         )
     )
-    gaps = _largest_gaps(compared, base_values, sizes)
+    gaps = _largest_gaps(sent_values, base_values, sizes)
     return side_by_side([sizes, overlaps, gaps], _SAMPLE).select(
-        *_SAMPLE,
+        "batch_no",
+        F.lit(_COLUMNS)[F.col("column_no")].alias("column_name"),
         percent(F.col("rows") - F.col("filled"), F.col("rows")).alias("missing_pct"),
         percent(F.expr("base_rows - base_filled"), F.col("base_rows")).alias("base_missing_pct"),
         F.coalesce("unseen_rows", F.lit(0)).alias("unseen_rows"),
@@ -61,32 +73,40 @@ def delivery_drift(export: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _value_counts(rows: DataFrame) -> DataFrame:
-    """How often (``n``) each delivery has each ``value`` in each column; null if it is missing."""
+    """How often (``n``) each delivery has each ``text`` or ``amount`` in each column.
 
-    def cell(name: str, is_amount: bool) -> str:
-        value = f"string(NULL), 'amount', {name}" if is_amount else f"string({name}), 'amount', 0d"
-        filled = f"if({name} IS NULL, NULL, named_struct('text', {value}))"
-        return f"named_struct('column_name', '{name}', 'value', {filled})"
+    Both are null if the value is missing. For every value of a delivery the export has a count,
+    possibly 0, that is marked ``is_sent``.
+    """
+    rows, is_base = nans_to_nulls(rows), F.col("batch_no") == EXPORT_BATCH_NO
+
+    def count(names: list[str], value: str, data_type: str) -> DataFrame:
+        values = F.array(*(F.col(name).cast(data_type) for name in names))
+        cells = rows.select("batch_no", F.posexplode(values).alias("place", value))
+        cells = cells.withColumn("column_no", F.col("place") + _COLUMNS.index(names[0]))
+        sent = cells.where(~is_base).groupBy(*_SAMPLE, value).agg(F.count("*").alias("n"))
+        base = cells.groupBy("column_no", value).agg(
+            F.count_if(is_base).alias("n"), F.bool_or(~is_base).alias("is_sent")
+        )
+        return stack([sent, base.withColumn("batch_no", F.lit(EXPORT_BATCH_NO))])
 
-    cells = ", ".join(cell(field.name, field.dataType == DoubleType()) for field in SOURCE_SCHEMA)
-    long_form = nans_to_nulls(rows).selectExpr("batch_no", f"inline(array({cells}))")
-    return checkpoint_as_parquet(long_form.groupBy(*_SAMPLE, "value").agg(F.count("*").alias("n")))
+    # Each of the two reads only its own columns, so no task holds the values of all of them.
+    counts = [count(_TEXTS, "text", "string"), count(_AMOUNTS, "amount", "double")]
+    return checkpoint_as_parquet(stack(counts))
 
 
-def _largest_gaps(compared: DataFrame, base_values: DataFrame, sizes: DataFrame) -> DataFrame:
+def _largest_gaps(sent_values: DataFrame, base_values: DataFrame, sizes: DataFrame) -> DataFrame:
     """The largest difference between two cumulative distributions.
 
     It lies at one of the delivery's values or just below it, so only those are looked at.
     """
-    is_measured = F.col("column_name").isin(*VALUE_COLUMNS)
-    steps = base_values.withColumnRenamed("base_n", "step")
-    merged = compared.unionByName(steps, allowMissingColumns=True).where(is_measured)
-    # The export's rows have no batch_no, which puts them before a delivery's of the same value.
-    merged = _cumulated(merged.fillna(0, "step"), ["column_name"], ["value", "batch_no"], "step")
-    points = _cumulated(merged.where(F.col("batch_no").isNotNull()), _SAMPLE, ["value"], "n")
-
-    at = F.expr("through_n / filled - try_divide(through_step, base_filled)")
-    below = F.expr("(through_n - n) / filled - try_divide(through_step - base_n, base_filled)")
+    is_measured = F.col("column_no").isin(*map(_COLUMNS.index, VALUE_COLUMNS))
+    sent, base = (values.where(is_measured).drop("text") for values in (sent_values, base_values))
+    steps = _cumulated(base, ["column_no"], ["amount"], "base_n").where("is_sent")
+    points = _cumulated(sent, _SAMPLE, ["amount"], "n").join(steps, ["amount", "column_no"])
+
+    at = F.expr("through_n / filled - try_divide(through_base_n, base_filled)")
+    below = F.expr("(through_n - n) / filled - try_divide(through_base_n - base_n, base_filled)")
     gap = F.max(F.greatest(F.abs(at), F.abs(below))).alias("distance")
     return points.join(sizes, _SAMPLE).groupBy(*_SAMPLE).agg(gap)
 
@@ -95,6 +115,9 @@ def _cumulated(rows: DataFrame, keys: list[str], order: list[str], amount: str)
     """Add ``through_<amount>``, its running total within each group, however large a group is."""
     name = f"through_{amount}"
     totals = running_totals(rows, [*keys, *order], {name: F.col(amount)})
-    origins = totals.groupBy(*keys).agg(F.min(F.col(name) - F.col(amount)).alias("origin"))
+    # The groups' sums tell where each starts, without sorting all rows a second time.
+    sums = rows.groupBy(*keys).agg(F.sum(amount).alias("sum"))
+    ends = running_totals(sums, keys, {"end": F.col("sum")})
+    origins = ends.select(*keys, (F.col("end") - F.col("sum")).alias("origin"))
     placed = totals.join(broadcast_if_small(origins), keys)
     return placed.withColumn(name, F.col(name) - F.col("origin")).drop("origin")

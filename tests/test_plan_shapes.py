@@ -10,6 +10,8 @@ from tenderlens.jobs import queries as jobs
 from tenderlens.operators.joins import broadcast_if_small
 from tenderlens.operators.ordering import number_rows
 from tenderlens.plans import queries
+from tenderlens.quality import drift
+from tenderlens.quality import queries as quality
 from tenderlens.scratch import checkpoint, checkpoint_as_parquet
 from tenderlens.session import MAX_BROADCAST_BYTES, default_settings
 from tests.plans import assert_scales, physical_plan
@@ -60,6 +62,23 @@ def test_views_over_the_loaded_table_are_a_filtered_scan(spark, sample_dir):
     assert re.search(r"PushedFilters: \[[^\]]*is_first_award", plan)
 
 
+def test_no_task_holds_the_values_of_all_columns_to_find_drift(spark, odd_dir, monkeypatch):
+    stored = []
+
+    def record_and_store(rows):
+        stored.append(physical_plan(rows))
+        return checkpoint_as_parquet(rows)
+
+    monkeypatch.setattr(drift, "checkpoint_as_parquet", record_and_store)
+    with default_settings(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+        report = physical_plan(quality.delivery_drift(spark, odd_dir))
+    (counting,) = (plan for plan in stored if "Generate" in plan)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", counting)
+    assert scans and all(("id_award" in scan) != ("value_euro" in scan) for scan in scans)
+    assert "column_name" not in counting
+    assert re.search(r"Filter .*is_sent.*\n(.*ColumnarToRow.*\n)?.*FileScan", report)
+
+
 def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark):
     def joined_plan(text_length: int) -> str:
         table = spark.range(10).withColumn("text", F.repeat(F.lit("x"), text_length))

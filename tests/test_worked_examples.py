@@ -165,6 +165,31 @@ def test_delivery_drift(run):
     assert_same_rows(found.where(found.column_name.isin([row[1] for row in expected])), expected)
 
 
+def test_delivery_drift_of_empty_texts_odd_amounts_and_unnumbered_deliveries(run):
+    base = notices("top_type value_euro", ("", -0.0), ("a", -5), (None, math.inf), ("a", math.nan))
+    sent = [(1, "", 0.0), (1, "A", -math.inf), (2, None, math.inf), (None, "b", 7), (0, "A", 3)]
+    later = [update(n, 1, n, top_type=t, value_euro=v) for n, (_, t, v) in enumerate(sent)]
+    later = [row | {"batch_no": batch_no} for row, (batch_no, _, _) in zip(later, sent)]
+    found = run("delivery_drift", base, award_updates=later * 2)
+    expected = [
+        (1, "top_type", 0.0, 20.0, 0, 0.5),
+        (1, "value_euro", 0.0, 20.0, 1, 0.5),
+        (2, "top_type", 100.0, 20.0, 0, None),
+        (2, "value_euro", 0.0, 20.0, 0, 0.75),
+    ]
+    assert_same_rows(found.where(found.column_name.isin("top_type", "value_euro")), expected)
+
+
+def test_delivery_drift_from_an_empty_export(run):
+    found = run("delivery_drift", [], award_updates=[update(1, 1, 1)])
+    expected = [(1, name, 0.0, None, 1, None) for name in ("top_type", "value_euro_fin_2")]
+    assert_same_rows(found.where(found.column_name.isin([row[1] for row in expected])), expected)
+
+
+def test_delivery_drift_without_deliveries(run):
+    assert run("delivery_drift", [award(1)]).isEmpty()
+
+
 def test_cleaning_audit(run):
     rows = [
         award(1, cancelled=1, dt_award="x"),
