language_model_scores: shuffle the training texts once

Symptom: Fitting the model and scoring the corpus shuffled 14 times the input.
Evidence: On 0.51 GB, scoring took 3,680 of 7,120 MB, although nine tenths of its texts had just been sent to the same buckets by the fit. The fit itself sent its word pairs twice, to count them and to read the counts back, for another 389 MB.
Fix: Buckets answer the training texts while they hold them: counting returns the pair counts, and LanguageModel.fit(with_scores=True) scores each token where its branch is grown. Only held-out texts go through score(). The tree is still built and stored whole.
Effect: at 0.6 GB of input CPU 597 -> 608 s, shuffle 8.01 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 9.59 -> 7.06 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 5856 -> 4678 s, shuffle 97.55 -> 57.63 GB, spill 0.00 -> 0.00 GB, read 102.14 -> 85.24 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 236 -> 169 MB; with hot keys, at 0.6 GB of input CPU 411 -> 378 s, shuffle 2.55 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -45,7 +45,7 @@ class Wave:
     def has(self, keys: np.ndarray) -> np.ndarray:
         return keys % self.n_waves == self.number
 
-    def has_column(self, keys: str) -> Column:
+    def has_column(self, keys: Column | str) -> Column:
         return F.pmod(keys, F.lit(self.n_waves)) == self.number
 
 

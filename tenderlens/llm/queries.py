@@ -75,7 +75,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of all but a held-out tenth."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(10), "text")
-    return LanguageModel.fit(docs.where("NOT held_out")).score(docs)
+    model = LanguageModel.fit(docs.where("NOT held_out"), with_scores=True)
+    return model.train_scores.unionByName(model.score(docs.where("held_out")))
 
 
 def _held_out(folds: int) -> Column:

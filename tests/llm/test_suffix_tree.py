@@ -96,6 +96,41 @@ def test_scores_equal_those_of_brute_force(spark, at_scale, texts, settings):
     assert_same_rows(model.score(documents(spark, texts)), expected)
 
 
+@pytest.mark.parametrize("max_depth", [0, 3])
+def test_a_fit_scores_its_own_rows_whatever_their_ids(spark, texts, monkeypatch, max_depth):
+    monkeypatch.setattr(packets, "RECORDS_PER_BUCKET", 200)
+    monkeypatch.setattr(packets, "RECORDS_PER_WAVE", 8000)
+    rows = [*enumerate(texts), (0, texts[0]), (0, "b a"), (None, None), (None, "If X y then")]
+    docs, settings = frame(spark, "doc_id long, text string", rows), TreeSettings(max_depth)
+    model = LanguageModel.fit(docs, settings, with_scores=True)
+    plain = PlainTree([text for _, text in rows], settings)
+    assert model.pairs.trunk.depths[-1] == max_depth
+    expected = [(doc_id, *plain.scores(text)) for doc_id, text in rows]
+    assert_same_rows(model.train_scores, expected)
+    assert_same_rows(model.score(docs), expected)
+
+
+def test_each_token_is_sent_to_its_branch_once(spark, texts, tmp_path, monkeypatch):
+    sent, send = [], suffix_tree._Branches._send
+
+    def count_and_send(*arguments, **loads):
+        tokens = send(*arguments, **loads)
+        sent.append(len(packets.unpack(tokens.toArrow(), "token", np.int32)))
+        return tokens
+
+    monkeypatch.setattr(suffix_tree._Branches, "_send", count_and_send)
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    scored = queries.language_model_scores(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in scored) == list(range(len(texts)))
+    assert 0 < sum(sent) <= sum(row.n_tokens for row in scored)
+
+
+def test_a_fit_does_not_look_up_the_pairs_that_it_has_just_counted(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_meet", lambda *_: pytest.fail("Pairs were sent again."))
+    model = LanguageModel.fit(documents(spark, ["a b", "a"]), with_scores=True)
+    assert_same_rows(model.train_scores.select("doc_id", "n_known"), [(0, 3), (1, 2)])
+
+
 def test_a_rare_context_is_retained_in_a_large_corpus(spark):
     telling = ["if x y then", "unless x y else"]
     texts = ["a b " * 50_000] * 25 + telling * 12 + ["open sesame"] * 4
@@ -144,6 +179,7 @@ def test_tasks_load_where_the_library_is_not_installed(spark, monkeypatch):
     docs = documents(spark, ["a b"])
     model = LanguageModel.fit(docs)
     assert model.contexts().isEmpty() and model.score(docs).count() == 1 and sent
+    assert LanguageModel.fit(docs, with_scores=True).train_scores.count() == 1
     script = (
         "import pickle, sys; sys.modules['tenderlens'] = None;"
         "list(map(pickle.loads, pickle.load(sys.stdin.buffer)))"
@@ -199,7 +235,15 @@ def test_null_ids_a_very_long_text_and_clashing_columns(spark):
     assert_same_rows(scored.where("score < 0").select("n_known"), [(800_001,), (3,), (3,)])
 
 
+def test_a_fit_with_scores_keeps_the_callers_columns(spark):
+    docs = corpus.with_clashing_columns(documents(spark, ["a b", None]), ["score", "row", "slice"])
+    model = LanguageModel.fit(docs, with_scores=True)
+    corpus.assert_own_columns_survive(model.train_scores)
+    assert model.train_scores.schema == model.score(docs).schema
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert_same_rows(model.score(documents(spark, ["a b"])), [(0, 3, 0, 0, 0.0, 0.0)])
     assert model.score(documents(spark, [])).isEmpty()
+    assert LanguageModel.fit(documents(spark, []), with_scores=True).train_scores.isEmpty()
